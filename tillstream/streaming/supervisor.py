@@ -12,8 +12,10 @@ from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from tillstream.operators.literals import literal_table
+from tillstream.storage import Location
 
 _POLL_SECONDS = 0.01
 _TALLY_SECONDS = 5.0
@@ -64,9 +66,10 @@ class _Watch:
 
     def refresh(self) -> JobStatus:
         status, active = self.status, self.query.isActive
-        for progress in self.query.recentProgress:
-            if progress.batchId > self._last_batch and "addBatch" in progress.durationMs:
-                self._tally(json.loads(progress.json))
+        if self._is_news(self.query.lastProgress):
+            for progress in filter(self._is_news, self.query.recentProgress):
+                if "addBatch" in progress.durationMs:
+                    self._tally(json.loads(progress.json))
         failure = self.query.exception()
         if failure is not None:
             status.state, status.error = "failed", str(failure)
@@ -76,6 +79,9 @@ class _Watch:
             status.state = "ended"
         return status
 
+    def _is_news(self, progress: StreamingQueryProgress | None) -> bool:
+        return progress is not None and progress.batchId > self._last_batch
+
     def _tally(self, progress: dict) -> None:
         status, rows = self.status, sum(source["numInputRows"] for source in progress["sources"])
         self._last_batch = progress["batchId"]
@@ -90,10 +96,13 @@ class _Watch:
 
 
 class Supervisor:
-    """Owns a set of running queries. As a context manager it stops them all on the way out."""
+    """Owns a set of running queries. As a context manager it stops them all on the way out.
+
+    Creating ``stop_file`` requests a stop, which works where no signal can reach the application.
+    """
 
-    def __init__(self, *queries: StreamingQuery, grace_seconds: float = 60.0):
-        self.grace_seconds = grace_seconds
+    def __init__(self, *queries: StreamingQuery, stop_file: Location | None = None, grace_seconds: int = 60):
+        self.stop_file, self.grace_seconds = stop_file, grace_seconds
         self._watches = [_Watch(query, None) for query in queries]
         self._stop_requested = threading.Event()
 
@@ -147,6 +156,8 @@ class Supervisor:
             if time.monotonic() - tallied > _TALLY_SECONDS:
                 self.statuses()
                 tallied = time.monotonic()
+                if self.stop_file is not None and self.stop_file.exists():
+                    return
             time.sleep(_POLL_SECONDS)
 
     def stop(self) -> None:
