@@ -12,7 +12,8 @@ from tillstream.functions.columns import ColumnOrName, as_column
 
 def split_words(text: ColumnOrName, separator: str = " ") -> Column:
     """The pieces between occurrences of the literal ``separator``, empty pieces included."""
-    return F.split(text, re.escape(separator))
+    # The cast declares the words nullable, as they are again once they have been stored and read back.
+    return F.split(text, re.escape(separator)).cast("array<string>")
 
 
 def has_content(text: ColumnOrName) -> Column:

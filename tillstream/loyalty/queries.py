@@ -10,7 +10,7 @@ from tillstream.invoices.archiving import start_file_archiving
 from tillstream.loyalty import alerts, balances, fanout, notifications, register
 from tillstream.loyalty.cards import CARD
 from tillstream.loyalty.notifications import FULL_FORM, SHORT_FORM, read_notifications
-from tillstream.schemas import FLAT_LINE, TEXT, record
+from tillstream.schemas import CARD_LINE, FLAT_LINE, TEXT, record
 from tillstream.sinks.folders import read_folder
 from tillstream.sources.landing import captured_name
 from tillstream.sources.replay import Replay
@@ -66,7 +66,7 @@ def ingest_card_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the card register's CSV exports as five text columns, with the name of its file."""
     with Replay(spark, data_dir) as run:
         run_to_end(start_file_archiving(spark, run.card_files(), run.output, run.settings))
-    stored = read_folder(spark, run.output, record(record(file_name=TEXT), register.CARD_LINE))
+    stored = read_folder(spark, run.output, record(record(file_name=TEXT), CARD_LINE))
     return stored.withColumn("file_name", F.substring_index(captured_name("file_name"), "/", -1))
 
 

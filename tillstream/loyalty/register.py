@@ -8,13 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.loyalty.cards import CARD
 from tillstream.operators.ordered import greatest, running, with_previous
-from tillstream.schemas import LONG, TEXT, record
+from tillstream.schemas import CARD_LINE, LONG, TEXT, record
 from tillstream.sinks.tables import VersionedTable
 from tillstream.storage import materialize
 from tillstream.streaming.launch import StreamSettings, launch_batches
 
-# The columns of an export, in the order of its header.
-CARD_LINE = record(CustomerCardNo=TEXT, CustomerType=TEXT, ChangedTime=TEXT, HolderName=TEXT, City=TEXT)
 CARD_ENTRY = record(CustomerCardNo=TEXT, CustomerType=TEXT, ChangedTime=LONG, HolderName=TEXT, City=TEXT)
 TYPE_PERIOD = record(CustomerCardNo=TEXT, CustomerType=TEXT, valid_from=LONG, valid_to=LONG)
 

@@ -112,27 +112,16 @@ def diff_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Both sides are counted in one aggregation, so each is read once and copies collapse before the shuffle.
     """
-    is_left = F.col(_IS_LEFT)
-    return (
-        _stacked(left, right)
-        .groupBy(*map(quoted, left.columns))
-        .agg(F.count_if(is_left).alias("left_count"), F.count_if(~is_left).alias("right_count"))
-        .where(F.col("left_count") != F.col("right_count"))
-    )
+    return _uneven_rows(left, right).toDF(*left.columns, "left_count", "right_count")
 
 
 def surplus_rows(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """How many rows each side has left, as ``only_left`` and ``only_right``, once equal rows cancel."""
-    neutral = {name: f"_{place}" for place, name in enumerate(left.columns)}
-    sides = (side.select(*map(quoted, neutral)).toDF(*neutral.values()) for side in (left, right))
-    lead = F.col("left_count") - F.col("right_count")
-    return (
-        diff_rows(*sides)
-        .groupBy(*[F.col(neutral[name]).alias(name) for name in by])
-        .agg(
-            sum_or_zero(F.when(lead > 0, lead)).alias("only_left"),
-            sum_or_zero(F.when(lead < 0, -lead)).alias("only_right"),
-        )
+    lead = F.col("_lefts") - F.col("_rights")
+    groups = _uneven_rows(left, right).groupBy(*by)
+    return groups.agg(
+        sum_or_zero(F.when(lead > 0, lead)).alias("only_left"),
+        sum_or_zero(F.when(lead < 0, -lead)).alias("only_right"),
     )
 
 
@@ -179,6 +168,16 @@ def _stacked(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.withColumn(_IS_LEFT, F.lit(True)).unionByName(right.withColumn(_IS_LEFT, F.lit(False)))
 
 
+def _uneven_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    is_left = F.col(_IS_LEFT)
+    return (
+        _stacked(left, right)
+        .groupBy(*map(quoted, left.columns))
+        .agg(F.count_if(is_left).alias("_lefts"), F.count_if(~is_left).alias("_rights"))
+        .where(F.col("_lefts") != F.col("_rights"))
+    )
+
+
 def _changed_cell(field: StructField) -> Column:
     values = {side: F.col(f"_{side}")[field.name] for side in ("left", "right")}
     blank = dict.fromkeys(values, F.lit(None))

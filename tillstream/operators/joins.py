@@ -45,16 +45,18 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if left.isStreaming:
         salts = F.lit(_STREAM_SALTS)
     else:
-        salts = F.when(_is_hot(left, keys), parallelism(left.sparkSession)).otherwise(1)
+        # Hashed in the types in which they are compared, so that both sides agree on what is hot.
+        common = left.select(*keys).union(right.select(*keys)).schema
+        key = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
+        salts = F.when(_is_hot(left, key), parallelism(left.sparkSession)).otherwise(1)
     # The task number separates exact copies, which no hash of their values could.
     dealt = left.withColumn(_SALT, F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts))
     copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _is_hot(frame: DataFrame, keys: Sequence[str]) -> Column:
+def _is_hot(frame: DataFrame, key: Column) -> Column:
     """True at least for every key that would fill half a task or a thousandth of ``frame``, if more."""
-    key = F.xxhash64(*keys)
     share = 1 / min(2 * parallelism(frame.sparkSession), _MOST_HOT_KEYS)
     return key.isin(frame.select(key.alias("key")).stat.freqItems(["key"], share).first()[0])
 

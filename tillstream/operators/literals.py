@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillstream.schemas import as_schema
+
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """Rows of text, numbers and booleans as a constant in the plan, which needs no Python workers."""
-    shape = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    shape = as_schema(schema)
     text = json.dumps([dict(zip(shape.names, row, strict=True)) for row in rows])
     table = F.from_json(F.lit(text), ArrayType(shape), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(table))

@@ -25,6 +25,11 @@ def record(*parts: StructType, **fields: DataType) -> StructType:
     return StructType(inherited + [StructField(name, kind) for name, kind in fields.items()])
 
 
+def as_schema(schema: StructType | str) -> StructType:
+    """``schema`` itself, or the schema that a list of columns in SQL describes."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def narrow(schema: StructType, *paths: str) -> StructType:
     """The part of ``schema`` that the dotted ``paths`` name, in the order first named.
 
@@ -93,3 +98,6 @@ RECORD_PLACE = ("partition_no", "record_offset")
 
 FILE_LINE = record(file_name=TEXT, line_no=LONG, landed_at=INSTANT, line_text=TEXT)
 LINE_PLACE = ("file_name", "line_no")
+
+# The columns of an export of the card register, in the order of its header.
+CARD_LINE = record(CustomerCardNo=TEXT, CustomerType=TEXT, ChangedTime=TEXT, HolderName=TEXT, City=TEXT)

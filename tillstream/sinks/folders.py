@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillstream.schemas import as_schema
 from tillstream.storage import Location, OwnFolder
 
 # JSON output leaves null fields out, whatever the session says. Other formats ignore the option.
@@ -21,7 +22,8 @@ def read_folder(
     spark: SparkSession, path: str, schema: StructType | str, format: str = "parquet"
 ) -> DataFrame:
     """The committed rows of a folder that :func:`append_to_folder` or a batch job has written."""
-    return spark.read.format(format).schema(schema).load(path)
+    shape = as_schema(schema)
+    return spark.read.load(path, format, shape).select(*shape.names)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:

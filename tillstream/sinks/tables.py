@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from tillstream.functions.columns import ColumnOrName
 from tillstream.operators.groups import latest
 from tillstream.operators.joins import lookup
-from tillstream.schemas import LONG, record
+from tillstream.schemas import LONG, as_schema, record
 from tillstream.sinks.folders import write_once
 from tillstream.storage import Location, OwnFolder
 
@@ -45,8 +45,7 @@ class LogTable:
     most_subfolders = 16
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.spark, self.schema = spark, as_schema(schema)
         self.root = Location(spark, path)
         self._written: dict[_Stretch, OwnFolder] = {}
 
@@ -131,6 +130,12 @@ class LogTable:
 class SnapshotTable(LogTable):
     """A table that every batch replaces whole. Readers always see one complete version."""
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> SnapshotTable:
+        """A table that has been published at least once, with the columns of its latest version."""
+        newest = [f"{path}/{stretch.name}" for stretch in cls(spark, path, StructType())._live()]
+        return cls(spark, path, spark.read.parquet(*newest).drop("_batch").schema)
+
     def add(self, rows: DataFrame, batch_id: int) -> None:
         self._begin(batch_id)
         self._write(rows, _Stretch(0, batch_id))

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 from tillstream.schemas import FLAT_LINE, INVOICE
 from tillstream.sources.files import Dataset, Intake
 
+# Reader options for CSV files whose first line names the columns, and whose values all stay text.
+CSV_WITH_HEADER = {"header": "true", "inferSchema": "false"}
+
 _NAMED_SCHEMAS = {"invoice": INVOICE, "flat_line": FLAT_LINE}
 
 
@@ -57,16 +60,11 @@ class Catalog(Mapping[str, Dataset]):
         return cls({name: _dataset(**entry) for name, entry in entries.items()})
 
 
-def csv_with_header(path: str) -> Dataset:
-    """CSV files whose first line names the columns. All values stay text."""
-    return Dataset("csv", path, {"header": "true", "inferSchema": "false"})
-
-
 def standard_catalog(root: str) -> Catalog:
     """The three usual datasets, each in the folder of its own name below ``root``."""
     return Catalog(
         {
-            "sample": csv_with_header(f"{root}/sample"),
+            "sample": Dataset("csv", f"{root}/sample", CSV_WITH_HEADER),
             "invoices_json": Dataset("json", f"{root}/invoices_json", schema=INVOICE),
             "invoices_parquet": Dataset("parquet", f"{root}/invoices_parquet", schema=INVOICE),
         }

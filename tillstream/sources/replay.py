@@ -11,9 +11,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.schemas import INVOICE, narrow
+from tillstream.schemas import CARD_LINE, INVOICE, narrow
 from tillstream.session import REPLAY_BATCH_BYTES
-from tillstream.sources.catalog import csv_with_header
+from tillstream.sources.catalog import CSV_WITH_HEADER
 from tillstream.sources.files import Dataset, Intake
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.tables import TABLE_SCHEMAS, read_table, table_path
@@ -104,8 +104,9 @@ class Replay:
 
     def card_files(self) -> Dataset:
         """The captured exports of the card register, landed again as CSV."""
-        files = csv_with_header(self.landing_folder("card_files", header=True).land().path)
-        return replace(files, options={**files.options, **self._pace()})
+        landing = self.landing_folder("card_files", header=True).land()
+        # The header names the columns, unless there is no file to have one.
+        return Dataset("csv", landing.path, CSV_WITH_HEADER | self._pace(), None if landing.landed else CARD_LINE)
 
     def _pace(self) -> dict[str, str]:
         return {"maxBytesPerTrigger": str(REPLAY_BATCH_BYTES.of(self.spark))}
