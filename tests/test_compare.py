@@ -33,10 +33,9 @@ def test_rows_are_compared_as_bags(spark, left, right, surplus):
 
 def test_nested_columns_and_odd_names_can_be_compared(spark):
     schema = "`a.b` map<string, int>, left_count array<struct<x: int>>"
-    one, reordered_map, reordered_list = (
-        spark.createDataFrame([row], schema)
-        for row in [({"p": 1, "q": 2}, [(1,), None]), ({"q": 2, "p": 1}, [(1,), None]), ({"p": 1, "q": 2}, [None, (1,)])]
-    )
+    one = spark.createDataFrame([({"p": 1, "q": 2}, [(1,), None])], schema)
+    reordered_map = spark.createDataFrame([({"q": 2, "p": 1}, [(1,), None])], schema)
+    reordered_list = spark.createDataFrame([({"p": 1, "q": 2}, [None, (1,)])], schema)
     compare.assert_equivalent(one, reordered_map)
     with pytest.raises(AssertionError, match="1 rows are only on the left and 1 only on the right"):
         compare.assert_equivalent(one, reordered_list)
@@ -45,7 +44,7 @@ def test_nested_columns_and_odd_names_can_be_compared(spark):
 def test_a_schema_mismatch_reports_both_schemas_and_reads_no_rows(spark, caplog):
     unreadable = spark.range(1).selectExpr("CAST(raise_error('read') AS INT) AS id", "id AS extra")
     verdict = compare.compare_tables(unreadable, spark.range(1))
-    assert [(match.name, match.status) for match in verdict.mismatches] == [("id", "type_differs"), ("extra", "only_left")]
+    assert {match.name: match.status for match in verdict.mismatches} == {"id": "type_differs", "extra": "only_left"}
     assert (verdict.equivalent, verdict.only_left, verdict.only_right) == (False, None, None)
     assert "id: integer" in caplog.text and "id: long" in caplog.text
 

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.awkward import DAY, HOUR, NEW_YEAR
@@ -92,6 +93,12 @@ def test_return_chances_ignore_later_invoices(spark, sample_dir):
     assert with_future == pytest.approx(without, abs=1e-9)
 
 
+def test_models_work_in_a_session_that_has_observed_metrics(spark, awkward_dir):
+    observing = spark.newSession()
+    observing.range(1).observe(Observation(), F.count("*")).collect()
+    assert predict_member_return(observing, awkward_dir).collect() and segment_members(observing, awkward_dir).collect()
+
+
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     rows = forecast_store_traffic(spark, data_dir).collect()
     counts = Counter(sql(data_dir, "SELECT storeid, sale_day FROM dated_invoices"))

@@ -124,7 +124,8 @@ def test_distinct_card_estimates_are_close(spark, data_dir):
 
 def test_estimated_percentiles_are_totals_near_the_right_rank(spark, data_dir):
     rows = approx_amount_quantiles(spark, data_dir).collect()
-    totals = dict(sql(data_dir, "SELECT storeid, list(totalamount) FROM invoices WHERE isfinite(totalamount) GROUP BY 1"))
+    by_store = "SELECT storeid, list(totalamount) FROM invoices WHERE isfinite(totalamount) GROUP BY 1"
+    totals = dict(sql(data_dir, by_store))
     assert_same_rows([row[:3] for row in rows], [(s, p, len(totals[s])) for s in totals for p in (50, 90, 99)])
     for store, percentile, size, amount in rows:
         places = [place for place, total in enumerate(sorted(totals[store]), 1) if total == amount]
@@ -177,9 +178,9 @@ def test_lookalikes_are_real_and_few_are_missed(spark, data_dir):
 
 def test_the_audit_sample_takes_the_right_share_of_each_store(spark, data_dir):
     rows = sample_invoices_for_audit(spark, data_dir).collect()
-    population = sql(data_dir, "SELECT DISTINCT storeid, invoicenumber FROM invoices WHERE storeid || invoicenumber NOTNULL")
+    population = {pair for pair in sql(data_dir, "SELECT storeid, invoicenumber FROM invoices") if None not in pair}
     sizes = Counter(store for store, _ in population)
-    assert len({row[:2] for row in rows} & set(population)) == len(rows)
+    assert len({row[:2] for row in rows} & population) == len(rows)
     assert Counter((row[0], row[2]) for row in rows) == {(s, n): math.ceil(n / 50) for s, n in sizes.items()}
 
 
@@ -194,7 +195,8 @@ def test_anchor_scores_solve_the_pagerank_equations(spark, data_dir):
     weights = np.zeros((len(place), len(place)))
     for one, other, baskets in links:
         weights[place[one], place[other]] = baskets
-    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * weights / weights.sum(0), np.full(len(place), 0.15 / len(place)))
+    jumps = np.full(len(place), 0.15 / len(place))
+    exact = np.linalg.solve(np.eye(len(place)) - 0.85 * weights / weights.sum(0), jumps)
     assert [row[:2] for row in rows] == list(zip(place, (weights > 0).sum(0)))
     assert [row.score for row in rows] == pytest.approx(exact, rel=1e-7)
 

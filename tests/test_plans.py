@@ -1,12 +1,13 @@
 """The physical plans have the shapes that make them scale."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tillstream.invoices.decoding import decode_invoices
 from tillstream.invoices.lines import flatten_records
 from tillstream.plans.registry import named_queries
 from tillstream.plans.summary import summarize
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, read_texts
 
 SHUFFLES = {
     "tokenize": 0,
@@ -31,8 +32,9 @@ SHUFFLES = {
 
 
 @pytest.fixture
-def plan_of(spark, sample_dir):
-    return lambda name: summarize(named_queries()[name](spark, sample_dir))
+def plan_of(spark, awkward_dir):
+    """The plan of a query over tables of several files, as large tables are."""
+    return lambda name: summarize(named_queries()[name](spark, awkward_dir))
 
 
 @pytest.mark.parametrize("name", SHUFFLES)
@@ -41,6 +43,15 @@ def test_plans_shuffle_no_more_than_they_must_and_stay_in_the_jvm(plan_of, name)
     assert (plan.shuffles, plan.single_task_shuffles, plan.cross_joins, plan.python_steps) == (SHUFFLES[name], 0, 0, 0)
 
 
+def test_a_text_file_is_dealt_out_only_if_it_cannot_be_split(spark, sample_dir, tmp_path):
+    documents = pq.read_table(f"{sample_dir}/documents.parquet")
+    shuffles = []
+    for group_size in (len(documents), 100):
+        pq.write_table(documents, tmp_path / "documents.parquet", row_group_size=group_size)
+        shuffles.append(summarize(read_texts(spark, str(tmp_path), "documents")).shuffles)
+    assert shuffles == [1 if spark.sparkContext.defaultParallelism > 2 else 0, 0]
+
+
 def test_scans_read_only_the_nested_fields_they_need_and_take_the_filters(plan_of):
     plan = plan_of("delivery_area_sales")
     assert "InvoiceLineItems:array<struct<ItemQty:int,TotalValue:double>>" in plan.read_schemas[0]

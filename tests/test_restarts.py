@@ -22,6 +22,7 @@ from tillstream.sources.files import Dataset, Intake
 from tillstream.sources.lines import stream_lines
 from tillstream.sources.tables import TABLE_SCHEMAS
 from tillstream.sources.topics import FolderTopic
+from tillstream.storage import scratch_folder
 from tillstream.streaming.supervisor import run_to_end
 from tillstream.words import estimates, running
 
@@ -132,7 +133,7 @@ def test_file_flattening_resumes_and_leaves_null_fields_out(spark, inbox, files,
     assert not any("null" in file.read_text() for file in Path(output).glob("*.json"))
 
 
-def test_a_backlog_is_taken_oldest_first_with_one_receipt_each(spark, tmp_path, inbox, files, output, settings, crash_after):
+def test_a_backlog_is_taken_oldest_first(spark, tmp_path, inbox, files, output, settings, crash_after):
     receipts = str(tmp_path / "receipts")
     land(inbox, "z.json", invoice("1", "a", "b"), "", "broken")
     land(inbox, "y.json", invoice("2", "c"))
@@ -144,15 +145,30 @@ def test_a_backlog_is_taken_oldest_first_with_one_receipt_each(spark, tmp_path,
     assert item_codes(spark.read.json(output)) == "abc"
 
 
-@pytest.mark.parametrize(("cleanup", "left", "moved"), [("off", "abc", ""), ("delete", "c", ""), ("archive", "c", "ab")])
-def test_files_leave_the_landing_folder_only_on_request(spark, tmp_path, inbox, files, output, settings, cleanup, left, moved):
+@pytest.mark.parametrize("cleanup", ["off", "archive", "delete"])
+def test_files_leave_the_landing_folder_only_on_request(spark, tmp_path, output, settings, cleanup):
+    files = Dataset("json", scratch_folder(spark, "inbox").path, schema=INVOICE)
+    inbox = Path(files.path.removeprefix("file:"))
     for name in "abc":
         land(inbox, name, invoice(name))
-    intake = Intake(1, cleanup, str(tmp_path / "done") if moved else None)
+    intake = Intake(1, cleanup, str(tmp_path / "done") if cleanup == "archive" else None)
     run_to_end(archiving.start_file_archiving(spark, files, output, settings, intake))
-    assert sorted(spark.read.parquet(output).select("file_name", "InvoiceNumber").collect()) == list(zip("abc", "abc"))
-    assert sorted(os.listdir(inbox)) == list(left)
-    assert sorted(path.name for path in tmp_path.glob("done/**/*") if path.is_file()) == list(moved)
+
+    assert_same_rows(spark.read.parquet(output).select("file_name", "InvoiceNumber").collect(), zip("abc", "abc"))
+    assert set(os.listdir(inbox)) == set("abc" if cleanup == "off" else "c")
+    moved = {path.name for path in tmp_path.glob("done/**/*") if path.is_file()}
+    assert moved == set("ab" if cleanup == "archive" else "")
+
+
+def test_files_of_others_are_never_deleted(spark, inbox, files, output, settings):
+    for path in (files.path, f"{scratch_folder(spark, 'inbox').path}/.."):
+        with pytest.raises(ValueError, match="not made by this process"):
+            replace(files, path=path).stream(spark, Intake(1, "delete"))
+    for name in "ab":
+        land(inbox, name, invoice(name))
+    by_option = replace(files, options={"cleansource": "delete"})
+    run_to_end(archiving.start_file_archiving(spark, by_option, output, settings, Intake(1)))
+    assert set(os.listdir(inbox)) == set("ab")
 
 
 def test_topic_flattening_resumes_and_compacts(spark, tmp_path, till, records, output, settings, crash_after):
@@ -337,19 +353,20 @@ def test_a_closed_hour_is_final_and_holds_no_state(spark, inbox, files, output,
     assert query.lastProgress.stateOperators[0].numRowsTotal == 2
 
 
-def test_late_invoices_revise_the_live_figures(spark, tmp_path, till, records, settings):
+def test_late_invoices_revise_the_live_figures(spark, till, records, output, settings):
     jobs = {
         live.start_invoice_counts: (live.invoice_counts_table, [("S", None, 3)]),
         live.start_hourly_sales: (live.hourly_sales_table, [("S", NEW_YEAR, 2, 2.0), ("S", NEW_YEAR + HOUR, 1, 1.0)]),
         live.start_till_sessions: (live.till_sessions_table, [("S", "P", NEW_YEAR, NEW_YEAR + HOUR, 3, 3.0)]),
         live.start_item_demand: (live.item_demand_table, [("a", NEW_YEAR - n * 6 * HOUR, 3, 0) for n in range(4)]),
     }
+    details = {"StoreID": "S", "PosID": "P", "InvoiceLineItems": [{"ItemCode": "a"}]}
     for minutes in ([0, 60], [30]):
-        till.send(*[sale("1", "c", 1.0, m, StoreID="S", PosID="P", InvoiceLineItems=[{"ItemCode": "a"}]) for m in minutes])
+        till.send(*[sale("1", "c", 1.0, minute, **details) for minute in minutes])
         invoices = decode_invoices(records)
-        run_to_end(*[start(invoices, str(tmp_path / start.__name__), settings.branch(start.__name__)) for start in jobs])
-    for start, (table, expected) in jobs.items():
-        assert_same_rows(table(spark, str(tmp_path / start.__name__)).read().collect(), expected)
+        run_to_end(*[start(invoices, f"{output}/{n}", settings.branch(str(n))) for n, start in enumerate(jobs)])
+    for n, (table, expected) in enumerate(jobs.values()):
+        assert_same_rows(table(spark, f"{output}/{n}").read().collect(), expected)
 
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark, inbox, settings):

@@ -94,9 +94,9 @@ def intake(files_per_batch: int | None = None) -> Options:
         )
         group.add_argument(
             "--cleanup",
-            choices=["off", "archive", "delete"],
+            choices=["off", "archive"],
             default="off",
-            help="what Spark does with input files whose rows are committed (%(default)s)",
+            help="whether input files leave their folder once their rows are committed (%(default)s)",
         )
         group.add_argument("--archive-folder", help="where --cleanup archive moves them")
 

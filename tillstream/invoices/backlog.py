@@ -13,7 +13,7 @@ from tillstream.invoices.lines import FLATTENED_PATHS, ITEMS, flatten
 from tillstream.operators.literals import literal_table
 from tillstream.schemas import FLAT_LINE, LONG, TEXT, record
 from tillstream.sinks.folders import BatchFolder
-from tillstream.sources.files import ONE_FILE_PER_BATCH, Dataset
+from tillstream.sources.files import ONE_FILE_PER_BATCH, Dataset, Intake
 from tillstream.streaming.launch import EVERY_MINUTE, StreamSettings, launch_batches
 
 RECEIPT = record(file_name=TEXT, batch_no=LONG, record_count=LONG, line_count=LONG)
@@ -25,18 +25,24 @@ def receipt_folder(spark: SparkSession, path: str) -> BatchFolder:
 
 
 def start_backlog_flattening(
-    spark: SparkSession, files: Dataset, output: str, receipts: str, settings: StreamSettings
+    spark: SparkSession,
+    files: Dataset,
+    output: str,
+    receipts: str,
+    settings: StreamSettings,
+    intake: Intake = ONE_FILE_PER_BATCH,
 ) -> StreamingQuery:
     """Flatten one JSON-lines file per batch, oldest first, into the JSON folder ``output``.
 
     Batches start a minute apart unless ``settings`` say otherwise. Each leaves a receipt with the file's
     name, its lines that aren't blank and the flat lines written, which are counted while they are written.
+    Where every file comes in the same number of pieces, ``intake`` takes that many per batch.
     """
     flat_lines, receipt_log = BatchFolder(spark, output, FLAT_LINE, "json"), receipt_folder(spark, receipts)
     # Read as text, so that a file of nothing but blank lines is seen and gets a receipt too.
     text = Dataset("text", files.path, files.options, record(value=TEXT))
     invoices = decode_invoices(
-        text.stream(spark, ONE_FILE_PER_BATCH, file_name=True),
+        text.stream(spark, intake, file_name=True),
         *FLATTENED_PATHS,
         keep=["file_name", has_content("value").alias("is_record")],
         payload="value",

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.columns import ColumnOrName
 from tillstream.functions.payloads import json_fields, json_struct, json_text
+from tillstream.operators.nested import conform
 from tillstream.schemas import INVOICE, narrow
 
 
@@ -36,5 +37,5 @@ def decode_envelopes(
 
 def encode_invoices(invoices: DataFrame) -> DataFrame:
     """Each invoice as a message without a key. Decoding its JSON value gives the same invoice back."""
-    spelled = invoices.select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in INVOICE])
-    return spelled.select(F.lit(None).cast("string").alias("key"), json_text(*INVOICE.names).alias("value"))
+    no_key = F.lit(None).cast("string").alias("key")
+    return conform(invoices, INVOICE).select(no_key, json_text("*").alias("value"))

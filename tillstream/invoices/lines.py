@@ -25,7 +25,7 @@ def flatten(invoices: DataFrame, keep: Sequence[str] = (), place: str | None = N
     validated, and repeats stay. ``place`` names a last column that numbers an invoice's items from 1.
     """
     items = explode_list(pick_fields(invoices, *FLATTENED_PATHS, *keep), ITEMS, "item", place)
-    return expand_struct(items, "item").select(*FLAT_LINE.names, *keep, *([place] if place else []))
+    return pick_fields(expand_struct(items, "item"), *FLAT_LINE.names, *keep, *([place] if place else []))
 
 
 def flatten_envelopes(envelopes: DataFrame, column: str = "value") -> DataFrame:

@@ -15,7 +15,7 @@ from tillstream.sinks.folders import append_to_folder, read_folder
 from tillstream.sources.files import Dataset, Intake
 from tillstream.sources.landing import captured_name
 from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, read_texts
 from tillstream.sources.topics import INVOICE_TOPIC
 from tillstream.streaming.launch import launch
 from tillstream.streaming.supervisor import run_to_end
@@ -45,13 +45,13 @@ def delivery_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scalar invoice fields of each record in a bounded read of the topic, with the record's place."""
-    records = read_table(spark, data_dir, "invoice_topic")
+    records = read_texts(spark, data_dir, "invoice_topic")
     return decode_invoices(records, keep=RECORD_PLACE, schema=INVOICE_SCALARS)
 
 
 def flatten_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat lines of a bounded read of the topic, by way of one struct column per invoice."""
-    records = read_table(spark, data_dir, "invoice_topic")
+    records = read_texts(spark, data_dir, "invoice_topic")
     return flatten_envelopes(decode_envelopes(records, schema=narrow(INVOICE, *FLATTENED_PATHS)))
 
 
@@ -92,8 +92,8 @@ def flatten_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_one_file_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed file, taken one per batch and oldest first: its batch, invoices and flat lines."""
     with Replay(spark, data_dir) as run:
-        files, receipts = run.invoice_files(whole=True), run.path("receipts")
-        run_to_end(backlog.start_backlog_flattening(spark, files, run.output, receipts, run.settings))
+        (files, intake), receipts = run.invoice_files_one_by_one(), run.path("receipts")
+        run_to_end(backlog.start_backlog_flattening(spark, files, run.output, receipts, run.settings, intake))
     return backlog.receipt_folder(spark, receipts).read().withColumn("file_name", captured_name("file_name"))
 
 
@@ -122,7 +122,7 @@ def backfill_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of flat lines by day after backfilling the whole topic twice; the rerun adds nothing."""
     with Replay(spark, data_dir) as run:
         for _ in range(2):
-            flattening.backfill_lines(run.invoice_topic().read(spark), run.output)
+            flattening.backfill_lines(read_texts(spark, data_dir, "invoice_topic"), run.output)
     return read_folder(spark, run.output, flattening.BACKFILLED_LINE)
 
 
@@ -186,7 +186,7 @@ def stream_enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that arrive more than an hour behind the till times seen before on their partition."""
     with Replay(spark, data_dir) as run:
-        records = run.invoice_topic(in_offset_order=True).stream(spark)
+        records = run.records(in_offset_order=True)
         run_to_end(lateness.start_late_routing(records, run.output, run.path("late"), run.settings))
     late = lateness.late_folder(spark, run.path("late")).read()
     return late.select(*RECORD_PLACE, "InvoiceNumber", "CreatedTime", "behind_ms")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -135,7 +135,7 @@ def _bookings(invoices: DataFrame, sign: int) -> DataFrame:
 
 
 def _closing_balances(bookings: DataFrame, rate: float) -> DataFrame:
-    outsize_spent: Column = F.when(F.sum("outsize_count") > 0, F.sum("outsize_spent")).otherwise(0.0)
+    outsize_spent = F.when(F.sum("outsize_count") > 0, F.sum("outsize_spent")).otherwise(0.0)
     totals = bookings.groupBy(CARD).agg(
         *[sum_or_zero(name).alias(name) for name in ("invoice_count", "spent", "outsize_count")],
         outsize_spent.alias("outsize_spent"),

@@ -7,7 +7,7 @@ step is linear in the purchases: no member is scored against all items, or again
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.invoices.lines import coded_items
@@ -18,7 +18,7 @@ from tillstream.operators.ordered import running, total
 from tillstream.storage import materialize
 
 # Each group's item counts are topped up with this many purchases of the average member.
-_PRIOR_PURCHASES = 200.0
+_PRIOR_PURCHASES = 200
 
 
 def recommend(invoices: DataFrame, size: int = 10, groups: int = 24, passes: int = 2) -> DataFrame:
@@ -37,8 +37,8 @@ def recommend(invoices: DataFrame, size: int = 10, groups: int = 24, passes: int
         membership = materialize(_best_tastes(bought, _item_shares(bought, membership, len(seeds)), len(seeds)))
 
     shares = _item_shares(bought, membership, len(seeds))
-    offers = shares.select("ItemCode", F.posexplode("shares").alias("taste", "score"))
-    charts = running(offers.withColumn("order", -F.col("score")), ["taste"], ["order", "ItemCode"], rank=total(F.lit(1)))
+    offers = shares.selectExpr("ItemCode", "posexplode(shares) AS (taste, score)").withColumn("order", -F.col("score"))
+    charts = running(offers, ["taste"], ["order", "ItemCode"], rank=total(F.lit(1)))
     # However a member's own items lie in its chart, this many ranks hold enough others.
     ranks = membership.select(CARD, "taste", F.explode(F.sequence(F.lit(1), F.col("owned") + size)).alias("rank"))
     candidates = lookup(ranks, materialize(charts), ["taste", "rank"], "inner")
@@ -48,18 +48,18 @@ def recommend(invoices: DataFrame, size: int = 10, groups: int = 24, passes: int
 
 def _item_shares(bought: DataFrame, membership: DataFrame, groups: int) -> DataFrame:
     """For each item, the list of its smoothed ``shares`` of the purchases in each group."""
-    tallies = [F.count_if(F.col("taste") == taste).alias(f"taste{taste}") for taste in range(groups)]
+    tallies = [F.expr(f"count_if(taste = {taste}) AS taste{taste}") for taste in range(groups)]
     purchases = bought.join(membership, CARD, "left")
     counts = materialize(purchases.groupBy("ItemCode").agg(F.count("*").alias("overall"), *tallies))
-    overall, *totals = counts.groupBy().sum().first()
-    prior = _PRIOR_PURCHASES * F.col("overall") / (overall or 1)
-    shares = [(F.col(f"taste{taste}") + prior) / ((size or 0) + _PRIOR_PURCHASES) for taste, size in enumerate(totals)]
-    return counts.select("ItemCode", F.array(*shares).alias("shares"))
+    overall, *sizes = (count or 0 for count in counts.groupBy().sum().first())
+    prior = f"{_PRIOR_PURCHASES} * overall / {max(overall, 1)}"
+    shares = (f"(taste{taste} + {prior}) / {size + _PRIOR_PURCHASES}" for taste, size in enumerate(sizes))
+    return counts.selectExpr("ItemCode", f"array({', '.join(shares)}) AS shares")
 
 
 def _best_tastes(bought: DataFrame, shares: DataFrame, groups: int) -> DataFrame:
     """The group under which each member's items are likeliest, and how many items it has ``owned``."""
-    fits: Column = F.array(*[F.sum(F.log(F.col("shares")[taste])) for taste in range(groups)])
+    fits = F.array(*[F.expr(f"sum(ln(shares[{taste}]))") for taste in range(groups)])
     members = lookup(bought, shares, ["ItemCode"], "inner").groupBy(CARD)
     fitted = members.agg(fits.alias("fits"), F.count("*").alias("owned"))
     taste = (F.array_position("fits", F.array_max("fits")) - 1).cast("int")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import DAY_MS, start_of
 from tillstream.invoices.lines import dated
 from tillstream.loyalty.cards import CARD, of_members
-from tillstream.operators.classifier import fit_classifier, with_probability
-from tillstream.storage import materialize
+from tillstream.operators.classifier import train_classifier, with_probability
+from tillstream.storage import materialize, scratch_folder
 
 _FEATURES = ("log_visits", "log_absence")
 _HALF_LIFE_DAYS = 28
@@ -26,7 +26,8 @@ def return_chances(invoices: DataFrame, as_of: dt.date, horizon_days: int = 28)
     in_view = invoices.where(F.col("CreatedTime") < start_of(as_of) + horizon_days * DAY_MS)
     visits = materialize(of_members(dated(in_view)).select(CARD, "sale_day").distinct())
     earlier = _members_at(visits, as_of - dt.timedelta(horizon_days), horizon_days)
-    model = fit_classifier(earlier, _FEATURES, "returned")
+    model = (scratch_folder(invoices.sparkSession, "returns") / "model").path
+    train_classifier(earlier, _FEATURES, "returned", model)
     scored = with_probability(_members_at(visits, as_of, horizon_days), model)
     return scored.select(CARD, "probability", "returned")
 

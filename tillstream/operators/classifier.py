@@ -1,4 +1,8 @@
-"""A logistic regression for features that take few distinct values."""
+"""A logistic regression for features that take few distinct values.
+
+Models always pass through a folder. A loaded model is just its weights, whereas a freshly fitted one also
+holds the session that trained it, which Spark can't always send to the executors.
+"""
 
 from __future__ import annotations
 
@@ -15,21 +19,24 @@ from tillstream.operators.groups import count_by
 from tillstream.operators.literals import literal_table
 from tillstream.storage import materialize
 
+_FEATURE_SLOTS = 4096
+
 
-def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, slots: int = 4096) -> PipelineModel:
-    """Learn the boolean ``label`` from text and numeric ``features``, which may be null.
+def train_classifier(examples: DataFrame, features: Sequence[str], label: str, model_path: str) -> None:
+    """Learn the boolean ``label`` from text and numeric ``features``, into the new folder ``model_path``.
 
     Equal examples are counted first, so the solver's passes read a small weighted table instead of all
-    rows. One made-up example of each outcome keeps the fit defined when the data shows only one.
+    rows. A prior of one featureless example per outcome keeps the fit defined if the data shows only one.
     """
     labelled = examples.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
     prior = literal_table(examples.sparkSession, [(0.0, 1), (1.0, 1)], "label double, count bigint")
     cells = count_by(labelled, *features, "label").unionByName(prior, allowMissingColumns=True)
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=slots)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_FEATURE_SLOTS)
     regression = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4)
-    return Pipeline(stages=[hasher, regression]).fit(materialize(cells))
+    Pipeline(stages=[hasher, regression]).fit(materialize(cells)).save(model_path)
 
 
-def with_probability(rows: DataFrame, model: PipelineModel) -> DataFrame:
+def with_probability(rows: DataFrame, model_path: str) -> DataFrame:
     """Add the ``probability`` of a true label to a table or stream. Null and unseen values carry no weight."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
+    scored = PipelineModel.load(model_path).transform(rows)
+    return scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

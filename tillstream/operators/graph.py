@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
 import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.joins import join_for, lookup
-from tillstream.session import parallelism
-from tillstream.storage import cached, materialize
+from tillstream.operators.joins import Join, join_for, lookup
+from tillstream.session import SLICE_ROWS, parallelism
+from tillstream.storage import cached, checkpointed, materialize
 
-_STEPS_PER_TABLE = 10
+_STEPS_PER_CHECKPOINT = 3
+_BOTH_WAYS = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,54 +23,70 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of its nodes each time, so even a long chain takes a logarithmic number of ever cheaper passes
     (Bögeholz et al., "In-database connected component analysis", 2020).
     """
-    merges: list[DataFrame] = []
+    passes: list[tuple[DataFrame, Join]] = []
     edges = materialize(edges.select("a", "b"))
-    while not merges or not edges.isEmpty():
-        ranked = [F.struct(F.xxhash64(end, F.lit(len(merges))), F.col(end).alias("node")) for end in "ab"]
-        by_node = _both_ways(edges).groupBy(F.col("a").alias("node"))
-        merges.append(materialize(by_node.agg(F.min(F.least(*ranked))["node"].alias("component"))))
-
-        join = join_for(merges[-1])
-        for end in "ab":
-            moved = join(edges, merges[-1].withColumnRenamed("node", end), [end], "inner")
-            edges = moved.drop(end).withColumnRenamed("component", end)
-        between = edges.where(F.col("a") != F.col("b"))
-        edges = materialize(between.select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        # The labels have one row for each node of the pass after this one, so they are smaller than it.
-        followed = join_for(earlier)(earlier, labels.toDF("component", "final"), ["component"], "left")
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+    while not passes or not edges.isEmpty():
+        own, other = (f"struct(xxhash64({end}, {len(passes)}) AS lot, {end} AS node)" for end in "ab")
+        by_node = edges.selectExpr(_BOTH_WAYS).groupBy(F.expr("a AS node"))
+        merges = materialize(by_node.agg(F.expr(f"min(least({own}, {other})).node AS component")))
+        passes.append((merges, join_for(merges)))
+        edges = materialize(_contract(edges, *passes[-1]))
+
+    labels, _ = passes.pop()
+    for merges, join in reversed(passes):
+        # The labels have one row for each node of the next pass, so they are smaller than the merges.
+        followed = join(merges, labels.toDF("component", "final"), ["component"], "left")
+        labels = followed.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``degree`` and PageRank ``score`` of each ``node``, from distinct edges with a positive ``weight``.
 
-    The walk on an undirected graph has real eigenvalues, so Chebyshev extrapolation applies. It needs a
-    quarter of the steps of plain iteration, and their number follows from ``tolerance`` in advance.
+    The walk on an undirected graph has real eigenvalues, so Chebyshev extrapolation applies. It needs under
+    a third of the steps that plain iteration may need, and their number follows from ``tolerance``.
     """
-    links = _both_ways(materialize(edges), "weight")
-    nodes = materialize(links.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
+    spark = edges.sparkSession
+    links = materialize(edges).selectExpr(_BOTH_WAYS, "weight")
+    nodes = materialize(links.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("total")))
     even = 1 / max(nodes.count(), 1)
-    moves = lookup(links, nodes, ["a"], "inner").select("a", "b", (F.col("weight") / F.col("strength")).alias("p"))
-    # A node passes its own last two scores to itself, so that each step reads the scores only once.
-    moves = moves.unionByName(nodes.select("a", F.col("a").alias("b"), F.lit(0.0).alias("p")))
 
-    def own(column: str):
-        return F.max(F.when(F.col("p") == 0, F.col(column)))
+    # The step number travels with the rows, so that every step runs the same compiled code.
+    boosts, state = list(_chebyshev_boosts(damping, tolerance)), ("score", "previous", "step")
+    score, previous, step = (F.expr(f"max(IF(chance = 0, {name}, NULL))") for name in state)
+    walked = damping * F.expr("sum(chance * score)") + (1 - damping) * even
+    advanced = (previous + F.lit(boosts)[step] * (walked - previous), score, step + 1)
 
-    walked = damping * F.sum(F.col("p") * F.col("score")) + (1 - damping) * even
-    scores = nodes.select("a", F.lit(even).alias("score"), F.lit(even).alias("previous"))
-    with cached(moves.repartition(parallelism(edges.sparkSession), "a")) as by_source:
-        for step, boost in enumerate(_chebyshev_boosts(damping, tolerance), start=1):
-            score = boost * walked + (1 - boost) * own("previous")
-            inflow = by_source.join(scores.hint("shuffle_hash"), "a").groupBy(F.col("b").alias("a"))
-            scores = inflow.agg(score.alias("score"), own("score").alias("previous"))
-            if step % _STEPS_PER_TABLE == 0:
-                scores = materialize(scores)
-        return materialize(nodes.join(scores, "a").select(F.col("a").alias("node"), "degree", "score"))
+    scores = nodes.select("a", F.lit(even), F.lit(even), F.lit(0)).toDF("a", *state)
+    with cached(materialize(_move_lists(links, nodes)).repartition(parallelism(spark), "a")) as moves:
+        for done in range(1, len(boosts) + 1):
+            sent = moves.join(scores.hint("shuffle_hash"), "a").selectExpr(*state, "inline(moves)")
+            scores = sent.groupBy("b").agg(*advanced).toDF("a", *state)
+            if done % _STEPS_PER_CHECKPOINT == 0:
+                scores = checkpointed(scores)
+        return materialize(nodes.join(scores, "a").selectExpr("a AS node", "degree", "score"))
+
+
+def _contract(edges: DataFrame, merges: DataFrame, join: Join) -> DataFrame:
+    """The distinct edges that remain between different nodes once each has become its ``component``."""
+    for end in "ab":
+        edges = join(edges, merges.toDF(end, f"new_{end}"), [end], "inner")
+    between = edges.where("new_a <> new_b")
+    return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
+
+
+def _move_lists(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``moves`` from each node ``a``, as lists of bounded length of a target ``b`` and its ``chance``.
+
+    Each node also has a move to itself with no chance. That hands the node its own last two scores, so
+    that a step reads the scores only once and several steps fit into one plan.
+    """
+    longest = SLICE_ROWS.of(links.sparkSession)
+    outward = lookup(links, nodes, ["a"], "inner").selectExpr(
+        "a", f"pmod(xxhash64(b), ceil(degree / {longest})) AS part", "b", "weight / total AS chance"
+    )
+    moves = outward.union(nodes.selectExpr("a", "0", "a", "0D"))
+    return moves.groupBy("a", "part").agg(F.collect_list(F.struct("b", "chance")).alias("moves"))
 
 
 def _chebyshev_boosts(damping: float, tolerance: float) -> Iterator[float]:
@@ -82,8 +98,3 @@ def _chebyshev_boosts(damping: float, tolerance: float) -> Iterator[float]:
     for _ in range(steps - 1):
         boost = 1 / (1 - damping**2 * boost / 4)
         yield boost
-
-
-def _both_ways(edges: DataFrame, *keep: str) -> DataFrame:
-    ways = [F.struct(F.col(one).alias("a"), F.col(other).alias("b")) for one, other in itertools.permutations("ab")]
-    return edges.select(F.inline(F.array(*ways)), *keep)

@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from tillstream.functions.columns import quoted
 from tillstream.session import BROADCAST_BYTES, parallelism
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
@@ -27,9 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def join_for(table: DataFrame) -> Join:
     """Measure the uncompressed size of ``table`` and return the join that suits a right side of that size."""
-    row_bytes = sum((_value_bytes(field) for field in table.schema), F.lit(8))
-    measured = table.agg(F.sum(row_bytes)).first()[0] or 0
-    if measured > BROADCAST_BYTES.of(table.sparkSession):
+    if _bytes_in_memory(table) > BROADCAST_BYTES.of(table.sparkSession):
         return spread_join
     return lambda left, right, keys, how: left.join(F.broadcast(right), list(keys), how)
 
@@ -55,17 +54,16 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def _bytes_in_memory(table: DataFrame) -> int:
+    """Eight bytes for each row and value, plus the length as text of every value that varies in size."""
+    fixed = (NumericType, BooleanType, DateType, TimestampType)
+    varying = [quoted(field.name) for field in table.schema if not isinstance(field.dataType, fixed)]
+    lengths = "".join(f" + coalesce(octet_length(CAST({name} AS STRING)), 0)" for name in varying)
+    [(total,)] = table.selectExpr(f"sum({8 * (len(table.columns) + 1)}L{lengths})").collect()
+    return total or 0
+
+
 def _is_hot(frame: DataFrame, key: Column) -> Column:
     """True at least for every key that would fill half a task or a thousandth of ``frame``, if more."""
     share = 1 / min(2 * parallelism(frame.sparkSession), _MOST_HOT_KEYS)
     return key.isin(frame.select(key.alias("key")).stat.freqItems(["key"], share).first()[0])
-
-
-def _value_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.col(field.name)
-    elif isinstance(field.dataType, AtomicType):
-        return F.lit(8)
-    else:
-        content = F.col(field.name).cast("string")
-    return F.coalesce(F.octet_length(content), F.lit(0)).cast("long") + 8

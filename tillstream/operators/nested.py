@@ -14,7 +14,13 @@ from tillstream.functions.columns import quoted
 
 def pick_fields(frame: DataFrame, *paths: str) -> DataFrame:
     """One column for each dotted path, named after its last part. A null parent gives null."""
-    return frame.select(*[F.col(path).alias(path.rpartition(".")[2]) for path in paths])
+    return frame.selectExpr(*[".".join(map(quoted, path.split("."))) for path in paths])
+
+
+def conform(frame: DataFrame, schema: StructType) -> DataFrame:
+    """The columns of ``schema``, cast to its types and spelled as it spells them, at every depth."""
+    typed = ((quoted(field.name), field.dataType.simpleString()) for field in schema)
+    return frame.selectExpr(*[f"CAST({name} AS {kind}) AS {name}" for name, kind in typed])
 
 
 def explode_list(frame: DataFrame, column: str, element: str, place: str | None = None) -> DataFrame:
@@ -24,14 +30,14 @@ def explode_list(frame: DataFrame, column: str, element: str, place: str | None
     """
     others = [quoted(name) for name in frame.columns if name != column]
     if place is None:
-        return frame.select(*others, F.explode(column).alias(element))
-    numbered = frame.select(*others, F.posexplode(column).alias(place, element))
-    return numbered.select(*others, element, (F.col(place) + 1).alias(place))
+        return frame.withColumn(element, F.explode(quoted(column))).selectExpr(*others, quoted(element))
+    numbered = frame.select("*", F.posexplode(quoted(column)).alias("_index", "_element"))
+    return numbered.selectExpr(*others, f"_element AS {quoted(element)}", f"_index + 1 AS {quoted(place)}")
 
 
 def expand_struct(frame: DataFrame, column: str) -> DataFrame:
     """Replace a struct by its fields, where it stood. A null struct gives null fields."""
-    return frame.select(*[quoted(name) + (".*" if name == column else "") for name in frame.columns])
+    return frame.selectExpr(*[quoted(name) + (".*" if name == column else "") for name in frame.columns])
 
 
 def flatten_all(frame: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tillstream.functions.columns import ColumnOrName, as_column, quoted
 from tillstream.operators.groups import count_by
 from tillstream.operators.joins import lookup
 from tillstream.session import SLICE_ROWS, parallelism
-from tillstream.storage import materialize, shared_folder
+from tillstream.storage import checkpointed, materialize
 
 _SLICE = "_slice"
 _MOST_SLICES = 20_000
@@ -90,11 +90,10 @@ def medians(frame: DataFrame, keys: Sequence[str], value: str, name: str) -> Dat
 
 def with_positions(frame: DataFrame, order: Sequence[ColumnOrName], name: str = "position") -> DataFrame:
     """Sort the whole frame across the cluster and number its rows from 1, in a new first column."""
-    shared_folder(frame.sparkSession)
     # Sorting on the source task as well lets a large group of copies span several ranges.
     ranges = frame.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin")
     # The checkpoint pins the ranges, which Spark would draw anew for each action.
-    pinned = ranges.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    pinned = checkpointed(ranges.withColumn("_id", F.monotonically_increasing_id()))
 
     range_number = F.shiftright("_id", _ROW_BITS).cast("int")
     sizes = dict(count_by(pinned, range_number).collect())

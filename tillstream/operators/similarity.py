@@ -14,7 +14,7 @@ from tillstream.operators.ordered import with_positions
 from tillstream.session import parallelism
 from tillstream.storage import materialize
 
-_MASKS = [f"mask{word}" for word in range(4)]
+_MASKS = [f"mask{word}" for word in range(8)]
 _POOL_GROWTH = 4
 
 
@@ -43,7 +43,7 @@ def similar_owners(
     found, seeking, covered, pool_end = [], sets, 0.0, first_pool / max(owners, 1)
     while True:
         pool = sets.where((lot >= covered) & (lot <= pool_end))
-        found.append(_best_in_pool(seeking, pool, ratio))
+        found.append(_best_in_pool(seeking, pool, ratio, min_size))
         if pool_end >= 1:
             break
         found[-1] = materialize(found[-1])
@@ -55,12 +55,14 @@ def similar_owners(
 
 
 def _ranked_sets(holdings: DataFrame, min_size: int) -> DataFrame:
-    """Each owner's set as a list of element numbers, rarest first, with a 256-bit mask of them."""
+    """Each owner's set as a list of element numbers, rarest first, with a 512-bit mask of them."""
     distinct = materialize(holdings.select("owner", "element").distinct())
-    numbers = with_positions(count_by(distinct, "element"), ["count", "element"], "number").drop("count")
-    bit = F.expr("shiftleft(1L, CAST(number & 63 AS INT))")
-    word = F.shiftright("number", 6).bitwiseAND(len(_MASKS) - 1)
-    masks = [F.bit_or(F.when(word == place, bit).otherwise(0)).alias(name) for place, name in enumerate(_MASKS)]
+    ranked = with_positions(count_by(distinct, "element"), ["count", "element"])
+    numbers = ranked.select("element", F.col("position").cast("int").alias("number"))
+    masks = [
+        F.expr(f"bit_or(IF((number >> 6) & {len(_MASKS) - 1} = {word}, 1L << number, 0)) AS {name}")
+        for word, name in enumerate(_MASKS)
+    ]
     return (
         lookup(distinct, numbers, ["element"], "inner")
         .groupBy("owner")
@@ -69,37 +71,48 @@ def _ranked_sets(holdings: DataFrame, min_size: int) -> DataFrame:
     )
 
 
-def _best_in_pool(seeking: DataFrame, pool: DataFrame, threshold: Fraction) -> DataFrame:
+def _best_in_pool(seeking: DataFrame, pool: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
     """The best partner in ``pool`` of each owner in ``seeking`` that has one.
 
     Two similar sets must share one of their rarer elements, so only those are joined on. Bounds from the
     positions and the masks then rule most candidates out before any sets are intersected (Xiao et al.,
-    "Efficient similarity joins for near-duplicate detection", 2008; Sandes et al., "Bitmap filter", 2017).
+    "Efficient similarity joins for near duplicate detection", 2008; Sandes et al., "Bitmap filter", 2017).
     """
-    above, below = threshold.numerator, threshold.denominator
-
-    def rare_elements(sets: DataFrame) -> DataFrame:
-        opened = sets.select("*", F.posexplode("numbers").alias("skipped", "number"))
-        rest = opened.withColumn("rest", F.col("size") - F.col("skipped")).drop("skipped")
-        return rest.where(F.col("rest") * below >= F.col("size") * above)
-
-    offers = rare_elements(pool)
-    offers = offers.select("number", *[F.col(name).alias(f"their_{name}") for name in offers.columns if name != "number"])
-    probes = rare_elements(seeking.repartition(parallelism(pool.sparkSession), "owner"))
+    keys = ["number", "early"]
+    offers = _rare_elements(pool, threshold, min_size).drop("numbers").sortWithinPartitions(*keys)
+    offers = offers.toDF(*[name if name in keys else f"their_{name}" for name in offers.columns])
+    dealt = seeking.repartition(parallelism(pool.sparkSession), "owner")
+    # An early element may meet any other, but a later one only early ones.
+    meets = F.expr("explode(IF(early, array(true, false), array(true)))")
+    probes = _rare_elements(dealt, threshold, min_size).withColumn("early", meets)
 
     sizes = F.col("size") + F.col("their_size")
-
-    def suffices(overlap: Column) -> Column:
-        return overlap * (above + below) >= sizes * above
-
-    unshared = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"their_{name}"))) for name in _MASKS)
-    promising = lookup(probes, offers, ["number"], "inner").where(
-        suffices(F.least("rest", "their_rest"))
-        & suffices(F.shiftright(sizes - unshared, 1))
+    unshared = F.expr(" + ".join(f"bit_count({name} ^ their_{name})" for name in _MASKS))
+    promising = lookup(probes, offers, keys, "inner").where(
+        _suffices(F.least("rest", "their_rest"), sizes, threshold)
+        & _suffices(F.shiftright(sizes - unshared, 1), sizes, threshold)
         & (F.col("owner") != F.col("their_owner"))
     )
+    their_sets = pool.selectExpr("owner AS their_owner", "numbers AS their_numbers")
     overlap = F.size(F.array_intersect("numbers", "their_numbers"))
-    scored = promising.select(
-        "owner", F.col("their_owner").alias("partner"), (overlap / (sizes - overlap)).alias("similarity")
-    )
-    return latest(scored.where(F.col("similarity") >= above / below), ["owner"], ["similarity"])
+    similar = lookup(promising, their_sets, ["their_owner"], "inner").where(_suffices(overlap, sizes, threshold))
+    scored = similar.select("owner", "their_owner", overlap / (sizes - overlap))
+    return latest(scored.toDF("owner", "partner", "similarity"), ["owner"], ["similarity"])
+
+
+def _rare_elements(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
+    """One row for each element that can be the rarest which its set shares with a similar one.
+
+    ``rest`` counts the elements from there on. An element is ``early`` if that many suffice to match a set
+    of the same size. The smaller of two similar sets always meets the other at an early element.
+    """
+    size, rest = F.col("size"), F.col("rest")
+    opened = sets.select("*", F.posexplode("numbers").alias("skipped", "number"))
+    counted = opened.withColumn("rest", size - F.col("skipped")).drop("skipped")
+    in_reach = counted.where(_suffices(rest, size + F.greatest(rest, F.lit(min_size)), threshold))
+    return in_reach.withColumn("early", _suffices(rest, 2 * size, threshold))
+
+
+def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
+    """Whether two sets with ``sizes`` elements between them reach ``threshold`` with this overlap."""
+    return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator

@@ -90,5 +90,5 @@ def outlying_totals(invoices: DataFrame, factor: float = 10.0) -> DataFrame:
 
 def _line_amount() -> Column:
     """The sum of an invoice's non-null line values, 0 without any."""
-    values = F.col(ITEMS)["TotalValue"]
-    return F.coalesce(F.aggregate(values, F.lit(0.0), lambda sum_, value: sum_ + F.coalesce(value, F.lit(0.0))), F.lit(0.0))
+    values, zero = F.col(ITEMS)["TotalValue"], F.lit(0.0)
+    return F.coalesce(F.aggregate(values, zero, lambda so_far, value: so_far + F.coalesce(value, zero)), zero)

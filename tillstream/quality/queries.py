@@ -14,7 +14,7 @@ from tillstream.operators.profile import profile_columns
 from tillstream.quality import amounts, offsets, payloads, routes, sampling, tills
 from tillstream.schemas import INVOICE, INVOICE_SCALARS, RECORD_PLACE
 from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_as_stored, read_table
+from tillstream.sources.tables import read_as_stored, read_table, read_texts
 from tillstream.streaming.supervisor import run_to_end
 
 
@@ -53,7 +53,7 @@ def diff_nested_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_lines_with_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices on the topic that have no lines, or whose lines don't add up to the notified total."""
-    records = read_table(spark, data_dir, "invoice_topic")
+    records = read_texts(spark, data_dir, "invoice_topic")
     invoices = decode_invoices(records, "InvoiceNumber", "TotalAmount", f"{ITEMS}.TotalValue")
     return amounts.unreconciled_invoices(invoices)
 
@@ -80,7 +80,7 @@ def validate_invoice_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON keys on the topic that the invoice schema drops, and the days between which they occur."""
-    return payloads.unknown_keys(read_table(spark, data_dir, "invoice_topic"))
+    return payloads.unknown_keys(read_texts(spark, data_dir, "invoice_topic"))
 
 
 def profile_flat_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +124,6 @@ def _archive_and_ledger(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def _feeds(spark: SparkSession, data_dir: str, *fields: str) -> list[DataFrame]:
     """The decoded invoices of the topic and of the landed files."""
     return [
-        decode_invoices(read_table(spark, data_dir, name), *fields, payload=payload)
+        decode_invoices(read_texts(spark, data_dir, name), *fields, payload=payload)
         for name, payload in (("invoice_topic", "record_value"), ("invoice_files", "line_text"))
     ]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +13,7 @@ from tillstream.functions.numbers import is_finite, length_or_zero
 from tillstream.functions.times import start_of
 from tillstream.invoices.decoding import decode_invoices
 from tillstream.invoices.lines import ITEMS, dated
-from tillstream.operators.classifier import fit_classifier, with_probability
+from tillstream.operators.classifier import train_classifier, with_probability
 from tillstream.operators.joins import lookup
 from tillstream.sales.reports import HOME_DELIVERY, TAKEAWAY
 from tillstream.schemas import DOUBLE, RECORD_PLACE, TEXT, TOPIC_RECORD, narrow, record
@@ -33,7 +32,7 @@ _FIELDS = ("StoreID", "CustomerType", "PaymentMethod", "TotalAmount", f"{ITEMS}.
 def train_delivery_model(invoices: DataFrame, stores: DataFrame, before: dt.date, model_path: str) -> None:
     """Learn from the invoices sold ``before`` a day, and save the model to the new folder ``model_path``."""
     history = dated(invoices).where(F.col("CreatedTime") < start_of(before))
-    fit_classifier(_with_features(history, stores), _FEATURES, "delivered").save(model_path)
+    train_classifier(_with_features(history, stores), _FEATURES, "delivered", model_path)
 
 
 def start_delivery_scoring(
@@ -42,7 +41,7 @@ def start_delivery_scoring(
     """Append to a Parquet folder each numbered invoice's chance of home delivery, and what it really was."""
     invoices = decode_invoices(records, "InvoiceNumber", *_FIELDS, keep=RECORD_PLACE)
     described = _with_features(invoices.where(F.col("InvoiceNumber").isNotNull()), stores)
-    scores = with_probability(described, PipelineModel.load(model_path)).select(*DELIVERY_SCORE.names)
+    scores = with_probability(described, model_path).select(*DELIVERY_SCORE.names)
     return launch(records.sparkSession, append_to_folder(scores, output), settings, "score_delivery")
 
 

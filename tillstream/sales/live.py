@@ -91,8 +91,8 @@ def start_item_demand(
 
 def till_sessions_table(spark: SparkSession, path: str) -> SnapshotTable:
     """The output of :func:`start_till_sessions`."""
-    till = "StoreID string, PosID string"
-    return SnapshotTable(spark, path, f"{till}, first_time bigint, last_time bigint, invoice_count bigint, revenue double")
+    schema = "StoreID string, PosID string, first_time bigint, last_time bigint, invoice_count bigint, revenue double"
+    return SnapshotTable(spark, path, schema)
 
 
 def start_till_sessions(

@@ -12,7 +12,6 @@ from tillstream.operators.groups import count_by
 from tillstream.sales import delivery, forecast, live, prices, reports
 from tillstream.schemas import INVOICE, narrow
 from tillstream.sinks.folders import read_folder
-from tillstream.sources.files import ONE_FILE_PER_BATCH
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_table
 from tillstream.storage import materialize
@@ -94,8 +93,9 @@ def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours that get closed for good while the landed files are taken one by one, oldest first."""
     with Replay(spark, data_dir) as run:
-        files = replace(run.invoice_files(whole=True), schema=narrow(INVOICE, "CreatedTime", "TotalAmount"))
-        run_to_end(live.start_closed_hours(files.stream(spark, ONE_FILE_PER_BATCH), run.output, run.settings))
+        files, intake = run.invoice_files_one_by_one()
+        invoices = replace(files, schema=narrow(INVOICE, "CreatedTime", "TotalAmount")).stream(spark, intake)
+        run_to_end(live.start_closed_hours(invoices, run.output, run.settings))
     return read_folder(spark, run.output, live.CLOSED_HOUR)
 
 

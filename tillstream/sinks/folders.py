@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tillstream.functions.columns import quoted
 from tillstream.schemas import as_schema
 from tillstream.storage import Location, OwnFolder
 
@@ -23,7 +24,7 @@ def read_folder(
 ) -> DataFrame:
     """The committed rows of a folder that :func:`append_to_folder` or a batch job has written."""
     shape = as_schema(schema)
-    return spark.read.load(path, format, shape).select(*shape.names)
+    return spark.read.load(path, format, shape).selectExpr(*map(quoted, shape.names))
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
@@ -59,7 +60,7 @@ class BatchFolder:
         self.root = Location(spark, path)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        write_once(rows.select(*self.schema.names), self.root, f"batch={batch_id}", self.format)
+        write_once(rows.selectExpr(*self.schema.names), self.root, f"batch={batch_id}", self.format)
 
     def read(self) -> DataFrame:
         paths = [self.root.path] if self.root.exists() else []

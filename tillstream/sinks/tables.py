@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from tillstream.functions.columns import ColumnOrName
 from tillstream.operators.groups import latest
 from tillstream.operators.joins import lookup
+from tillstream.operators.nested import conform
 from tillstream.schemas import LONG, as_schema, record
 from tillstream.sinks.folders import write_once
 from tillstream.storage import Location, OwnFolder
@@ -120,8 +121,7 @@ class LogTable:
         return rows if paths else rows.where(F.lit(False))
 
     def _write(self, rows: DataFrame, stretch: _Stretch) -> None:
-        typed = [F.col(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
-        stamped = rows.select(*typed, F.lit(stretch.last).cast("long").alias("_batch"))
+        stamped = conform(rows, self.schema).withColumn("_batch", F.lit(stretch.last).cast("long"))
         folder = write_once(stamped, self.root, stretch.name)
         if folder is not None:
             self._written[stretch] = folder

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillstream.functions.payloads import json_fields
 from tillstream.functions.text import has_content
 from tillstream.operators.inference import infer_json_schema
-from tillstream.storage import Location
+from tillstream.storage import Location, is_scratch
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,8 @@ class Intake:
         files_per_batch: The most files that one batch takes. None takes all that are waiting.
         cleanup: What Spark's file source does with a file once its batch is committed: ``off`` leaves
             it, ``archive`` moves it below ``archive_folder`` and ``delete`` deletes it. Spark does this
-            when the next batch starts, so the files of the last batch stay.
+            when the next batch starts, so the files of the last batch stay. ``delete`` is accepted only
+            for a scratch folder of this process, because the library destroys no files but its own.
     """
 
     files_per_batch: int | None = None
@@ -66,14 +67,16 @@ class Dataset:
     def stream(self, spark: SparkSession, intake: Intake = Intake(), file_name: bool = False) -> DataFrame:
         """The rows of present and future files. ``file_name`` adds a first column of that name."""
         path = self.path
+        if intake.cleanup == "delete" and not is_scratch(path):
+            raise ValueError(f"{path} was not made by this process; clean it up with 'archive' instead")
         if Location(spark, path).is_file():
             # Spark streams folders and patterns only, so a single file is given as a pattern.
             folder, slash, name = path.rpartition("/")
             path = f"{folder}{slash}{{{name}}}"
-        options = {**self.options, **intake.options()}
+        options = {option.lower(): value for option, value in (*self.options.items(), *intake.options().items())}
         if intake.files_per_batch is not None:
             # Spark accepts only one limit on the size of a batch.
-            options.pop("maxBytesPerTrigger", None)
+            options.pop("maxbytespertrigger", None)
         return self._load(spark, spark.readStream.options(**options), path, file_name)
 
     def read(self, spark: SparkSession, file_name: bool = False) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from urllib.parse import quote
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName
 from tillstream.operators.literals import literal_table
-from tillstream.session import SLICE_ROWS
+from tillstream.session import SLICE_ROWS, parallelism
 from tillstream.storage import Location, OwnFolder
 
 _SLICES_PER_PIECE = 4
@@ -20,36 +21,49 @@ class LandingFolder:
     """A scratch folder in which captured files land again, in the order in which they first arrived.
 
     ``lines`` are rows of :data:`tillstream.schemas.FILE_LINE`. They are written out of sight at once, and
-    :meth:`land` moves them into view. A long file becomes several pieces that are written side by side,
-    each starting with the file's ``header`` line if it has one. Jobs whose batches must be exactly the
-    files ask for them ``whole``.
+    :meth:`land` moves them into view. A very long file becomes several pieces that are written side by
+    side, each starting with the file's first line if that is a ``header``.
+
+    With ``even``, all files get the same number of pieces, ``pieces_per_file``, which is 1 unless a file
+    is very long. A stream that takes that many per batch takes exactly one captured file per batch.
     """
 
-    def __init__(self, folder: OwnFolder, lines: DataFrame, header: bool = False, whole: bool = False):
+    def __init__(self, folder: OwnFolder, lines: DataFrame, header: bool = False, even: bool = False):
         self.folder, self.path = folder, folder.path
         self.landed: list[str] = []
 
+        # One row per file, of which Spark's file source keeps a list in the application as well.
+        file_id = F.md5("file_name").alias("file")
+        files = lines.groupBy("file_name", file_id).agg(
+            F.min(F.unix_micros("landed_at")).alias("arrival"), F.count("*").alias("lines")
+        )
+        self._waiting = deque(sorted(files.collect(), key=lambda file: (file.arrival, file.file_name)))
+
         piece_lines = _SLICES_PER_PIECE * SLICE_ROWS.of(folder.spark)
-        piece = F.lit(0) if whole else F.floor(F.col("line_no") / piece_lines)
-        file_id = F.md5("file_name")
-        rows = lines.select(file_id.alias("file"), piece.alias("piece"), "line_no", "line_text")
+        if even:
+            longest = max((file.lines for file in self._waiting), default=1)
+            self.pieces_per_file = min(math.ceil(longest / piece_lines), parallelism(folder.spark))
+            piece = F.pmod(F.hash("line_no"), F.lit(self.pieces_per_file))
+        else:
+            self.pieces_per_file, piece = None, F.floor(F.col("line_no") / piece_lines)
+
+        rows = lines.select(file_id, piece.alias("piece"), "line_no", "line_text")
         if header:
             rows = rows.unionByName(_repeated_headers(rows))
         in_order = rows.repartition("file", "piece").sortWithinPartitions("file", "piece", "line_no")
         in_order.drop("line_no").write.partitionBy("file", "piece").text(f"{self.path}/_waiting")
 
-        # One row per file, of which Spark's file source keeps a list in the application as well.
-        files = lines.groupBy("file_name").agg(F.min(F.unix_micros("landed_at")).alias("arrival"))
-        self._waiting = deque(sorted(files.select("arrival", "file_name", file_id).collect()))
-
     def land(self, until_ms: int | None = None) -> LandingFolder:
         """Let the waiting files appear, or only those that arrived before ``until_ms``."""
         while self._waiting and (until_ms is None or self._waiting[0].arrival < until_ms * 1000):
-            _, name, file_id = self._waiting.popleft()
-            pieces = self.folder / f"_waiting/file={file_id}"
-            for piece in (pieces / label for label in pieces.names()):
-                for part in piece.names():
-                    self._admit(piece / part, name)
+            file = self._waiting.popleft()
+            home = self.folder / f"_waiting/file={file.file}"
+            pieces = [home / f"{piece}/{part}" for piece in home.names() for part in (home / piece).names()]
+            while len(pieces) < (self.pieces_per_file or 0):
+                pieces.append(home / f"empty-{len(pieces)}")
+                pieces[-1].make_file()
+            for piece in pieces:
+                self._admit(piece, file.file_name)
         return self
 
     def inventory(self) -> DataFrame:
@@ -58,12 +72,12 @@ class LandingFolder:
         rows = [(name, name not in present) for name in self.landed]
         return literal_table(self.folder.spark, rows, "file_name string, gone boolean")
 
-    def _admit(self, part: Location, name: str) -> None:
+    def _admit(self, piece: Location, name: str) -> None:
         """Move a piece into view. Its name is escaped, so that no captured name can hide or misplace it."""
         number = len(self.landed) + 1
         self.landed.append(f"{number}-{quote(name, safe='')}.txt")
-        part.set_modified(number * 1000)
-        part.move_to(self.folder / self.landed[-1])
+        piece.set_modified(number * 1000)
+        piece.move_to(self.folder / self.landed[-1])
 
 
 def captured_name(landed_name: ColumnOrName) -> Column:
@@ -72,9 +86,9 @@ def captured_name(landed_name: ColumnOrName) -> Column:
 
 
 def _repeated_headers(rows: DataFrame) -> DataFrame:
-    """The first line of each file, once more for each of its later pieces."""
+    """The first line of each file, once more for each of its other pieces."""
     firsts = rows.groupBy("file").agg(
-        F.min(F.struct("line_no", "line_text")).alias("first"), F.collect_set("piece").alias("pieces")
+        F.min(F.struct("line_no", "line_text", "piece")).alias("first"), F.collect_set("piece").alias("pieces")
     )
-    later = F.array_remove("pieces", F.array_min("pieces"))
-    return firsts.select("file", F.explode(later).alias("piece"), "first.*")
+    others = F.array_remove("pieces", F.col("first.piece"))
+    return firsts.select("file", F.explode(others).alias("piece"), "first.line_no", "first.line_text")

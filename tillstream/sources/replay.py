@@ -16,9 +16,9 @@ from tillstream.session import REPLAY_BATCH_BYTES
 from tillstream.sources.catalog import CSV_WITH_HEADER
 from tillstream.sources.files import Dataset, Intake
 from tillstream.sources.landing import LandingFolder
-from tillstream.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from tillstream.sources.tables import TABLE_SCHEMAS, on_all_cores, read_table, table_path, tasks_for
 from tillstream.sources.topics import INVOICE_TOPIC, FolderTopic
-from tillstream.storage import OwnFolder, scratch_folder
+from tillstream.storage import Location, OwnFolder, scratch_folder
 from tillstream.streaming.launch import StreamSettings
 
 
@@ -33,6 +33,7 @@ class Replay:
         self.spark, self.data_dir = spark, data_dir
         self._home = scratch_folder(spark, "replay")
         self._copies: list[OwnFolder] = []
+        self._pace = {"maxBytesPerTrigger": str(REPLAY_BATCH_BYTES.of(spark))}
         self.output = self.path("output")
         self.settings = StreamSettings(self.path("checkpoint"), drain=True, name=self._home.name)
 
@@ -47,66 +48,66 @@ class Replay:
         """A place in this run's scratch space."""
         return f"{self._home.path}/{name}"
 
+    def new_topic(self, name: str) -> FolderTopic:
+        return FolderTopic(name, self.path(f"topics/{name}"))
+
+    def new_folder(self, label: str) -> OwnFolder:
+        """An empty folder for data that is needed only while the run lasts."""
+        folder = OwnFolder(self.spark, self._home.path, label)
+        folder.make_folder()
+        self._copies.append(folder)
+        return folder
+
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
     def dataset(self, name: str) -> Dataset:
         """A table as a dataset that streams from where it lies, in batches of bounded size."""
-        return Dataset("parquet", table_path(self.data_dir, name), self._pace(), TABLE_SCHEMAS[name])
+        return Dataset("parquet", table_path(self.data_dir, name), self._pace, TABLE_SCHEMAS[name])
 
     def stream(self, name: str, *fields: str) -> DataFrame:
         """A table as a stream, of all its columns or just the dotted ``fields``."""
         files = self.dataset(name)
-        return (replace(files, schema=narrow(files.schema, *fields)) if fields else files).stream(self.spark)
+        if fields:
+            files = replace(files, schema=narrow(files.schema, *fields))
+        return on_all_cores(files.stream(self.spark), files.path)
 
     def stream_in_batches(self, name: str, batches: int) -> DataFrame:
         """A table as a stream of about ``batches`` batches. One with too few files is dealt into more."""
         table, path = self.table(name), table_path(self.data_dir, name)
         files = len(table.inputFiles())
         if files < batches:
-            files = batches * table.rdd.getNumPartitions() or batches
+            files = batches * tasks_for(Location(self.spark, path))
             path = self.new_folder("input").path
             table.repartition(files).write.parquet(path, mode="append")
         dataset = Dataset("parquet", path, schema=table.schema)
         return dataset.stream(self.spark, Intake(files_per_batch=files // batches))
 
-    def invoice_topic(self, in_offset_order: bool = False) -> FolderTopic:
-        """The captured invoice topic.
+    def records(self, in_offset_order: bool = False) -> DataFrame:
+        """The captured invoice topic as a stream.
 
         The files of a capture follow no order. A job that needs every partition ``in_offset_order`` from
         batch to batch, as a broker delivers it, therefore gets them all as one batch.
         """
-        pace = {} if in_offset_order else self._pace()
-        return FolderTopic(INVOICE_TOPIC, table_path(self.data_dir, "invoice_topic"), pace)
-
-    def records(self) -> DataFrame:
-        """The records of the captured invoice topic as a stream."""
-        return self.invoice_topic().stream(self.spark)
+        path = table_path(self.data_dir, "invoice_topic")
+        topic = FolderTopic(INVOICE_TOPIC, path, {} if in_offset_order else self._pace)
+        return on_all_cores(topic.stream(self.spark), path)
 
-    def new_topic(self, name: str) -> FolderTopic:
-        return FolderTopic(name, self.path(f"topics/{name}"))
-
-    def new_folder(self, label: str) -> OwnFolder:
-        """An empty folder for data that is needed only while the run lasts."""
-        folder = OwnFolder(self.spark, self._home.path, label)
-        folder.make_folder()
-        self._copies.append(folder)
-        return folder
-
-    def landing_folder(self, name: str, header: bool = False, whole: bool = False) -> LandingFolder:
+    def landing_folder(self, name: str, header: bool = False, even: bool = False) -> LandingFolder:
         """A folder in which the files captured in the table ``name`` are ready to land."""
-        return LandingFolder(self.new_folder("landing"), self.table(name), header, whole)
+        return LandingFolder(self.new_folder("landing"), self.table(name), header, even)
 
-    def invoice_files(self, whole: bool = False) -> Dataset:
+    def invoice_files(self) -> Dataset:
         """The captured invoice files, landed again as JSON lines."""
-        landing = self.landing_folder("invoice_files", whole=whole).land()
-        return Dataset("json", landing.path, self._pace(), INVOICE)
+        return Dataset("json", self.landing_folder("invoice_files").land().path, self._pace, INVOICE)
+
+    def invoice_files_one_by_one(self) -> tuple[Dataset, Intake]:
+        """The captured invoice files, and the intake with which each of them makes exactly one batch."""
+        landing = self.landing_folder("invoice_files", even=True).land()
+        return Dataset("json", landing.path, schema=INVOICE), Intake(landing.pieces_per_file)
 
     def card_files(self) -> Dataset:
         """The captured exports of the card register, landed again as CSV."""
         landing = self.landing_folder("card_files", header=True).land()
         # The header names the columns, unless there is no file to have one.
-        return Dataset("csv", landing.path, CSV_WITH_HEADER | self._pace(), None if landing.landed else CARD_LINE)
-
-    def _pace(self) -> dict[str, str]:
-        return {"maxBytesPerTrigger": str(REPLAY_BATCH_BYTES.of(self.spark))}
+        return Dataset("csv", landing.path, CSV_WITH_HEADER | self._pace, None if landing.landed else CARD_LINE)

@@ -16,7 +16,9 @@ from tillstream.schemas import (
     TOPIC_RECORD,
     record,
 )
+from tillstream.storage import Location
 
+_BYTES_WORTH_A_TASK = 256 * 2**10
 _LEDGER_SCALARS = StructType(
     [StructField(field.name, LONG) if field.name == "NumberOfItems" else field for field in INVOICE_SCALARS]
 )
@@ -43,6 +45,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for a table whose texts are about to be parsed or cut up."""
+    return on_all_cores(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def on_all_cores(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the ``rows`` of the table at ``path`` if it can't be split enough to keep the cores busy.
+
+    One task reads one Parquet row group, so a table that was written as a single group would be parsed by
+    a single core. A table with enough groups, as every large one has, is left as it is.
+    """
+    table = Location(rows.sparkSession, path)
+    if table.is_file() and (tasks := tasks_for(table)) > 2 * max(table.row_groups(), 1):
+        return rows.repartition(tasks)
+    return rows
+
+
+def tasks_for(table: Location) -> int:
+    """How many tasks at a time a table is worth: one per core, unless it is tiny."""
+    return max(min(table.spark.sparkContext.defaultParallelism, table.size() // _BYTES_WORTH_A_TASK), 1)
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the names, types and column order that its files have."""
     return spark.read.parquet(table_path(data_dir, name))

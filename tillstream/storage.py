@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import is_local
 
+_scratch_paths: list[str] = []
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -41,6 +44,11 @@ class Location:
         """The bytes in and below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def row_groups(self) -> int:
+        """The number of row groups in this Parquet file."""
+        reader = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        return reader.readFooter(self._files.getConf(), self._path).getBlocks().size()
+
     def names(self) -> list[str]:
         """The sorted entries of this folder, without those that Spark treats as hidden."""
         if not self.exists():
@@ -51,6 +59,9 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def make_file(self) -> None:
+        self._files.createNewFile(self._path)
+
     def move_to(self, target: Location) -> None:
         """Rename in one step. An existing ``target`` is an error and stays as it is."""
         if target.exists():
@@ -100,9 +111,15 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new, empty folder in the shared folder, which lasts until the application ends."""
     folder = OwnFolder(spark, shared_folder(spark), f"tillstream-{label}")
     folder.remove_at_exit()
+    _scratch_paths.append(folder.path)
     return folder
 
 
+def is_scratch(path: str) -> bool:
+    """Whether ``path`` plainly lies in a scratch folder that this process has made."""
+    return any(re.fullmatch(rf"{re.escape(home)}(/[\w-]+)*", path) for home in _scratch_paths if home in path)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return a scan of that table.
 
@@ -114,6 +131,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder.path)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` into the shared folder, keeping its partitions and their order."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors inside a ``with`` block. Lost blocks are recomputed."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.sources.replay import Replay
-from tillstream.sources.tables import read_table
+from tillstream.sources.tables import read_table, read_texts
 from tillstream.streaming.supervisor import run_to_end
 from tillstream.words import estimates, running
 from tillstream.words.counts import count_words, to_words
@@ -18,7 +18,7 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count of every word in the documents, as one bounded job."""
-    return count_words(read_table(spark, data_dir, "documents"), "text")
+    return count_words(read_texts(spark, data_dir, "documents"), "text")
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
