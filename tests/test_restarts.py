@@ -133,6 +133,14 @@ def test_file_flattening_resumes_and_leaves_null_fields_out(spark, inbox, files,
     assert not any("null" in file.read_text() for file in Path(output).glob("*.json"))
 
 
+def test_an_inferred_schema_need_not_have_seen_an_address(spark, inbox, output, settings):
+    for name, extras in enumerate([{"storeid": "x", "StoreID": "S"}, {"DeliveryAddress": {"City": "Ash"}}]):
+        land(inbox, str(name), invoice("1", InvoiceLineItems=[{"ItemQty": 2**40}], **extras))
+        run_to_end(flattening.start_file_flattening(spark, Dataset("json", str(inbox)), output, settings))
+    lines = spark.read.json(output).select("StoreID", "City", "ItemQty")
+    assert_same_rows(lines.collect(), [("S", None, 2**40), (None, "Ash", 2**40)])
+
+
 def test_a_backlog_is_taken_oldest_first(spark, tmp_path, inbox, files, output, settings, crash_after):
     receipts = str(tmp_path / "receipts")
     land(inbox, "z.json", invoice("1", "a", "b"), "", "broken")

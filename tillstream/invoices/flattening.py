@@ -6,6 +6,8 @@ repeating a row.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,10 +15,10 @@ from pyspark.sql.types import DateType
 
 from tillstream.functions.times import utc_day_of
 from tillstream.invoices.decoding import decode_invoices
-from tillstream.invoices.lines import ITEMS, flatten, flatten_records, line_items
+from tillstream.invoices.lines import FLATTENED_PATHS, ITEMS, flatten, flatten_records, line_items
 from tillstream.operators.joins import lookup
 from tillstream.operators.nested import flatten_all
-from tillstream.schemas import DOUBLE, FLAT_LINE, TEXT, narrow, record
+from tillstream.schemas import DOUBLE, FLAT_LINE, INVOICE, TEXT, narrow, record, with_leaf_types
 from tillstream.sinks.folders import append_to_folder, replace_partitions
 from tillstream.sources.files import ONE_FILE_PER_BATCH, Dataset, Intake
 from tillstream.streaming.launch import EVERY_MINUTE, StreamSettings, launch
@@ -44,11 +46,17 @@ def start_file_flattening(
 ) -> StreamingQuery:
     """Flatten JSON or Parquet invoice files as they land, into files of the same format.
 
-    By default the job takes one file a minute and writes the 15 columns of a flat line. With
-    ``all_fields`` it writes every field of the dataset's schema, which suits an inferred schema.
+    By default the job takes one file a minute. It writes the 15 columns of a flat line, in the types of
+    the dataset's schema, even those that an inferred schema lacks because the first files had no address.
+    With ``all_fields`` it writes every field of that schema instead.
     """
-    invoices = files.stream(spark, intake)
-    lines = flatten_all(invoices) if all_fields else flatten(invoices)
+    if files.schema is None:
+        files = files.inferred(spark)
+    if all_fields:
+        lines = flatten_all(files.stream(spark, intake))
+    else:
+        needed = with_leaf_types(narrow(INVOICE, *FLATTENED_PATHS), files.schema)
+        lines = flatten(replace(files, schema=needed).stream(spark, intake))
     writer = append_to_folder(lines, output, files.format)
     return launch(spark, writer, settings, f"flatten_{files.format}_files", EVERY_MINUTE)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    AtomicType,
     BinaryType,
     DataType,
     DoubleType,
@@ -51,6 +52,16 @@ def narrow(schema: StructType, *paths: str) -> StructType:
     return StructType([StructField(name, cut(schema[name].dataType, rests)) for name, rests in below.items()])
 
 
+def with_leaf_types(shape: DataType, other: DataType | None) -> DataType:
+    """``shape`` with the type that ``other`` has at the same path, wherever both have a plain value there."""
+    if isinstance(shape, StructType):
+        theirs = {field.name: field.dataType for field in other} if isinstance(other, StructType) else {}
+        return record(**{field.name: with_leaf_types(field.dataType, theirs.get(field.name)) for field in shape})
+    if isinstance(shape, ArrayType):
+        return ArrayType(with_leaf_types(shape.elementType, getattr(other, "elementType", None)))
+    return other if isinstance(other, AtomicType) else shape
+
+
 # The JSON keys of an invoice and their types, spelled and ordered as the tills send them.
 ADDRESS = record(AddressLine=TEXT, City=TEXT, State=TEXT, PinCode=TEXT, ContactNumber=TEXT)
 LINE_ITEM = record(ItemCode=TEXT, ItemDescription=TEXT, ItemPrice=DOUBLE, ItemQty=INT, TotalValue=DOUBLE)

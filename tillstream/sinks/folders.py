@@ -44,8 +44,12 @@ def write_once(rows: DataFrame, parent: Location, name: str, format: str = "parq
         rows.write.format("noop").mode("append").save()
         return None
     folder = OwnFolder(parent.spark, parent.path, "_writing")
-    rows.write.format(format).options(**_WRITE_OPTIONS).save(folder.path)
-    folder.move_to(target)
+    try:
+        rows.write.format(format).options(**_WRITE_OPTIONS).save(folder.path)
+        folder.move_to(target)
+    except Exception:
+        folder.remove()
+        raise
     return folder
 
 

@@ -37,4 +37,6 @@ def supervise_streams(spark: SparkSession, data_dir: str) -> DataFrame:
             waiting["invoice_files"],
         )
         supervisor.wait(for_all=True, raise_failure=False)
-    return supervisor.report(spark).withColumn("name", F.replace("name", F.lit(f"{run.settings.name}_")))
+    # Without the run's own name and timings, the same feeds always give the same report.
+    job_name = F.replace("name", F.lit(f"{run.settings.name}_"))
+    return supervisor.report(spark).withColumn("name", job_name).drop("busy_ms")
