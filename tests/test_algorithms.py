@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, invoice
 from tillstream.baskets.support import least_count
-from tillstream.baskets.together import basket_items, pair_counts
+from tillstream.baskets.together import pair_counts, to_baskets
 from tillstream.operators.graph import connected_components, pagerank
 from tillstream.operators.similarity import similar_owners
 from tillstream.quality.sampling import audit_sample
@@ -52,7 +52,7 @@ def test_large_baskets_count_in_full(spark):
     baskets = [[str(code) for code in codes] for codes in (range(150), range(150), range(60, 190), range(64), [1])]
     rows = [invoice(str(number), *codes, codes[0]) for number, codes in enumerate(baskets)]
     expected = Counter(pair for codes in baskets for pair in itertools.combinations(sorted(codes), 2))
-    counted = pair_counts(basket_items(spark.createDataFrame(rows + rows, INVOICE)))
+    counted = pair_counts(to_baskets(spark.createDataFrame(rows + rows, INVOICE)))
     assert_same_rows(counted.collect(), [(*pair, count) for pair, count in expected.items()])
 
 

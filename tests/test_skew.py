@@ -79,15 +79,17 @@ def test_medians_are_exact(spark, tiny_limits):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_spread_join_equals_a_plain_join(spark, how):
+def test_a_spread_join_equals_a_plain_join(spark, tiny_limits, how):
     left = spark.range(300).selectExpr("nullif(greatest(id, 150) % 100, 99) AS key", "id % 2 AS side")
-    right = spark.range(160).selectExpr("CAST(nullif(id % 80, 7) AS INT) AS key", "id AS detail")
+    key = "CASE WHEN id < 160 THEN nullif(id % 80, 7) WHEN id < 200 THEN 50 ELSE 60 END"
+    right = spark.range(260).selectExpr(f"CAST({key} AS INT) AS key", "id AS detail")
     assert_same_rows(spread_join(left, right, ["key"], how).collect(), left.join(right, "key", how).collect())
 
 
 def test_a_spread_join_deals_out_copies_of_one_row(spark, many_tasks):
     copies, table = spark.range(8_000, numPartitions=64).selectExpr("id DIV 8000 AS id"), spark.range(100)
     assert largest_task_share(spread_join(copies, table, ["id"])) < 0.34
+    assert largest_task_share(spread_join(table, copies, ["id"])) < 0.34
 
 
 def test_a_spread_join_refuses_to_repeat_unmatched_rows(spark):

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from tillstream.operators.literals import literal_table
 from tillstream.sinks.folders import BatchFolder
 from tillstream.sinks.tables import INITIAL_LOAD, KeyedTable, LogTable, SnapshotTable, VersionedTable
 
@@ -13,7 +14,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def rows(spark):
-    return lambda *pairs: spark.createDataFrame(list(pairs), SCHEMA).coalesce(1)
+    return lambda *pairs: literal_table(spark, pairs, SCHEMA)
 
 
 def test_a_batch_folder_takes_each_batch_once_and_hides_failed_writes(spark, rows, output):

@@ -22,20 +22,20 @@ from tillstream.storage import materialize
 _TILE_ITEMS = 64
 
 
-def basket_items(invoices: DataFrame) -> DataFrame:
-    """One row for each distinct ``ItemCode`` of each ``InvoiceNumber``."""
-    return coded_items(invoices.dropna(subset="InvoiceNumber"), keep=["InvoiceNumber"]).distinct()
+def to_baskets(invoices: DataFrame) -> DataFrame:
+    """The sorted, distinct ``items`` of each ``InvoiceNumber`` that has any."""
+    return _gather(coded_items(invoices.dropna(subset="InvoiceNumber"), keep=["InvoiceNumber"]))
 
 
-def pair_counts(contents: DataFrame) -> DataFrame:
-    """The ``basket_count`` of each ``item_a`` and later ``item_b`` that share a basket of ``contents``.
+def pair_counts(baskets: DataFrame) -> DataFrame:
+    """The ``basket_count`` of each ``item_a`` and later ``item_b`` that share one of ``baskets``.
 
     Equal baskets are counted once, with a weight. A large basket is cut into tiles of at most 64 by 64
     items, which are dealt out over the cluster, so it counts in full without holding up one task. The
     cells of a tile are added up in the task that makes them; only those sums are shuffled.
     """
     items, size = F.col("items"), F.size("items")
-    distinct = count_by(_as_lists(contents).where(size > 1), "items")
+    distinct = count_by(baskets.where(size > 1), "items")
 
     def chunk(start: str) -> Column:
         return F.slice(items, F.col(start), _TILE_ITEMS)
@@ -45,7 +45,7 @@ def pair_counts(contents: DataFrame) -> DataFrame:
 
     corners = distinct.withColumn("row", starts(F.lit(1))).withColumn("column", starts(F.col("row")))
     tiles = corners.select(chunk("row").alias("rows"), chunk("column").alias("columns"), "count")
-    dealt = tiles.repartition(parallelism(contents.sparkSession), "rows", "columns")
+    dealt = tiles.repartition(parallelism(baskets.sparkSession), "rows", "columns")
     cells = dealt.withColumn("item_a", F.explode("rows")).withColumn("item_b", F.explode("columns"))
     ordered = cells.where(F.col("item_a") < F.col("item_b"))
     return ordered.groupBy("item_a", "item_b").agg(F.sum("count").alias("basket_count"))
@@ -56,13 +56,13 @@ def affinities(invoices: DataFrame, min_baskets: int = 3) -> DataFrame:
 
     An item in fewer baskets than that can't be in such a pair, so it is dropped before pairs are counted.
     """
-    contents = materialize(basket_items(invoices))
-    all_baskets = contents.select("InvoiceNumber").distinct().count()
+    baskets = materialize(to_baskets(invoices))
+    all_baskets, contents = baskets.count(), baskets.selectExpr("InvoiceNumber", "explode(items) AS ItemCode")
     common = materialize(count_by(contents, "ItemCode").where(F.col("count") >= min_baskets))
     join = join_for(common)
 
     together = F.col("basket_count")
-    pairs = pair_counts(join(contents, common, ["ItemCode"], "left_semi")).where(together >= min_baskets)
+    pairs = pair_counts(_gather(join(contents, common, ["ItemCode"], "left_semi"))).where(together >= min_baskets)
     for side in "ab":
         pairs = join(pairs, common.toDF(f"item_{side}", f"with_{side}"), [f"item_{side}"], "inner")
     return pairs.select(
@@ -77,13 +77,13 @@ def affinities(invoices: DataFrame, min_baskets: int = 3) -> DataFrame:
 
 def anchor_items(invoices: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each item's number of partners and its PageRank ``score``, with shared baskets as weights."""
-    edges = pair_counts(basket_items(invoices)).toDF("a", "b", "weight")
+    edges = pair_counts(to_baskets(invoices)).toDF("a", "b", "weight")
     return pagerank(edges, damping).toDF("ItemCode", "partner_count", "score")
 
 
 def frequent_sets(invoices: DataFrame, share: float = 0.002, min_baskets: int = 3) -> DataFrame:
     """Every set of items, of any size, that is in ``share`` of all baskets and in ``min_baskets`` or more."""
-    baskets = materialize(_as_lists(basket_items(invoices)))
+    baskets = materialize(to_baskets(invoices).select("items"))
     all_baskets = baskets.count()
     needed = least_count(all_baskets, share, min_baskets)
     if needed > all_baskets:
@@ -99,6 +99,5 @@ def frequent_sets(invoices: DataFrame, share: float = 0.002, min_baskets: int =
     )
 
 
-def _as_lists(contents: DataFrame) -> DataFrame:
-    by_basket = contents.groupBy("InvoiceNumber")
-    return by_basket.agg(F.sort_array(F.collect_set("ItemCode")).alias("items")).select("items")
+def _gather(contents: DataFrame) -> DataFrame:
+    return contents.groupBy("InvoiceNumber").agg(F.sort_array(F.collect_set("ItemCode")).alias("items"))

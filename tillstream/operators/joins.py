@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tillstream.functions.columns import quoted
+from tillstream.operators.slices import hot_values
 from tillstream.session import BROADCAST_BYTES, parallelism
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 _SALT = "_salt"
 _STREAM_SALTS = 32
-_MOST_HOT_KEYS = 1_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,24 +34,33 @@ def join_for(table: DataFrame) -> Join:
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join in which the rows of each hot key of ``left`` are dealt out over many tasks.
+    """A shuffle join in which the rows of each hot key stay spread over many tasks.
 
-    Only the rows of ``right`` with a hot key are copied to those tasks. The keys of a stream aren't
-    known in advance, so all of them count as hot. ``how`` is an inner or a left join of any kind.
+    Only their partners on the other side are copied to those tasks. ``how`` is a left join of any kind,
+    whose hot keys are sought on the left, or an inner join, whose hot keys may be on either side. The keys
+    of a stream aren't known in advance, so all of them count as hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the right side")
     if left.isStreaming:
-        salts = F.lit(_STREAM_SALTS)
+        salts, hot_on_left, hot_on_right = _STREAM_SALTS, F.lit(True), F.lit(False)
     else:
         # Hashed in the types in which they are compared, so that both sides agree on what is hot.
         common = left.select(*keys).union(right.select(*keys)).schema
         key = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
-        salts = F.when(_is_hot(left, key), parallelism(left.sparkSession)).otherwise(1)
-    # The task number separates exact copies, which no hash of their values could.
-    dealt = left.withColumn(_SALT, F.pmod(F.hash(*left.columns, F.spark_partition_id()), salts))
-    copied = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, _SALT], how).drop(_SALT)
+        lefts, rights = hot_values(left, key), hot_values(right, key) if how == "inner" else set()
+        if not lefts and not rights:
+            return left.join(right, list(keys), how)
+        salts, hot_on_left, hot_on_right = parallelism(left.sparkSession), key.isin(lefts), key.isin(rights - lefts)
+
+    def salted(side: DataFrame, is_spread: Column, is_copied: Column) -> DataFrame:
+        # The task number separates exact copies, which no hash could, and is the same when a task reruns.
+        own = side.withColumn(_SALT, F.when(is_spread, F.pmod(F.spark_partition_id(), salts)).otherwise(0))
+        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+        return own.withColumn(_SALT, F.explode(F.when(is_copied, every_salt).otherwise(F.array(_SALT))))
+
+    sides = salted(left, hot_on_left, hot_on_right), salted(right, hot_on_right, hot_on_left)
+    return sides[0].join(sides[1], [*keys, _SALT], how).drop(_SALT)
 
 
 def _bytes_in_memory(table: DataFrame) -> int:
@@ -61,9 +70,3 @@ def _bytes_in_memory(table: DataFrame) -> int:
     lengths = "".join(f" + coalesce(octet_length(CAST({name} AS STRING)), 0)" for name in varying)
     [(total,)] = table.selectExpr(f"sum({8 * (len(table.columns) + 1)}L{lengths})").collect()
     return total or 0
-
-
-def _is_hot(frame: DataFrame, key: Column) -> Column:
-    """True at least for every key that would fill half a task or a thousandth of ``frame``, if more."""
-    share = 1 / min(2 * parallelism(frame.sparkSession), _MOST_HOT_KEYS)
-    return key.isin(frame.select(key.alias("key")).stat.freqItems(["key"], share).first()[0])

@@ -14,17 +14,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillstream.functions.columns import ColumnOrName, as_column, quoted
 from tillstream.operators.groups import count_by
 from tillstream.operators.joins import lookup
-from tillstream.session import SLICE_ROWS, parallelism
+from tillstream.operators.slices import SLICE, Slices
 from tillstream.storage import checkpointed, materialize
 
-_SLICE = "_slice"
-_MOST_SLICES = 20_000
-_PROBES_PER_SLICE = 50
 _ROW_BITS = 33
 
 
@@ -110,80 +106,36 @@ def _scan(
         so_far = Window.partitionBy(*groups).orderBy(*order)
         if not with_own_row:
             so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
-        return rows.withColumns({name: f.aggregate(f.value).over(so_far) for name, f in folds.items()})
+        return rows.withColumns({name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()})
 
-    slice_number = _slice_number(frame, keys, order)
-    if slice_number is None:
+    slices = Slices(frame, keys, order)
+    if not slices.cut_count:
         return scan_within(frame, *keys)
 
-    sliced = frame.withColumn(_SLICE, slice_number)
     # Rows that tie with a cut take their whole result from the summary, so they may stay scattered.
-    on_cut = F.col(_SLICE).bitwiseAND(1) == 1
-    scattered = sliced.withColumn("_origin", F.when(on_cut, F.spark_partition_id()))
-    scanned = scan_within(scattered, *keys, _SLICE, "_origin")
+    on_cut = slices.on_cut()
+    scattered = slices.number(frame).withColumn("_origin", F.when(on_cut, F.spark_partition_id()))
+    scanned = scan_within(scattered, *keys, SLICE, "_origin")
 
-    by_slice = Window.partitionBy(*keys).orderBy(_SLICE)
+    by_slice = Window.partitionBy(*keys).orderBy(SLICE)
     before = by_slice.rowsBetween(Window.unboundedPreceding, -1)
     through = by_slice if with_own_row else before
     carried = [
-        F.when(on_cut, f.aggregate(name).over(through)).otherwise(f.aggregate(name).over(before)).alias(name)
-        for name, f in folds.items()
+        F.when(on_cut, fold.aggregate(name).over(through)).otherwise(fold.aggregate(name).over(before)).alias(name)
+        for name, fold in folds.items()
     ]
     summaries = (
-        sliced.where(F.col(_SLICE).isNotNull())
-        .groupBy(*keys, _SLICE)
+        slices.number(frame.where(slices.is_large_key()))
+        .groupBy(*keys, SLICE)
         .agg(*[fold.aggregate(fold.value).alias(name) for name, fold in folds.items()])
-        .select(F.struct(*keys, _SLICE).alias("_of"), F.struct(*carried).alias("_carried"))
+        .select(F.struct(*keys, SLICE).alias("_of"), F.struct(*carried).alias("_carried"))
     )
 
-    # There are at most three summaries for each cut, and no more cuts than _MOST_SLICES.
-    joined = scanned.join(F.broadcast(summaries), F.struct(*keys, _SLICE) == F.col("_of"), "left")
-    results = [
-        F.when(on_cut, F.col("_carried")[name])
-        .otherwise(fold.combine(F.col("_carried")[name], F.col(name)))
-        .alias(name)
-        for name, fold in folds.items()
-    ]
-    return joined.select(*frame.columns, *results)
-
+    # The number of cuts is bounded whatever the data, and there are at most three summaries for each.
+    joined = scanned.join(F.broadcast(summaries), F.struct(*keys, SLICE) == F.col("_of"), "left")
 
-def _slice_number(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that numbers the slices of large keys in order, or None if no key is large.
+    def result(name: str, fold: Fold) -> Column:
+        earlier = F.col("_carried")[name]
+        return F.when(on_cut, earlier).otherwise(fold.combine(earlier, F.col(name))).alias(name)
 
-    It is null for the rows of small keys, odd for rows that tie with a cut and even between cuts. As in
-    Spark's range partitioning, a bounded number of random probes decides where the cuts go.
-    """
-    spark = frame.sparkSession
-    rows = frame.count()
-    slices = min(rows // SLICE_ROWS.of(spark), 4 * parallelism(spark), _MOST_SLICES)
-    if slices < 2:
-        return None
-
-    key = F.xxhash64(*keys)
-    point = F.struct(key.alias("_key"), *order)
-    stride = min(_PROBES_PER_SLICE, rows // slices)
-    probes = frame.select(point.alias("point")).sample(fraction=slices * stride / rows, seed=0)
-    points = F.col("points")
-    found = (
-        probes.groupBy("point._key")
-        .agg(F.sort_array(F.collect_list("point")).alias("points"))
-        .where(F.size(points) >= stride)
-        .select(F.transform(F.sequence(F.lit(stride), F.size(points), F.lit(stride)), lambda n: points[n - 1]))
-        .toDF("cuts")
-        .select(F.explode("cuts").alias("cut"))
-        .select("cut._key", F.to_json("cut"))
-        .collect()
-    )
-    if not found:
-        return None
-
-    large_keys, texts = (sorted(set(column)) for column in zip(*found))
-    cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(probes.schema[0].dataType)))
-    halvings = F.lit([2**power for power in reversed(range(len(texts).bit_length()))])
-    by_binary_search = F.aggregate(
-        halvings,
-        F.lit(0),
-        lambda below, step: F.when(F.get(cuts, below + step - 1) < point, below + step).otherwise(below),
-        lambda below: 2 * below + F.get(cuts, below).eqNullSafe(point).cast("int"),
-    )
-    return F.when(key.isin(large_keys), by_binary_search)
+    return joined.select(*frame.columns, *itertools.starmap(result, folds.items()))
