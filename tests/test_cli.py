@@ -121,6 +121,18 @@ def test_a_trained_model_scores_the_topic(spark, cli, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").where("probability BETWEEN 0 AND 1").count()
 
 
+def test_query_parameters_can_be_set(cli, capsys):
+    cli("run forecast_store_traffic --data {data} --set first_day=2024-02-26")
+    assert "2024-03-03" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="has no size; it has share, seed"):
+        cli("run sample_invoices_for_audit --data {data} --set size=3")
+
+
+def test_exporting_a_missing_table_is_an_error(cli):
+    with pytest.raises(SystemExit, match="no job has written"):
+        cli("export hourly-sales {home}/missing")
+
+
 def test_plans_and_stock_are_printed(cli, capsys):
     cli("run word_count --data {data} --explain")
     cli(f"stock {FILES}")

@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from tillstream.cli import options
 from tillstream.cli.options import Call, Options, option
@@ -17,7 +18,7 @@ from tillstream.plans.registry import named_queries
 from tillstream.plans.summary import summarize
 from tillstream.quality import payloads, routes
 from tillstream.sales import delivery, live
-from tillstream.sinks.tables import SnapshotTable
+from tillstream.sinks.tables import LogTable, SnapshotTable
 from tillstream.sources.stock import take_stock
 from tillstream.sources.topics import NOTIFICATION_TOPIC
 from tillstream.streaming.launch import StreamSettings
@@ -329,12 +330,15 @@ def stock(call: Call):
 @command(option("job", choices=_TABLE_READERS), option("table", help="the job's output"), *_SHOW_OR_SAVE)
 def export(call: Call):
     """Read the current rows of a table that a job keeps up to date."""
+    if LogTable(call.spark, call.args.table, StructType()).is_new():
+        raise SystemExit(f"no job has written a table to {call.args.table}")
     _show_or_save(call, _TABLE_READERS[call.args.job](call.spark, call.args.table))
 
 
 @command(
     option("query", choices=named_queries(), metavar="QUERY", help="one of: %(choices)s"),
     options.data_folder,
+    options.query_settings,
     option("--explain", action="store_true", help="print the plan of the result instead of its rows"),
     *_SHOW_OR_SAVE,
 )
@@ -342,7 +346,7 @@ def run(call: Call):
     """Run a report, or replay a streaming job, over a folder of tables."""
     query = named_queries()[call.args.query]
     print(inspect.getdoc(query))
-    result = query(call.spark, call.args.data)
+    result = query(call.spark, call.args.data, **call.settings_for(query))
     if call.args.explain:
         summary = summarize(result)
         print(summary.text, summary, sep="")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 import tillstream
 from tillstream.cli.commands import COMMANDS
-from tillstream.cli.options import Call
+from tillstream.cli.options import Call, spark_settings
 from tillstream.session import build_session
 from tillstream.storage import Location
 from tillstream.streaming.supervisor import Supervisor
@@ -19,7 +19,7 @@ from tillstream.streaming.supervisor import Supervisor
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillstream", description=tillstream.__doc__)
-    parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
+    spark_settings(parser)
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (function, groups) in COMMANDS.items():
         subparser = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
@@ -31,7 +31,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
-    call = Call(build_session(f"tillstream {args.command}", args.master), args)
+    call = Call(build_session(f"tillstream {args.command}", dict(args.conf)), args)
     outcome = args.function(call)
     if isinstance(outcome, StreamingQuery):
         outcome = [outcome]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.invoices.decoding import decode_invoices
 from tillstream.loyalty.notifications import POINTS_RATE
+from tillstream.plans.registry import Query
 from tillstream.sources.catalog import Catalog, standard_catalog
 from tillstream.sources.files import Dataset, Intake
 from tillstream.sources.lines import stream_lines
@@ -20,10 +22,28 @@ from tillstream.streaming.launch import StreamSettings
 Options = Callable[[argparse.ArgumentParser], object]
 
 
+def _key_and_value(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
+_PAIRS = {"action": "append", "default": [], "type": _key_and_value, "metavar": "KEY=VALUE"}
+
+
 def option(*names: str, **details) -> Options:
     return lambda parser: parser.add_argument(*names, **details)
 
 
+def spark_settings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--conf", **_PAIRS, help="a Spark setting, such as spark.master=local[4]")
+
+
+def query_settings(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--set", **_PAIRS, help="a parameter of the query, such as as_of=2024-06-03")
+
+
 def output(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the folder to write to")
 
@@ -53,14 +73,7 @@ def input_topic(default: str = INVOICE_TOPIC) -> Options:
         place.add_argument("--brokers", help="the Kafka brokers, as HOST:PORT,...")
         place.add_argument("--topic-folder", help="a folder whose subfolders stand in for the topics")
         group.add_argument("--topic", default=default, help="the topic's name (%(default)s)")
-        group.add_argument(
-            "--topic-option",
-            action="append",
-            default=[],
-            type=_key_and_value,
-            metavar="KEY=VALUE",
-            help="an option for Spark's source, such as maxOffsetsPerTrigger=100000",
-        )
+        group.add_argument("--topic-option", **_PAIRS, help="for the source, such as maxOffsetsPerTrigger=100000")
 
     return add
 
@@ -128,6 +141,15 @@ class Call:
     def intake(self) -> Intake:
         return Intake(self.args.files_per_batch or None, self.args.cleanup, self.args.archive_folder)
 
+    def settings_for(self, query: Query) -> dict[str, object]:
+        """The values of ``--set``, each in the type of the default that it replaces."""
+        parameters = inspect.signature(query).parameters.values()
+        kinds = {one.name: type(one.default) for one in parameters if one.default is not one.empty}
+        chosen = dict(self.args.set)
+        if unknown := sorted(chosen.keys() - kinds):
+            raise SystemExit(f"{query.__name__} has no {', '.join(unknown)}; it has {', '.join(kinds) or 'nothing'}")
+        return {name: getattr(kinds[name], "fromisoformat", kinds[name])(text) for name, text in chosen.items()}
+
     def catalog(self) -> Catalog:
         if self.args.catalog:
             return Catalog.from_file(self.args.catalog)
@@ -160,10 +182,3 @@ class Call:
 
     def invoices(self, *fields: str) -> DataFrame:
         return decode_invoices(self.records(), *fields)
-
-
-def _key_and_value(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
-    return key, value

@@ -106,9 +106,9 @@ def stream_match_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return matcher.report()
 
 
-def sample_invoices_for_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable random 2% of each store's archived invoices."""
-    return sampling.audit_sample(read_table(spark, data_dir, "invoices"))
+def sample_invoices_for_audit(spark: SparkSession, data_dir: str, share: float = 0.02, seed: int = 0) -> DataFrame:
+    """A repeatable random ``share`` of each store's archived invoices."""
+    return sampling.audit_sample(read_table(spark, data_dir, "invoices"), share, seed)
 
 
 def detect_unusual_tills(spark: SparkSession, data_dir: str) -> DataFrame:

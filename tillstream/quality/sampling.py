@@ -12,7 +12,7 @@ from tillstream.operators.ordered import running, total
 from tillstream.storage import materialize
 
 
-def audit_sample(invoices: DataFrame, share: float = 0.02, seed: int = 0) -> DataFrame:
+def audit_sample(invoices: DataFrame, share: float, seed: int) -> DataFrame:
     """Exactly ``share`` of each store's distinct invoice numbers, rounded up, with the store's total.
 
     Each number draws a lot from a hash of itself and ``seed``, and the lowest lots win. The same seed

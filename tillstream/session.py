@@ -27,10 +27,10 @@ SLICE_ROWS = Limit("spark.tillstream.sliceRows", 50_000)
 REPLAY_BATCH_BYTES = Limit("spark.tillstream.replayBatchBytes", 256 * 2**30)
 
 
-def build_session(app_name: str = "tillstream", master: str | None = None) -> SparkSession:
-    """The session of a command line run. Without ``master``, ``spark-submit`` chooses the cluster."""
-    builder = SparkSession.builder.appName(app_name)
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(app_name: str, settings: Mapping[str, str]) -> SparkSession:
+    """The session of a command line run. ``settings`` go on top of those that ``spark-submit`` makes."""
+    defaults = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.builder.appName(app_name).config(map=defaults | dict(settings)).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
