@@ -228,6 +228,15 @@ def test_copies_are_recognised_after_a_restart(spark, till, records, output, set
     assert_same_rows(spark.read.parquet(output).select("TotalAmount", "partition_no").collect(), [(None, 0), (2.0, 1)])
 
 
+def test_deduplication_can_forget_without_dropping_old_invoices(spark, till, records, output, settings):
+    for numbers in ("11", "2", "33"):
+        till.send(*[invoice(number, CreatedTime=NEW_YEAR - int(number) * DAY) for number in numbers])
+        query = archiving.start_deduplication(records, output, settings, forget_after="1 millisecond")
+        run_to_end(query)
+    assert sorted(row.InvoiceNumber for row in spark.read.parquet(output).collect()) == list("123")
+    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 2]
+
+
 def test_the_archive_is_loaded_once_and_wins_over_resends(spark, till, records, output, settings, crash_after):
     archive = spark.createDataFrame([sale(number, "c", 5.0, 10) for number in "123"], INVOICE)
     till.send(sale("1", "c", 5.0, 10), sale("2", "c", 1.0, 11))

@@ -157,10 +157,10 @@ def publish(call: Call):
     return archiving.start_publishing(call.dataset_stream(), call.topic(), call.settings)
 
 
-@command(*_TOPIC_TO_FOLDER)
+@command(*_TOPIC_TO_FOLDER, option("--forget-after", help="bound the state, for example to '7 days'"))
 def dedupe(call: Call):
     """Store each invoice on a topic once."""
-    return archiving.start_deduplication(call.records(), call.output, call.settings)
+    return archiving.start_deduplication(call.records(), call.output, call.settings, call.args.forget_after)
 
 
 @command(*_TOPIC_TO_FOLDER, options.data_folder)

@@ -46,13 +46,23 @@ def start_publishing(invoices: DataFrame, topic: Topic, settings: StreamSettings
     return launch(invoices.sparkSession, writer, settings, "publish_invoices")
 
 
-def start_deduplication(records: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
+def start_deduplication(
+    records: DataFrame, output: str, settings: StreamSettings, forget_after: str | None = None
+) -> StreamingQuery:
     """Append each numbered invoice once to a Parquet folder, however far apart its copies arrive.
 
+    That takes state for every invoice ever seen. ``forget_after``, such as ``"7 days"``, bounds it, at the
+    price of keeping a copy that arrives later than that. It goes by the cluster's clock and not the tills',
+    so no invoice is dropped for being late.
+
     Spark sends all copies of a key to one task. They are therefore first thinned out in many lanes, so
     that a till which resends one invoice without end reaches that task only once per lane.
     """
-    numbered = decode_invoices(records, keep=RECORD_PLACE).where(F.col("InvoiceNumber").isNotNull())
-    in_lanes = numbered.withColumn("lane", F.pmod(F.hash(*RECORD_PLACE), F.lit(_COPY_LANES)))
-    kept = in_lanes.dropDuplicates([*COPY_KEY, "lane"]).dropDuplicates(list(COPY_KEY)).drop("lane")
-    return launch(records.sparkSession, append_to_folder(kept, output), settings, "dedupe_invoices")
+    rows = decode_invoices(records, keep=RECORD_PLACE).where(F.col("InvoiceNumber").isNotNull())
+    rows = rows.withColumn("lane", F.pmod(F.hash(*RECORD_PLACE), F.lit(_COPY_LANES)))
+    if forget_after:
+        rows = rows.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", forget_after)
+    for key in ([*COPY_KEY, "lane"], [*COPY_KEY]):
+        rows = rows.dropDuplicatesWithinWatermark(key) if forget_after else rows.dropDuplicates(key)
+    writer = append_to_folder(rows.drop("lane", "seen_at"), output)
+    return launch(records.sparkSession, writer, settings, "dedupe_invoices")
