@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_same_rows, invoice
 from tillstream.baskets.support import least_count
-from tillstream.baskets.together import pair_counts, to_baskets
+from tillstream.baskets.together import affinities, pair_counts, to_baskets
 from tillstream.operators.graph import connected_components, pagerank
 from tillstream.operators.similarity import similar_owners
 from tillstream.quality.sampling import audit_sample
@@ -56,6 +56,14 @@ def test_large_baskets_count_in_full(spark):
     assert_same_rows(counted.collect(), [(*pair, count) for pair, count in expected.items()])
 
 
+def test_a_huge_basket_of_stray_codes_shrinks_but_still_counts(spark):
+    strays = invoice("bulk", "a", "b", *map(str, range(3_000)))
+    rows = [strays] * 4 + [invoice("1", "a", "b"), invoice("2", "b", "a"), invoice("3", "rare")]
+    invoices = spark.createDataFrame(rows, INVOICE)
+    assert sorted(row.items for row in to_baskets(invoices, min_baskets=3).collect()) == [[], *[["a", "b"]] * 3]
+    assert affinities(invoices).collect() == [("a", "b", 3, 1.0, 1.0, 4 / 3)]
+
+
 def test_a_required_share_is_not_pushed_over_a_whole_number():
     assert [least_count(100, 0.07, 1), least_count(101, 0.07, 1), least_count(10, 0.07, 3)] == [7, 8, 3]
 

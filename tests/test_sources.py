@@ -6,15 +6,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.awkward import NEW_YEAR, instant
+from tests.awkward import NEW_YEAR, instant, write_tables
 from tests.support import invoice, land
+from tillstream.loyalty.queries import ingest_card_csv
 from tillstream.schemas import INVOICE, TOPIC_RECORD
 from tillstream.sources.catalog import Catalog, standard_catalog
 from tillstream.sources.files import Dataset, Intake
+from tillstream.sources.landing import LandingFolder
 from tillstream.sources.lines import stream_lines
 from tillstream.sources.stock import take_stock
 from tillstream.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, to_kafka_rows
-from tillstream.storage import materialize, shared_folder
+from tillstream.storage import materialize, scratch_folder, shared_folder
 
 
 def test_a_dataset_reads_the_same_bounded_as_streamed(spark, tmp_path):
@@ -94,6 +96,38 @@ def test_a_folder_topic_gives_each_message_its_own_rising_offset(spark, output):
     assert b"".join(row.record_value for row in records) == b"000111000111"
 
 
+def captured_lines(spark, file_name: str):
+    return spark.range(400, numPartitions=20).selectExpr(
+        f"string({file_name}) AS file_name",
+        "id AS line_no",
+        "timestamp_millis(-id) AS landed_at",
+        "string(id) AS line_text",
+    )
+
+
+@pytest.mark.parametrize("file_name", ["id DIV 20", "id % 20"], ids=["together", "scattered"])
+def test_captured_files_land_whole_and_oldest_first_however_they_are_stored(spark, file_name):
+    landing = LandingFolder(scratch_folder(spark, "landing"), captured_lines(spark, file_name)).land()
+    assert landing.landed == [f"{place + 1}-{19 - place}.txt" for place in range(20)]
+    assert sorted(int(row.value) for row in spark.read.text(landing.path).collect()) == list(range(400))
+
+
+def test_a_very_long_file_makes_every_file_land_in_as_many_pieces(spark, tiny_limits):
+    landing = LandingFolder(scratch_folder(spark, "landing"), captured_lines(spark, "id = 0"), even=True).land()
+    assert landing.pieces_per_file == min(13, spark.sparkContext.defaultParallelism)
+    names = [name.partition("-")[2] for name in landing.landed]
+    assert names == ["false.txt"] * landing.pieces_per_file + ["true.txt"] * landing.pieces_per_file
+
+
+def test_a_damaged_header_does_not_lose_the_columns_of_an_export(spark, tmp_path):
+    rows = [
+        {"file_name": "exports/a.csv", "line_no": number, "landed_at": instant(0), "line_text": text}
+        for number, text in enumerate(["CustomerCa", "07,PRIME,1,Doe,Ash"], start=1)
+    ]
+    stored = ingest_card_csv(spark, write_tables(tmp_path, {"card_files": rows}))
+    assert stored.collect() == [("a.csv", "07", "PRIME", "1", "Doe", "Ash")]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     root = shared_folder(spark).removeprefix("file:")
     files = materialize(spark.range(3)).inputFiles()

@@ -6,7 +6,7 @@ from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.baskets.support import least_count, support_for
+from tillstream.baskets.support import blank_rare_items, least_count, support_for
 from tillstream.invoices.lines import coded_items, dated
 from tillstream.loyalty.cards import CARD, of_members
 from tillstream.operators.literals import literal_table
@@ -20,11 +20,12 @@ def frequent_sequences(invoices: DataFrame, share: float = 0.01, min_members: in
     """The sequences of two or three items that ``share`` of the members, and ``min_members``, follow.
 
     A member follows a sequence by buying its items on ever later days, with any gaps; an item may recur.
-    A member's history holds each item once a day, so its size doesn't grow with the member's invoices.
+    A member's history holds only common items, each once a day, so it doesn't grow with the member's invoices.
     """
     spark = invoices.sparkSession
     purchases = coded_items(of_members(dated(invoices)), keep=[CARD, "sale_day"])
-    days = purchases.groupBy(CARD, "sale_day").agg(F.collect_set("ItemCode").alias("items"))
+    common = blank_rare_items(purchases, CARD, share, min_members)
+    days = common.groupBy(CARD, "sale_day").agg(F.collect_set("ItemCode").alias("items"))
     in_order = F.sort_array(F.collect_list(F.struct("sale_day", "items")))["items"]
     histories = materialize(days.groupBy(CARD).agg(in_order.alias("sequence")))
 

@@ -1,10 +1,16 @@
-"""Turning a required share into an exact count, and that count into the support that Spark's miners take."""
+"""How often a pattern must occur to count, and dropping the items that can't be part of one."""
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillstream.operators.joins import lookup
+from tillstream.storage import materialize
+
 
 def least_count(population: int, share: float, floor: int) -> int:
     """The smallest count that is at least ``share`` of ``population`` and at least ``floor``."""
@@ -12,5 +18,21 @@ def least_count(population: int, share: float, floor: int) -> int:
 
 
 def support_for(count: int, population: int) -> float:
-    """A support that means exactly ``count``. The miners round up, so it aims between two counts."""
+    """The support that means exactly ``count`` to Spark's miners, which take the ceiling of their product."""
     return (count - 0.5) / population
+
+
+def blank_rare_items(lines: DataFrame, owner: str, share: float, floor: int) -> DataFrame:
+    """Set to null each ``ItemCode`` that can't have ``share`` of all owners, and ``floor`` of them.
+
+    An owner with a huge number of stray codes then still makes only a short list. The test errs on the
+    side of keeping, and so needs no shuffle of the lines: it counts an item's lines instead of its owners,
+    and halves an estimate of all owners that is good to a few percent. No row is dropped.
+    """
+    owners = lines.agg(F.approx_count_distinct(owner)).first()[0] // 2 if share else 0
+    needed = least_count(owners, share, floor)
+    has_one_owner = F.min(F.xxhash64(owner)) == F.max(F.xxhash64(owner))
+    most_owners = F.when(has_one_owner, 1).otherwise(F.count("*"))
+    verdicts = lines.groupBy("ItemCode").agg((most_owners >= needed).alias("possible"))
+    judged = lookup(lines, materialize(verdicts.where("possible")), ["ItemCode"])
+    return judged.withColumn("ItemCode", F.when(F.col("possible"), F.col("ItemCode"))).drop("possible")

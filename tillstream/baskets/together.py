@@ -10,7 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.baskets.support import least_count, support_for
+from tillstream.baskets.support import blank_rare_items, least_count, support_for
 from tillstream.invoices.lines import coded_items
 from tillstream.operators.graph import pagerank
 from tillstream.operators.groups import count_by
@@ -22,9 +22,12 @@ from tillstream.storage import materialize
 _TILE_ITEMS = 64
 
 
-def to_baskets(invoices: DataFrame) -> DataFrame:
-    """The sorted, distinct ``items`` of each ``InvoiceNumber`` that has any."""
-    return _gather(coded_items(invoices.dropna(subset="InvoiceNumber"), keep=["InvoiceNumber"]))
+def to_baskets(invoices: DataFrame, share: float = 0.0, min_baskets: int = 1) -> DataFrame:
+    """The sorted ``items`` of every basket, less those that are surely too rare to matter."""
+    lines = coded_items(invoices.dropna(subset="InvoiceNumber"), keep=["InvoiceNumber"])
+    if share or min_baskets > 1:
+        lines = blank_rare_items(lines, "InvoiceNumber", share, min_baskets)
+    return lines.groupBy("InvoiceNumber").agg(F.sort_array(F.collect_set("ItemCode")).alias("items")).select("items")
 
 
 def pair_counts(baskets: DataFrame) -> DataFrame:
@@ -52,17 +55,14 @@ def pair_counts(baskets: DataFrame) -> DataFrame:
 
 
 def affinities(invoices: DataFrame, min_baskets: int = 3) -> DataFrame:
-    """The pairs of items that share ``min_baskets`` baskets, with both confidences and their lift.
-
-    An item in fewer baskets than that can't be in such a pair, so it is dropped before pairs are counted.
-    """
-    baskets = materialize(to_baskets(invoices))
-    all_baskets, contents = baskets.count(), baskets.selectExpr("InvoiceNumber", "explode(items) AS ItemCode")
+    """The pairs of items that share ``min_baskets`` baskets, with both confidences and their lift."""
+    baskets = materialize(to_baskets(invoices, min_baskets=min_baskets))
+    all_baskets, contents = baskets.count(), baskets.select(F.explode("items").alias("ItemCode"))
     common = materialize(count_by(contents, "ItemCode").where(F.col("count") >= min_baskets))
     join = join_for(common)
 
     together = F.col("basket_count")
-    pairs = pair_counts(_gather(join(contents, common, ["ItemCode"], "left_semi"))).where(together >= min_baskets)
+    pairs = pair_counts(baskets).where(together >= min_baskets)
     for side in "ab":
         pairs = join(pairs, common.toDF(f"item_{side}", f"with_{side}"), [f"item_{side}"], "inner")
     return pairs.select(
@@ -83,7 +83,7 @@ def anchor_items(invoices: DataFrame, damping: float = 0.85) -> DataFrame:
 
 def frequent_sets(invoices: DataFrame, share: float = 0.002, min_baskets: int = 3) -> DataFrame:
     """Every set of items, of any size, that is in ``share`` of all baskets and in ``min_baskets`` or more."""
-    baskets = materialize(to_baskets(invoices).select("items"))
+    baskets = materialize(to_baskets(invoices, share, min_baskets))
     all_baskets = baskets.count()
     needed = least_count(all_baskets, share, min_baskets)
     if needed > all_baskets:
@@ -97,7 +97,3 @@ def frequent_sets(invoices: DataFrame, share: float = 0.002, min_baskets: int =
         F.col("freq").alias("basket_count"),
         (F.col("freq") / max(all_baskets, 1)).alias("support"),
     )
-
-
-def _gather(contents: DataFrame) -> DataFrame:
-    return contents.groupBy("InvoiceNumber").agg(F.sort_array(F.collect_set("ItemCode")).alias("items"))

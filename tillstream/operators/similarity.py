@@ -55,16 +55,19 @@ def similar_owners(
 
 
 def _ranked_sets(holdings: DataFrame, min_size: int) -> DataFrame:
-    """Each owner's set as a list of element numbers, rarest first, with a 512-bit mask of them."""
+    """Each set's ``size``, and the ``numbers`` of the elements that others have too, rarest first.
+
+    The masks are a 512-bit signature of those numbers.
+    """
     distinct = materialize(holdings.select("owner", "element").distinct())
-    ranked = with_positions(count_by(distinct, "element"), ["count", "element"])
+    ranked = with_positions(count_by(distinct, "element").where(F.col("count") > 1), ["count", "element"])
     numbers = ranked.select("element", F.col("position").cast("int").alias("number"))
     masks = [
         F.expr(f"bit_or(IF((number >> 6) & {len(_MASKS) - 1} = {word}, 1L << number, 0)) AS {name}")
         for word, name in enumerate(_MASKS)
     ]
     return (
-        lookup(distinct, numbers, ["element"], "inner")
+        lookup(distinct, numbers, ["element"])
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.count("*").alias("size"), *masks)
         .where(F.col("size") >= min_size)
@@ -108,7 +111,7 @@ def _rare_elements(sets: DataFrame, threshold: Fraction, min_size: int) -> DataF
     """
     size, rest = F.col("size"), F.col("rest")
     opened = sets.select("*", F.posexplode("numbers").alias("skipped", "number"))
-    counted = opened.withColumn("rest", size - F.col("skipped")).drop("skipped")
+    counted = opened.withColumn("rest", F.size("numbers") - F.col("skipped")).drop("skipped")
     in_reach = counted.where(_suffices(rest, size + F.greatest(rest, F.lit(min_size)), threshold))
     return in_reach.withColumn("early", _suffices(rest, 2 * size, threshold))
 

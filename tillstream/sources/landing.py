@@ -33,11 +33,7 @@ class LandingFolder:
         self.landed: list[str] = []
 
         # One row per file, of which Spark's file source keeps a list in the application as well.
-        file_id = F.md5("file_name").alias("file")
-        files = lines.groupBy("file_name", file_id).agg(
-            F.min(F.unix_micros("landed_at")).alias("arrival"), F.count("*").alias("lines")
-        )
-        self._waiting = deque(sorted(files.collect(), key=lambda file: (file.arrival, file.file_name)))
+        self._waiting = deque(sorted(_describe_files(lines).collect()))
 
         piece_lines = _SLICES_PER_PIECE * SLICE_ROWS.of(folder.spark)
         if even:
@@ -47,10 +43,15 @@ class LandingFolder:
         else:
             self.pieces_per_file, piece = None, F.floor(F.col("line_no") / piece_lines)
 
-        rows = lines.select(file_id, piece.alias("piece"), "line_no", "line_text")
+        rows = lines.select(F.md5("file_name").alias("file"), piece.alias("piece"), "line_no", "line_text")
         if header:
             rows = rows.unionByName(_repeated_headers(rows))
-        in_order = rows.repartition("file", "piece").sortWithinPartitions("file", "piece", "line_no")
+        # A capture that keeps the lines of a file together can be written by the tasks that read it.
+        tasks = 1 + max((file.last_task for file in self._waiting), default=0)
+        is_scattered = sum(file.tasks for file in self._waiting) > 4 * (tasks + len(self._waiting))
+        if header or even or is_scattered:
+            rows = rows.repartition("file", "piece")
+        in_order = rows.sortWithinPartitions("file", "piece", "line_no")
         in_order.drop("line_no").write.partitionBy("file", "piece").text(f"{self.path}/_waiting")
 
     def land(self, until_ms: int | None = None) -> LandingFolder:
@@ -85,6 +86,18 @@ def captured_name(landed_name: ColumnOrName) -> Column:
     return F.url_decode(F.regexp_extract(landed_name, r"^\d+-(.*)\.txt$", 1))
 
 
+def _describe_files(lines: DataFrame) -> DataFrame:
+    """For each file: its arrival and name, which order the files, its lines, and the tasks that read them."""
+    by_file = lines.withColumn("task", F.spark_partition_id()).groupBy("file_name")
+    described = by_file.agg(
+        F.min(F.unix_micros("landed_at")).alias("arrival"),
+        F.count("*").alias("lines"),
+        F.size(F.collect_set("task")).alias("tasks"),
+        F.max("task").alias("last_task"),
+    )
+    return described.select("arrival", "file_name", F.md5("file_name").alias("file"), "lines", "tasks", "last_task")
+
+
 def _repeated_headers(rows: DataFrame) -> DataFrame:
     """The first line of each file, once more for each of its other pieces."""
     firsts = rows.groupBy("file").agg(

@@ -107,7 +107,11 @@ class Replay:
         return Dataset("json", landing.path, schema=INVOICE), Intake(landing.pieces_per_file)
 
     def card_files(self) -> Dataset:
-        """The captured exports of the card register, landed again as CSV."""
+        """The captured exports of the card register, landed again as CSV.
+
+        The header names the columns. If there is none, or it is damaged, they go by their usual places.
+        """
         landing = self.landing_folder("card_files", header=True).land()
-        # The header names the columns, unless there is no file to have one.
-        return Dataset("csv", landing.path, CSV_WITH_HEADER | self._pace, None if landing.landed else CARD_LINE)
+        by_place = Dataset("csv", landing.path, CSV_WITH_HEADER | self._pace, CARD_LINE)
+        by_header = by_place.inferred(self.spark) if landing.landed else by_place
+        return by_header if set(by_header.schema.names) == set(CARD_LINE.names) else by_place
