@@ -120,6 +120,7 @@ def test_a_very_long_file_makes_every_file_land_in_as_many_pieces(spark, tiny_li
 
 
 def test_a_damaged_header_does_not_lose_the_columns_of_an_export(spark, tmp_path):
+    # The cut header and the card are made up for the test.
     rows = [
         {"file_name": "exports/a.csv", "line_no": number, "landed_at": instant(0), "line_text": text}
         for number, text in enumerate(["CustomerCa", "07,PRIME,1,Doe,Ash"], start=1)

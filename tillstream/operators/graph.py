@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import Join, join_for, lookup
-from tillstream.session import SLICE_ROWS, parallelism
+from tillstream.session import SHUFFLE_PARTITIONS, SLICE_ROWS, overridden, parallelism
 from tillstream.storage import cached, checkpointed, materialize
 
 _STEPS_PER_CHECKPOINT = 3
@@ -58,7 +58,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     advanced = (previous + F.lit(boosts)[step] * (walked - previous), score, step + 1)
 
     scores = nodes.select("a", F.lit(even), F.lit(even), F.lit(0)).toDF("a", *state)
-    with cached(materialize(_move_lists(links, nodes)).repartition(parallelism(spark), "a")) as moves:
+    move_lists = materialize(_move_lists(links, nodes))
+    # With a fixed number of partitions, new scores arrive where their node's moves lie, and those stay put.
+    fixed = {SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    with overridden(spark, fixed), cached(move_lists.repartition("a")) as moves:
         for done in range(1, len(boosts) + 1):
             sent = moves.join(scores.hint("shuffle_hash"), "a").selectExpr(*state, "inline(moves)")
             scores = sent.groupBy("b").agg(*advanced).toDF("a", *state)

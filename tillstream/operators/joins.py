@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +12,12 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tillstream.functions.columns import quoted
 from tillstream.operators.slices import hot_values
-from tillstream.session import BROADCAST_BYTES, parallelism
+from tillstream.session import BROADCAST_BYTES
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
-_SALT = "_salt"
-_STREAM_SALTS = 32
+_LEFT_LANE, _RIGHT_LANE = "_left_lane", "_right_lane"
+_STREAM_LANES = 32
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -34,33 +36,40 @@ def join_for(table: DataFrame) -> Join:
 
 
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """A shuffle join in which the rows of each hot key stay spread over many tasks.
+    """A salted shuffle join: the rows of a hot key are dealt into lanes, and their partners copied to each.
 
-    Only their partners on the other side are copied to those tasks. ``how`` is a left join of any kind,
-    whose hot keys are sought on the left, or an inner join, whose hot keys may be on either side. The keys
-    of a stream aren't known in advance, so all of them count as hot.
+    A key gets as many lanes as its size calls for, and all other keys get one. ``how`` is a left join of
+    any kind, whose hot keys are sought on the left, or an inner join, whose hot keys may be on either side.
+    The keys of a stream aren't known in advance, so all of them count as hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the unmatched rows of the right side")
     if left.isStreaming:
-        salts, hot_on_left, hot_on_right = _STREAM_SALTS, F.lit(True), F.lit(False)
+        lanes = {_LEFT_LANE: F.lit(_STREAM_LANES), _RIGHT_LANE: F.lit(1)}
     else:
         # Hashed in the types in which they are compared, so that both sides agree on what is hot.
         common = left.select(*keys).union(right.select(*keys)).schema
         key = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
-        lefts, rights = hot_values(left, key), hot_values(right, key) if how == "inner" else set()
-        if not lefts and not rights:
+        on_left, on_right = hot_values(left, key), hot_values(right, key) if how == "inner" else {}
+        if not on_left and not on_right:
             return left.join(right, list(keys), how)
-        salts, hot_on_left, hot_on_right = parallelism(left.sparkSession), key.isin(lefts), key.isin(rights - lefts)
+        lanes = {_LEFT_LANE: _lane_count(key, on_left), _RIGHT_LANE: _lane_count(key, on_right)}
 
-    def salted(side: DataFrame, is_spread: Column, is_copied: Column) -> DataFrame:
+    def salted(side: DataFrame, own: str, other: str) -> DataFrame:
         # The task number separates exact copies, which no hash could, and is the same when a task reruns.
-        own = side.withColumn(_SALT, F.when(is_spread, F.pmod(F.spark_partition_id(), salts)).otherwise(0))
-        every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-        return own.withColumn(_SALT, F.explode(F.when(is_copied, every_salt).otherwise(F.array(_SALT))))
+        dealt = side.withColumn(own, F.pmod(F.spark_partition_id(), lanes[own]))
+        return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), lanes[other] - 1)))
 
-    sides = salted(left, hot_on_left, hot_on_right), salted(right, hot_on_right, hot_on_left)
-    return sides[0].join(sides[1], [*keys, _SALT], how).drop(_SALT)
+    sides = salted(left, _LEFT_LANE, _RIGHT_LANE), salted(right, _RIGHT_LANE, _LEFT_LANE)
+    return sides[0].join(sides[1], [*keys, *lanes], how).drop(*lanes)
+
+
+def _lane_count(key: Column, slices_filled: dict[object, float]) -> Column:
+    """Enough lanes for each key. They come in powers of four, so that a row takes only a few set lookups."""
+    by_lanes = defaultdict(list)
+    for value, slices in slices_filled.items():
+        by_lanes[4 ** math.ceil(math.log(slices, 4))].append(value)
+    return F.coalesce(*[F.when(key.isin(values), lanes) for lanes, values in by_lanes.items()], F.lit(1))
 
 
 def _bytes_in_memory(table: DataFrame) -> int:

@@ -60,12 +60,14 @@ class Slices:
         return F.col(SLICE).bitwiseAND(1) == 1
 
 
-def hot_values(frame: DataFrame, value: Column) -> set:
-    """The values that alone would fill a slice of ``frame``. There are no more of them than slices."""
+def hot_values(frame: DataFrame, value: Column) -> dict[object, float]:
+    """The values that fill more than a slice of ``frame``, and about how many slices each of them fills."""
     probes, per_slice = _probe(frame.select(value.alias("value")))
     if probes is None:
-        return set()
-    return {row.value for row in count_by(probes, "value").where(F.col("count") >= per_slice).collect()}
+        return {}
+    # There are no more of these than slices.
+    frequent = count_by(probes, "value").where(F.col("count") > per_slice).collect()
+    return {found: count / per_slice for found, count in frequent}
 
 
 def _choose_cuts(points: DataFrame) -> list[Row]:
