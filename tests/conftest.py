@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import awkward
-from tillstream.session import BROADCAST_BYTES, REPLAY_BATCH_BYTES, SLICE_ROWS, overridden
+from tillstream.session import BROADCAST_BYTES, REPLAY_BATCH_BYTES, SLICE_ROWS, TABLE_SUBFOLDERS, overridden
 from tillstream.streaming.launch import StreamSettings
 
 # With these limits, a few hundred rows take the paths that otherwise only a very large input takes.
-TINY_LIMITS = {BROADCAST_BYTES.key: "0", SLICE_ROWS.key: "8", REPLAY_BATCH_BYTES.key: "1"}
+TINY_LIMITS = {BROADCAST_BYTES.key: "0", SLICE_ROWS.key: "8", REPLAY_BATCH_BYTES.key: "1", TABLE_SUBFOLDERS.key: "2"}
 
 
 @pytest.fixture(scope="session")

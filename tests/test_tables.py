@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tillstream.operators.literals import literal_table
+from tillstream.session import TABLE_SUBFOLDERS, overridden
 from tillstream.sinks.folders import BatchFolder
 from tillstream.sinks.tables import INITIAL_LOAD, KeyedTable, LogTable, SnapshotTable, VersionedTable
 
@@ -47,12 +48,12 @@ def test_the_greatest_version_wins_whenever_it_arrives(spark, rows, output):
 @pytest.mark.parametrize("keyed", [False, True])
 def test_merging_keeps_the_rows_and_leaves_a_large_base_alone(spark, rows, output, keyed):
     table = KeyedTable(spark, output, SCHEMA, ["key"]) if keyed else LogTable(spark, output, SCHEMA)
-    table.most_subfolders = 4
     table.add(spark.range(5_000).selectExpr("md5(CAST(id AS STRING)) AS key", "-1 AS value"), INITIAL_LOAD)
     added = [("abc"[batch % 3], batch) for batch in range(9)]
-    for key, batch in added:
-        table.add(rows((key, batch)), batch)
-        table.add(rows((key, batch)), batch)
+    with overridden(spark, {TABLE_SUBFOLDERS.key: "4"}):
+        for key, batch in added:
+            table.add(rows((key, batch)), batch)
+            table.add(rows((key, batch)), batch)
 
     def expected(pairs):
         return sorted(dict(pairs).items() if keyed else pairs)

@@ -22,6 +22,7 @@ from tillstream.operators.groups import latest
 from tillstream.operators.joins import lookup
 from tillstream.operators.nested import conform
 from tillstream.schemas import LONG, as_schema, record
+from tillstream.session import TABLE_SUBFOLDERS
 from tillstream.sinks.folders import write_once
 from tillstream.storage import Location, OwnFolder
 
@@ -43,8 +44,6 @@ class _Stretch(NamedTuple):
 class LogTable:
     """A table that keeps every row that is added to it."""
 
-    most_subfolders = 16
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.schema = spark, as_schema(schema)
         self.root = Location(spark, path)
@@ -53,7 +52,7 @@ class LogTable:
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Store what a batch brings. A batch that is replayed after a failure changes nothing."""
         earlier = self._begin(batch_id)
-        if len(earlier) >= self.most_subfolders:
+        if len(earlier) >= max(TABLE_SUBFOLDERS.of(self.spark), 2):
             self._merge_newest(earlier)
         self._write(rows, _Stretch(batch_id, batch_id))
 
