@@ -118,6 +118,14 @@ def test_the_forecast_ignores_later_invoices(spark, sample_dir):
     assert_same_rows(*(forecast_week(rows, stores, day).drop("actual").collect() for rows in (archive, known)))
 
 
+def test_the_forecast_learns_from_invoices_of_any_age(spark):
+    day = dt.date(2024, 3, 18)
+    sales = [(store, start_of(day - dt.timedelta(weeks=age))) for store, age in [("old", 25)] * 4 + [("new", 1)]]
+    invoices = spark.createDataFrame(sales, "StoreID string, CreatedTime long")
+    forecast = forecast_week(invoices, invoices.select("StoreID").distinct(), day).groupBy("StoreID").sum("forecast")
+    assert dict(forecast.collect()) == pytest.approx({"old": 0.5, "new": 0.5})
+
+
 def test_the_trend_is_not_tilted_by_a_stray_early_invoice():
     rhythm = np.array([1, 1, 1, 1, 2, 3, 1.0])
     weeks = np.array([np.zeros(7), np.eye(7)[6], *[rhythm * level for level in (10, 11, 12, 13, 14, 15)]])

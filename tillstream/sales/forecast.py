@@ -14,52 +14,63 @@ from tillstream.invoices.lines import dated
 from tillstream.operators.groups import count_by
 from tillstream.storage import materialize
 
+HALF_LIFE_WEEKS = 12
 
-def forecast_week(invoices: DataFrame, stores: DataFrame, first_day: dt.date, history_weeks: int = 12) -> DataFrame:
+
+def forecast_week(
+    invoices: DataFrame, stores: DataFrame, first_day: dt.date, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """The ``forecast`` and the ``actual`` number of invoices of each store on the 7 days from ``first_day``.
 
     One store's counts are too noisy to show a trend or a weekly rhythm, so both are learned from the whole
-    chain. A store then gets its share of the chain's invoices, which is 0 without history. Only the
-    ``history_weeks`` before ``first_day`` go into the forecast.
+    chain. A store then gets its share of the chain's invoices, which is 0 without history. Every day before
+    ``first_day`` counts, with a weight that halves each ``half_life_weeks``.
     """
-    start = start_of(first_day)
-    in_view = F.col("CreatedTime").between(start - 7 * history_weeks * DAY_MS, start + 7 * DAY_MS - 1)
-    day = F.datediff("sale_day", F.lit(first_day)).alias("day")
-    daily = materialize(count_by(dated(invoices.where(in_view)), "StoreID", day))
-
-    chain = np.zeros(7 * history_weeks)
-    for past_day, count in daily.where(F.col("day") < 0).groupBy("day").sum("count").collect():
-        chain[past_day] = count
-    per_past_invoice = next_week(chain.reshape(-1, 7)) / max(chain.sum(), 1)
+    in_view = dated(invoices.where(F.col("CreatedTime") < start_of(first_day) + 7 * DAY_MS))
+    daily = materialize(count_by(in_view, "StoreID", F.datediff("sale_day", F.lit(first_day)).alias("day")))
+    day, count = F.col("day"), F.col("count")
 
-    def count_on(condition):
-        return sum_or_zero(F.when(condition, F.col("count")))
+    # One row per day of one century at the most.
+    history = dict(daily.where(day < 0).groupBy("day").sum("count").collect())
+    chain = np.zeros(-7 * (min(history, default=0) // 7))
+    chain[list(history)] = list(history.values())
+    decay, newest = 0.5 ** (1 / (7 * half_life_weeks)), max(history, default=0)
+    weighted_total = sum(sold * decay ** (newest - past_day) for past_day, sold in history.items())
+    per_past_invoice = next_week(chain.reshape(-1, 7), half_life_weeks) / max(weighted_total, 1)
 
     by_store = stores.select("StoreID").join(daily, "StoreID", "left").groupBy("StoreID")
     known = by_store.agg(
-        count_on(F.col("day") < 0).alias("past"),
-        F.array(*[count_on(F.col("day") == ahead) for ahead in range(7)]).alias("actuals"),
+        sum_or_zero(F.when(day < 0, count * F.pow(decay, newest - day))).alias("past"),
+        F.array(*[sum_or_zero(F.when(day == ahead, count)) for ahead in range(7)]).alias("actuals"),
     )
     return known.select("StoreID", "past", F.posexplode("actuals").alias("day", "actual")).select(
         "StoreID",
         F.date_add(F.lit(first_day), "day").alias("sale_day"),
-        (F.col("past") * F.lit(per_past_invoice.tolist())[F.col("day")]).alias("forecast"),
+        (F.col("past") * F.lit(per_past_invoice.tolist())[day]).alias("forecast"),
         "actual",
     )
 
 
-def next_week(weeks: np.ndarray) -> np.ndarray:
+def next_week(weeks: np.ndarray, half_life_weeks: float = HALF_LIFE_WEEKS) -> np.ndarray:
     """The 7 daily counts that follow ``weeks``, a matrix with one row per week, oldest first.
 
     The weekly total continues the median of the slopes between earlier weeks (Theil-Sen), which a partial
-    first week or a freak day doesn't tilt. It is split over the days by their median shares.
+    first week or a freak day doesn't tilt. It is split over the days by their median shares. In each median,
+    a week weighs half as much as the one ``half_life_weeks`` after it.
     """
     totals = weeks.sum(axis=1)
     traded = np.flatnonzero(totals)
     if not traded.size:
         return np.zeros(7)
-    earlier, later = (traded[side] for side in np.triu_indices(traded.size, 1))
-    slope = np.median((totals[later] - totals[earlier]) / (later - earlier)) if traded.size > 3 else 0.0
-    level = max(np.median(totals[traded] + slope * (len(weeks) - traded)), 0.0)
-    shares = np.median(weeks[traded] / totals[traded, None], axis=0)
+    totals, weights, slope = totals[traded], 0.5 ** ((traded[-1] - traded) / half_life_weeks), 0.0
+    if traded.size > 3:
+        earlier, later = np.triu_indices(traded.size, 1)
+        slopes = (totals[later] - totals[earlier]) / (traded[later] - traded[earlier])
+        slope = _median(slopes, weights[earlier] * weights[later])
+    level = max(_median(totals + slope * (len(weeks) - traded), weights), 0.0)
+    shares = _median(weeks[traded] / totals[:, None], weights)
     return level * (shares / shares.sum() if shares.any() else np.full(7, 1 / 7))
+
+
+def _median(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.quantile(values, 0.5, axis=0, method="inverted_cdf", weights=weights)
