@@ -4,15 +4,18 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, invoice
 from tillstream.baskets.support import least_count
 from tillstream.baskets.together import affinities, pair_counts, to_baskets
+from tillstream.operators import graph
 from tillstream.operators.graph import connected_components, pagerank
-from tillstream.operators.similarity import similar_owners
+from tillstream.operators.similarity import candidate_pairs, similar_owners
 from tillstream.quality.sampling import audit_sample
 from tillstream.schemas import INVOICE
+from tillstream.storage import checkpointed
 
 
 def test_components_follow_long_chains_and_wide_stars(spark):
@@ -32,20 +35,42 @@ def test_pagerank_converges_where_the_walk_oscillates(spark):
     assert scores == pytest.approx(expected, rel=1e-8)
 
 
-@pytest.mark.parametrize("miss_share", [0.0, 0.3])
-def test_the_search_for_similar_sets_widens_until_few_enough_are_missed(spark, miss_share):
-    dice = random.Random(4)
-    sets = [{int(600 * dice.random() ** 4) for _ in range(dice.randrange(1, 25))} for _ in range(200)]
-    sets += [sets[0]] * 100
-    holdings = spark.createDataFrame([(n, e) for n, one in enumerate(sets) for e in one], "owner int, element int")
-    found = similar_owners(holdings, 0.25, miss_share=miss_share, first_pool=30).collect()
+def test_pagerank_stops_early_where_the_walk_mixes_fast(spark, monkeypatch):
+    checks = []
+    monkeypatch.setattr(graph, "checkpointed", lambda scores: checks.append(scores) or checkpointed(scores))
+    complete = [(a, b, 1 + a * b % 3) for a, b in itertools.combinations(range(30), 2)]
+    scores = pagerank(spark.createDataFrame(complete, ["a", "b", "weight"])).collect()
+    assert sum(row.score for row in scores) == pytest.approx(1) and len(checks) <= 5
 
-    def similarity(one, other):
-        return len(sets[one] & sets[other]) / len(sets[one] | sets[other])
 
-    partnered = {one for one, other in itertools.permutations(range(len(sets)), 2) if similarity(one, other) >= 0.25}
-    assert all(one != other and 0.25 <= value == similarity(one, other) for one, other, value in found)
-    assert len({row.owner for row in found}) == len(found) >= (1 - miss_share) * len(partnered)
+def tasteful_sets(count):
+    """Sets that each draw on one of many tastes and on elements that are popular with all."""
+    dice = random.Random(4)
+    tastes = [dice.sample(range(2000), 40) for _ in range(60)]
+    popular = ({int(2000 * dice.random() ** 4) for _ in range(dice.randrange(2, 12))} for _ in range(count))
+    return [own.union(dice.sample(dice.choice(tastes), dice.randrange(3, 15))) for own in popular]
+
+
+def test_similar_sets_are_found_among_many_with_a_third_of_them_equal(spark):
+    sets = tasteful_sets(6000)
+    sets += [sets[0]] * 3000
+    owners = spark.createDataFrame(enumerate(map(list, sets)), "owner int, elements array<int>")
+    found = similar_owners(owners.selectExpr("owner", "explode(elements) AS element"), 0.2).collect()
+
+    held = np.zeros((len(sets), 2000), np.float32)
+    for owner, own in enumerate(sets):
+        held[owner, list(own)] = 1
+    sizes = held.sum(axis=1)
+    similar = (6 * (rows @ held.T) >= rows.sum(axis=1, keepdims=True) + sizes for rows in np.split(held, 9))
+    partnered = sum((block.sum(axis=1) > 1).sum() for block in similar)
+    assert all(a != b and 0.2 <= value == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b, value in found)
+    assert len({row.owner for row in found}) == len(found) >= 0.95 * partnered
+
+
+def test_twice_the_sets_give_about_twice_the_candidates(spark):
+    sets = spark.createDataFrame(enumerate(map(list, tasteful_sets(6000))), "owner int, elements array<int>")
+    half, whole = (candidate_pairs(own, bands=16).count() for own in (sets.where("owner < 3000"), sets))
+    assert whole <= 16 * 6000 and whole == pytest.approx(2 * half, rel=0.1)
 
 
 def test_large_baskets_count_in_full(spark):

@@ -6,16 +6,14 @@ from pyspark.sql import DataFrame
 
 from tillstream.invoices.lines import coded_items
 from tillstream.loyalty.cards import CARD, of_members
-from tillstream.operators.similarity import similar_owners
+from tillstream.operators.similarity import BANDS, similar_owners
 
 
-def lookalikes(
-    invoices: DataFrame, threshold: float = 0.2, min_items: int = 5, miss_share: float = 0.05
-) -> DataFrame:
+def lookalikes(invoices: DataFrame, threshold: float = 0.2, min_items: int = 5, bands: int = BANDS) -> DataFrame:
     """For each member with ``min_items`` distinct items, another whose items overlap by ``threshold``.
 
-    ``similarity`` is exact: shared items over all items of the two. Of the members who have such a
-    partner, at most ``miss_share`` get no row; pass 0 to search until none is missed.
+    ``similarity`` is exact: shared items over all items of the two. Partners are found by MinHash, so a few
+    members whose only partners barely reach the threshold get no row; more ``bands`` make them fewer.
     """
     holdings = coded_items(of_members(invoices), keep=[CARD]).toDF("owner", "element")
-    return similar_owners(holdings, threshold, min_items, miss_share).toDF(CARD, "similar_card", "similarity")
+    return similar_owners(holdings, threshold, min_items, bands).toDF(CARD, "similar_card", "similarity")

@@ -8,11 +8,13 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.numbers import sum_or_zero
 from tillstream.operators.joins import Join, join_for, lookup
 from tillstream.session import SHUFFLE_PARTITIONS, SLICE_ROWS, overridden, parallelism
-from tillstream.storage import cached, checkpointed, materialize
+from tillstream.storage import cached, checkpointed, materialize, release
 
 _STEPS_PER_CHECKPOINT = 3
+_ROUNDING_ERROR = 1e-13
 _BOTH_WAYS = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
 
 
@@ -30,7 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         by_node = edges.selectExpr(_BOTH_WAYS).groupBy(F.expr("a AS node"))
         merges = materialize(by_node.agg(F.expr(f"min(least({own}, {other})).node AS component")))
         passes.append((merges, join_for(merges)))
-        edges = materialize(_contract(edges, *passes[-1]))
+        spent, edges = edges, materialize(_contract(edges, *passes[-1]))
+        release(spent)
 
     labels, _ = passes.pop()
     for merges, join in reversed(passes):
@@ -43,30 +46,37 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``degree`` and PageRank ``score`` of each ``node``, from distinct edges with a positive ``weight``.
 
-    The walk on an undirected graph has real eigenvalues, so Chebyshev extrapolation applies. It needs under
-    a third of the steps that plain iteration may need, and their number follows from ``tolerance``.
+    The iteration stops once its residual proves that the errors of all scores sum to under ``tolerance``. Plain
+    steps get there fastest on a well-mixed graph. Where they prove slower than Chebyshev extrapolation, which
+    the real eigenvalues of an undirected walk allow, that takes over.
     """
     spark = edges.sparkSession
     links = materialize(edges).selectExpr(_BOTH_WAYS, "weight")
     nodes = materialize(links.groupBy("a").agg(F.count("*").alias("degree"), F.sum("weight").alias("total")))
-    even = 1 / max(nodes.count(), 1)
+    [(node_count, link_count)] = nodes.agg(F.count("*"), sum_or_zero("degree")).collect()
+    even = 1 / max(node_count, 1)
 
-    # The step number travels with the rows, so that every step runs the same compiled code.
-    boosts, state = list(_chebyshev_boosts(damping, tolerance)), ("score", "previous", "step")
-    score, previous, step = (F.expr(f"max(IF(chance = 0, {name}, NULL))") for name in state)
+    # The number of boosted steps travels with the rows, so that every step runs the same compiled code.
+    boosts, state = list(_chebyshev_boosts(damping)), ("score", "previous", "step", "residual")
+    score, previous, step = (F.expr(f"max(IF(chance = 0, {name}, NULL))") for name in state[:3])
     walked = damping * F.expr("sum(chance * score)") + (1 - damping) * even
-    advanced = (previous + F.lit(boosts)[step] * (walked - previous), score, step + 1)
+    boosted = previous + F.lit(boosts)[F.least(step, F.lit(len(boosts) - 1))] * (walked - previous)
+    boosted_rate = (damping / (1 + math.sqrt(1 - damping**2))) ** _STEPS_PER_CHECKPOINT
 
-    scores = nodes.select("a", F.lit(even), F.lit(even), F.lit(0)).toDF("a", *state)
+    scores = nodes.select("a", F.lit(even), F.lit(even), F.lit(0), F.lit(0.0)).toDF("a", *state)
     move_lists = materialize(_move_lists(links, nodes))
     # With a fixed number of partitions, new scores arrive where their node's moves lie, and those stay put.
-    fixed = {SHUFFLE_PARTITIONS: str(parallelism(spark))}
+    fixed = {SHUFFLE_PARTITIONS: str(min(1 + link_count // SLICE_ROWS.of(spark), parallelism(spark)))}
     with overridden(spark, fixed), cached(move_lists.repartition("a")) as moves:
-        for done in range(1, len(boosts) + 1):
-            sent = moves.join(scores.hint("shuffle_hash"), "a").selectExpr(*state, "inline(moves)")
-            scores = sent.groupBy("b").agg(*advanced).toDF("a", *state)
-            if done % _STEPS_PER_CHECKPOINT == 0:
-                scores = checkpointed(scores)
+        residual, is_boosting = math.inf, False
+        while residual > max(tolerance * (1 - damping), _ROUNDING_ERROR):
+            advanced = (boosted, score, step + int(is_boosting), F.abs(walked - score))
+            for _ in range(_STEPS_PER_CHECKPOINT):
+                sent = moves.join(scores.hint("shuffle_hash"), "a").selectExpr(*state, "inline(moves)")
+                scores = sent.groupBy("b").agg(*advanced).toDF("a", *state)
+            scores = checkpointed(scores)
+            before, [(residual,)] = residual, scores.agg(sum_or_zero("residual")).collect()
+            is_boosting = is_boosting or residual > boosted_rate * before
         return materialize(nodes.join(scores, "a").selectExpr("a AS node", "degree", "score"))
 
 
@@ -92,12 +102,10 @@ def _move_lists(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return moves.groupBy("a", "part").agg(F.collect_list(F.struct("b", "chance")).alias("moves"))
 
 
-def _chebyshev_boosts(damping: float, tolerance: float) -> Iterator[float]:
-    """How far each step extrapolates, for as many steps as shrink the error by ``tolerance``."""
-    rate = damping / (1 + math.sqrt(1 - damping**2))
-    steps = math.ceil(math.log(tolerance / 2, rate))
+def _chebyshev_boosts(damping: float) -> Iterator[float]:
+    """How far each step extrapolates, until that no longer changes."""
     yield 1.0
-    boost = 2.0
-    for _ in range(steps - 1):
-        boost = 1 / (1 - damping**2 * boost / 4)
+    before, boost = math.inf, 2.0
+    while before - boost > _ROUNDING_ERROR:
+        before, boost = boost, 1 / (1 - damping**2 * boost / 4)
         yield boost

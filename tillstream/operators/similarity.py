@@ -2,120 +2,63 @@
 
 from __future__ import annotations
 
-import functools
-from fractions import Fraction
+import json
+import random
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.groups import count_by, latest
-from tillstream.operators.joins import lookup
-from tillstream.operators.ordered import with_positions
+from tillstream.operators.groups import latest
+from tillstream.operators.joins import join_for
+from tillstream.operators.ordered import with_previous
 from tillstream.session import parallelism
 from tillstream.storage import materialize
 
-_MASKS = [f"mask{word}" for word in range(8)]
-_POOL_GROWTH = 4
+BANDS = 128
+
+_HASHES_PER_BAND = 5
 
 
 def similar_owners(
-    holdings: DataFrame,
-    threshold: float,
-    min_size: int = 1,
-    miss_share: float = 0.0,
-    first_pool: int = 8192,
+    holdings: DataFrame, threshold: float, min_size: int = 1, bands: int = BANDS, seed: int = 0
 ) -> DataFrame:
-    """For each ``owner`` of at least ``min_size`` distinct ``element`` values, a ``partner`` whose set has
-    an exact Jaccard ``similarity`` of ``threshold`` or more.
+    """For each ``owner`` of at least ``min_size`` distinct ``element`` values, the ``partner`` among its
+    :func:`candidate_pairs` with the greatest exact Jaccard ``similarity``, if that reaches ``threshold``.
 
-    Partners are sought in a random pool of owners, and each owner gets the best in the pool. Those who
-    find none go on to a pool four times as large, and so on through all owners. Where partners abound,
-    nearly everyone leaves early and the work grows in line with the owners. The search ends early once at
-    most ``miss_share`` of them are left, which proves that no larger share lacks a partner that exists.
+    The method is the same at every size, and its work is in proportion to owners times ``bands``. More
+    bands miss fewer partners.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
-    ratio = Fraction(threshold).limit_denominator(10**6)
-    sets = materialize(_ranked_sets(holdings, min_size))
-    owners = sets.count()
-    lot = F.xxhash64("owner") / 2.0**64 + 0.5
-
-    found, seeking, covered, pool_end = [], sets, 0.0, first_pool / max(owners, 1)
-    while True:
-        pool = sets.where((lot >= covered) & (lot <= pool_end))
-        found.append(_best_in_pool(seeking, pool, ratio, min_size))
-        if pool_end >= 1:
-            break
-        found[-1] = materialize(found[-1])
-        seeking = materialize(seeking.join(found[-1], "owner", "left_anti"))
-        if seeking.count() <= miss_share * owners:
-            break
-        covered, pool_end = pool_end, pool_end * _POOL_GROWTH
-    return functools.reduce(DataFrame.union, found)
-
-
-def _ranked_sets(holdings: DataFrame, min_size: int) -> DataFrame:
-    """Each set's ``size``, and the ``numbers`` of the elements that others have too, rarest first.
-
-    The masks are a 512-bit signature of those numbers.
-    """
-    distinct = materialize(holdings.select("owner", "element").distinct())
-    ranked = with_positions(count_by(distinct, "element").where(F.col("count") > 1), ["count", "element"])
-    numbers = ranked.select("element", F.col("position").cast("int").alias("number"))
-    masks = [
-        F.expr(f"bit_or(IF((number >> 6) & {len(_MASKS) - 1} = {word}, 1L << number, 0)) AS {name}")
-        for word, name in enumerate(_MASKS)
-    ]
-    return (
-        lookup(distinct, numbers, ["element"])
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list("number")).alias("numbers"), F.count("*").alias("size"), *masks)
-        .where(F.col("size") >= min_size)
-    )
-
-
-def _best_in_pool(seeking: DataFrame, pool: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """The best partner in ``pool`` of each owner in ``seeking`` that has one.
-
-    Two similar sets must share one of their rarer elements, so only those are joined on. Bounds from the
-    positions and the masks then rule most candidates out before any sets are intersected (Xiao et al.,
-    "Efficient similarity joins for near duplicate detection", 2008; Sandes et al., "Bitmap filter", 2017).
-    """
-    keys = ["number", "early"]
-    offers = _rare_elements(pool, threshold, min_size).drop("numbers").sortWithinPartitions(*keys)
-    offers = offers.toDF(*[name if name in keys else f"their_{name}" for name in offers.columns])
-    dealt = seeking.repartition(parallelism(pool.sparkSession), "owner")
-    # An early element may meet any other, but a later one only early ones.
-    meets = F.expr("explode(IF(early, array(true, false), array(true)))")
-    probes = _rare_elements(dealt, threshold, min_size).withColumn("early", meets)
-
-    sizes = F.col("size") + F.col("their_size")
-    unshared = F.expr(" + ".join(f"bit_count({name} ^ their_{name})" for name in _MASKS))
-    promising = lookup(probes, offers, keys, "inner").where(
-        _suffices(F.least("rest", "their_rest"), sizes, threshold)
-        & _suffices(F.shiftright(sizes - unshared, 1), sizes, threshold)
-        & (F.col("owner") != F.col("their_owner"))
-    )
-    their_sets = pool.selectExpr("owner AS their_owner", "numbers AS their_numbers")
-    overlap = F.size(F.array_intersect("numbers", "their_numbers"))
-    similar = lookup(promising, their_sets, ["their_owner"], "inner").where(_suffices(overlap, sizes, threshold))
-    scored = similar.select("owner", "their_owner", overlap / (sizes - overlap))
-    return latest(scored.toDF("owner", "partner", "similarity"), ["owner"], ["similarity"])
-
-
-def _rare_elements(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """One row for each element that can be the rarest which its set shares with a similar one.
-
-    ``rest`` counts the elements from there on. An element is ``early`` if that many suffice to match a set
-    of the same size. The smaller of two similar sets always meets the other at an early element.
+    by_owner = holdings.groupBy("owner").agg(F.collect_set(F.xxhash64("element")).alias("elements"))
+    sets = materialize(by_owner.where(F.size("elements") >= min_size))
+    join, pairs = join_for(sets), candidate_pairs(sets, bands, seed)
+    compared = join(join(pairs, sets, ["owner"], "inner"), sets.toDF("partner", "theirs"), ["partner"], "inner")
+    # Behind a generator, so that the filter doesn't intersect the sets a second time.
+    shared = compared.withColumn("shared", F.explode(F.array(F.size(F.array_intersect("elements", "theirs")))))
+    scored = shared.withColumn("similarity", F.expr("shared / (size(elements) + size(theirs) - shared)"))
+    both_ways = "inline(array(struct(owner, partner), struct(partner AS owner, owner AS partner)))"
+    similar = scored.where(F.col("similarity") >= threshold).selectExpr(both_ways, "similarity")
+    return latest(similar, ["owner"], ["similarity"])
+
+
+def candidate_pairs(sets: DataFrame, bands: int = BANDS, seed: int = 0) -> DataFrame:
+    """Distinct pairs of an ``owner`` and a ``partner`` whose ``elements`` look alike; at most ``bands`` per set.
+
+    In each band, the sets that share one MinHash are sorted by a few others, and each is paired with the one
+    before it. Neighbours agree in the most hashes, so the search sharpens by itself as buckets fill (Bawa et
+    al., "LSH Forest", 2005). A large bucket is sorted in slices and gives no more pairs per set than a small one.
     """
-    size, rest = F.col("size"), F.col("rest")
-    opened = sets.select("*", F.posexplode("numbers").alias("skipped", "number"))
-    counted = opened.withColumn("rest", F.size("numbers") - F.col("skipped")).drop("skipped")
-    in_reach = counted.where(_suffices(rest, size + F.greatest(rest, F.lit(min_size)), threshold))
-    return in_reach.withColumn("early", _suffices(rest, 2 * size, threshold))
-
-
-def _suffices(overlap: Column, sizes: Column, threshold: Fraction) -> Column:
-    """Whether two sets with ``sizes`` elements between them reach ``threshold`` with this overlap."""
-    return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
+    dice = random.Random(seed)
+    picks = json.dumps([[band, *dice.choices(range(bands), k=_HASHES_PER_BAND - 1)] for band in range(bands)])
+    minimum = f"array_min(transform(elements, element -> hash({seed}, number, element)))"
+    dealt = sets.repartition(parallelism(sets.sparkSession), "owner")
+    signed = materialize(dealt.selectExpr("owner", f"transform(sequence(1, {bands}), number -> {minimum}) AS minima"))
+
+    hashes = {f"hash{place}": F.expr(f"minima[pick[{place}]]") for place in range(_HASHES_PER_BAND)}
+    banded = signed.selectExpr("*", f"posexplode(from_json('{picks}', 'array<array<int>>')) AS (band, pick)")
+    rows = banded.withColumns({**hashes, "lot": F.hash("band", "owner")}).drop("minima", "pick")
+    bucket, *order = hashes
+    neighbours = with_previous(rows, ["band", bucket], [*order, "lot", "owner"], partner="owner").dropna()
+    pairs = neighbours.selectExpr("least(owner, partner) AS owner", "greatest(owner, partner) AS partner")
+    return materialize(pairs.distinct())

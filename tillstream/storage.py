@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.session import is_local
 
 _scratch_paths: list[str] = []
+_scratch_tables: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
 
 
 class Location:
@@ -44,6 +46,10 @@ class Location:
         """The bytes in and below this path."""
         return self._files.getContentSummary(self._path).getLength()
 
+    def file_count(self) -> int:
+        """The number of files in and below this path."""
+        return self._files.getContentSummary(self._path).getFileCount()
+
     def row_groups(self) -> int:
         """The number of row groups in this Parquet file."""
         reader = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
@@ -128,7 +134,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
     frame.write.mode("append").parquet(folder.path)
-    return spark.read.schema(frame.schema).parquet(folder.path)
+    table = spark.read.schema(frame.schema).parquet(folder.path)
+    _scratch_tables[table] = folder
+    return table
+
+
+def release(table: DataFrame) -> None:
+    """Free the files of a result of :func:`materialize` that nothing will read again."""
+    _scratch_tables.pop(table).remove()
 
 
 def checkpointed(frame: DataFrame) -> DataFrame:
