@@ -30,6 +30,13 @@ def filled(row):
         ('{"InvoiceNumber":17,"PosID":{"a":[true]}}', {"InvoiceNumber": "17", "PosID": '{"a":[true]}'}),
         ('{"DeliveryAddress":"x","InvoiceLineItems":3,"PosID":"\\u00e9\\n"}', {"PosID": "é\n"}),
         ('{"InvoiceLineItems":[]}', {"InvoiceLineItems": []}),
+        ('{"TotalAmount":"Infinity","CGST":"NaN","SGST":"-INF","CESS":1e3}', {"CESS": 1000.0}),
+        ('{"InvoiceNumber":12345678.0,"PosID": 1.50}', {"InvoiceNumber": "12345678.0", "PosID": "1.50"}),
+        ('{"PosID":1e3,"CESS":1.50,"StoreID":"\\"PosID\\":2"}', {"PosID": "1e3", "CESS": 1.5, "StoreID": '"PosID":2'}),
+        ('{"PosID":-0}', {"PosID": "-0"}),
+        ('{"PosID":1E999}', {"PosID": "1E999"}),
+        ('{"DeliveryAddress":{"City":2.50}}', {"DeliveryAddress": (None, "2.50", None, None, None)}),
+        ('{"InvoiceLineItems":[{"ItemCode":2.50,"ItemPrice":"NaN"}]}', {"InvoiceLineItems": [("2.50", *[None] * 4)]}),
         ('{"PosID":"P","DeliveryAddress":{"City":tru}}', {}),
         ('[{"PosID":"P"}]', {}),
         (b"\xff\xfe", {}),
@@ -76,6 +83,12 @@ def test_quarantine_is_strict_where_decoding_is_lenient(spark):
         f" {sound}\n": None,
         sound + " thanks": "not_json",
         sound + "," + sound: "not_json",
+        sound + "] junk": "not_json",
+        sound + ",0] junk": "not_json",
+        sound.replace('"', "'"): "not_json",
+        sound.replace('"a"', '"a\tb"'): "not_json",
+        sound.replace('"Extra": [1]', '"TotalAmount":"Infinity"'): "mistyped",
+        sound.replace('"Extra": [1]', '"Extra":1,"Extra":2'): None,
         sound.replace('"a"', '"é"').encode("latin-1"): "not_json",
         sound.replace("[1]", "NaN"): "not_json",
         "\t": "not_json",
@@ -93,6 +106,7 @@ def test_inference_finds_every_path_and_its_type(spark):
         ' {"x":1.0,"mixed":3,"huge":18446744073709551616,"list":[null,{"c":[1e3]}],"N":1,"N":2}',
         '[{"ignored":1}]',
         '{"cut":',
+        '{"followed":1} junk',
     ]
     schema = infer_json_schema(spark.createDataFrame([(line,) for line in lines], "value string"))
     assert [(path, type_label(kind)) for path, kind in schema_paths(schema)] == [

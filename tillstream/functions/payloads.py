@@ -1,18 +1,27 @@
 """Decoding and encoding JSON payloads.
 
 Decoding never fails. Keys match case-sensitively, unknown keys are dropped, a value of the wrong type
-becomes null on its own, and anything that isn't a JSON object gives nothing but nulls.
+becomes null on its own, a bare number in a text field keeps its spelling, and anything that isn't a JSON
+object gives nothing but nulls.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+
+from tillstream.functions.columns import ColumnOrName, as_column, with_value
 
-from tillstream.functions.columns import ColumnOrName, as_column
+JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 _DAMAGED_TEXT = "_damaged_text"
+_ONLY_NUMBERS = {"allowNonNumericNumbers": "false"}
+# How Spark prints a bare number that it has read as a double, or as a zero, on its way into a text field.
+_REPRINTED = r'\n(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity"|0)\n'
 
 
 def json_struct(payload: ColumnOrName, schema: StructType) -> Column:
@@ -35,9 +44,16 @@ def json_text(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
-def is_json_object(payload: ColumnOrName) -> Column:
-    """Whether a payload holds a complete JSON object."""
-    return F.json_object_keys(as_column(payload).cast("string")).isNotNull()
+def is_strict_json_object(payload: ColumnOrName) -> Column:
+    """Whether a payload is one object in standard JSON and UTF-8, with nothing but white space around it."""
+    text = as_column(payload).cast("string")
+    # Spark stops reading after the first value. In a list that must end with the payload's own hash, any
+    # text after the object shows.
+    seal = F.xxhash64(text).cast("string")
+    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    values = F.from_json(listed, ArrayType(StringType()), {"allowSingleQuotes": "false", **_ONLY_NUMBERS})
+    is_one_value = F.slice(values, 2, 2).eqNullSafe(F.array(seal))
+    return is_one_value & F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & F.is_valid_utf8(text)
 
 
 def _decoded(payload: ColumnOrName, schema: StructType, mistyped: str | None = None) -> Column:
@@ -45,13 +61,22 @@ def _decoded(payload: ColumnOrName, schema: StructType, mistyped: str | None = N
 
     Spark's parser hands back the text of a payload that it couldn't convert in full. Only those payloads
     are looked at again, to tell a mistyped value from broken JSON of which the first fields were kept.
+    Likewise, only a payload in which Spark may have respelled a number is parsed again with that one quoted.
     """
     flagged = StructType([*schema, StructField(_DAMAGED_TEXT, StringType())])
-    parsed = F.from_json(
-        as_column(payload).cast("string"), flagged, {"columnNameOfCorruptRecord": _DAMAGED_TEXT}
-    )
     # Fields go by position, because Spark can't tell names apart that differ only in case.
-    numbered = StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate(flagged)])
+    numbered = _numbered(flagged)
+
+    def parse(source: Column) -> Column:
+        options = {"columnNameOfCorruptRecord": _DAMAGED_TEXT, **_ONLY_NUMBERS}
+        return F.from_json(source, flagged, options).cast(numbered)
+
+    def as_spelled(text: Column) -> Column:
+        def checked(row: Column) -> Column:
+            texts = F.concat_ws("\n", F.lit(""), *_text_values(row, numbered[:-1]), F.lit(""))
+            return F.when(texts.rlike(_REPRINTED), parse(_quote_bare_numbers(text, schema))).otherwise(row)
+
+        return with_value(parse(text), checked)
 
     def settle(row: Column) -> Column:
         damaged = row[f"_{len(schema)}"]
@@ -61,9 +86,45 @@ def _decoded(payload: ColumnOrName, schema: StructType, mistyped: str | None = N
         ]
         if mistyped:
             values.append(damaged.isNotNull().alias(mistyped))
-        return F.when(row.isNotNull() & (damaged.isNull() | is_json_object(damaged)), F.struct(*values))
+        is_whole = damaged.isNull() | F.json_object_keys(damaged).isNotNull()
+        return F.when(row.isNotNull() & is_whole, F.struct(*values))
+
+    return F.transform(F.transform(F.array(as_column(payload).cast("string")), as_spelled), settle)
+
+
+def _numbered(schema: StructType) -> StructType:
+    return StructType([StructField(f"_{place}", field.dataType) for place, field in enumerate(schema)])
+
+
+def _text_values(value: Column, kind: DataType, in_list: bool = False) -> Iterator[Column]:
+    """Each text field below ``value``, as a text or a flat list of texts."""
+    if isinstance(kind, ArrayType):
+        yield from _text_values(F.flatten(F.array_compact(value)) if in_list else value, kind.elementType, True)
+    elif isinstance(kind, StructType):
+        if len({name.lower() for name in kind.names}) < len(kind):
+            kind = _numbered(kind)
+            value = value.cast(ArrayType(kind) if in_list else kind)
+        for field in kind:
+            yield from _text_values(value[field.name], field.dataType, in_list)
+    elif isinstance(kind, StringType):
+        yield value
+
+
+def _quote_bare_numbers(text: Column, schema: StructType) -> Column:
+    """Put quotes around the numbers after keys that ``schema`` knows only as text fields."""
+    fields = list(_all_fields(schema))
+    names = {field.name for field in fields} - {field.name for field in fields if field.dataType != StringType()}
+    keys = "|".join(map(re.escape, sorted(names)))
+    return F.regexp_replace(text, rf'("(?:{keys})"\s*:\s*)({JSON_NUMBER})', '$1"$2"')
+
 
-    return F.transform(F.array(parsed.cast(numbered)), settle)
+def _all_fields(kind: DataType) -> Iterator[StructField]:
+    if isinstance(kind, ArrayType):
+        yield from _all_fields(kind.elementType)
+    elif isinstance(kind, StructType):
+        for field in kind:
+            yield field
+            yield from _all_fields(field.dataType)
 
 
 def _with_good_elements(value: Column, field: StructField, damaged: Column) -> Column:
@@ -74,6 +135,6 @@ def _with_good_elements(value: Column, field: StructField, damaged: Column) -> C
     as_texts = StructType([StructField(field.name, ArrayType(StringType()))])
     one_by_one = F.transform(
         F.from_json(damaged, as_texts)[field.name],
-        lambda text: F.when(text.startswith("{"), F.from_json(text, kind.elementType)),
+        lambda text: F.when(text.startswith("{"), F.from_json(text, kind.elementType, _ONLY_NUMBERS)),
     )
     return F.coalesce(value, one_by_one)

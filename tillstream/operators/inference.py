@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from tillstream.functions.payloads import is_strict_json_object
 from tillstream.session import overridden
 
 # In the printed type of a variant: a back-quoted name, or the word that opens an object.
@@ -32,7 +33,7 @@ def infer_json_schema(lines: DataFrame, column: str = "value") -> StructType:
     that differ only in case, and objects that are always empty. Whole numbers are ``bigint``, other
     numbers ``double``, and values of mixed kinds or only nulls ``string``.
     """
-    objects = lines.where(F.ltrim(column, F.lit(" \t\r\n")).startswith("{"))
+    objects = lines.where(is_strict_json_object(column))
     with overridden(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         merged = objects.agg(F.schema_of_variant_agg(F.try_parse_json(column))).first()[0]
     kind = DataType.fromDDL(_NAME_OR_OBJECT.sub(lambda found: found.group(1) or "STRUCT<", merged))

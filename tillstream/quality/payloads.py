@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
 from tillstream.functions.numbers import length_or_zero
-from tillstream.functions.payloads import json_fields
+from tillstream.functions.payloads import is_strict_json_object, json_fields
 from tillstream.functions.times import utc_day_of
 from tillstream.invoices.archiving import PLACED_INVOICE
 from tillstream.invoices.lines import ITEMS
@@ -23,15 +23,13 @@ from tillstream.streaming.launch import StreamSettings, fan_out, launch_batches
 def judge_records(records: DataFrame) -> DataFrame:
     """Add the decoded invoice to each record, and the first ``reason`` to reject it, or null if it is sound.
 
-    The reasons, in order: ``no_payload``, ``not_json`` (not one UTF-8 JSON object), ``mistyped`` (a value
-    at any depth doesn't fit its field), ``no_number`` and ``no_items``. Unknown keys are no fault.
+    The reasons, in order: ``no_payload``, ``not_json`` (not one strict UTF-8 JSON object), ``mistyped`` (a
+    value at any depth doesn't fit its field), ``no_number`` and ``no_items``. Unknown keys are no fault.
     """
     text = F.col("record_value").cast("string")
-    # As the only element of a list, so that anything after the object counts against it.
-    one_value = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).eqNullSafe(1)
     reason = (
         F.when(text.isNull() | (F.trim(text) == ""), "no_payload")
-        .when(F.col("mistyped").isNull() | ~F.is_valid_utf8(text) | ~one_value, "not_json")
+        .when(F.col("mistyped").isNull() | ~is_strict_json_object(text), "not_json")
         .when(F.col("mistyped"), "mistyped")
         .when(F.col("InvoiceNumber").isNull(), "no_number")
         .when(length_or_zero(ITEMS) == 0, "no_items")
