@@ -10,6 +10,7 @@ import datetime as dt
 import json
 import math
 import random
+from collections.abc import Sequence
 from pathlib import Path
 
 import pyarrow as pa
@@ -52,6 +53,20 @@ RESHAPED_PAYLOADS = [
     '{"InvoiceNumber":"8","DeliveryAddress":{"Floor":2,"CITY":"x"},"InvoiceLineItems":{"ItemCode":"9"}}',
     '{"InvoiceNumber":"9","DeliveryAddress":[],"CESS":{"a":1},"InvoiceLineItems":[[1],null]}',
 ]
+# Faults of older tills, each inside an invoice that is otherwise sound.
+OLD_TILL_PAYLOADS = [
+    f'{{"invoiceNUMBER":1.50,{fault},"InvoiceLineItems":[null,{{"ITEMQTY":"2","itemprice":"-1e2"}}]}}'
+    for fault in (
+        *(f'"TotalAmount":{value}' for value in ('"1.5"', '" 1.5"', '"01"', '"1."', '"NaN"', "true", '["|1"]')),
+        *(f'"NumberOfItems":{value}' for value in ('"-3"', "2.0", '"2e0"', '"2147483648"', '"3\\n"')),
+        *(f'"CreatedTime":"2024-02-{time}"' for time in ("29T23:59:59.999-03:30", "30T00:00:00Z", "01T24:00:00Z")),
+        '"CreatedTime":"2024-02-01T00:00:00"',
+        '"StoreID":null,"storeid":"x","posid":"a","POSID":"b","cashierid":"c"',
+        '"StoreID":{"a|":[1,"|\\"2|",true]},"PosID":"{|}","CashierID":false',
+        '"DeliveryAddress":"{\\"City\\":\\"Ash\\"}"',
+        '"deliveryaddress":{"city":"Ash","PinCode":1e3}',
+    )
+]
 
 
 def instant(epoch_ms: int) -> dt.datetime:
@@ -87,6 +102,7 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
             {"ItemCode": code, "ItemDescription": f"thing {code}", "listprice": _mostly(dice, 900.0)}
             for code in CODES[:-6]
         ],
+        "invoice_quarantine": _topic(dice, feed[:30], OLD_TILL_PAYLOADS),
     }
 
 
@@ -199,8 +215,8 @@ def _payloads(dice: random.Random, feed: list[dict]) -> list[str]:
     return texts + DAMAGED_PAYLOADS
 
 
-def _topic(dice: random.Random, feed: list[dict]) -> list[dict]:
-    values = [text.encode() for text in _payloads(dice, feed) + RESHAPED_PAYLOADS] + [None, b"\x01\xff\xfe{"]
+def _topic(dice: random.Random, feed: list[dict], extra: Sequence[str] = ()) -> list[dict]:
+    values = [*map(str.encode, [*_payloads(dice, feed), *RESHAPED_PAYLOADS, *extra]), None, b"\x01\xff\xfe{"]
     dice.shuffle(values)
     offsets, records = {0: 2**33, 1: 0, 7: 500}, []
     for value in values:

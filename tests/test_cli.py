@@ -27,6 +27,11 @@ JOBS = {
     "flatten-files": (f"{FILES} {OUT} --infer-schema --all-fields", "out"),
     "flatten-backlog": (f"{FILES} {OUT} --receipts {{home}}/receipts", "receipts"),
     "flatten-topic": (f"{TOPIC} {OUT} --topic-option maxFilesPerTrigger=2", "out"),
+    "flatten-traced": (f"{TOPIC} {OUT} --log {{home}}/log", "log"),
+    "archive-lines": (f"--source {{home}}/text {OUT}", "out"),
+    "archive-topic": (f"{TOPIC} {OUT} --schema wide", "out"),
+    "refine": (f"{TOPIC} {OUT} --data {{data}}", "out/sales"),
+    "redrive-records": (f"--quarantine {{data}}/invoice_quarantine.parquet {TOPIC} --topic again {OUT}", "topics/again"),
     "enrich-lines": (f"{TOPIC} {OUT} --data {{data}}", "out"),
     "archive-files": (f"{FILES} {OUT} --dataset sample", "out"),
     "decode-topic": (f"{TOPIC} {OUT}", "out"),
@@ -96,6 +101,10 @@ def test_jobs_can_be_chained(spark, cli, tmp_path):
     cli(f"backfill {TOPIC} --output {{home}}/backfilled")
     assert spark.read.parquet(f"{tmp_path}/compacted").count() == spark.read.parquet(f"{tmp_path}/backfilled").count()
 
+    cli("nest --source {home}/out --output {home}/nested")
+    [(lines,)] = spark.read.parquet(f"{tmp_path}/nested").selectExpr("sum(line_count)").collect()
+    assert lines == spark.read.parquet(f"{tmp_path}/compacted").count()
+
     cli(f"latest-notifications {TOPIC} --output {{home}}/latest {DRAIN}/2")
     cli("export latest-notifications {home}/latest --output {home}/kept")
     cli("run consume_latest_notifications --data {data} --output {home}/replayed")
@@ -143,7 +152,7 @@ def test_plans_and_stock_are_printed(cli, capsys):
 @pytest.mark.parametrize("request_by", ["signal", "file"])
 def test_a_job_runs_until_it_is_asked_to_stop(spark, cli, tmp_path, capsys, request_by):
     def ask_to_stop():
-        wait_until(Path(tmp_path, "out/batches_0_0").exists)
+        wait_until(Path(tmp_path, "out/part=0").exists)
         if request_by == "signal":
             os.kill(os.getpid(), signal.SIGTERM)
         else:

@@ -10,7 +10,7 @@ import pytest
 from tests.support import assert_same_rows, sql
 from tillstream.baskets.queries import rank_anchor_items
 from tillstream.invoices import queries as invoices
-from tillstream.loyalty.queries import stream_card_alerts, stream_loyalty_milestones
+from tillstream.loyalty.queries import share_notification_topic, stream_card_alerts, stream_loyalty_milestones
 from tillstream.members.queries import lookalike_members
 from tillstream.quality.queries import detect_unusual_tills, sample_invoices_for_audit
 from tillstream.sales.queries import approx_amount_quantiles, approx_distinct_cards
@@ -158,6 +158,22 @@ def test_vocabulary_estimates_are_close(spark, data_dir):
         assert row[2:] == pytest.approx((len(set(words)), len(seen)), rel=0.05)
 
 
+def test_both_producers_deliver_every_message_at_a_place_of_its_own(spark, data_dir):
+    rows = share_notification_topic(spark, data_dir).collect()
+    fields = "InvoiceNumber, unnest([NULL, InvoiceNumber]), CustomerCardNo, TotalAmount, TotalAmount * 0.2"
+    assert_same_rows([row[2:] for row in rows], sql(data_dir, f"SELECT {fields} FROM topic_invoices"))
+    assert len({row[:2] for row in rows if None not in row[:2]}) == len(rows)
+
+
+def test_the_batch_log_shows_paced_batches_in_the_order_of_offsets(spark, data_dir):
+    rows = sorted(invoices.trace_interval_batches(spark, data_dir, "1 second").collect())
+    fields = "partition_no, record_offset, coalesce(len(InvoiceLineItems), 0)"
+    assert_same_rows([row[:3] for row in rows], sql(data_dir, f"SELECT {fields} FROM topic_invoices"))
+    assert all(a.batch_no <= b.batch_no for a, b in zip(rows, rows[1:]) if a.partition_no == b.partition_no)
+    numbers, times = zip(*sorted({row[3:] for row in rows}))
+    assert numbers == tuple(range(5)) and list(times) == sorted(set(times)) and times[4] - times[0] >= 2000
+
+
 def test_lookalikes_are_real_and_few_are_missed(spark, data_dir):
     rows = lookalike_members(spark, data_dir).collect()
     holdings = sql(

@@ -1,28 +1,34 @@
 """Streaming jobs across stops and crashes: nothing is lost, and nothing is counted or sent twice."""
 
+import datetime as dt
 import json
 import os
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import DAY, HOUR, MINUTE, NEW_YEAR, instant
 from tests.support import Producer, assert_same_rows, forget_last_commit, invoice, land
-from tillstream.invoices import archiving, backlog, compaction, flattening, lateness, versions
+from tillstream.invoices import archiving, backlog, compaction, evolution, flattening, lateness, tracing, versions
 from tillstream.invoices.decoding import decode_invoices
 from tillstream.loyalty import alerts, balances, fanout, notifications, register
-from tillstream.quality import payloads, routes
-from tillstream.sales import live
-from tillstream.schemas import CARD_LINE, FILE_LINE, FLAT_LINE, INVOICE
-from tillstream.sinks.folders import read_folder
+from tillstream.operators.literals import literal_table
+from tillstream.quality import payloads, redrive, routes
+from tillstream.sales import delivery, live
+from tillstream.sales.refinery import Refinery
+from tillstream.schemas import CARD_LINE, FILE_LINE, FLAT_LINE, INVOICE, TEXT, WIDE_INVOICE, record
+from tillstream.session import TABLE_PARTS, overridden
+from tillstream.sinks.folders import BatchFolder, read_folder
 from tillstream.sources.catalog import CSV_WITH_HEADER
 from tillstream.sources.files import Dataset, Intake
 from tillstream.sources.lines import stream_lines
-from tillstream.sources.tables import TABLE_SCHEMAS
+from tillstream.sources.tables import TABLE_SCHEMAS, read_table
 from tillstream.sources.topics import FolderTopic
 from tillstream.storage import scratch_folder
+from tillstream.streaming.launch import launch_batches
 from tillstream.streaming.supervisor import run_to_end
 from tillstream.words import estimates, running
 
@@ -96,10 +102,133 @@ def test_word_counts_carry_on(spark, inbox, output, settings, crash_after, start
 
 
 def test_the_upsert_writes_only_changed_counts(spark, inbox, output, settings):
-    land(inbox, "1.txt", "a b c")
-    land(inbox, "2.txt", "b")
-    run_to_end(running.start_word_count_upsert(stream_lines(spark, str(inbox), Intake(1)), output, settings))
-    assert spark.read.parquet(f"{output}/batches_1_1").select("word", "count").collect() == [("b", 2)]
+    written = []
+    for name, line in enumerate(["a b c d e f g h", "b"]):
+        land(inbox, str(name), line)
+        query = running.start_word_count_upsert(stream_lines(spark, str(inbox)), output, settings)
+        run_to_end(query)
+        written.append(set(Path(output).glob("part=*/*.parquet")))
+    [rewritten] = written[1] - written[0]
+    assert ("b", 2) in spark.read.parquet(str(rewritten)).collect() and spark.read.parquet(output).count() == 8
+    assert query.lastProgress.stateOperators[0].numRowsUpdated == 1
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        running.start_word_count,
+        running.start_word_count_upsert,
+        running.start_line_archive,
+        lambda lines, path, own: launch_batches(lines, BatchFolder(lines.sparkSession, path, lines.schema).add, own, "q"),
+    ],
+    ids=["snapshot", "keyed table", "file sink", "batch folder"],
+)
+def test_an_output_of_one_batch_refuses_a_fresh_checkpoint(spark, inbox, output, settings, start):
+    land(inbox, "1", "a")
+    run_to_end(start(stream_lines(spark, str(inbox)), output, settings.branch("first")))
+    land(inbox, "2", "b")
+    with pytest.raises((RuntimeError, StreamingQueryException), match="another checkpoint"):
+        run_to_end(start(stream_lines(spark, str(inbox)), output, settings.branch("second")))
+    run_to_end(start(stream_lines(spark, str(inbox)), output, settings.branch("first")))
+    assert spark.read.parquet(output).count() == 2
+
+
+def test_two_producers_share_a_topic_and_their_replays_add_nothing(spark, till, records, topic, settings):
+    for number in "12":
+        till.send(sale(number, "c", 5.0))
+        for own in (settings.branch("one"), settings.branch("other")):
+            run_to_end(notifications.start_notifications(records, topic, own))
+            forget_last_commit(own.checkpoint)
+    assert sorted(key for key, *_ in messages(spark, topic)) == list("1122")
+    assert topic.read(spark).select("partition_no", "record_offset").distinct().count() == 4
+
+
+def test_the_vocabulary_estimate_carries_on(spark, inbox, output, settings, crash_after):
+    lines = Dataset("json", str(inbox), schema=TABLE_SCHEMAS["text_lines"]).stream(spark)
+    for name, (day, text) in enumerate([(1, "a b"), (2, "b c"), (1, "a d")]):
+        land(inbox, str(name), {"sent_at": f"2024-01-0{day}T12:00:00Z", "line_text": text})
+        crash_after(estimates.start_vocabulary_growth(lines, output, settings))
+    days = sorted(estimates.vocabulary_table(spark, output).read().collect())
+    assert [day[1:] for day in days] == [(4, 3, 3), (2, 2, 4)]
+
+
+def test_enrichment_and_scoring_resume(spark, tmp_path, awkward_dir, till, records, output, settings):
+    archive, stores, products = (read_table(spark, awkward_dir, name) for name in ("invoices", "stores", "products"))
+    model, lines, scores = str(tmp_path / "model"), settings.branch("lines"), settings.branch("scores")
+    delivery.train_delivery_model(archive, stores, dt.date(2024, 3, 4), model)
+    for number in "12":
+        till.send(invoice(number, "8", StoreID="S1"))
+        run_to_end(
+            flattening.start_line_enrichment(records, stores, products, f"{output}/lines", lines),
+            delivery.start_delivery_scoring(records, stores, model, f"{output}/scores", scores),
+        )
+        for own in (lines, scores):
+            forget_last_commit(own.checkpoint)
+    enriched = spark.read.parquet(f"{output}/lines").select("InvoiceNumber", "store_name")
+    assert sorted(enriched.collect()) == [("1", "Store S1"), ("2", "Store S1")]
+    assert sorted(row.InvoiceNumber for row in spark.read.parquet(f"{output}/scores").collect()) == ["1", "2"]
+
+
+def test_an_archive_can_be_widened_but_not_narrowed(spark, till, records, output, settings):
+    for number, schema in zip("123", (INVOICE, WIDE_INVOICE, WIDE_INVOICE)):
+        till.send(invoice(number, GiftWrap=True))
+        run_to_end(evolution.start_evolving_archive(records, output, settings, schema))
+    for schema in (INVOICE, record(WIDE_INVOICE[:-1], GiftWrap=TEXT)):
+        with pytest.raises(ValueError, match="GiftWrap boolean"):
+            evolution.start_evolving_archive(records, output, settings, schema)
+    stored = evolution.read_evolving_archive(spark, output).select("InvoiceNumber", "schema_version", "GiftWrap")
+    assert sorted(stored.collect()) == [("1", 1, None), ("2", 2, True), ("3", 2, True)]
+
+
+def test_the_refinery_takes_replaced_versions_back(spark, till, records, output, settings):
+    products = literal_table(spark, [("a", "tea")], "ItemCode string, category string")
+    dear = [{"ItemCode": "a", "TotalValue": 1e15}] * 2
+    first = invoice("1", InvoiceLineItems=dear), invoice("2", InvoiceLineItems=[{"ItemCode": "a", "TotalValue": 0.1}])
+    for payloads in ([*first, invoice("3", "b"), None], [invoice("1", "a", CreatedTime=NEW_YEAR + DAY), invoice("3")]):
+        till.send(*payloads)
+        stages = Refinery(spark, output)
+        run_to_end(*stages.start(records, products, settings))
+        for name in ("raw", "clean", "report"):
+            forget_last_commit(settings.branch(name).checkpoint)
+    expected = [(dt.date(2024, 1, 1), None, "tea", 1, 1, 0, 0.1), (dt.date(2024, 1, 2), None, "tea", 1, 1, 1, 0.0)]
+    assert sorted(stages.sales.read().collect()) == expected
+    assert (stages.raw.read().count(), stages.quarantine.read().count(), stages.lines.lines().count()) == (6, 1, 2)
+
+
+def test_redriving_and_tracing_repeat_nothing(spark, till, records, topic, output, settings):
+    for number in "12":
+        till.send(invoice(number, "a", TotalAmount="5"), None)
+        run_to_end(
+            redrive.start_redrive(records, topic, f"{output}/hopeless", settings.branch("redrive")),
+            tracing.start_traced_flattening(records, f"{output}/lines", f"{output}/log", settings.branch("trace")),
+        )
+        for name in ("redrive", "trace"):
+            forget_last_commit(settings.branch(name).checkpoint)
+    passed = redrive.redriven_invoices(topic.read(spark)).select("record_offset", "TotalAmount")
+    assert sorted(passed.collect()) == [(0, 5.0), (2, 5.0)] and spark.read.parquet(f"{output}/hopeless").count() == 2
+    log = spark.read.parquet(f"{output}/log").select("record_offset", "line_count", "batch_no")
+    assert sorted(log.collect()) == [(0, 1, 0), (1, 0, 0), (2, 1, 1), (3, 0, 1)]
+    assert item_codes(spark.read.json(f"{output}/lines")) == "aa"
+
+
+@pytest.mark.parametrize("job", ["versions", "sent", "arrivals"])
+def test_a_small_batch_opens_one_part_of_a_long_history(spark, inbox, till, records, topic, output, settings, job):
+    no_lines = Dataset("json", str(inbox), schema=FILE_LINE).stream(spark)
+    start = {
+        "versions": lambda: balances.start_balances(records, output, settings),
+        "sent": lambda: balances.start_milestones(records, topic, settings),
+        "arrivals": lambda: routes.RouteMatcher(spark, output, settings).start(records, no_lines),
+    }[job]
+    till.send(*[sale(str(number), str(number), 5000.0) for number in range(300)])
+    with overridden(spark, {TABLE_PARTS.key: "16"}):
+        run_to_end(start())
+    files = Path(settings.state_table(job)).rglob("*.parquet")
+    others = [file for file in files if not any("7" in row.values() for row in pq.read_table(file).to_pylist())]
+    for file in others:
+        file.write_text("made up to fail any reader")
+    till.send(sale("7", "7", 5000.0, 1))
+    run_to_end(start())
+    assert len(others) == 15
 
 
 def test_a_word_can_overtake_the_leaders_later(spark, inbox, output, settings, crash_after):
@@ -118,7 +247,7 @@ def test_frequent_words_need_few_counters_however_many_words_pass(spark, inbox,
         crash_after(estimates.start_frequent_words(lines, output, settings, share=0.1, error=0.05))
     [(word, estimate, total)] = estimates.frequent_words_table(spark, output).read().collect()
     assert (word, total) == ("often", 300) and 15 <= estimate <= 30
-    assert spark.read.parquet(f"{settings.state_table('counters')}/batches_0_2").count() <= 21
+    assert spark.read.parquet(settings.state_table("counters")).count() <= 21
 
 
 def test_file_flattening_resumes_and_leaves_null_fields_out(spark, inbox, files, output, settings, crash_after):
@@ -194,12 +323,22 @@ def test_topic_flattening_resumes_and_compacts(spark, tmp_path, till, records, o
     assert_same_rows(days.collect(), [(None, 1, 1), ("2024-01-01", 6, 1), ("2024-01-02", 1, 1)])
 
 
-def test_compaction_notices_rows_that_are_not_in_its_source(spark, tmp_path, output):
-    land(tmp_path / "old", "1.json", {"CreatedTime": NEW_YEAR})
-    land(tmp_path / "new", "1.json", {"CreatedTime": NEW_YEAR + DAY})
-    compaction.compact_lines(spark, str(tmp_path / "old"), output)
-    with pytest.raises(RuntimeError, match="the 2 rows"):
-        compaction.compact_lines(spark, str(tmp_path / "new"), output)
+def test_compaction_adds_days_and_never_loses_a_line(spark, tmp_path, output, monkeypatch):
+    def compact(source, code, time):
+        land(tmp_path / source, f"{code}.json", {"ItemCode": code, "CreatedTime": time})
+        compaction.compact_lines(spark, str(tmp_path / source), output)
+
+    compact("old", "a", NEW_YEAR)
+    compact("new", "b", None)
+    compact("new", "c", None)
+    stored = set(Path(output).rglob("*"))
+    with pytest.raises(RuntimeError, match="lacks in sale_day=2024-01-01"):
+        compact("same day", "x", NEW_YEAR)
+    write = compaction._write_days
+    monkeypatch.setattr(compaction, "_write_days", lambda lines, *rest: write(lines.limit(1), *rest))
+    with pytest.raises(RuntimeError, match="not the 2 rows"):
+        compact("old", "y", NEW_YEAR)
+    assert set(Path(output).rglob("*")) == stored and item_codes(spark.read.parquet(output)) == "abc"
 
 
 def test_a_backfill_replaces_only_the_days_it_covers(spark, tmp_path, till, output):
@@ -237,6 +376,15 @@ def test_deduplication_can_forget_without_dropping_old_invoices(spark, till, rec
     assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [1, 2]
 
 
+def test_the_lanes_of_deduplication_forget_while_the_keys_stay(spark, till, records, output, settings):
+    for numbers in ("12", "3", "4", "1"):
+        till.send(*map(invoice, numbers))
+        query = archiving.start_deduplication(records, output, settings, lane_memory="1 millisecond")
+        run_to_end(query)
+    assert sorted(row.InvoiceNumber for row in spark.read.parquet(output).collect()) == list("1234")
+    assert sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == [2, 4]
+
+
 def test_the_archive_is_loaded_once_and_wins_over_resends(spark, till, records, output, settings, crash_after):
     archive = spark.createDataFrame([sale(number, "c", 5.0, 10) for number in "123"], INVOICE)
     till.send(sale("1", "c", 5.0, 10), sale("2", "c", 1.0, 11))
@@ -334,7 +482,8 @@ def test_late_and_repeated_exports_leave_the_register_alone(spark, inbox, output
 
 
 def test_corrections_take_points_back_without_a_trace(spark, till, records, output, settings, crash_after):
-    till.send(sale("1", "a", 0.1), sale("2", "a", 1e15), sale("3", "b", 50.0), sale("4", "a", float("inf")))
+    till.send(sale("1", "a", 0.1), sale("2", "a", 1e15), sale("3", "b", 50.0))
+    till.send(json.dumps(sale("4", "a", 1e99)).replace("e+99", "e999").encode())
     crash_after(balances.start_balances(records, output, settings))
     assert sorted(balances.BalanceTable(spark, output).balances().collect()) == [("a", 3, float("inf")), ("b", 1, 10.0)]
     till.send(sale("1", "a", 0.1), sale("2", "a", None, 1), sale("3", "c", -5.0, 1), sale("4", None, 1.0, 1))
@@ -386,6 +535,23 @@ def test_late_invoices_revise_the_live_figures(spark, till, records, output, set
         assert_same_rows(table(spark, f"{output}/{n}").read().collect(), expected)
 
 
+def test_sessions_are_rebuilt_only_beside_new_invoices(spark, till, records, output, settings, crash_after):
+    def send(*minutes):
+        till.send(*[sale("1", "c", 1.0, minute, StoreID="S", PosID="P") for minute in minutes])
+        crash_after(live.start_till_sessions(decode_invoices(records), output, settings))
+        return set(Path(output).glob("part=*/*.parquet"))
+
+    # Three days into the year, one part of the table ends and the next begins.
+    edge = 3 * DAY // MINUTE
+    [long_ago] = send(-50_000)
+    send(edge - 70, edge - 40, edge - 10)
+    send(edge + 50, edge + 81)
+    assert long_ago in send(edge + 20, edge - 55)
+    sessions = spark.read.parquet(output).where(f"first_time > {NEW_YEAR}").collect()
+    spans = [((row.last_time - row.first_time) // MINUTE, row.invoice_count) for row in sessions]
+    assert sorted(spans) == [(0, 1), (120, 6)]
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, inbox, settings):
     land(inbox, "1", "to the console")
     before = spark.conf.getAll

@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 
 from tests.awkward import NEW_YEAR, instant, write_tables
 from tests.support import invoice, land
-from tillstream.loyalty.queries import ingest_card_csv
+from tillstream.loyalty.queries import card_type_history, ingest_card_csv
 from tillstream.schemas import INVOICE, TOPIC_RECORD
 from tillstream.sources.catalog import Catalog, standard_catalog
 from tillstream.sources.files import Dataset, Intake
 from tillstream.sources.landing import LandingFolder
 from tillstream.sources.lines import stream_lines
 from tillstream.sources.stock import take_stock
+from tillstream.sources.replay import Replay
 from tillstream.sources.topics import FolderTopic, KafkaTopic, from_kafka_rows, to_kafka_rows
 from tillstream.storage import materialize, scratch_folder, shared_folder
+from tillstream.streaming.launch import launch_batches
+from tillstream.streaming.supervisor import run_to_end
+from tillstream.words.counts import count_words
+from tillstream.words.running import published_counts, start_word_count
 
 
 def test_a_dataset_reads_the_same_bounded_as_streamed(spark, tmp_path):
@@ -129,6 +134,38 @@ def test_a_damaged_header_does_not_lose_the_columns_of_an_export(spark, tmp_path
     assert stored.collect() == [("a.csv", "07", "PRIME", "1", "Doe", "Ash")]
 
 
+def test_streamed_and_bounded_exports_both_go_by_the_header(spark, tmp_path):
+    # The card is made up for the test.
+    lines = ["City,HolderName,ChangedTime,CustomerType,CustomerCardNo", "Ash,Doe,1,PRIME,07"]
+    rows = [
+        {"file_name": "a.csv", "line_no": number, "landed_at": instant(0), "line_text": text}
+        for number, text in enumerate(lines, start=1)
+    ]
+    folder = write_tables(tmp_path, {"card_files": rows})
+    assert ingest_card_csv(spark, folder).collect() == [("a.csv", "07", "PRIME", "1", "Doe", "Ash")]
+    assert card_type_history(spark, folder).collect() == [("07", "PRIME", 1, None)]
+
+
+def test_words_streamed_from_text_files_equal_a_bounded_count(spark, awkward_dir):
+    with Replay(spark, awkward_dir) as run:
+        run_to_end(start_word_count(run.document_lines(3), run.output, run.settings))
+    lines = run.table("documents").select(F.explode(F.split("text", "\n")).alias("value"))
+    assert lines.where("value = ''").count()
+    assert sorted(published_counts(spark, run.output).read().collect()) == sorted(count_words(lines).collect())
+
+
+def test_an_ordered_replay_obeys_the_batch_limit(spark, awkward_dir, tiny_limits):
+    batches = []
+
+    def note(rows, _):
+        batches.append(sorted(row.record_offset for row in rows.collect()))
+
+    with Replay(spark, awkward_dir) as run:
+        run.deliver_in_order(lambda records, settings: launch_batches(records, note, settings, "note"))
+    offsets = sorted(row.record_offset for row in run.table("invoice_topic").collect())
+    assert len(batches) == 3 and sum(batches, []) == offsets
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     root = shared_folder(spark).removeprefix("file:")
     files = materialize(spark.range(3)).inputFiles()

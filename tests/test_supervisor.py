@@ -12,7 +12,7 @@ from tests.support import land, wait_until
 from tillstream.sources.files import ONE_FILE_PER_BATCH
 from tillstream.sources.lines import stream_lines
 from tillstream.streaming.launch import launch_batches
-from tillstream.streaming.supervisor import Supervisor, broker_backlog
+from tillstream.streaming.supervisor import Supervisor, broker_backlog, run_to_end
 
 
 @pytest.fixture
@@ -21,9 +21,9 @@ def start(spark, tmp_path, settings):
     for name in "abc":
         land(tmp_path / "inbox", name, "one", "two")
 
-    def launch(name, action, interval=None):
+    def launch(name, action, interval=None, drain=False):
         lines = stream_lines(spark, str(tmp_path / "inbox"), ONE_FILE_PER_BATCH)
-        return launch_batches(lines, action, replace(settings.branch(name), drain=False, interval=interval), name)
+        return launch_batches(lines, action, replace(settings.branch(name), drain=drain, interval=interval), name)
 
     return launch
 
@@ -46,6 +46,17 @@ def test_an_interval_paces_the_batches_and_the_backlog_shows(start):
     assert report == [("paced", "ended", 1, 2, 4), ("eager", "ended", 3, 6, 0)]
 
 
+def test_a_draining_query_keeps_its_interval_and_ends_by_itself(start):
+    starts = []
+    run_to_end(start("paced", lambda rows, _: starts.append(time.time()), "2 seconds", drain=True))
+    assert len(starts) == 3 and starts[2] - starts[0] > 1.5 and starts[2] // 2 > starts[1] // 2
+
+
+def test_a_paced_drain_passes_its_failure_on(start):
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        run_to_end(start("broken", fail, "1 second", drain=True))
+
+
 def test_one_failure_is_passed_on_and_stops_the_others(spark, start):
     supervisor = Supervisor(start("sound", count), start("broken", fail))
     with pytest.raises(StreamingQueryException, match="made-up failure"), supervisor:

@@ -1,14 +1,19 @@
 """The folders and tables that take micro-batches."""
 
+import itertools
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tillstream.operators.literals import literal_table
-from tillstream.session import TABLE_SUBFOLDERS, overridden
+from tillstream.session import TABLE_PARTS, TABLE_SUBFOLDERS, overridden
 from tillstream.sinks.folders import BatchFolder
-from tillstream.sinks.tables import INITIAL_LOAD, KeyedTable, LogTable, SnapshotTable, VersionedTable
+from tillstream.sinks.history import History
+from tillstream.sinks.tables import INITIAL_LOAD, KeyedTable, SnapshotTable, VersionedTable
+from tillstream.storage import Location
 
 SCHEMA = "key string, value int"
 
@@ -35,7 +40,35 @@ def test_the_latest_batch_wins_in_a_keyed_table(spark, rows, output):
     table.add(rows(("a", 5), ("b", 5), (None, 5)), 0)
     table.add(rows(("a", None), (None, 1)), 1)
     assert dict(table.read().collect()) == {"a": None, "b": 5, None: 1}
-    assert table.read(before=1, matching=rows(("a", 0), ("a", 1)).select("key")).collect() == [("a", 5)]
+    assert table.read(matching=rows(("b", 0), ("b", 1)).select("key")).collect() == [("b", 5)]
+
+
+def test_plain_spark_reads_one_row_per_key_and_a_batch_rewrites_only_its_parts(spark, rows, output):
+    with overridden(spark, {TABLE_PARTS.key: "16"}):
+        KeyedTable(spark, output, SCHEMA, ["key"]).add(spark.range(500).selectExpr("id AS key", "1 AS value"), 0)
+    before = set(Path(output).glob("part=*/*.parquet"))
+    KeyedTable(spark, output, SCHEMA, ["key"], keep="value > 0").add(rows(("7", 2), ("8", 0)), 1)
+    expected = [(str(key), 1 + (key == 7)) for key in range(500) if key != 8]
+    assert sorted(spark.read.parquet(output).select("key", "value").collect()) == sorted(expected)
+    assert len(before) == 16 and len(before & set(Path(output).glob("part=*/*.parquet"))) >= 14
+
+
+@pytest.mark.parametrize("renames", range(5))
+def test_a_crash_between_any_two_renames_is_mended_by_the_replay(spark, rows, output, monkeypatch, renames):
+    def table():
+        return KeyedTable(spark, output, SCHEMA, ["key"], F.ascii("key"), keep="value > 0")
+
+    def move_or_crash(source, target, move=Location.move_to, calls=itertools.count()):
+        if next(calls) >= renames:
+            raise SystemExit("made-up crash")
+        move(source, target)
+
+    table().add(rows(("a", 1), ("b", 1), ("c", 1)), 0)
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Location, "move_to", move_or_crash)
+        table().add(rows(("a", 2), ("b", 0)), 1)
+    table().add(rows(("a", 2), ("b", 0)), 1)
+    assert sorted(table().read().collect()) == [("a", 2), ("c", 1)]
 
 
 def test_the_greatest_version_wins_whenever_it_arrives(spark, rows, output):
@@ -45,22 +78,18 @@ def test_the_greatest_version_wins_whenever_it_arrives(spark, rows, output):
     assert dict(table.read().collect()) == {"a": 7, "b": -1}
 
 
-@pytest.mark.parametrize("keyed", [False, True])
-def test_merging_keeps_the_rows_and_leaves_a_large_base_alone(spark, rows, output, keyed):
-    table = KeyedTable(spark, output, SCHEMA, ["key"]) if keyed else LogTable(spark, output, SCHEMA)
-    table.add(spark.range(5_000).selectExpr("md5(CAST(id AS STRING)) AS key", "-1 AS value"), INITIAL_LOAD)
-    added = [("abc"[batch % 3], batch) for batch in range(9)]
+def test_merging_keeps_the_rows_of_a_history_and_leaves_a_large_base_alone(spark, rows, output):
+    history = History(spark, output, SCHEMA, "key")
+    history.add(spark.range(5_000).selectExpr("md5(CAST(id AS STRING)) AS key", "-1 AS value"), 0)
+    added = [("abc"[batch % 3], batch) for batch in range(1, 10)]
     with overridden(spark, {TABLE_SUBFOLDERS.key: "4"}):
         for key, batch in added:
-            table.add(rows((key, batch)), batch)
-            table.add(rows((key, batch)), batch)
-
-    def expected(pairs):
-        return sorted(dict(pairs).items() if keyed else pairs)
+            history.add(rows((key, batch)), batch)
+            history.add(rows((key, batch)), batch)
 
-    assert sorted(table.read().where("value >= 0").collect()) == expected(added)
-    assert sorted(table.read(before=8).where("value >= 0").collect()) == expected(added[:8])
-    assert "batches_-1_-1" in os.listdir(output) and len(os.listdir(output)) <= 6
+    assert sorted(history.read().where("value >= 0").collect()) == sorted(added)
+    assert sorted(history.read(before=9, matching=rows(("a", 0))).collect()) == [("a", 3), ("a", 6)]
+    assert "batches=0_0" in history.root.names() and len(history.root.names()) <= 6
 
 
 def test_a_writer_removes_only_its_own_superseded_snapshots(spark, rows, output):
@@ -68,8 +97,10 @@ def test_a_writer_removes_only_its_own_superseded_snapshots(spark, rows, output)
     table = SnapshotTable(spark, output, SCHEMA)
     for batch in (1, 2, 3, 3):
         table.add(rows(("new", batch)), batch)
-    assert sorted(os.listdir(output)) == ["batches_0_0", "batches_0_2", "batches_0_3"]
-    assert (table.read().collect(), table.read(before=3).collect()) == ([("new", 3)], [("new", 2)])
+    assert spark.read.parquet(output, recursiveFileLookup=True).collect() == [("new", 3)]
+    [kept] = os.listdir(f"{output}/_replaced")
+    assert spark.read.parquet(f"{output}/_replaced/{kept}/part=0").collect() == [("old", 0)]
+    assert len(list(Path(output).rglob("*.parquet"))) == 2
 
 
 def test_a_table_refuses_batches_from_another_checkpoint(spark, rows, output):

@@ -11,14 +11,18 @@ from pyspark.sql.types import StructType
 
 from tillstream.cli import options
 from tillstream.cli.options import Call, Options, option
-from tillstream.invoices import archiving, backlog, compaction, flattening, lateness, versions
+from tillstream.invoices import archiving, backlog, compaction, evolution, flattening, lateness, tracing, versions
 from tillstream.loyalty import alerts, balances, fanout, notifications, register
 from tillstream.operators.compare import compare_tables
 from tillstream.plans.registry import named_queries
 from tillstream.plans.summary import summarize
-from tillstream.quality import payloads, routes
+from tillstream.quality import payloads, redrive, routes
 from tillstream.sales import delivery, live
-from tillstream.sinks.tables import LogTable, SnapshotTable
+from tillstream.sales.refinery import Refinery
+from tillstream.schemas import INVOICE, QUARANTINED_RECORD, WIDE_INVOICE, as_schema
+from tillstream.sinks.parts import PART
+from tillstream.sinks.tables import SnapshotTable
+from tillstream.sources.files import Dataset
 from tillstream.sources.stock import take_stock
 from tillstream.sources.topics import NOTIFICATION_TOPIC
 from tillstream.streaming.launch import StreamSettings
@@ -33,18 +37,15 @@ _SHOW_OR_SAVE = (
     option("--rows", type=int, default=20, help="how many rows to print (%(default)s)"),
 )
 
-# How to read the table that each job keeps up to date.
-_SNAPSHOTS = ("word-count", "top-words", "frequent-words", "vocabulary", "invoice-counts", "till-sessions")
+# The jobs that keep a table up to date, and how to read those whose tables also hold their bookkeeping.
+_PLAIN_TABLES = (
+    "word-count word-count-upsert top-words frequent-words vocabulary merge-archive latest-notifications"
+    " card-register invoice-counts hourly-sales item-demand till-sessions"
+)
 _TABLE_READERS = {
-    **dict.fromkeys(_SNAPSHOTS, lambda *place: SnapshotTable.open(*place).read()),
-    "word-count-upsert": lambda *place: running.maintained_counts(*place).read(),
-    "merge-archive": lambda *place: versions.current_invoices_table(*place).read(),
+    **dict.fromkeys(_PLAIN_TABLES.split(), lambda spark, path: spark.read.parquet(path).drop(PART)),
     "upsert-lines": lambda *place: versions.CurrentLinesTable(*place).lines(),
-    "latest-notifications": lambda *place: notifications.latest_notifications_table(*place).read(),
-    "card-register": lambda *place: register.register_table(*place).read(),
     "card-balances": lambda *place: balances.BalanceTable(*place).balances(),
-    "hourly-sales": lambda *place: live.hourly_sales_table(*place).read(),
-    "item-demand": lambda *place: live.item_demand_table(*place).read(),
 }
 
 
@@ -78,6 +79,12 @@ def word_count_upsert(call: Call):
     return running.start_word_count_upsert(call.lines(), call.output, call.settings)
 
 
+@command(options.line_source, *_TO_FOLDER)
+def archive_lines(call: Call):
+    """Store every line of text with its number of words."""
+    return running.start_line_archive(call.lines(), call.output, call.settings)
+
+
 @command(options.line_source, *_TO_FOLDER)
 def frequent_words(call: Call):
     """Find the frequent words with a fixed number of counters."""
@@ -120,6 +127,28 @@ def flatten_topic(call: Call):
     return flattening.start_topic_flattening(call.records(), call.output, call.settings)
 
 
+@command(*_TOPIC_TO_FOLDER, option("--log", required=True, help="the folder for the batch log"))
+def flatten_traced(call: Call):
+    """Flatten a topic, by default once a minute, and log which batch took each record."""
+    return tracing.start_traced_flattening(call.records(), call.output, call.args.log, call.settings)
+
+
+@command(
+    option("--source", required=True, help="a folder of flat lines"),
+    option("--format", default="json", help="its format (%(default)s)"),
+    options.output,
+)
+def nest(call: Call):
+    """Rebuild nested invoices from flat lines."""
+    flattening.nest_folder(call.spark, call.args.source, call.output, call.args.format)
+
+
+@command(*_TOPIC_TO_FOLDER, options.data_folder)
+def refine(call: Call):
+    """Keep a raw copy of the topic, its clean current lines, and daily sales by store and category."""
+    return Refinery(call.spark, call.output).start(call.records(), call.table("products"), call.settings)
+
+
 @command(*_TOPIC_TO_FOLDER, options.data_folder)
 def enrich_lines(call: Call):
     """Add store and product details to the line items on a topic."""
@@ -151,6 +180,13 @@ def decode_topic(call: Call):
     return archiving.start_topic_decoding(call.records(), call.output, call.settings)
 
 
+@command(*_TOPIC_TO_FOLDER, option("--schema", default="invoice", help="invoice, wide, or a list of columns in SQL"))
+def archive_topic(call: Call):
+    """Store a topic's invoices under a schema that later runs may widen."""
+    schema = {"invoice": INVOICE, "wide": WIDE_INVOICE}.get(call.args.schema) or as_schema(call.args.schema)
+    return evolution.start_evolving_archive(call.records(), call.output, call.settings, schema)
+
+
 @command(options.dataset("invoices_parquet"), options.intake(), options.input_topic(), options.streaming)
 def publish(call: Call):
     """Send the invoices of a dataset to a topic as JSON."""
@@ -236,6 +272,13 @@ def quarantine(call: Call):
     return payloads.start_quarantine(call.records(), call.output, call.args.rejected, call.settings)
 
 
+@command(option("--quarantine", required=True, help="the folder of rejected records"), *_TOPIC_TO_FOLDER)
+def redrive_records(call: Call):
+    """Repair quarantined records and send them to a topic; store those that stay unusable."""
+    rejected = Dataset("parquet", call.args.quarantine, {"recursiveFileLookup": "true"}, QUARANTINED_RECORD)
+    return redrive.start_redrive(rejected.stream(call.spark), call.topic(), call.output, call.settings)
+
+
 @command(options.input_topic(), *_dataset_to_folder("invoice_files"))
 def match_routes(call: Call):
     """Pair topic records with the captured lines of landed files as both arrive."""
@@ -330,7 +373,7 @@ def stock(call: Call):
 @command(option("job", choices=_TABLE_READERS), option("table", help="the job's output"), *_SHOW_OR_SAVE)
 def export(call: Call):
     """Read the current rows of a table that a job keeps up to date."""
-    if LogTable(call.spark, call.args.table, StructType()).is_new():
+    if SnapshotTable(call.spark, call.args.table, StructType()).is_new():
         raise SystemExit(f"no job has written a table to {call.args.table}")
     _show_or_save(call, _TABLE_READERS[call.args.job](call.spark, call.args.table))
 

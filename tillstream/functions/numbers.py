@@ -20,6 +20,34 @@ def sum_or_zero(number: ColumnOrName) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
+REVERSIBLE_SUM = "exact_sum decimal(38,12), outsize_count bigint, outsize_sum double"
+"""The columns of a sum from which amounts can be taken back without a trace.
+
+Amounts are summed as decimals. The rare ones that no decimal can hold, such as infinity, are summed apart and
+forgotten when the last of them is taken back.
+"""
+
+
+def booked(amount: str, sign: int) -> list[Column]:
+    """What adding (1) or taking back (-1) an amount brings to a ``REVERSIBLE_SUM``."""
+    signed = F.col(amount) * sign
+    exact = signed.try_cast("decimal(28,12)")
+    outsize = signed.isNotNull() & exact.isNull()
+    parts = {"exact_sum": exact, "outsize_count": F.when(outsize, sign), "outsize_sum": F.when(outsize, signed)}
+    return [part.alias(name) for name, part in parts.items()]
+
+
+def sum_booked() -> list[Column]:
+    """Aggregates that combine the ``REVERSIBLE_SUM`` columns of a group."""
+    outsize = F.when((F.sum("outsize_count") != 0) | is_finite(F.sum("outsize_sum")), F.sum("outsize_sum"))
+    return [*(sum_or_zero(name).alias(name) for name in ("exact_sum", "outsize_count")), outsize.alias("outsize_sum")]
+
+
+def booked_total() -> Column:
+    """A ``REVERSIBLE_SUM`` as one double."""
+    return F.col("exact_sum").cast("double") + F.when(F.col("outsize_count") > 0, F.col("outsize_sum")).otherwise(0)
+
+
 def length_or_zero(items: ColumnOrName) -> Column:
     """The number of elements of a list, 0 for a null list."""
     return F.coalesce(F.array_size(items), F.lit(0))

@@ -9,10 +9,9 @@ from pyspark.sql.types import StructType
 
 from tillstream.invoices.decoding import decode_invoices, encode_invoices
 from tillstream.schemas import INVOICE, RECORD_PLACE, TOPIC_RECORD, narrow, record
-from tillstream.sinks.folders import append_to_folder
 from tillstream.sources.files import Dataset, Intake
 from tillstream.sources.topics import Topic
-from tillstream.streaming.launch import StreamSettings, launch
+from tillstream.streaming.launch import StreamSettings, launch, launch_appending
 
 PLACED_INVOICE = record(narrow(TOPIC_RECORD, *RECORD_PLACE), INVOICE)
 
@@ -29,7 +28,7 @@ def start_file_archiving(
     ``intake`` decides whether a file leaves the landing folder once its rows are committed.
     """
     rows = files.stream(spark, intake, file_name=True)
-    return launch(spark, append_to_folder(rows, output), settings, f"archive_{files.format}_files")
+    return launch_appending(rows, output, settings, f"archive_{files.format}_files")
 
 
 def start_topic_decoding(
@@ -37,7 +36,7 @@ def start_topic_decoding(
 ) -> StreamingQuery:
     """Append every record as a typed invoice, with its place in the topic, to a Parquet folder."""
     invoices = decode_invoices(records, keep=RECORD_PLACE, schema=schema)
-    return launch(records.sparkSession, append_to_folder(invoices, output), settings, "decode_topic")
+    return launch_appending(invoices, output, settings, "decode_topic")
 
 
 def start_publishing(invoices: DataFrame, topic: Topic, settings: StreamSettings) -> StreamingQuery:
@@ -47,7 +46,11 @@ def start_publishing(invoices: DataFrame, topic: Topic, settings: StreamSettings
 
 
 def start_deduplication(
-    records: DataFrame, output: str, settings: StreamSettings, forget_after: str | None = None
+    records: DataFrame,
+    output: str,
+    settings: StreamSettings,
+    forget_after: str | None = None,
+    lane_memory: str = "1 hour",
 ) -> StreamingQuery:
     """Append each numbered invoice once to a Parquet folder, however far apart its copies arrive.
 
@@ -56,13 +59,14 @@ def start_deduplication(
     so no invoice is dropped for being late.
 
     Spark sends all copies of a key to one task. They are therefore first thinned out in many lanes, so
-    that a till which resends one invoice without end reaches that task only once per lane.
+    that a till which resends one invoice without end reaches that task only once per lane. The lanes
+    forget after ``lane_memory``, so that each key is remembered for good only once.
     """
     rows = decode_invoices(records, keep=RECORD_PLACE).where(F.col("InvoiceNumber").isNotNull())
     rows = rows.withColumn("lane", F.pmod(F.hash(*RECORD_PLACE), F.lit(_COPY_LANES)))
-    if forget_after:
-        rows = rows.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", forget_after)
-    for key in ([*COPY_KEY, "lane"], [*COPY_KEY]):
-        rows = rows.dropDuplicatesWithinWatermark(key) if forget_after else rows.dropDuplicates(key)
-    writer = append_to_folder(rows.drop("lane", "seen_at"), output)
-    return launch(records.sparkSession, writer, settings, "dedupe_invoices")
+    rows = rows.withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", forget_after or lane_memory)
+    rows = rows.dropDuplicatesWithinWatermark([*COPY_KEY, "lane"])
+    rows = rows.dropDuplicatesWithinWatermark([*COPY_KEY]) if forget_after else rows.dropDuplicates([*COPY_KEY])
+    # Without new records there is nothing to remember, so forgetting can wait for the next of them.
+    required = None if forget_after else {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return launch_appending(rows.drop("lane", "seen_at"), output, settings, "dedupe_invoices", required=required)

@@ -7,35 +7,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from tillstream.functions.times import is_plausible_time, utc_day
-from tillstream.operators.compare import fingerprint
+from tillstream.operators.compare import surplus_rows, fingerprint
 from tillstream.schemas import FLAT_LINE, record
-from tillstream.sinks.folders import read_folder, replace_partitions
+from tillstream.sinks.folders import read_folder, swap_in
+from tillstream.storage import Location, OwnFolder, materialize, release
 
 COMPACTED_LINE = record(FLAT_LINE, sale_day=DateType())
 
 
 def compact_lines(spark: SparkSession, source: str, output: str, lines_per_file: int = 2_000_000) -> None:
-    """Copy the committed flat lines of the JSON folder ``source`` to ``output``, and verify the copy.
+    """Copy the committed flat lines of the JSON folder ``source`` to the days of the table ``output``.
 
-    Each ``sale_day`` gets about as many files as its lines need, so a small day has one and a large day
-    is written by many tasks. Lines without a plausible time go to the null day. A rerun leaves the same
-    table, and ``source`` stays as it is.
+    The copy is written out of sight and verified first. Days that ``source`` doesn't cover, or that the table
+    already holds in full, stay as they are. If a stored day has a line that ``source`` lacks, replacing it would
+    lose that line, so the job fails. A failed check leaves the table untouched, and ``source`` always is.
     """
     # The list of files is fixed here, so a stream may go on appending to the source meanwhile.
-    lines = read_folder(spark, source, FLAT_LINE, "json")
-    by_day = lines.withColumn("sale_day", F.when(is_plausible_time("CreatedTime"), utc_day("CreatedTime")))
-    files_needed = by_day.groupBy(F.col("sale_day").alias("day")).agg(
-        F.ceil(F.count("*") / lines_per_file).alias("files")
-    )
-    # One row per day of one century at the most.
-    sized = by_day.join(F.broadcast(files_needed), F.col("sale_day").eqNullSafe(F.col("day")))
-    file_number = F.pmod(F.hash(*FLAT_LINE.names, F.spark_partition_id()), F.col("files"))
-    dealt = sized.withColumn("file", file_number).repartition("sale_day", "file")
-    replace_partitions(dealt.select(*COMPACTED_LINE.names), output, "sale_day")
-
-    expected, found = fingerprint(lines), fingerprint(read_compacted(spark, output).drop("sale_day"))
-    if found != expected:
-        raise RuntimeError(f"the {found[0]} rows of {output} are not the {expected[0]} rows of {source}")
+    day = F.when(is_plausible_time("CreatedTime"), utc_day("CreatedTime"))
+    lines = materialize(read_folder(spark, source, FLAT_LINE, "json").withColumn("sale_day", day))
+    table, hidden = Location(spark, output), OwnFolder(spark, output, "_compacting")
+    staged = hidden / "days"
+    try:
+        _write_days(lines, staged.path, lines_per_file)
+        expected, found = fingerprint(lines), fingerprint(read_compacted(spark, staged.path))
+        if found != expected:
+            raise RuntimeError(f"the {found[0]} rows of the copy are not the {expected[0]} rows of {source}")
+        settled = _settled_days(lines, table, set(staged.names()).intersection(table.names()))
+        swap_in(staged, table, [name for name in staged.names() if name not in settled])
+    finally:
+        hidden.remove()
+        release(lines)
 
 
 def read_compacted(spark: SparkSession, path: str) -> DataFrame:
@@ -53,3 +54,27 @@ def describe_days(spark: SparkSession, path: str) -> DataFrame:
             F.sum("lines").alias("line_count"), F.sum("value").alias("revenue"), F.count("*").alias("file_count")
         )
     )
+
+
+def _write_days(lines: DataFrame, path: str, lines_per_file: int) -> None:
+    """Give each day about as many files as its lines need: a small day one, and a large day many tasks."""
+    files_needed = lines.groupBy(F.col("sale_day").alias("day")).agg(
+        F.ceil(F.count("*") / lines_per_file).alias("files")
+    )
+    # One row per day of one century at the most.
+    sized = lines.join(F.broadcast(files_needed), F.col("sale_day").eqNullSafe(F.col("day")))
+    file_number = F.pmod(F.hash(*FLAT_LINE.names, F.spark_partition_id()), F.col("files"))
+    dealt = sized.withColumn("file", file_number).repartition("sale_day", "file")
+    dealt.select(*COMPACTED_LINE.names).write.parquet(path, partitionBy="sale_day")
+
+
+def _settled_days(lines: DataFrame, table: Location, shared: set[str]) -> set[str]:
+    """Those of the ``shared`` day folders in which ``table`` already has all ``lines``. It must have no others."""
+    if not shared:
+        return shared
+    name = F.expr("'sale_day=' || coalesce(string(sale_day), '__HIVE_DEFAULT_PARTITION__')")
+    stored, fresh = (side.where(name.isin(shared)) for side in (read_compacted(table.spark, table.path), lines))
+    differing = dict(surplus_rows(stored, fresh, ["sale_day"]).select(name, "only_left").collect())
+    if lost := sorted(day for day, only_stored in differing.items() if only_stored):
+        raise RuntimeError(f"{table.path} holds lines that the source lacks in {', '.join(lost)}")
+    return shared - differing.keys()

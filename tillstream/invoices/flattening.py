@@ -15,13 +15,13 @@ from pyspark.sql.types import DateType
 
 from tillstream.functions.times import utc_day_of
 from tillstream.invoices.decoding import decode_invoices
-from tillstream.invoices.lines import FLATTENED_PATHS, ITEMS, flatten, flatten_records, line_items
+from tillstream.invoices.lines import FLATTENED_PATHS, ITEMS, flatten, flatten_records, line_items, nest
 from tillstream.operators.joins import lookup
 from tillstream.operators.nested import flatten_all
 from tillstream.schemas import DOUBLE, FLAT_LINE, INVOICE, TEXT, narrow, record, with_leaf_types
-from tillstream.sinks.folders import append_to_folder, replace_partitions
+from tillstream.sinks.folders import read_folder, replace_partitions
 from tillstream.sources.files import ONE_FILE_PER_BATCH, Dataset, Intake
-from tillstream.streaming.launch import EVERY_MINUTE, StreamSettings, launch
+from tillstream.streaming.launch import EVERY_MINUTE, StreamSettings, launch_appending
 
 BACKFILLED_LINE = record(FLAT_LINE, record_day=DateType())
 
@@ -57,14 +57,12 @@ def start_file_flattening(
     else:
         needed = with_leaf_types(narrow(INVOICE, *FLATTENED_PATHS), files.schema)
         lines = flatten(replace(files, schema=needed).stream(spark, intake))
-    writer = append_to_folder(lines, output, files.format)
-    return launch(spark, writer, settings, f"flatten_{files.format}_files", EVERY_MINUTE)
+    return launch_appending(lines, output, settings, f"flatten_{files.format}_files", files.format, EVERY_MINUTE)
 
 
 def start_topic_flattening(records: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
     """Append the flat lines of a stream of topic records to a JSON folder, by default once a minute."""
-    writer = append_to_folder(flatten_records(records), output, "json")
-    return launch(records.sparkSession, writer, settings, "flatten_topic", EVERY_MINUTE)
+    return launch_appending(flatten_records(records), output, settings, "flatten_topic", "json", EVERY_MINUTE)
 
 
 def backfill_lines(records: DataFrame, output: str) -> None:
@@ -77,6 +75,11 @@ def backfill_lines(records: DataFrame, output: str) -> None:
     replace_partitions(lines.hint("rebalance", "record_day"), output, "record_day")
 
 
+def nest_folder(spark: SparkSession, source: str, output: str, format: str = "json") -> None:
+    """Rebuild nested invoices from the committed flat lines in ``source``, as the new Parquet folder ``output``."""
+    nest(read_folder(spark, source, FLAT_LINE, format)).write.parquet(output)
+
+
 def enrich_lines(lines: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
     """Add store and product details, and the discount on the list price. Unlisted codes give nulls."""
     store_details = stores.select(
@@ -95,4 +98,4 @@ def start_line_enrichment(
     header = ["InvoiceNumber", "StoreID"]
     invoices = decode_invoices(records, *header, *[f"{ITEMS}.{name}" for name in _PRICED_ITEM])
     enriched = enrich_lines(line_items(invoices, *_PRICED_ITEM, keep=header), stores, products)
-    return launch(records.sparkSession, append_to_folder(enriched, output), settings, "enrich_lines")
+    return launch_appending(enriched, output, settings, "enrich_lines")

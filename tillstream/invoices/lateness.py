@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.functions.times import HOUR_MS, is_plausible_time
 from tillstream.invoices.archiving import PLACED_INVOICE
 from tillstream.invoices.decoding import decode_invoices
+from tillstream.operators.joins import join_for
 from tillstream.operators.ordered import greatest, running
 from tillstream.schemas import LONG, RECORD_PLACE, record
 from tillstream.sinks.folders import BatchFolder
@@ -34,7 +35,7 @@ def start_late_routing(
 
     ``behind_ms`` is measured against the latest plausible till time at a lower offset of the same
     partition, so unlike a watermark it doesn't depend on where batches end. Invoices without a plausible
-    time are never late. The state is one time per partition.
+    time are never late. The state is one time per partition, and only offsets and times are sorted.
     """
     spark = records.sparkSession
     on_time, late = on_time_folder(spark, output), late_folder(spark, late_output)
@@ -44,13 +45,13 @@ def start_late_routing(
     def route(invoices: DataFrame, batch_id: int) -> None:
         with cached(invoices):
             # The saved clocks have no offset, so they sort before the records of their partitions.
-            rows = invoices.unionByName(clocks.read(before=batch_id), allowMissingColumns=True)
+            rows = invoices.select(*RECORD_PLACE, "clock").unionByName(clocks.read(), allowMissingColumns=True)
             scanned = running(rows, ["partition_no"], ["record_offset"], newest=greatest("clock"))
-            measured = scanned.withColumn("behind_ms", F.col("newest") - F.col("clock"))
-            is_late = F.coalesce(F.col("behind_ms") > allowed_ms, F.lit(False))
-            with cached(measured.where(F.col("record_offset").isNotNull())) as arrived:
-                late.add(arrived.where(is_late), batch_id)
-                on_time.add(arrived.where(~is_late), batch_id)
+            measured = scanned.selectExpr(*RECORD_PLACE, "newest - clock AS behind_ms")
+            with cached(measured.where(F.col("behind_ms") > allowed_ms)) as delays:
+                join = join_for(delays)
+                late.add(join(invoices, delays, RECORD_PLACE, "inner"), batch_id)
+                on_time.add(join(invoices, delays, RECORD_PLACE, "left_anti"), batch_id)
             clocks.add(rows.groupBy("partition_no").agg(F.max("clock").alias("clock")), batch_id)
 
     stream = decode_invoices(records, keep=RECORD_PLACE).withColumn("clock", clock)

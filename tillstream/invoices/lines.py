@@ -11,7 +11,7 @@ from tillstream.functions.columns import ColumnOrName
 from tillstream.functions.times import is_plausible_time, utc_day
 from tillstream.invoices.decoding import decode_invoices
 from tillstream.operators.nested import expand_struct, explode_list, pick_fields
-from tillstream.schemas import FLAT_LINE, LINE_ADDRESS, LINE_HEADER
+from tillstream.schemas import FLAT_LINE, LINE_ADDRESS, LINE_HEADER, LINE_ITEM
 
 ITEMS = "InvoiceLineItems"
 HEADER_PATHS = (*LINE_HEADER, *(f"DeliveryAddress.{name}" for name in LINE_ADDRESS))
@@ -38,6 +38,16 @@ def flatten_records(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return flatten(decode_invoices(records, *FLATTENED_PATHS, keep=keep), keep)
 
 
+def nest(lines: DataFrame) -> DataFrame:
+    """Undo :func:`flatten`: one row per distinct header, with its ``line_count`` and its items in sorted order.
+
+    Flat lines can't tell a resent invoice from a longer one, so its items stay repeated.
+    """
+    by_header = lines.groupBy(*LINE_HEADER, *LINE_ADDRESS)
+    items = F.sort_array(F.collect_list(F.struct(*LINE_ITEM.names)))
+    return by_header.agg(F.count("*").alias("line_count"), items.alias(ITEMS))
+
+
 def line_items(invoices: DataFrame, *fields: str, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
     """One row per line item with just the named item ``fields``, which are then all that Parquet reads."""
     lists = [F.col(ITEMS)[name].alias(name) for name in fields]

@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.numbers import length_or_zero, sum_or_zero
-from tillstream.invoices import archiving, backlog, compaction, flattening, lateness, versions
+from tillstream.invoices import archiving, backlog, compaction, flattening, lateness, tracing, versions
 from tillstream.invoices.decoding import decode_envelopes, decode_invoices
 from tillstream.invoices.lines import FLATTENED_PATHS, HEADER_PATHS, ITEMS, flatten, flatten_envelopes
 from tillstream.operators.nested import expand_struct, explode_list, flatten_all, pick_fields
 from tillstream.schemas import FLAT_LINE, INVOICE, INVOICE_SCALARS, RECORD_PLACE, TEXT, narrow, record
-from tillstream.sinks.folders import append_to_folder, read_folder
+from tillstream.sinks.folders import read_folder
 from tillstream.sources.files import Dataset, Intake
 from tillstream.sources.landing import captured_name
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_table, read_texts
 from tillstream.sources.topics import INVOICE_TOPIC
-from tillstream.streaming.launch import launch
+from tillstream.streaming.launch import launch_appending
 from tillstream.streaming.supervisor import run_to_end
 
 
@@ -89,14 +91,23 @@ def flatten_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_folder(spark, run.output, FLAT_LINE, "json")
 
 
-def ingest_one_file_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each landed file, taken one per batch and oldest first: its batch, invoices and flat lines."""
+def ingest_one_file_per_batch(spark: SparkSession, data_dir: str, interval: str = "250 milliseconds") -> DataFrame:
+    """For each landed file, taken one per ``interval`` and oldest first: its batch, invoices and flat lines."""
     with Replay(spark, data_dir) as run:
         (files, intake), receipts = run.invoice_files_one_by_one(), run.path("receipts")
-        run_to_end(backlog.start_backlog_flattening(spark, files, run.output, receipts, run.settings, intake))
+        paced = replace(run.settings, interval=interval)
+        run_to_end(backlog.start_backlog_flattening(spark, files, run.output, receipts, paced, intake))
     return backlog.receipt_folder(spark, receipts).read().withColumn("file_name", captured_name("file_name"))
 
 
+def trace_interval_batches(spark: SparkSession, data_dir: str, interval: str = "2 seconds") -> DataFrame:
+    """Which batch took each record, and when, as the topic arrives in portions at a job with a fixed interval."""
+    with Replay(spark, data_dir) as run:
+        run.settings, log = replace(run.settings, interval=interval), run.path("log")
+        run.deliver_in_order(lambda records, own: tracing.start_traced_flattening(records, run.output, log, own), 5)
+    return tracing.batch_log(spark, log).read()
+
+
 def ingest_and_remove_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file of a scratch landing folder that the archiving job empties: what was stored of it."""
     with Replay(spark, data_dir) as run:
@@ -161,8 +172,8 @@ def compact_flat_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, revenue and files per day after streaming the archive to flat JSON and compacting that."""
     with Replay(spark, data_dir) as run:
         small_files = run.new_folder("flat").path
-        writer = append_to_folder(flatten(run.stream_in_batches("invoices", 3)), small_files, "json")
-        run_to_end(launch(spark, writer, run.settings, "flatten_archive"))
+        lines = flatten(run.stream_in_batches("invoices", 3))
+        run_to_end(launch_appending(lines, small_files, run.settings, "flatten_archive", "json"))
         compaction.compact_lines(spark, small_files, run.output)
     return compaction.describe_days(spark, run.output)
 
@@ -186,7 +197,7 @@ def stream_enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that arrive more than an hour behind the till times seen before on their partition."""
     with Replay(spark, data_dir) as run:
-        records = run.records(in_offset_order=True)
-        run_to_end(lateness.start_late_routing(records, run.output, run.path("late"), run.settings))
-    late = lateness.late_folder(spark, run.path("late")).read()
+        aside = run.path("late")
+        run.deliver_in_order(lambda records, own: lateness.start_late_routing(records, run.output, aside, own))
+    late = lateness.late_folder(spark, aside).read()
     return late.select(*RECORD_PLACE, "InvoiceNumber", "CreatedTime", "behind_ms")

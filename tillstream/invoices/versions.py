@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
 from tillstream.functions.numbers import length_or_zero
 from tillstream.invoices.decoding import decode_invoices
 from tillstream.invoices.lines import FLATTENED_PATHS, ITEMS, flatten
 from tillstream.operators.groups import latest
 from tillstream.schemas import FLAT_LINE, INT, INVOICE, RECORD_PLACE, TEXT, TOPIC_RECORD, narrow, record
-from tillstream.sinks.tables import INITIAL_LOAD, LogTable, VersionedTable
+from tillstream.sinks.parts import hashed_part
+from tillstream.sinks.tables import INITIAL_LOAD, KeyedTable, VersionedTable
 from tillstream.streaming.launch import StreamSettings, launch_batches
 
 # Of the records with one invoice number, the greatest in these columns is the current one.
@@ -25,10 +27,21 @@ def stamped_invoices(records: DataFrame, *fields: str) -> DataFrame:
     return invoices.where(F.col("InvoiceNumber").isNotNull())
 
 
+class _ByNumber(KeyedTable):
+    """Keeps each thousand of consecutive invoice numbers in one part, since a batch brings mostly such runs."""
+
+    def part(self) -> Column:
+        return hashed_part(self.root, F.expr("left(InvoiceNumber, length(InvoiceNumber) - 3)"))
+
+
+class _InvoiceTable(_ByNumber, VersionedTable):
+    """Whole invoices, of which the greatest version stays."""
+
+
 def current_invoices_table(spark: SparkSession, path: str) -> VersionedTable:
     """The output of :func:`start_archive_merge`."""
     order = ["CreatedTime", "TotalAmount", F.col("origin") == "archive"]
-    return VersionedTable(spark, path, record(INVOICE, origin=TEXT), ["InvoiceNumber"], order)
+    return _InvoiceTable(spark, path, record(INVOICE, origin=TEXT), ["InvoiceNumber"], order)
 
 
 def start_archive_merge(
@@ -49,36 +62,42 @@ def start_archive_merge(
     return launch_batches(numbered(decode_invoices(records), "topic"), table.add, settings, "merge_archive")
 
 
-class CurrentLinesTable(LogTable):
-    """Flat lines in which a newer version of an invoice replaces all lines of the older one.
+def newest_lines(invoices: DataFrame) -> DataFrame:
+    """The flat lines, each with its ``item_no``, of the newest version of each of the stamped ``invoices``.
 
-    A version without items is stored as one row without an ``item_no``. Readers don't see that row, but
-    it keeps the lines of older versions out.
+    A version without items gives one row without an ``item_no``, which keeps the lines of older versions out.
     """
+    has_items = length_or_zero(ITEMS) > 0
+    padded = latest(invoices, ["InvoiceNumber"], VERSION_ORDER).withColumns(
+        {"has_items": has_items, ITEMS: F.when(has_items, F.col(ITEMS)).otherwise(F.array(F.lit(None)))}
+    )
+    lines = flatten(padded, keep=[*RECORD_STAMP, "has_items"], place="item_no")
+    return lines.withColumn("item_no", F.when(F.col("has_items"), F.col("item_no"))).drop("has_items")
+
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, record(FLAT_LINE, narrow(TOPIC_RECORD, *RECORD_STAMP), item_no=INT))
+class CurrentLinesTable(_ByNumber):
+    """The :func:`newest_lines` of all batches, with any ``extra`` columns: a newer version replaces the older."""
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the lines of the newest version of each invoice among the stamped ``rows``."""
-        has_items = length_or_zero(ITEMS) > 0
-        padded = latest(rows, ["InvoiceNumber"], VERSION_ORDER).withColumns(
-            {"has_items": has_items, ITEMS: F.when(has_items, F.col(ITEMS)).otherwise(F.array(F.lit(None)))}
-        )
-        lines = flatten(padded, keep=[*RECORD_STAMP, "has_items"], place="item_no")
-        super().add(lines.withColumn("item_no", F.when(F.col("has_items"), F.col("item_no"))), batch_id)
+    def __init__(self, spark: SparkSession, path: str, **extra: DataType):
+        schema = record(FLAT_LINE, narrow(TOPIC_RECORD, *RECORD_STAMP), item_no=INT, **extra)
+        super().__init__(spark, path, schema, ["InvoiceNumber"])
 
     def lines(self) -> DataFrame:
         """The current flat lines, each with its ``item_no``."""
         return self.read().where(F.col("item_no").isNotNull()).drop(*RECORD_STAMP)
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        # Each subfolder holds at most one version of an invoice, so no number has many rows here.
-        newest_first = Window.partitionBy("InvoiceNumber").orderBy(*map(F.desc, (*VERSION_ORDER, "_batch")))
+    def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        # Each side holds at most one version of an invoice, so no number has many rows here.
+        rows = stored.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
+        newest_first = Window.partitionBy("InvoiceNumber").orderBy(*map(F.desc, (*VERSION_ORDER, "_fresh")))
         return rows.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
 
 
 def start_line_upsert(records: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
     """Keep the flat lines of every invoice's current version: a correction replaces, a resend adds none."""
     table = CurrentLinesTable(records.sparkSession, output)
-    return launch_batches(stamped_invoices(records, *FLATTENED_PATHS), table.add, settings, "upsert_lines")
+
+    def upsert(invoices: DataFrame, batch_id: int) -> None:
+        table.add(newest_lines(invoices), batch_id)
+
+    return launch_batches(stamped_invoices(records, *FLATTENED_PATHS), upsert, settings, "upsert_lines")

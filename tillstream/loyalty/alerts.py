@@ -11,7 +11,7 @@ from tillstream.functions.times import MINUTE_MS, floor_to, is_plausible_time
 from tillstream.invoices.decoding import decode_invoices
 from tillstream.loyalty.cards import CARD, of_members
 from tillstream.schemas import INVOICE, TEXT, narrow, record
-from tillstream.sinks.tables import LogTable
+from tillstream.sinks.history import History
 from tillstream.sources.topics import Topic
 from tillstream.storage import cached
 from tillstream.streaming.launch import StreamSettings, launch_batches
@@ -58,7 +58,7 @@ def start_card_alerts(
     All uses are kept in a table, so none is too late. A batch reads back only those of its own cards and
     time span, and sends the alerts that these alone would not have raised.
     """
-    history = LogTable(records.sparkSession, settings.state_table("uses"), CARD_USE)
+    history = History(records.sparkSession, settings.state_table("uses"), CARD_USE, CARD)
 
     def check(arrived: DataFrame, batch_id: int) -> None:
         with cached(arrived.distinct()) as uses:
@@ -66,7 +66,7 @@ def start_card_alerts(
             if first is None:
                 return
             in_reach = F.col("CreatedTime").between(first - window_ms, last + window_ms)
-            with cached(history.read(batch_id, matching=uses.select(CARD), where=in_reach)) as known:
+            with cached(history.read(batch_id, matching=uses, where=in_reach)) as known:
                 fresh = uses.join(known, CARD_USE.names, "left_anti")
                 alerts = suspicious_uses(known.unionByName(fresh), window_ms)
                 due = alerts.join(suspicious_uses(known, window_ms), CARD_USE.names, "left_anti")

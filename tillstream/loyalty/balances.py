@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.numbers import is_finite, sum_or_zero
+from tillstream.functions.numbers import REVERSIBLE_SUM, booked, booked_total, is_finite, sum_booked
 from tillstream.functions.payloads import json_text
 from tillstream.invoices.decoding import decode_invoices
 from tillstream.invoices.versions import VERSION_ORDER, stamped_invoices
 from tillstream.loyalty.cards import CARD
 from tillstream.loyalty.notifications import POINTS, POINTS_RATE, points_for
+from tillstream.operators.groups import latest
 from tillstream.operators.ordered import running, total
 from tillstream.schemas import DOUBLE, INT, TEXT, narrow, record
-from tillstream.sinks.tables import KeyedTable, LogTable, VersionedTable
+from tillstream.sinks.history import History
+from tillstream.sinks.tables import KeyedTable
 from tillstream.sources.topics import Topic
 from tillstream.storage import cached
 from tillstream.streaming.launch import StreamSettings, launch_batches
@@ -42,22 +44,15 @@ def statements(invoices: DataFrame, rate: float = POINTS_RATE) -> DataFrame:
 
 
 class BalanceTable(KeyedTable):
-    """The output of :func:`start_balances`.
-
-    Spending is summed as a decimal, so that taking an invoice back leaves no trace. The rare totals that
-    no decimal can hold, such as infinity, are summed apart and forgotten when the last of them is replaced.
-    """
+    """The output of :func:`start_balances`: one row for each card that has a current invoice."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            f"{CARD} string, invoice_count bigint, points double,"
-            " spent decimal(38,12), outsize_count bigint, outsize_spent double"
-        )
-        super().__init__(spark, path, schema, [CARD])
+        schema = f"{CARD} string, invoice_count bigint, points double, {REVERSIBLE_SUM}"
+        super().__init__(spark, path, schema, [CARD], keep="invoice_count > 0")
 
     def balances(self) -> DataFrame:
-        """The invoices and points of every card that has a current invoice."""
-        return self.read().where(F.col("invoice_count") > 0).select(CARD, "invoice_count", "points")
+        """The invoices and points of every card."""
+        return self.read().select(CARD, "invoice_count", "points")
 
 
 def start_balances(
@@ -66,22 +61,21 @@ def start_balances(
     """Keep every card's balance over the current version of each invoice.
 
     A resent invoice earns once. A correction takes back what the earlier version earned, even from another
-    card. Each batch rewrites only the cards that its invoices touch.
+    card. Each batch reads and rewrites only the parts that hold its invoices and their cards.
     """
     spark = records.sparkSession
     stream = stamped_invoices(records, CARD, "TotalAmount")
     accounts = BalanceTable(spark, output)
-    versions = VersionedTable(
-        spark, settings.state_table("versions"), stream.schema, ["InvoiceNumber"], VERSION_ORDER
-    )
+    versions = History(spark, settings.state_table("versions"), stream.schema, "InvoiceNumber")
 
     def settle(arrived: DataFrame, batch_id: int) -> None:
-        with cached(arrived), cached(versions.read(batch_id, arrived.select("InvoiceNumber"))) as replaced:
-            current = versions.combine(arrived.unionByName(replaced))
+        with cached(_newest(arrived)) as fresh, cached(_newest(versions.read(batch_id, fresh))) as replaced:
+            current = _newest(fresh.unionByName(replaced))
             with cached(_bookings(current, 1).unionByName(_bookings(replaced, -1))) as bookings:
-                opening = accounts.read(batch_id, bookings.select(CARD)).drop("points")
-                accounts.add(_closing_balances(bookings.unionByName(opening), rate), batch_id)
-            versions.add(arrived, batch_id)
+                by_card = bookings.unionByName(accounts.read(bookings.select(CARD)).drop("points")).groupBy(CARD)
+                closing = by_card.agg(F.sum("invoice_count").alias("invoice_count"), *sum_booked())
+                accounts.add(closing.withColumn("points", points_for(booked_total(), rate)), batch_id)
+            versions.add(fresh, batch_id)
 
     return launch_batches(stream, settle, settings, "loyalty_balances")
 
@@ -98,7 +92,7 @@ def start_milestones(
     Only positive totals earn here, so a refund never lets a card reach the same milestone again.
     """
     spark = records.sparkSession
-    sent = LogTable(spark, settings.state_table("sent"), narrow(MILESTONE_MESSAGE, CARD, "milestone"))
+    sent = History(spark, settings.state_table("sent"), narrow(MILESTONE_MESSAGE, CARD, "milestone"), CARD)
     purchases = decode_invoices(records, CARD, "TotalAmount").where(
         F.col(CARD).isNotNull() & is_finite("TotalAmount") & (F.col("TotalAmount") > 0)
     )
@@ -111,7 +105,7 @@ def start_milestones(
 
     def announce(rows: DataFrame, batch_id: int) -> None:
         with cached(rows):
-            earlier = sent.read(batch_id, matching=rows.select(CARD))
+            earlier = sent.read(batch_id, matching=rows)
             with cached(rows.join(earlier, [CARD, "milestone"], "left_anti")) as due:
                 value = json_text(*MILESTONE_MESSAGE.names)
                 topic.send(due.select(F.col(CARD).alias("key"), value.alias("value")), batch_id)
@@ -120,24 +114,11 @@ def start_milestones(
     return launch_batches(reached, announce, settings, "loyalty_milestones", "update")
 
 
-def _bookings(invoices: DataFrame, sign: int) -> DataFrame:
-    """What crediting (1) or taking back (-1) each invoice does to its card."""
-    amount = F.col("TotalAmount") * sign
-    exact = amount.try_cast("decimal(28,12)")
-    outsize = amount.isNotNull() & exact.isNull()
-    return invoices.where(F.col(CARD).isNotNull()).select(
-        CARD,
-        F.lit(sign).alias("invoice_count"),
-        exact.alias("spent"),
-        F.when(outsize, sign).alias("outsize_count"),
-        F.when(outsize, amount).alias("outsize_spent"),
-    )
+def _newest(invoices: DataFrame) -> DataFrame:
+    return latest(invoices, ["InvoiceNumber"], VERSION_ORDER)
 
 
-def _closing_balances(bookings: DataFrame, rate: float) -> DataFrame:
-    outsize_spent = F.when(F.sum("outsize_count") > 0, F.sum("outsize_spent")).otherwise(0.0)
-    totals = bookings.groupBy(CARD).agg(
-        *[sum_or_zero(name).alias(name) for name in ("invoice_count", "spent", "outsize_count")],
-        outsize_spent.alias("outsize_spent"),
-    )
-    return totals.withColumn("points", points_for(F.col("spent").cast("double") + F.col("outsize_spent"), rate))
+def _bookings(invoices: DataFrame, sign: int) -> DataFrame:
+    """What crediting (1) or taking back (-1) each invoice does to its card."""
+    with_card = invoices.where(F.col(CARD).isNotNull())
+    return with_card.select(CARD, F.lit(sign).alias("invoice_count"), *booked("TotalAmount", sign))

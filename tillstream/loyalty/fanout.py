@@ -14,9 +14,9 @@ from tillstream.invoices.decoding import decode_invoices
 from tillstream.invoices.lines import FLATTENED_PATHS, flatten, flatten_records
 from tillstream.loyalty.notifications import EARNING_FIELDS, FULL_FORM, POINTS_RATE, to_notifications
 from tillstream.schemas import FLAT_LINE
-from tillstream.sinks.folders import BatchFolder, append_to_folder
+from tillstream.sinks.folders import BatchFolder
 from tillstream.sources.topics import Topic
-from tillstream.streaming.launch import StreamSettings, fan_out, launch, launch_batches
+from tillstream.streaming.launch import StreamSettings, fan_out, launch, launch_appending, launch_batches
 
 
 def start_side_by_side(
@@ -27,11 +27,10 @@ def start_side_by_side(
     Hand both to a :class:`~tillstream.streaming.supervisor.Supervisor` to wait until either ends.
     """
     spark = records.sparkSession
-    line_writer = append_to_folder(flatten_records(records), lines_output, "json")
     earning = decode_invoices(records, *EARNING_FIELDS, keep=["record_time"])
     message_writer = topic.writer(to_notifications(earning, FULL_FORM, rate))
 
-    lines = launch(spark, line_writer, settings.branch("lines"), "fanout_lines")
+    lines = launch_appending(flatten_records(records), lines_output, settings.branch("lines"), "fanout_lines", "json")
     try:
         return [lines, launch(spark, message_writer, settings.branch("notifications"), "fanout_notifications")]
     except Exception:

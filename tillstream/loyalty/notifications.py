@@ -50,9 +50,10 @@ def to_notifications(
     return earned_points(invoices, rate, keep=time).select(key, value, *time)
 
 
-def read_notifications(records: DataFrame, form: Sequence[str] = SHORT_FORM) -> DataFrame:
-    """Records of the notification topic as ``key``, ``value``, the fields of ``form`` and ``record_time``."""
+def read_notifications(records: DataFrame, form: Sequence[str] = SHORT_FORM, keep: Sequence[str] = ()) -> DataFrame:
+    """Notification records as the columns to ``keep``, ``key``, ``value``, those of ``form`` and ``record_time``."""
     return records.select(
+        *keep,
         F.col("record_key").cast("string").alias("key"),
         F.col("record_value").cast("string").alias("value"),
         json_fields("record_value", narrow(NOTIFICATION, *form)),
@@ -61,11 +62,15 @@ def read_notifications(records: DataFrame, form: Sequence[str] = SHORT_FORM) ->
 
 
 def start_notifications(
-    records: DataFrame, topic: Topic, settings: StreamSettings, rate: float = POINTS_RATE
+    records: DataFrame,
+    topic: Topic,
+    settings: StreamSettings,
+    rate: float = POINTS_RATE,
+    form: Sequence[str] = SHORT_FORM,
 ) -> StreamingQuery:
-    """Send one short notification to ``topic`` for every record of the invoice stream."""
+    """Send one notification to ``topic`` for every record of the invoice stream."""
     invoices = decode_invoices(records, *EARNING_FIELDS, keep=["record_time"])
-    writer = topic.writer(to_notifications(invoices, SHORT_FORM, rate))
+    writer = topic.writer(to_notifications(invoices, form, rate))
     return launch(records.sparkSession, writer, settings, "loyalty_notifications")
 
 

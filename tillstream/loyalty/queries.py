@@ -10,13 +10,13 @@ from tillstream.invoices.archiving import start_file_archiving
 from tillstream.loyalty import alerts, balances, fanout, notifications, register
 from tillstream.loyalty.cards import CARD
 from tillstream.loyalty.notifications import FULL_FORM, SHORT_FORM, read_notifications
-from tillstream.schemas import CARD_LINE, FLAT_LINE, TEXT, record
+from tillstream.schemas import CARD_LINE, FLAT_LINE, RECORD_PLACE, TEXT, record
 from tillstream.sinks.folders import read_folder
 from tillstream.sources.landing import captured_name
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_table
 from tillstream.sources.topics import NOTIFICATION_TOPIC
-from tillstream.streaming.supervisor import run_to_end
+from tillstream.streaming.supervisor import Supervisor, run_to_end
 
 
 def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +42,19 @@ def loyalty_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_notifications(topic.read(spark)).drop("record_time")
 
 
+def share_notification_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages on a topic to which a short and a full producer write side by side, after restarting both."""
+    with Replay(spark, data_dir) as run:
+        topic = run.new_topic(NOTIFICATION_TOPIC)
+        for _ in range(2):
+            with Supervisor() as producers:
+                for label, form in (("short", SHORT_FORM), ("full", FULL_FORM)):
+                    own = run.settings.branch(label)
+                    producers.watch(notifications.start_notifications(run.records(), topic, own, form=form))
+                producers.wait(for_all=True)
+    return read_notifications(topic.read(spark), FULL_FORM, keep=RECORD_PLACE).drop("value", "record_time")
+
+
 def fanout_lines_and_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both outputs of feeding lines and notifications side by side, in one table with a ``sink`` column."""
     with Replay(spark, data_dir) as run:
@@ -119,6 +132,5 @@ def stream_card_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable entries of the captured exports, whose first lines are headers."""
-    lines = read_table(spark, data_dir, "card_files").where(F.col("line_no") != 1)
-    return register.card_entries(register.parse_card_lines(lines))
+    """The usable entries of the captured exports."""
+    return register.card_entries(register.parse_card_lines(read_table(spark, data_dir, "card_files")))

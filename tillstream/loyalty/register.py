@@ -10,6 +10,7 @@ from tillstream.loyalty.cards import CARD
 from tillstream.operators.ordered import greatest, running, with_previous
 from tillstream.schemas import CARD_LINE, LONG, TEXT, record
 from tillstream.sinks.tables import VersionedTable
+from tillstream.sources.landing import in_header_order
 from tillstream.storage import materialize
 from tillstream.streaming.launch import StreamSettings, launch_batches
 
@@ -17,9 +18,10 @@ CARD_ENTRY = record(CustomerCardNo=TEXT, CustomerType=TEXT, ChangedTime=LONG, Ho
 TYPE_PERIOD = record(CustomerCardNo=TEXT, CustomerType=TEXT, valid_from=LONG, valid_to=LONG)
 
 
-def parse_card_lines(lines: DataFrame, column: str = "line_text") -> DataFrame:
-    """Captured CSV lines as the five text columns of an export."""
-    return lines.select(F.inline(F.array(F.from_csv(column, F.lit(CARD_LINE.toDDL())))))
+def parse_card_lines(lines: DataFrame) -> DataFrame:
+    """The captured lines of exports as the five text columns that their headers name."""
+    columns = F.lit(in_header_order(lines, CARD_LINE).toDDL())
+    return lines.where(F.col("line_no") != 1).select(F.inline(F.array(F.from_csv("line_text", columns))))
 
 
 def card_entries(rows: DataFrame) -> DataFrame:
@@ -64,8 +66,10 @@ def with_registered_type(invoices: DataFrame, entries: DataFrame) -> DataFrame:
     changes = type_changes(entries).select(
         CARD, F.col("ChangedTime").alias("CreatedTime"), F.struct("ChangedTime", "CustomerType").alias("_entry")
     )
-    time_line = invoices.unionByName(materialize(changes), allowMissingColumns=True)
+    has_card = F.col(CARD).isNotNull()
+    time_line = invoices.where(has_card).unionByName(materialize(changes), allowMissingColumns=True)
     carried = running(time_line, [CARD], ["CreatedTime"], _in_force=greatest("_entry"))
+    carried = carried.unionByName(invoices.where(~has_card), allowMissingColumns=True)
     registered = F.col("_in_force.CustomerType")
     return carried.where(F.col("_entry").isNull()).select(
         *invoices.columns,

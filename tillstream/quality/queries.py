@@ -11,10 +11,11 @@ from tillstream.operators import compare
 from tillstream.operators.inference import type_label
 from tillstream.operators.literals import literal_table
 from tillstream.operators.profile import profile_columns
-from tillstream.quality import amounts, offsets, payloads, routes, sampling, tills
+from tillstream.quality import amounts, lags, offsets, payloads, redrive, routes, sampling, tills
 from tillstream.schemas import INVOICE, INVOICE_SCALARS, RECORD_PLACE
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_as_stored, read_table, read_texts
+from tillstream.sources.topics import INVOICE_TOPIC
 from tillstream.streaming.supervisor import run_to_end
 
 
@@ -73,6 +74,21 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected.select(*RECORD_PLACE, "reason", size.alias("payload_bytes"))
 
 
+def redrive_quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each quarantined record: the invoice that is passed on, or why it stays unusable."""
+    with Replay(spark, data_dir) as run:
+        topic = run.new_topic(INVOICE_TOPIC)
+        run_to_end(redrive.start_redrive(run.stream("invoice_quarantine"), topic, run.output, run.settings))
+    passed = redrive.redriven_invoices(topic.read(spark)).withColumn("outcome", F.lit(redrive.PASSED))
+    hopeless = redrive.hopeless_folder(spark, run.output).read().select(*RECORD_PLACE, "outcome")
+    return hopeless.unionByName(passed, allowMissingColumns=True)
+
+
+def topic_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the sale invoices reach the topic, and how long after that their copies do."""
+    return lags.delivery_lags(read_texts(spark, data_dir, "invoice_topic"))
+
+
 def validate_invoice_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line value, total, item count and tax in the archive that doesn't add up."""
     return amounts.arithmetic_breaches(read_table(spark, data_dir, "invoices"))

@@ -14,7 +14,7 @@ from tillstream.invoices.decoding import decode_invoices
 from tillstream.operators.joins import spread_join
 from tillstream.schemas import FILE_LINE, LINE_PLACE, LONG, RECORD_PLACE, TEXT, TOPIC_RECORD, narrow, record
 from tillstream.sinks.folders import BatchFolder
-from tillstream.sinks.tables import LogTable
+from tillstream.sinks.history import History
 from tillstream.storage import cached
 from tillstream.streaming.launch import StreamSettings, launch_batches
 
@@ -40,7 +40,7 @@ class RouteMatcher:
     def __init__(self, spark: SparkSession, output: str, settings: StreamSettings, days: int = 7):
         self.settings, self.reach = settings, days * DAY_MS * 1000
         self.pairs = BatchFolder(spark, output, ROUTE_MATCH)
-        self._arrivals = LogTable(spark, settings.state_table("arrivals"), _ARRIVAL)
+        self._arrivals = History(spark, settings.state_table("arrivals"), _ARRIVAL, "InvoiceNumber")
 
     def start(self, records: DataFrame, file_lines: DataFrame) -> StreamingQuery:
         """Append each pair to the output in the batch in which the second of its two sides arrives."""
@@ -74,7 +74,7 @@ class RouteMatcher:
             if first is None:
                 return
             in_reach = F.col("micros").between(first - self.reach, last + self.reach)
-            with cached(self._arrivals.read(batch_id, fresh.select("InvoiceNumber"), in_reach)) as known:
+            with cached(self._arrivals.read(batch_id, fresh, in_reach)) as known:
                 (new_records, new_lines), (old_records, old_lines) = _sides(fresh), _sides(known)
                 found = self._pair(new_records, new_lines.unionByName(old_lines))
                 if not self._arrivals.is_new(batch_id):

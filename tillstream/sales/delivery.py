@@ -17,8 +17,7 @@ from tillstream.operators.classifier import train_classifier, with_probability
 from tillstream.operators.joins import lookup
 from tillstream.sales.reports import HOME_DELIVERY, TAKEAWAY
 from tillstream.schemas import DOUBLE, RECORD_PLACE, TEXT, TOPIC_RECORD, narrow, record
-from tillstream.sinks.folders import append_to_folder
-from tillstream.streaming.launch import StreamSettings, launch
+from tillstream.streaming.launch import StreamSettings, launch_appending
 
 DELIVERY_SCORE = record(
     narrow(TOPIC_RECORD, *RECORD_PLACE), InvoiceNumber=TEXT, probability=DOUBLE, delivered=BooleanType()
@@ -42,7 +41,7 @@ def start_delivery_scoring(
     invoices = decode_invoices(records, "InvoiceNumber", *_FIELDS, keep=RECORD_PLACE)
     described = _with_features(invoices.where(F.col("InvoiceNumber").isNotNull()), stores)
     scores = with_probability(described, model_path).select(*DELIVERY_SCORE.names)
-    return launch(records.sparkSession, append_to_folder(scores, output), settings, "score_delivery")
+    return launch_appending(scores, output, settings, "score_delivery")
 
 
 def _with_features(invoices: DataFrame, stores: DataFrame) -> DataFrame:

@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.numbers import sum_or_zero
-from tillstream.functions.times import HOUR_MS, MINUTE_MS, floor_to
+from tillstream.functions.times import DAY_MS, HOUR_MS, MINUTE_MS, floor_to
 from tillstream.invoices.lines import ITEMS, coded_items, dated
-from tillstream.operators.groups import count_by
+from tillstream.operators.groups import count_by, latest
+from tillstream.operators.joins import lookup
 from tillstream.schemas import INVOICE, LONG, narrow, record
-from tillstream.sinks.folders import append_to_folder
+from tillstream.sinks.parts import PART
 from tillstream.sinks.tables import KeyedTable, SnapshotTable
-from tillstream.streaming.launch import StreamSettings, launch, launch_batches
+from tillstream.storage import cached
+from tillstream.streaming.launch import StreamSettings, launch_appending, launch_batches
 
 COUNT_KEYS = ("StoreID", "PaymentMethod")
 HOURLY_FIELDS = ("StoreID", "CreatedTime", "TotalAmount")
@@ -28,6 +30,9 @@ SESSION_FIELDS = ("StoreID", "PosID", "CreatedTime", "TotalAmount")
 
 CLOSED_HOUR = "hour_start bigint, invoice_count bigint, revenue double"
 
+_TILL = ("StoreID", "PosID")
+_WEEK_MS = 7 * DAY_MS
+
 
 def invoice_counts_table(spark: SparkSession, path: str, keys: Sequence[str] = COUNT_KEYS) -> SnapshotTable:
     """The output of :func:`start_invoice_counts`."""
@@ -44,7 +49,7 @@ def start_invoice_counts(
 
 def hourly_sales_table(spark: SparkSession, path: str) -> KeyedTable:
     """The output of :func:`start_hourly_sales`."""
-    return KeyedTable(spark, path, f"StoreID string, {CLOSED_HOUR}", ["StoreID", "hour_start"])
+    return KeyedTable(spark, path, f"StoreID string, {CLOSED_HOUR}", ["StoreID", "hour_start"], _week("hour_start"))
 
 
 def start_hourly_sales(invoices: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
@@ -66,14 +71,13 @@ def start_closed_hours(
     closed = hours.select(F.unix_millis("window.start").alias("hour_start"), "invoice_count", "revenue")
     # By default Spark lets late rows in for one batch more, which only chained stateful steps need.
     one_watermark = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    writer = append_to_folder(closed, output)
-    return launch(invoices.sparkSession, writer, settings, "closed_hours", required=one_watermark)
+    return launch_appending(closed, output, settings, "closed_hours", required=one_watermark)
 
 
 def item_demand_table(spark: SparkSession, path: str) -> KeyedTable:
     """The output of :func:`start_item_demand`."""
     schema = "ItemCode string, window_start bigint, line_count bigint, units bigint"
-    return KeyedTable(spark, path, schema, ["ItemCode", "window_start"])
+    return KeyedTable(spark, path, schema, ["ItemCode", "window_start"], _week("window_start"))
 
 
 def start_item_demand(
@@ -89,10 +93,10 @@ def start_item_demand(
     return launch_batches(demand, table.add, settings, "item_demand", "update")
 
 
-def till_sessions_table(spark: SparkSession, path: str) -> SnapshotTable:
+def till_sessions_table(spark: SparkSession, path: str) -> KeyedTable:
     """The output of :func:`start_till_sessions`."""
     schema = "StoreID string, PosID string, first_time bigint, last_time bigint, invoice_count bigint, revenue double"
-    return SnapshotTable(spark, path, schema)
+    return KeyedTable(spark, path, schema, [*_TILL, "last_time"], _week("last_time"), keep="invoice_count > 0")
 
 
 def start_till_sessions(
@@ -100,32 +104,46 @@ def start_till_sessions(
 ) -> StreamingQuery:
     """Publish each till's spells of activity, which end after more than ``idle_ms`` without an invoice.
 
-    The state sums up slots as long as the idle time. No session can end inside such a slot, so sessions
-    are chains of slots, and a late invoice extends or joins them just by changing its own slot. Spark's
-    session windows would instead sort all invoices of a till in one task.
+    A batch is summed up in slots as long as the idle time, inside which no session can end. These are chained
+    with just the stored sessions beside them, so a late invoice extends or joins sessions, and the table is
+    the only state. Spark's session windows would instead sort all invoices of a till in one task.
     """
     table = till_sessions_table(invoices.sparkSession, output)
-    till = ["StoreID", "PosID"]
-    slots = (
-        dated(invoices)
-        .dropna(subset=till)
-        .groupBy(*till, floor_to("CreatedTime", idle_ms).alias("slot"))
-        .agg(F.min("CreatedTime").alias("first_time"), F.max("CreatedTime").alias("last_time"), *_sales())
-    )
-
-    def publish(rows: DataFrame, batch_id: int) -> None:
-        in_order = Window.partitionBy(*till).orderBy("slot")
-        after_pause = F.col("first_time") - F.lag("last_time").over(in_order) > idle_ms
-        chains = rows.withColumn("session", F.count_if(after_pause).over(in_order)).groupBy(*till, "session")
-        sessions = chains.agg(
-            F.min("first_time").alias("first_time"),
-            F.max("last_time").alias("last_time"),
-            F.sum("invoice_count").alias("invoice_count"),
-            F.sum("revenue").alias("revenue"),
-        )
-        table.add(sessions, batch_id)
-
-    return launch_batches(slots, publish, settings, "till_sessions", "complete")
+    reach = (F.min("first_time") - idle_ms).alias("since"), (F.max("last_time") + idle_ms).alias("until")
+
+    def publish(arrived: DataFrame, batch_id: int) -> None:
+        by_slot = arrived.groupBy(*_TILL, floor_to("CreatedTime", idle_ms).alias("slot"))
+        times = F.min("CreatedTime").alias("first_time"), F.max("CreatedTime").alias("last_time")
+        with cached(by_slot.agg(*times, *_sales()).drop("slot")) as slots:
+            since, until = slots.agg(*reach).first()
+            if since is None:
+                return
+            recent = F.expr(f"{PART} >= {since // _WEEK_MS} AND last_time >= {since} AND first_time <= {until}")
+            stored = lookup(table.read(where=recent), slots.groupBy(*_TILL).agg(*reach), _TILL, "inner")
+            beside = stored.where("last_time >= since AND first_time <= until").drop("since", "until")
+            withdrawn = beside.withColumn("invoice_count", F.lit(0))
+            changes = _chained(beside.unionByName(slots), idle_ms).unionByName(withdrawn)
+            table.add(latest(changes, table.keys, ["invoice_count"]), batch_id)
+
+    return launch_batches(dated(invoices).dropna(subset=_TILL), publish, settings, "till_sessions")
+
+
+def _chained(spells: DataFrame, idle_ms: int) -> DataFrame:
+    """Join the ``spells`` of each till that overlap or lie at most ``idle_ms`` apart."""
+    in_order = Window.partitionBy(*_TILL).orderBy("first_time")
+    busy_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = spells.withColumn("session", F.count_if(F.col("first_time") - busy_until > idle_ms).over(in_order))
+    return numbered.groupBy(*_TILL, "session").agg(
+        F.min("first_time").alias("first_time"),
+        F.max("last_time").alias("last_time"),
+        F.sum("invoice_count").alias("invoice_count"),
+        F.sum("revenue").alias("revenue"),
+    ).drop("session")
+
+
+def _week(epoch_ms: str) -> Column:
+    """Tables of time slots are split by week, so that a batch of recent invoices leaves the past alone."""
+    return F.expr(f"{epoch_ms} div {_WEEK_MS}")
 
 
 def _sales() -> list[Column]:

@@ -11,6 +11,7 @@ from tillstream.invoices.decoding import decode_invoices
 from tillstream.operators.groups import count_by
 from tillstream.sales import delivery, forecast, live, prices, reports
 from tillstream.schemas import INVOICE, narrow
+from tillstream.sales.refinery import Refinery
 from tillstream.sinks.folders import read_folder
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_table
@@ -115,6 +116,14 @@ def stream_till_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.till_sessions_table(spark, run.output).read()
 
 
+def refine_topic_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales by store and category, at the end of the chain of raw, clean and report streams."""
+    with Replay(spark, data_dir) as run:
+        stages = Refinery(spark, run.output)
+        run_to_end(*stages.start(run.records(), run.table("products"), run.settings))
+    return stages.sales.read()
+
+
 def stream_score_delivery(spark: SparkSession, data_dir: str, before: dt.date = dt.date(2024, 3, 4)) -> DataFrame:
     """Each topic invoice's chance of home delivery, by a model of the archive's sales ``before`` a day."""
     with Replay(spark, data_dir) as run:

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     ArrayType,
     AtomicType,
     BinaryType,
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -83,6 +84,16 @@ INVOICE_SCALARS = record(
 )
 INVOICE = record(INVOICE_SCALARS, DeliveryAddress=ADDRESS, InvoiceLineItems=ArrayType(LINE_ITEM))
 
+# The invoice with the further keys that newer tills send.
+WIDE_INVOICE = record(
+    INVOICE_SCALARS,
+    DeliveryAddress=record(ADDRESS, Floor=INT),
+    InvoiceLineItems=ArrayType(record(LINE_ITEM, Discount=DOUBLE)),
+    TaxableAmount=DOUBLE,
+    CouponCode=TEXT,
+    GiftWrap=BooleanType(),
+)
+
 # The invoice and address fields that every flat line repeats, in output order.
 LINE_HEADER = (
     "InvoiceNumber",
@@ -106,6 +117,7 @@ TOPIC_RECORD = record(
     record_time_type=INT,
 )
 RECORD_PLACE = ("partition_no", "record_offset")
+QUARANTINED_RECORD = narrow(TOPIC_RECORD, *RECORD_PLACE, "record_time", "record_value")
 
 FILE_LINE = record(file_name=TEXT, line_no=LONG, landed_at=INSTANT, line_text=TEXT)
 LINE_PLACE = ("file_name", "line_no")

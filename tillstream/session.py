@@ -25,6 +25,7 @@ class Limit:
 BROADCAST_BYTES = Limit("spark.tillstream.broadcastBytes", 32 * 2**20)
 SLICE_ROWS = Limit("spark.tillstream.sliceRows", 50_000)
 TABLE_SUBFOLDERS = Limit("spark.tillstream.tableSubfolders", 16)
+TABLE_PARTS = Limit("spark.tillstream.tableParts", 0)
 REPLAY_BATCH_BYTES = Limit("spark.tillstream.replayBatchBytes", 256 * 2**30)
 
 

@@ -1,7 +1,10 @@
-"""Append-only folders that take each micro-batch exactly once."""
+"""Folders that take each micro-batch exactly once, and only from the job that they belong to."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager, suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -32,31 +35,72 @@ def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", column)
 
 
-def write_once(rows: DataFrame, parent: Location, name: str, format: str = "parquet") -> OwnFolder | None:
-    """Write ``rows`` as the subfolder ``name`` and return it, or return None if it is there already.
+@contextmanager
+def appearing(parent: Location, name: str) -> Iterator[OwnFolder]:
+    """A hidden folder to fill, which then becomes the subfolder ``name``, so that readers see all of it or none.
 
-    The rows go to a hidden folder that is then renamed, so readers see all of them or none. Like Spark's
-    checkpoints, this needs a file system that renames in one step.
+    Like Spark's checkpoints, this needs a file system that renames in one step.
     """
-    target = parent / name
-    if target.exists():
-        # A stateful query saves its state only while the batch is read, even if nothing is written.
-        rows.write.format("noop").mode("append").save()
-        return None
     folder = OwnFolder(parent.spark, parent.path, "_writing")
     try:
-        rows.write.format(format).options(**_WRITE_OPTIONS).save(folder.path)
-        folder.move_to(target)
+        yield folder
+        folder.move_to(parent / name)
     except Exception:
         folder.remove()
         raise
-    return folder
+
+
+def swap_in(source: Location, target: Location, names: Sequence[str], own: Collection[str] = ()) -> None:
+    """Move the subfolders ``names`` from ``source`` to ``target``. After a crash, the rest can follow.
+
+    Those that they replace are removed if this process wrote them, which ``own`` says. Any others are kept
+    below ``_replaced``, where Spark doesn't look.
+    """
+    present = set(target.names()) if names else set()
+    spent, kept = OwnFolder(target.spark, target.path, "_spent"), OwnFolder(target.spark, target.path, "_replaced/old")
+    for name in names:
+        if name in present:
+            aside = spent if name in own else kept
+            aside.make_folder()
+            (target / name).move_to(aside / name)
+        (source / name).move_to(target / name)
+    spent.remove()
+
+
+def recorded(folder: Location, label: str, value: str) -> str:
+    """What ``folder`` has on record under ``label``. The first caller's ``value`` stays for good."""
+    entry = folder / f"_{label}"
+    if not entry.exists():
+        with suppress(FileExistsError), appearing(folder, entry.name) as draft:
+            (draft / value).make_folder()
+    return entry.names()[0]
+
+
+def is_own(folder: Location) -> bool:
+    """Whether ``folder`` belongs to the streaming query that is writing, which takes it if it has no owner.
+
+    A query keeps its id for as long as its checkpoint. All writes from outside a query count as one writer.
+    """
+    writer = folder.spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "no-query"
+    return recorded(folder, "writer", writer) == writer
+
+
+def claim(folder: Location) -> None:
+    """Refuse a folder of another writer, whose batch numbers would pass for replays of this one's."""
+    if not is_own(folder):
+        raise RuntimeError(f"{folder.path} belongs to another checkpoint; resume from that one or choose a new output")
+
+
+def consume(rows: DataFrame) -> None:
+    """Read a batch that is already stored. A stateful query saves its state only while its batch is read."""
+    rows.write.format("noop").mode("append").save()
 
 
 class BatchFolder:
     """An output of a job with several outputs: one subfolder ``batch=N`` for each micro-batch.
 
-    A batch that is replayed after a failure adds nothing. Any Spark reader can open the folder.
+    A batch that is replayed after a failure adds nothing, and one from another checkpoint is an error. Any
+    Spark reader can open the folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, format: str = "parquet"):
@@ -64,8 +108,18 @@ class BatchFolder:
         self.root = Location(spark, path)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        write_once(rows.selectExpr(*self.schema.names), self.root, f"batch={batch_id}", self.format)
+        claim(self.root)
+        if (self.root / f"batch={batch_id}").exists():
+            consume(rows)
+            return
+        with appearing(self.root, f"batch={batch_id}") as folder:
+            rows.selectExpr(*self.schema.names).write.format(self.format).options(**_WRITE_OPTIONS).save(folder.path)
 
     def read(self) -> DataFrame:
         paths = [self.root.path] if self.root.exists() else []
         return self.spark.read.load(paths, self.format, self.schema, recursiveFileLookup=True)
+
+    def stream(self) -> DataFrame:
+        """The rows of present and future batches, for the next job in a chain."""
+        self.root.make_folder()
+        return self.spark.readStream.load(self.root.path, self.format, self.schema, recursiveFileLookup=True)

@@ -1,17 +1,13 @@
 """Parquet tables that a stream keeps up to date, taking each micro-batch exactly once.
 
-A table is a folder of subfolders named ``batches_FIRST_LAST``, each holding what a stretch of batches
-wrote. A batch costs what it changes, not what the table holds: it adds one subfolder, and readers combine
-the subfolders. Now and then neighbours of similar size are merged, which keeps their number small.
-
-A writer removes only subfolders that it wrote itself, one batch after they were superseded, so that a
-reader who has just opened the table can finish. Those of an earlier process are ignored and left in place.
+A table is a plain partitioned folder, ``part=N``, that holds just its current rows, so any Spark reader can
+open it. A batch rewrites only the parts that it touches: first out of sight, then by renaming them into place.
+As with any overwritten Parquet folder, a reader may have to try again if it meets a batch doing that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,140 +15,121 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.columns import ColumnOrName
 from tillstream.operators.groups import latest
-from tillstream.operators.joins import lookup
 from tillstream.operators.nested import conform
-from tillstream.schemas import LONG, as_schema, record
-from tillstream.session import TABLE_SUBFOLDERS
-from tillstream.sinks.folders import write_once
-from tillstream.storage import Location, OwnFolder
+from tillstream.schemas import INT, as_schema, record
+from tillstream.sinks.folders import appearing, claim, consume, swap_in
+from tillstream.sinks.parts import PART, hashed_part, parts_of, with_keys_of, write_parts
+from tillstream.storage import Location, OwnFolder, cached
 
 INITIAL_LOAD = -1
 """The batch number under which to add the rows that a table holds before its stream starts."""
 
-_PREFIX = "batches_"
-
-
-class _Stretch(NamedTuple):
-    first: int
-    last: int
-
-    @property
-    def name(self) -> str:
-        return f"{_PREFIX}{self.first}_{self.last}"
-
 
-class LogTable:
-    """A table that keeps every row that is added to it."""
+class SnapshotTable:
+    """A table that every batch replaces whole."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark, self.schema = spark, as_schema(schema)
         self.root = Location(spark, path)
-        self._written: dict[_Stretch, OwnFolder] = {}
+        self._batches = self.root / "_batches"
+        self._own_parts: set[str] = set()
+        self._own_batch: OwnFolder | None = None
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store what a batch brings. A batch that is replayed after a failure changes nothing."""
-        earlier = self._begin(batch_id)
-        if len(earlier) >= max(TABLE_SUBFOLDERS.of(self.spark), 2):
-            self._merge_newest(earlier)
-        self._write(rows, _Stretch(batch_id, batch_id))
-
-    def read(
-        self, before: int | None = None, matching: DataFrame | None = None, where: Column | None = None
-    ) -> DataFrame:
-        """The rows of the table.
-
-        A job that reads its own table passes its batch number as ``before``. It then sees the same rows
-        when the batch is replayed. ``matching``, a frame of key values, and ``where``, a condition on the
-        keys, select rows before anything is shuffled.
+        """Store what a batch brings. A batch that is replayed after a failure changes nothing.
+
+        A job that reads its own table should write its other outputs first, because a replay may find the
+        batch already added. Frames that were read from the table before this call are stale after it.
         """
-        stretches = self._live(before)
-        rows = self._scan(stretches)
-        if where is not None:
-            rows = rows.where(where)
-        if stretches and matching is not None:
-            rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return (self.combine(rows) if len(stretches) > 1 else rows).select(*self.schema.names)
-
-    def is_new(self, before: int | None = None) -> bool:
+        if batch_id != INITIAL_LOAD:
+            claim(self.root)
+        staged = sorted(map(int, self._batches.names()))
+        if staged and staged[-1] > batch_id:
+            raise RuntimeError(f"{self.root.path} is at batch {staged[-1]}; batch {batch_id} is of another checkpoint")
+        if batch_id in staged:
+            consume(rows)
+        if staged:
+            self._publish(self._batches / str(staged[-1]))
+        if batch_id not in staged:
+            with appearing(self._batches, str(batch_id)) as folder:
+                self._stage(conform(rows, self.schema), folder)
+            self._own_parts.update(self._publish(folder))
+            if self._own_batch:
+                self._own_batch.remove()
+            self._own_batch = folder
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._scan().drop(PART)
+
+    def is_new(self) -> bool:
         """Whether no batch has been added yet."""
-        return not self._live(before)
-
-    def combine(self, rows: DataFrame) -> DataFrame:
-        """What is left of the ``rows`` of several batches. ``_batch`` is greater for later ones."""
-        return rows
-
-    def _live(self, before: int | None = None) -> list[_Stretch]:
-        """The subfolders that no wider one supersedes, oldest first."""
-        names = (name for name in self.root.names() if name.startswith(_PREFIX))
-        found = (_Stretch(*map(int, name.removeprefix(_PREFIX).split("_"))) for name in names)
-        live: list[_Stretch] = []
-        for stretch in sorted(found, key=lambda stretch: (stretch.first, -stretch.last)):
-            if (before is None or stretch.last < before) and (not live or stretch.last > live[-1].last):
-                live.append(stretch)
-        return live
-
-    def _begin(self, batch_id: int) -> list[_Stretch]:
-        """Tidy up before a batch is written, and return the subfolders of the batches before it."""
-        live = self._live()
-        if live and live[-1].last > batch_id:
-            raise RuntimeError(
-                f"{self.root.path} already holds batch {live[-1].last}, so batch {batch_id} must come from"
-                " another checkpoint; resume from the table's own checkpoint or choose a new output"
-            )
-        earlier = self._live(batch_id) if live and live[-1].last == batch_id else live
-        for stretch in set(self._written) - {*live, *earlier}:
-            self._written.pop(stretch).remove()
-        return earlier
-
-    def _merge_newest(self, stretches: list[_Stretch]) -> None:
-        """Merge the newest subfolders, stopping at one that outweighs all after it."""
-        sizes = [(self.root / stretch.name).size() for stretch in stretches]
-        start = len(stretches) - 2
-        while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
-            start -= 1
-        merged = _Stretch(stretches[start].first, stretches[-1].last)
-        self._write(self.combine(self._scan(stretches[start:])), merged)
-
-    def _scan(self, stretches: Sequence[_Stretch]) -> DataFrame:
-        paths = [f"{self.root.path}/{stretch.name}" for stretch in stretches]
-        rows = self.spark.read.schema(record(self.schema, _batch=LONG)).parquet(*paths)
+        return not self._batches.names()
+
+    def _scan(self) -> DataFrame:
+        paths = [] if self.is_new() else [self.root.path]
+        rows = self.spark.read.schema(record(self.schema, part=INT)).parquet(*paths)
         # Saying that a new table is empty lets the optimizer drop the joins and unions with it.
         return rows if paths else rows.where(F.lit(False))
 
-    def _write(self, rows: DataFrame, stretch: _Stretch) -> None:
-        stamped = conform(rows, self.schema).withColumn("_batch", F.lit(stretch.last).cast("long"))
-        folder = write_once(stamped, self.root, stretch.name)
-        if folder is not None:
-            self._written[stretch] = folder
+    def _stage(self, rows: DataFrame, folder: Location) -> None:
+        rows.write.parquet(f"{folder.path}/{PART}=0")
 
+    def _publish(self, batch: Location) -> list[str]:
+        parts = batch.names()
+        swap_in(batch, self.root, parts, own=self._own_parts)
+        return parts
 
-class SnapshotTable(LogTable):
-    """A table that every batch replaces whole. Readers always see one complete version."""
 
-    @classmethod
-    def open(cls, spark: SparkSession, path: str) -> SnapshotTable:
-        """A table that has been published at least once, with the columns of its latest version."""
-        newest = [f"{path}/{stretch.name}" for stretch in cls(spark, path, StructType())._live()]
-        return cls(spark, path, spark.read.parquet(*newest).drop("_batch").schema)
+class KeyedTable(SnapshotTable):
+    """A table with one row per key, for batches that bring one new row for each key they change.
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        self._begin(batch_id)
-        self._write(rows, _Stretch(0, batch_id))
+    ``part`` numbers the part of a row from its keys, by default with a hash of them all. Choose one under
+    which the keys of a batch lie together. A new row that fails the condition ``keep`` removes its key.
+    """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        part: Column | None = None,
+        keep: str = "true",
+    ):
+        super().__init__(spark, path, schema)
+        self.keys, self._part, self._keep = list(keys), part, keep
 
-class KeyedTable(LogTable):
-    """A table with one row per key, for batches that bring one new row for each key they change."""
+    def part(self) -> Column:
+        return hashed_part(self.root, *self.keys) if self._part is None else self._part.cast("int")
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self.keys = list(keys)
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current rows, or those with the keys in ``matching`` that meet ``where``, which may name ``part``."""
+        rows = self._scan() if where is None else self._scan().where(where)
+        return (rows if matching is None or self.is_new() else with_keys_of(rows, matching, self.part())).drop(PART)
 
-    def combine(self, rows: DataFrame) -> DataFrame:
+    def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """What is left of the ``stored`` rows and the ``fresh`` ones."""
+        rows = stored.withColumn("_fresh", F.lit(False)).unionByName(fresh.withColumn("_fresh", F.lit(True)))
         values = [name for name in self.schema.names if name not in self.keys]
-        return rows.groupBy(*self.keys).agg(*[F.max_by(name, "_batch").alias(name) for name in values])
+        return rows.groupBy(*self.keys).agg(*[F.max_by(name, "_fresh").alias(name) for name in values])
+
+    def _stage(self, rows: DataFrame, folder: Location) -> None:
+        def write(current: DataFrame) -> None:
+            write_parts(current.where(self._keep).select(*self.schema.names), part, self.keys, folder)
 
+        part = self.part()
+        if self.is_new():
+            write(rows)
+            return
+        with cached(rows):
+            touched = parts_of(rows, part)
+            write(self.merge(self.read(where=F.col(PART).isin(touched)), rows))
+        for emptied in {f"{PART}={number}" for number in touched}.difference(folder.names()):
+            (folder / emptied).make_folder()
 
-class VersionedTable(LogTable):
+
+class VersionedTable(KeyedTable):
     """A table that keeps, for each key, the row that is greatest by ``order``, whenever it arrives."""
 
     def __init__(
@@ -163,11 +140,11 @@ class VersionedTable(LogTable):
         keys: Sequence[str],
         order: Sequence[ColumnOrName],
     ):
-        super().__init__(spark, path, schema)
-        self.keys, self.order = list(keys), list(order)
+        super().__init__(spark, path, schema, keys)
+        self.order = list(order)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        super().add(self.combine(rows), batch_id)
+        super().add(latest(rows.select(*self.schema.names), self.keys, self.order), batch_id)
 
-    def combine(self, rows: DataFrame) -> DataFrame:
-        return latest(rows.select(*self.schema.names), self.keys, self.order)
+    def merge(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        return latest(stored.unionByName(fresh), self.keys, self.order)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections import deque
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.functions.columns import ColumnOrName
 from tillstream.operators.literals import literal_table
@@ -86,6 +88,13 @@ def captured_name(landed_name: ColumnOrName) -> Column:
     return F.url_decode(F.regexp_extract(landed_name, r"^\d+-(.*)\.txt$", 1))
 
 
+def in_header_order(lines: DataFrame, schema: StructType) -> StructType:
+    """The columns of captured CSV files in the order of their commonest header, or as given if that is damaged."""
+    [(header,)] = lines.where(F.col("line_no") == 1).agg(F.mode("line_text", deterministic=True)).collect()
+    names = next(csv.reader([(header or "").strip()]))
+    return StructType([schema[name] for name in names]) if sorted(names) == sorted(schema.names) else schema
+
+
 def _describe_files(lines: DataFrame) -> DataFrame:
     """For each file: its arrival and name, which order the files, its lines, and the tasks that read them."""
     by_file = lines.withColumn("task", F.spark_partition_id()).groupBy("file_name")

@@ -7,19 +7,28 @@ its checkpoint and output in scratch space. The captures themselves are only eve
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.schemas import CARD_LINE, INVOICE, narrow
 from tillstream.session import REPLAY_BATCH_BYTES
 from tillstream.sources.catalog import CSV_WITH_HEADER
 from tillstream.sources.files import Dataset, Intake
-from tillstream.sources.landing import LandingFolder
+from tillstream.sources.landing import LandingFolder, in_header_order
+from tillstream.sources.lines import stream_lines
 from tillstream.sources.tables import TABLE_SCHEMAS, on_all_cores, read_table, table_path, tasks_for
 from tillstream.sources.topics import INVOICE_TOPIC, FolderTopic
 from tillstream.storage import Location, OwnFolder, scratch_folder
 from tillstream.streaming.launch import StreamSettings
+from tillstream.streaming.supervisor import Supervisor, run_to_end
+
+_FILE_BYTES = 128 * 2**20
+_POLL_SECONDS = 0.02
 
 
 class Replay:
@@ -83,15 +92,44 @@ class Replay:
         dataset = Dataset("parquet", path, schema=table.schema)
         return dataset.stream(self.spark, Intake(files_per_batch=files // batches))
 
-    def records(self, in_offset_order: bool = False) -> DataFrame:
-        """The captured invoice topic as a stream.
+    def document_lines(self, batches: int) -> DataFrame:
+        """The lines of the documents, landed as plain text files and streamed in about ``batches`` batches."""
+        folder, files = self.new_folder("texts").path, self._files_per_batch("documents", batches)
+        self.table("documents").select("text").dropna().repartition(batches * files).write.mode("append").text(folder)
+        return stream_lines(self.spark, folder, Intake(files))
 
-        The files of a capture follow no order. A job that needs every partition ``in_offset_order`` from
-        batch to batch, as a broker delivers it, therefore gets them all as one batch.
-        """
+    def records(self) -> DataFrame:
+        """The captured invoice topic as a stream, in the order of the capture's files."""
         path = table_path(self.data_dir, "invoice_topic")
-        topic = FolderTopic(INVOICE_TOPIC, path, {} if in_offset_order else self._pace)
-        return on_all_cores(topic.stream(self.spark), path)
+        return on_all_cores(FolderTopic(INVOICE_TOPIC, path, self._pace).stream(self.spark), path)
+
+    def deliver_in_order(self, start: Callable[[DataFrame, StreamSettings], StreamingQuery], portions: int = 1) -> None:
+        """Run the job that ``start`` starts while the topic arrives as from a broker, each partition by offset.
+
+        The files of a capture follow no order, so it is laid out anew by ranges of offsets: in ``portions``,
+        or as many more as bounded batches need. Each portion appears once the job has committed the last.
+        """
+        capture = Location(self.spark, table_path(self.data_dir, "invoice_topic"))
+        needed = math.ceil(capture.size() / REPLAY_BATCH_BYTES.of(self.spark))
+        portions = max(portions, min(needed, capture.file_count()))
+        if portions == 1:
+            run_to_end(start(self.records(), self.settings))
+            return
+
+        waiting, topic = self.new_folder("portions"), self.new_folder("topic")
+        files = self._files_per_batch("invoice_topic", portions)
+        ranges = self.table("invoice_topic").repartitionByRange(portions * files, "record_offset", "partition_no")
+        numbered = ranges.withColumn("portion", F.expr(f"lpad(spark_partition_id() div {files}, 9, '0')"))
+        numbered.write.parquet(waiting.path, "append", "portion")
+
+        query = start(FolderTopic(INVOICE_TOPIC, topic.path).stream(self.spark), replace(self.settings, drain=False))
+        commits = Location(self.spark, f"{self.settings.checkpoint}/commits")
+        with Supervisor(query):
+            for batch_id, name in enumerate(waiting.names()):
+                (waiting / name).move_to(topic / name)
+                while not (commits / str(batch_id)).exists():
+                    if query.awaitTermination(_POLL_SECONDS):
+                        raise RuntimeError(f"{query.name} was stopped before it had taken all records")
 
     def landing_folder(self, name: str, header: bool = False, even: bool = False) -> LandingFolder:
         """A folder in which the files captured in the table ``name`` are ready to land."""
@@ -107,11 +145,11 @@ class Replay:
         return Dataset("json", landing.path, schema=INVOICE), Intake(landing.pieces_per_file)
 
     def card_files(self) -> Dataset:
-        """The captured exports of the card register, landed again as CSV.
-
-        The header names the columns. If there is none, or it is damaged, they go by their usual places.
-        """
+        """The captured exports of the card register, landed again as CSV whose header names the columns."""
+        columns = in_header_order(self.table("card_files"), CARD_LINE)
         landing = self.landing_folder("card_files", header=True).land()
-        by_place = Dataset("csv", landing.path, CSV_WITH_HEADER | self._pace, CARD_LINE)
-        by_header = by_place.inferred(self.spark) if landing.landed else by_place
-        return by_header if set(by_header.schema.names) == set(CARD_LINE.names) else by_place
+        return Dataset("csv", landing.path, CSV_WITH_HEADER | self._pace, columns)
+
+    def _files_per_batch(self, name: str, batches: int) -> int:
+        table = Location(self.spark, table_path(self.data_dir, name))
+        return max(tasks_for(table), math.ceil(table.size() / batches / _FILE_BYTES))

@@ -12,6 +12,7 @@ from tillstream.schemas import (
     INVOICE,
     INVOICE_SCALARS,
     LONG,
+    QUARANTINED_RECORD,
     TEXT,
     TOPIC_RECORD,
     record,
@@ -27,6 +28,7 @@ TABLE_SCHEMAS = {
     "invoices": INVOICE,
     "invoice_ledger": record(_LEDGER_SCALARS, TaxableAmount=DOUBLE),
     "invoice_topic": TOPIC_RECORD,
+    "invoice_quarantine": QUARANTINED_RECORD,
     "invoice_files": FILE_LINE,
     "card_files": FILE_LINE,
     "text_lines": record(line_id=LONG, sent_at=INSTANT, line_text=TEXT),

@@ -6,6 +6,7 @@ a ``value`` and, optionally, the ``record_time`` that consumers should see.
 
 from __future__ import annotations
 
+import itertools
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.schemas import TOPIC_RECORD
-from tillstream.sinks.folders import BatchFolder
+from tillstream.sinks.folders import BatchFolder, is_own
 from tillstream.sources.files import Dataset
 from tillstream.storage import Location
 
@@ -24,6 +25,7 @@ NOTIFICATION_TOPIC = "notifications"
 
 _TIME_HEADER = "record_time"
 _ROW_BITS = 33
+_TASK_BITS = 31
 
 
 class Topic(ABC):
@@ -81,7 +83,7 @@ class KafkaTopic(Topic):
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """Parquet files of records that stand in for a topic. One job writes to it, each batch exactly once."""
+    """Parquet files of records that stand in for a topic. Any number of jobs write to it, each batch once."""
 
     name: str
     path: str
@@ -94,19 +96,24 @@ class FolderTopic(Topic):
         return BatchFolder(spark, self.path, TOPIC_RECORD).read()
 
     def send(self, messages: DataFrame, batch_id: int) -> None:
-        """Each writing task is a partition. Its offsets rise from batch to batch, with gaps between."""
+        """Each task of each producer is a partition. Its offsets rise from batch to batch, with gaps between.
+
+        A producer keeps the first subfolder that it finds free, so producers never meet.
+        """
+        root = Location(messages.sparkSession, self.path)
+        producer = next(number for number in itertools.count() if is_own(root / f"producer={number}"))
         row_in_task = F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1)
         sent = F.col("record_time") if "record_time" in messages.columns else F.current_timestamp()
         records = messages.select(
             F.col("key").cast("binary").alias("record_key"),
             F.col("value").cast("binary").alias("record_value"),
             F.lit(self.name).alias("topic"),
-            F.spark_partition_id().cast("long").alias("partition_no"),
+            (F.spark_partition_id().cast("long") + (producer << _TASK_BITS)).alias("partition_no"),
             (row_in_task + (batch_id << _ROW_BITS)).alias("record_offset"),
             sent.alias("record_time"),
             F.lit(0).alias("record_time_type"),
         )
-        BatchFolder(messages.sparkSession, self.path, TOPIC_RECORD).add(records, batch_id)
+        BatchFolder(root.spark, f"{root.path}/producer={producer}", TOPIC_RECORD).add(records, batch_id)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         Location(messages.sparkSession, self.path).make_folder()

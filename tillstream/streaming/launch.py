@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillstream.session import SHUFFLE_PARTITIONS, overridden, parallelism
+from tillstream.sinks.folders import append_to_folder
 from tillstream.storage import Location, cached
 
 BACK_TO_BACK = "0 seconds"
@@ -42,7 +45,8 @@ class StreamSettings:
     Attributes:
         checkpoint: The job's own folder for progress and state. Starting with the same one resumes.
         interval: The time between batches, such as ``"30 seconds"``. None keeps the job's default.
-        drain: Process what has arrived and then end, instead of running until stopped.
+        drain: Process what has arrived and then end, instead of running until stopped. Batches follow
+            back to back unless an ``interval`` is given.
         name: The query's name. None keeps the job's default.
         state_partitions: How many parts the state has. Fixed for good at the first start.
     """
@@ -76,7 +80,7 @@ def launch(
     A query copies the session's configuration when it starts. The library's defaults, where the session
     has no choice of its own, and the ``required`` Spark settings therefore apply to this query alone.
     """
-    if settings.drain:
+    if settings.drain and not settings.interval:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=settings.interval or interval)
@@ -88,7 +92,30 @@ def launch(
         chosen = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
         chosen[SHUFFLE_PARTITIONS] = str(settings.state_partitions or parallelism(spark))
         with overridden(spark, chosen | dict(required or {})):
-            return writer.start()
+            query = writer.start()
+    if settings.drain and settings.interval:
+        threading.Thread(target=_stop_when_drained, args=[query], daemon=True).start()
+    return query
+
+
+def launch_appending(
+    rows: DataFrame,
+    output: str,
+    settings: StreamSettings,
+    name: str,
+    format: str = "parquet",
+    interval: str = BACK_TO_BACK,
+    required: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Start a query that appends a stream of ``rows`` to the folder ``output`` through Spark's file sink.
+
+    That sink silently skips the batch numbers that it has seen, so a new checkpoint needs a new folder.
+    """
+    spark = rows.sparkSession
+    log, offsets = Location(spark, f"{output}/_spark_metadata"), Location(spark, f"{settings.checkpoint}/offsets")
+    if log.names() and not offsets.names():
+        raise RuntimeError(f"{output} belongs to another checkpoint; resume from that one or choose a new output")
+    return launch(spark, append_to_folder(rows, output, format), settings, name, interval, required)
 
 
 def launch_batches(
@@ -123,3 +150,10 @@ def fan_out(*actions: BatchAction) -> BatchAction:
                 action(rows, batch_id)
 
     return run
+
+
+def _stop_when_drained(query: StreamingQuery) -> None:
+    # A failure stays with the query, where whoever waits for it finds it.
+    with suppress(StreamingQueryException):
+        query.processAllAvailable()
+        query.stop()

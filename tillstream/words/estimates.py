@@ -46,17 +46,17 @@ def start_frequent_words(
     def update(words: DataFrame, batch_id: int) -> None:
         fresh = words.withColumns({"count": F.lit(1), "seen": F.lit(1), "lost": F.lit(0)})
         sums = [F.sum(name).alias(name) for name in ("count", "seen", "lost")]
-        with cached(fresh.unionByName(state.read(before=batch_id)).groupBy("word").agg(*sums)) as merged:
+        with cached(fresh.unionByName(state.read()).groupBy("word").agg(*sums)) as merged:
             seen, lost = merged.agg(sum_or_zero("seen"), sum_or_zero("lost")).first()
             summary = shrink_counts(merged.select("word", "count"), math.ceil(1 / error))
             lost += summary.discount
-            totals = spark.range(1, numPartitions=1).select(F.lit(seen).alias("seen"), F.lit(lost).alias("lost"))
-            state.add(summary.counts.unionByName(totals, allowMissingColumns=True).fillna(0), batch_id)
-
             frequent = summary.counts.where((F.col("count") + lost) / max(seen, 1) >= share)
             report = frequent.withColumns({"estimated_count": F.col("count"), "total_words": F.lit(seen)})
             published.add(report, batch_id)
 
+            totals = spark.range(1, numPartitions=1).select(F.lit(seen).alias("seen"), F.lit(lost).alias("lost"))
+            state.add(summary.counts.unionByName(totals, allowMissingColumns=True).fillna(0), batch_id)
+
     return launch_batches(to_words(lines, column), update, settings, "frequent_words")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sinks.folders import read_folder
 from tillstream.sources.replay import Replay
 from tillstream.sources.tables import read_table, read_texts
 from tillstream.streaming.supervisor import run_to_end
@@ -28,6 +29,13 @@ def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return running.published_counts(spark, run.output).read()
 
 
+def ingest_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of the documents with its number of words, streamed from plain text files in several batches."""
+    with Replay(spark, data_dir) as run:
+        run_to_end(running.start_line_archive(run.document_lines(3), run.output, run.settings))
+    return read_folder(spark, run.output, running.COUNTED_LINE)
+
+
 def word_count_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word counts of the documents, streamed in several batches that each write only their changes."""
     with Replay(spark, data_dir) as run:

@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.text import split_words
 from tillstream.operators.groups import top_rows
 from tillstream.sinks.tables import KeyedTable, SnapshotTable
-from tillstream.streaming.launch import StreamSettings, launch, launch_batches
+from tillstream.streaming.launch import StreamSettings, launch, launch_appending, launch_batches
 from tillstream.words.counts import count_words, words_by_day
 
+COUNTED_LINE = "value string, word_count bigint"
+
 _WORD_COUNT = "word string, count bigint"
 
 
+def start_line_archive(lines: DataFrame, output: str, settings: StreamSettings) -> StreamingQuery:
+    """Append each line's ``value`` and its ``word_count``, empty words included, to a Parquet folder."""
+    counted = lines.withColumn("word_count", F.array_size(split_words("value")).cast("long"))
+    return launch_appending(counted, output, settings, "line_archive")
+
+
 def published_counts(spark: SparkSession, path: str) -> SnapshotTable:
     """The output of :func:`start_word_count`."""
     return SnapshotTable(spark, path, _WORD_COUNT)
@@ -60,7 +69,7 @@ def start_top_words(lines: DataFrame, output: str, settings: StreamSettings, siz
         return top_rows(rows, ["sent_day"], [F.desc("count"), "word"], size)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        contenders = leaders(changed).unionByName(table.read(before=batch_id))
+        contenders = leaders(changed).unionByName(table.read())
         current = contenders.groupBy("sent_day", "word").agg(F.max("count").alias("count"))
         table.add(leaders(current), batch_id)
 
