@@ -1,7 +1,7 @@
 """BPE encoding and decoding of a corpus, in which the parts of a long text are encoded in parallel.
 
 A long text is halved again and again, wherever the middle falls, and its leaves go to different tasks. Their
-tokens are then concatenated up the same tree. At each join a window is encoded anew, and doubled until its
+tokens are then concatenated up the same tree. At each join a window is encoded anew, and widened until its
 outer tokens agree with those of both halves.
 
 That agreement makes the result exact. Where a piece begins depends only on nearby bytes, and a sequence of
@@ -26,6 +26,8 @@ from tillstream.llm.texts import Texts, bounds_of, is_continuation, totals
 LEAF_BYTES = 2**16
 ID_TYPE = np.dtype("<u4")
 
+_WINDOW_GROWTH = 4
+
 
 def encode_texts(docs: DataFrame, vocabulary: BytePairs, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
     """The ``doc_id``, ``n_tokens`` and ``token_ids`` of every row, repeated rows included.
@@ -66,15 +68,16 @@ def concatenate(vocabulary: BytePairs, trees: Sequence[Sequence[np.ndarray]]) ->
 
 
 def _join(vocabulary: BytePairs, pairs: Sequence[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
-    """The encoding of each left half followed by its right half. All windows of one size are encoded together."""
+    """The encoding of each left half followed by its right half. The windows of all pairs are encoded together."""
     tokens = Texts.of(vocabulary.tokens)
     mid_character = is_continuation(tokens.data.take(tokens.bounds[:-1], mode="clip"))
     margin = vocabulary.reach() + 1
-    joined, width = {}, 2 * margin
+    joined, widths = {}, np.full((len(pairs), 2), 2 * margin)
     while waiting := [number for number in range(len(pairs)) if number not in joined]:
         cuts, windows = [], []
-        for left, right in (pairs[number] for number in waiting):
-            start, end = max(len(left) - width, 0), min(width, len(right))
+        for number in waiting:
+            (left, right), (back, ahead) = pairs[number], widths[number]
+            start, end = max(len(left) - back, 0), min(ahead, len(right))
             while start > 0 and mid_character[left[start]]:
                 start -= 1
             while end < len(right) and mid_character[right[end]]:
@@ -89,7 +92,7 @@ def _join(vocabulary: BytePairs, pairs: Sequence[tuple[np.ndarray, np.ndarray]])
             right_agrees = end == len(right) or np.array_equal(new[-margin:], old[-margin:])
             if left_agrees and right_agrees:
                 joined[number] = np.concatenate([left[:start], new, right[end:]])
-        width *= 2
+            widths[number] *= np.where([left_agrees, right_agrees], 1, _WINDOW_GROWTH)
     return [joined[number] for number in range(len(pairs))]
 
 

@@ -101,7 +101,9 @@ class BytePairs:
         """The token ids of each piece. In every round, each unfinished piece merges its pair of least rank."""
         sizes = np.diff(Texts.of(pieces).bounds)
         long, active = np.flatnonzero(sizes > _LONGEST_IN_STEP), np.flatnonzero(sizes <= _LONGEST_IN_STEP)
-        finished = [(long, pa.array([self._merge_long(pieces[row].as_py()) for row in long], pa.list_(pa.int32())))]
+        rank_of = dict(zip(self.pairs.tolist(), range(len(self.pairs)))) if len(long) else {}
+        one_by_one = [self._merge_long(piece, rank_of) for piece in pieces.take(long).to_pylist()]
+        finished = [(long, pa.array(one_by_one, pa.list_(pa.int32())))]
         ids, sizes = self.byte_ids.take(Texts.of(pieces.take(active)).data), sizes[active]
         ranks = self._ranks(ids, np.roll(ids, -1))
         while len(active):
@@ -119,10 +121,9 @@ class BytePairs:
         rows, encoded = zip(*finished)
         return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(rows)))
 
-    def _merge_long(self, piece: bytes) -> list[int]:
+    def _merge_long(self, piece: bytes, rank_of: dict[int, int]) -> list[int]:
         """The same merges from a heap, for a piece that would take too many rounds."""
         start = self.byte_ids.take(np.frombuffer(piece, np.uint8))
-        rank_of, merged = dict(zip(self.pairs.tolist(), range(len(self.pairs)))), self.merged.tolist()
         ids, ranks = [*start.tolist(), -1], [*self._ranks(start[:-1], start[1:]).tolist(), _NEVER, _NEVER]
         before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 2))
         heap = sorted((rank, place) for place, rank in enumerate(ranks) if rank < _NEVER)
@@ -130,7 +131,7 @@ class BytePairs:
             rank, place = heapq.heappop(heap)
             if ranks[place] == rank:
                 gone = after[place]
-                ids[place], ids[gone], ranks[gone] = merged[rank], -1, _NEVER
+                ids[place], ids[gone], ranks[gone] = self.merged.item(rank), -1, _NEVER
                 after[place], before[after[gone]] = after[gone], place
                 for left, right in ((before[place], place), (place, after[place])):
                     ranks[left] = rank_of.get(ids[left] << 32 | ids[right], _NEVER)

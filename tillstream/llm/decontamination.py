@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import expand, text_of
-from tillstream.llm.texts import byte_table, folded, lists, mix
+from tillstream.llm.texts import RADIX, byte_table, folded, lists, mix
 from tillstream.operators.joins import lookup
 from tillstream.storage import materialize
 
 _WORD_BYTES = byte_table({rb"[a-z0-9\x80-\xFF]": 1})
-_RADIX = 0x9E3779B97F4A7C15
 _NO_WORD = 0
 _FILTER_WORDS = range(2**10, 2**22)
 _SEED_SCHEMA = "seed long, reach int, context array<int>, length long, owner long"
@@ -149,7 +148,7 @@ def _seeds(overlap: Overlap, wanted: np.ndarray | None, column: pa.Array, keys:
         count = max(len(words) - len(mask) + 1, 0)
         seeds = np.full(count, number, np.uint64)
         for place in _used(mask):
-            seeds = seeds * _RADIX + hashes[place : place + count]
+            seeds = seeds * RADIX + hashes[place : place + count]
         seeds, whole = mix(seeds), owners[:count] == owners[len(mask) - 1 :]
         starts = np.flatnonzero(whole if wanted is None else whole & _passes(wanted, seeds))
         found.append((starts, seeds[starts].view(np.int64), np.full(len(starts), overlap.window - 1 + len(mask))))

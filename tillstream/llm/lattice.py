@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -12,11 +13,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from tillstream.llm.texts import Texts, owners_of, places_of, stretches
+from tillstream.llm.texts import Texts, bounds_of, owners_of, places_of, stretches
 
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _END_CHANCE = 1e-3
 _LATTICE_BYTES = 2**17
+_EDGES_WORTH_AN_ARRAY = 16
 
 
 class _Edges(NamedTuple):
@@ -127,15 +129,22 @@ def _sweep(
     """For each node, the log of the summed chances of all paths to it from the origin of its word.
 
     Edges are followed in the order of ``turns``, the distances of their tails from the origin. Those of one
-    turn have different heads, so a turn is one array operation over all words.
+    turn have different heads, so a turn is one array operation over all words. The far ends of the few
+    longest words are followed edge by edge.
     """
     reached = np.full(max(tails.max(), heads.max()) + 1, -np.inf)
     reached[origins] = 0
     order = np.argsort(turns.astype(np.min_scalar_type(turns.max())), kind="stable")
     tails, heads, scores = tails[order], heads[order], scores[order]
-    for start, end in itertools.pairwise([0, *np.cumsum(np.bincount(turns)).tolist()]):
+    sizes = np.bincount(turns)
+    bounds = bounds_of(sizes[: np.flatnonzero(sizes >= _EDGES_WORTH_AN_ARRAY).max(initial=-1) + 1])
+    for start, end in itertools.pairwise(bounds.tolist()):
         own = heads[start:end]
         reached[own] = np.logaddexp(reached[own], reached[tails[start:end]] + scores[start:end])
+    nodes, rest = reached.data, slice(bounds[-1], None)
+    for tail, head, score in zip(tails[rest].data, heads[rest].data, scores[rest].data):
+        low, high = sorted((nodes[head], nodes[tail] + score))
+        nodes[head] = high + math.log1p(math.exp(low - high))
     return reached
 
 

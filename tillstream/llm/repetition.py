@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import annotate, text_of
-from tillstream.llm.texts import Spans, Texts, bounds_of, byte_table, mix, totals
+from tillstream.llm.texts import RADIX, Spans, Texts, bounds_of, byte_table, mix, totals
 
 # The largest share of a text's word characters that may lie in repeated n-grams, by n. From five words on,
 # these are the limits of Rae et al. (2021). Shorter n-grams recur in any long prose, so theirs are wide.
@@ -22,7 +22,6 @@ _FEWEST_WORDS = 10
 _BASE_NGRAM = 5
 _BASE_PERCENT = 20
 _SYMBOLS = byte_table({rb"[#*$%&|<>]": 1})
-_RADIX = 0x9E3779B97F4A7C15
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -81,7 +80,7 @@ def _repeated_ngrams(texts: Texts, words: Spans, longest: int) -> Iterator[tuple
     for length in range(1, longest + 1):
         fits = starts + length <= ends[starts]
         starts = starts[fits]
-        hashes = hashes[fits] * _RADIX + values[starts + length - 1]
+        hashes = hashes[fits] * RADIX + values[starts + length - 1]
         kinds = _numbered(pa.array(hashes))
         twice = np.bincount(kinds)[kinds] > 1
         yield length, starts[twice], starts[_seen_before(kinds)]

@@ -20,6 +20,9 @@ def byte_table(classes: dict[bytes, int]) -> bytes:
     )
 
 
+RADIX = 0x9E3779B97F4A7C15
+"""An odd multiplier for polynomial hashes: 2 ** 64 over the golden ratio."""
+
 _NOT_BLANK = byte_table({rb"[^\x20\x09-\x0D]": 1})
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 _UNSPACED_OR_MARK = r"([\p{Han}\p{Hiragana}\p{Katakana}])|[^\x00-\x7F\pL\pN\pM]"
@@ -94,15 +97,18 @@ class Texts:
         return places - np.searchsorted(np.flatnonzero(is_continuation(self.data)), places)
 
     def hashes(self, spans: Spans) -> np.ndarray:
-        """A 64-bit hash of each span, taking eight bytes at a time."""
+        """A 64-bit hash of each span: the sum of the scrambled values of its blocks of eight bytes."""
         padded = np.append(self.data, np.zeros(8, np.uint8))
         eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
-        places, left = spans.starts, spans.ends - spans.starts
-        hashes, rows = mix(left.astype(np.uint64)), np.arange(len(spans))
-        while len(rows):
-            hashes[rows] = mix(hashes[rows] ^ (eights[places] & _LOW_BYTES[np.minimum(left, 8)]))
-            longer = np.flatnonzero(left > 8)
-            rows, places, left = rows[longer], places[longer] + 8, left[longer] - 8
+
+        def scrambled(places: np.ndarray, left: np.ndarray) -> np.ndarray:
+            return mix((eights[places] & _LOW_BYTES.take(left, mode="clip")) + left.view(np.uint64) * RADIX)
+
+        sizes = spans.ends - spans.starts
+        hashes, long = scrambled(spans.starts, sizes), np.flatnonzero(sizes > 8)
+        further = (sizes[long] - 1) // 8
+        rows, skipped = np.repeat(long, further), 8 * places_of(further) + 8
+        np.add.at(hashes, rows, scrambled(spans.starts[rows] + skipped, sizes[rows] - skipped))
         return hashes
 
 
