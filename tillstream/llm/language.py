@@ -12,10 +12,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import annotate, excerpt, text_of
+from tillstream.llm.batches import annotate, text_of
 from tillstream.llm.byte_network import ByteNetwork
+from tillstream.llm.samples import sample_excerpts
 from tillstream.llm.texts import Texts, byte_table, owners_of, places_of
-from tillstream.operators.groups import top_rows
 
 UNDETERMINED = "und"
 
@@ -66,18 +66,12 @@ def fit_language_model(
     ``max_documents`` in all. Hashes of the texts choose it, so the order of the rows doesn't matter. Rows
     without a language or a letter teach nothing.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    excerpts = usable.select(
-        F.col("lang").cast("string"),
-        F.xxhash64(F.lit(seed), "text").alias("lot"),
-        excerpt(excerpt_characters, seed).alias("text"),
-    )
-    chosen = top_rows(excerpts, ["lang"], ["lot"], documents_per_language)
-    sample = chosen.orderBy("place", "lot", "lang").limit(max_documents).collect()
+    chosen = sample_excerpts(labelled, F.col("lang").cast("string"), documents_per_language, excerpt_characters, seed)
+    sample = chosen.orderBy("place", "lot", "label").limit(max_documents).collect()
     if not sample:
         return LanguageModel()
 
-    languages, labels, sizes = np.unique([row.lang for row in sample], return_inverse=True, return_counts=True)
+    languages, labels, sizes = np.unique([row.label for row in sample], return_inverse=True, return_counts=True)
     texts = Texts.of(pc.utf8_lower(pa.array([row.text for row in sample])))
     random = np.random.default_rng(seed)
 

@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.batches import annotate, excerpt, text_of
+from tillstream.llm.batches import annotate, text_of
 from tillstream.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainTagger
+from tillstream.llm.samples import sample_excerpts
 from tillstream.llm.secret_examples import Example, made_up_examples
 from tillstream.llm.secret_features import FEATURE_COUNT, token_features
 from tillstream.llm.texts import Texts
@@ -59,9 +60,8 @@ def fit_tagger_to_corpus(
 
     The patterns label the excerpts, which teach the tagger what the ordinary text of this corpus looks like.
     """
-    lots = docs.where("text <> ''").select(F.xxhash64(F.lit(seed), "text").alias("lot"), "text")
-    sample = lots.orderBy("lot").limit(sample_documents).select(excerpt(excerpt_characters, seed)).collect()
-    column = pa.array([text for (text,) in sample], pa.string())
+    sample = sample_excerpts(docs, F.lit(0), sample_documents, excerpt_characters, seed).collect()
+    column = pa.array(sorted(row.text for row in sample), pa.string())
     spans = ([(secret.start, secret.end) for secret in found] for found in _matched(column))
     return fit_tagger([*map(Example, column.to_pylist(), spans), *made_up_examples(made_up, seed)], seed=seed)
 
