@@ -19,19 +19,14 @@ BLOCK_BYTES = 2**20
 
 Compute = Callable[..., Sequence]
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 
 def text_of(name: str = "text") -> Column:
     """A column as valid text: null is empty, and broken UTF-8 becomes the replacement character."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def excerpt(characters: int, seed: int) -> Column:
-    """A stretch of the ``text`` at a place that its hash picks, for training samples of bounded size."""
-    places = F.greatest(F.length("text") - characters + 1, F.lit(1))
-    start = F.pmod(F.xxhash64("text", F.lit(seed)), places).cast("int") + 1
-    return F.make_valid_utf8(F.substring("text", start, characters))
-
-
 def annotate(
     frame: DataFrame, schema: str, compute: Compute, *inputs: ColumnOrName, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
@@ -49,7 +44,7 @@ def annotate(
 
     replaced = [frame[quoted(name)] for name in frame.columns if name.lower() in shape.names]
     # Behind a generator, because a filter on the result would otherwise get its own copy of the function.
-    return frame.select("*", F.inline_outer(F.array(F.arrow_udf(run, shape)(*inputs)))).drop(*replaced)
+    return _bounded(frame).select("*", F.inline_outer(F.array(F.arrow_udf(run, shape)(*inputs)))).drop(*replaced)
 
 
 def expand(frame: DataFrame, schema: str, compute: Compute, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -61,7 +56,7 @@ def expand(frame: DataFrame, schema: str, compute: Compute, block_bytes: int = B
             for block in _blocks(batch.columns, block_bytes):
                 yield _batch(compute(*block), fields)
 
-    return frame.mapInArrow(run, schema)
+    return _bounded(frame).mapInArrow(run, schema)
 
 
 def summed(frame: DataFrame, size: int, tally: Callable[..., np.ndarray], block_bytes: int = BLOCK_BYTES) -> np.ndarray:
@@ -75,10 +70,20 @@ def summed(frame: DataFrame, size: int, tally: Callable[..., np.ndarray], block_
         used = np.flatnonzero(own)
         yield pa.record_batch({"place": used, "value": own[used]})
 
-    sums = frame.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value")).toArrow()
+    sums = _bounded(frame).mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value")).toArrow()
     return np.bincount(sums[0].to_numpy(), sums[1].to_numpy(), size)
 
 
+def _bounded(frame: DataFrame) -> DataFrame:
+    """Unless the session has its own limit, give it one that suits texts for the batches that go to Python.
+
+    Spark's is many times larger, and both the JVM and each Python worker keep several batches' worth of memory.
+    """
+    if frame.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        frame.sparkSession.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    return frame
+
+
 def _blocks(columns: Sequence[pa.Array], size: int) -> Iterator[list[pa.Array]]:
     first = columns[0]
     bounds = Texts.of(first.values).bounds[first.offsets] if pa.types.is_list(first.type) else Texts.of(first).bounds
