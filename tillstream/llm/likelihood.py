@@ -63,7 +63,7 @@ def fit_corpus_model(
     return CorpusModel(adapted, counts, documents, words + documents, distinct + bool(documents))
 
 
-def score_documents(docs: DataFrame, model: CorpusModel, frequent_words: int = 100_000) -> DataFrame:
+def score_documents(docs: DataFrame, model: CorpusModel, frequent_words: int = 1_000_000) -> DataFrame:
     """Score the whole ``text`` of every row, repeated rows included. The result has these columns:
 
     - ``doc_id``;
@@ -73,11 +73,12 @@ def score_documents(docs: DataFrame, model: CorpusModel, frequent_words: int = 1
     - ``score``: the log10 chance of the text under the subword model, summed over all its segmentations.
 
     No piece crosses white space, so the lattice of a text is a chain of the lattices of its words. The counts
-    of the ``frequent_words`` commonest short words travel with the tasks. Only the other words are joined
-    with the counts, so that no hot word is shuffled; the result is the same for any number.
+    of short words that make up over one in ``frequent_words`` tokens, of which there are fewer than that, travel
+    with the tasks. Only the other words are joined with the counts, so that no hot word is shuffled; the result
+    is the same for any number.
     """
     short = model.counts.where(F.length("word") <= _LONGEST_FREQUENT_WORD)
-    frequent = short.orderBy(F.desc("count"), "word").limit(frequent_words).toArrow().combine_chunks()
+    frequent = short.where(F.col("count") * float(frequent_words) > model.tokens).toArrow().combine_chunks()
     schema = "n_words long, n_frequent long, frequent_sum double, rare array<binary>, score double"
     measure = functools.partial(_measure, model.pieces, frequent)
     measured = annotate(docs.select("doc_id", "text"), schema, measure, text_of(), block_bytes=_BLOCK_BYTES)
