@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.support import bag, odd_rows, prose, table, with_extras
 from tillstream.llm.sharding import assign_shards, write_shards
+from tillstream.session import SHUFFLE_PARTITIONS, overridden
 
 
 def size_of(text):
@@ -46,6 +47,13 @@ def test_a_group_with_a_third_of_the_bytes_is_subdivided(spark, rows, ids):
     assert [sizes[shard] for shard in range(8)] == pytest.approx([sizes.total() / 8] * 8, rel=0.04)
 
 
+def test_many_empty_texts_are_not_sorted_by_one_task(spark, rows, tiny_limits):
+    light = [*rows, *((number, None) for number in range(10_000, 13_000))]
+    with overridden(spark, {SHUFFLE_PARTITIONS: "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = assign_shards(table(spark, light), 2).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(sizes_by_shard(found, light)) == 2 and max(Counter(row.task for row in found).values()) < 1500
+
+
 def test_odd_rows_are_written_in_the_order_of_their_slots(spark, output):
     write_shards(assign_shards(with_extras(table(spark, odd_rows()), "shard", "slot", "size", "range"), 30), output)
     found = spark.read.parquet(output).selectExpr("*", "_metadata.file_path AS file").collect()

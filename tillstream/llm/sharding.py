@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import functools
+import itertools
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,16 +13,18 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.columns import ColumnOrName, as_column
+from tillstream.functions.numbers import sum_or_zero
 from tillstream.llm.batches import annotate
 from tillstream.llm.texts import bounds_of
+from tillstream.session import SLICE_ROWS
 from tillstream.storage import materialize
 
 # A key has three parts of 16 hex digits: the group, the id, and a row number that tells repeated rows apart.
 _GROUP, _ID, _ROW = 16, 32, 48
 _AFTER = "~"
-_SAMPLES_PER_RANGE = 8
-_ROWS_PER_RANGE = 1_000_000
-_MOST_RANGES = 50_000
+_SAMPLES_PER_RANGE = 16
+_SLICES_PER_RANGE = 20
+_MOST_RANGES = 20_000
 
 
 def text_size() -> Column:
@@ -44,9 +48,10 @@ def assign_shards(
     :func:`text_size`, a shard thus misses the mean by at most its largest range: 2 / ``ranges_per_shard`` of
     a shard, one row, or one group.
 
-    Rows with equal ``group`` stay together unless they exceed the share ``largest_group`` of a shard. Null is
-    a group and an id like any other, a null size or one below 1 counts as 1, and repeated rows each get a slot.
-    Shards stay empty if there are too few rows. The result doesn't depend on how ``records`` is partitioned.
+    Rows with equal ``group`` stay together unless they exceed the share ``largest_group`` of a shard, or are
+    too many for one task. Null is a group and an id like any other, a null size or one below 1 counts as 1, and
+    repeated rows each get a slot. Shards stay empty if there are too few rows. The result doesn't depend on how
+    ``records`` is partitioned.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -78,47 +83,49 @@ def write_shards(assigned: DataFrame, path: str) -> None:
 
 
 def _settle(keys: DataFrame, shards: int, ranges_per_shard: int, largest_group: float) -> tuple[list[str], list[Row]]:
-    """Splitters under which no range is overfull, and the measures of the ranges. Their number is bounded."""
-    [(rows, total)] = keys.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).collect()
-    target = total / max(shards * ranges_per_shard, min(rows // _ROWS_PER_RANGE, _MOST_RANGES))
-    measures = "sum(size) AS size", "count(*) AS rows", "min(key) AS low", "max(key) AS high"
-    splitters: list[str] = []
-    while True:
+    """Splitters under which no range is overfull, and the measures of the ranges. Their number is bounded.
+
+    One task sorts a range, so its rows are limited as well as its bytes: in its ``load``, no row counts for less
+    than its share of a full range.
+    """
+    [(rows, total)] = keys.agg(F.count("*"), sum_or_zero("size")).collect()
+    most_rows = max(_SLICES_PER_RANGE * SLICE_ROWS.of(keys.sparkSession), rows / _MOST_RANGES)
+    target = total / max(shards * ranges_per_shard, rows / most_rows)
+    keys = keys.withColumn("load", F.greatest("size", F.lit(math.ceil(target / most_rows))))
+    measures = "sum(size) AS size", "sum(load) AS load", "count(*) AS rows", "min(key) AS low", "max(key) AS high"
+    splitters, split_groups = [], set()
+    for draw in itertools.count():
         ranges = _with_ranges(keys, splitters).groupBy("range").agg(*map(F.expr, measures)).collect()
         depths, fresh = np.zeros(len(splitters) + 1, np.int64), []
-        for found in ranges:
-            depth = next((depth for depth in (_GROUP, _ID, _ROW) if found.low[:depth] != found.high[:depth]), 0)
-            group = found.low[:_GROUP]
-            is_split = any(len(cut) >= _ID and cut[:_GROUP] == group for cut in _ends(splitters, found.range))
-            limit = 2 * target if depth == _GROUP or is_split else max(2 * target, largest_group * total / shards)
-            if depth and (found.size > limit or found.rows > max(2 * _ROWS_PER_RANGE, 2 * rows // _MOST_RANGES)):
+        for found in (found for found in ranges if found.load > 2 * target and found.rows > 1):
+            depth = next(depth for depth in (_GROUP, _ID, _ROW) if found.low[:depth] != found.high[:depth])
+            if depth > _GROUP and (found.size > largest_group * total / shards or found.rows > 2 * most_rows):
+                split_groups.add(found.low[:_GROUP])
+            if depth == _GROUP or found.low[:_GROUP] in split_groups:
                 depths[found.range] = depth
                 # Setting the last key apart makes progress certain, whatever the sample holds.
                 fresh.append(found.high[:depth])
         if not fresh:
             return splitters, ranges
-        splitters = sorted({*splitters, *fresh, *_quantiles(_with_ranges(keys, splitters, depth=depths), target)})
-
-
-def _ends(splitters: Sequence[str], number: int) -> Sequence[str]:
-    return splitters[max(number - 1, 0) : number + 1]
+        sampled = _quantiles(_with_ranges(keys, splitters, depth=depths), target, draw)
+        splitters = sorted({*splitters, *fresh, *sampled})
 
 
-def _quantiles(keys: DataFrame, target: float) -> list[str]:
-    """Splitters about ``target`` bytes apart among the keys that have a ``depth``, cut to that many digits.
+def _quantiles(keys: DataFrame, target: float, draw: int) -> list[str]:
+    """Splitters about ``target`` apart in load, among the keys that have a ``depth``, cut to that many digits.
 
-    A row is sampled with a chance in proportion to its size, and stands for the bytes that this implies.
+    Each ``draw`` samples anew. A row's chance is in proportion to its load, and it stands for all that implies.
     """
     step = target / _SAMPLES_PER_RANGE
-    lot = F.shiftrightunsigned(F.xxhash64(F.expr(f"left(key, greatest(depth, {_ID}))")), 11) / 2**53
-    drawn = keys.where((F.col("depth") > 0) & (lot * step < F.col("size")))
-    sample = drawn.groupBy(F.expr("left(key, depth)")).agg(F.sum(F.greatest("size", F.lit(step)))).collect()
-    splitters, filled = [], 0.0
-    for key, weight in sorted(sample):
-        if filled + weight > target:
-            splitters += [key, key + _AFTER] if weight > target else [key]
-            filled = 0.0
-        filled += weight
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(draw), F.expr(f"left(key, greatest(depth, {_ID}))")), 11) / 2**53
+    drawn = keys.where((F.col("depth") > 0) & (lot * step < F.col("load")))
+    sample = drawn.groupBy(F.expr("left(key, depth)")).agg(F.sum(F.greatest("load", F.lit(round(step))))).collect()
+    splitters, filled = [], 0
+    for key, load in sorted(sample):
+        if filled + load > target:
+            splitters += [key, key + _AFTER] if load > target else [key]
+            filled = 0
+        filled += load
     return splitters
 
 
