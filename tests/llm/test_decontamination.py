@@ -28,12 +28,13 @@ def test_leaks_match_a_comparison_of_all_windows(spark, tiny_limits):
     items.append(items[-1])
     docs, expected = [], []
     for number in range(150):
-        edited = [word if chance.random() < 0.8 else "other" for word in chance.choice(items)[chance.choice([0, 0, 2]) :]]
+        passage = chance.choice(items)[chance.choice([0, 0, 2]) :]
+        edited = [word if chance.random() < 0.8 else "other" for word in passage]
         words = [*prose(number + 100, chance.randrange(4)).split(), *edited, *prose(number + 300, number % 3).split()]
         matches = {item_id: best for item_id, item in enumerate(items) if (best := best_window(words, item))}
         closest = max(matches, key=matches.get, default=None)
         docs.append((number, " ".join(words)))
-        expected.append((*docs[-1], bool(matches), len(matches), closest, matches.get(closest, 0)))
+        expected.append((*docs[-1], bool(matches), closest, matches.get(closest, 0)))
     benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
     assert sorted(find_contamination(table(spark, docs), benchmark).collect()) == expected
     assert {row[-1] for row in expected} == {0, 5, 9, 10, 11, 12, 13}
@@ -62,7 +63,8 @@ def test_odd_rows_are_kept_and_reformatted_passages_go(spark):
     clean = decontaminate(docs, benchmark)
     assert clean.dtypes == docs.dtypes
     assert bag(clean.select("doc_id", "text").collect()) == bag([*halves, *odd_rows()])
-    assert bag(find_contamination(docs, benchmark).where("contaminated").select("doc_id", "text").collect()) == bag(leaks)
+    flagged = find_contamination(docs, benchmark).where("contaminated")
+    assert bag(flagged.select("doc_id", "text").collect()) == bag(leaks)
 
 
 def test_masks_that_could_miss_a_leak_are_refused():

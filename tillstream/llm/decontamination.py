@@ -58,8 +58,8 @@ class Overlap:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """Say for every row whether its whole ``text`` overlaps the ``text`` of an ``item_id`` of ``benchmark``.
 
-    The new columns are ``contaminated``, the number ``n_items`` of such items, the closest ``item_id``, and its
-    ``matched_words`` in the best window. A tie goes to the least item, and a null item id counts as one item.
+    The new columns are ``contaminated``, the closest ``item_id``, and its ``matched_words`` in the best window.
+    A tie goes to the least item id, and null is the least.
 
     Words are runs of letters and digits, in any case. An item shorter than the window must occur whole, and one
     shorter than every mask, null included, can't be told from ordinary prose and matches nothing. A null or
@@ -67,8 +67,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     """
     keyed = docs.select(F.struct("*").alias("row"), _text_key().alias("owner"))
     judged = lookup(keyed, _leaks(docs, benchmark, overlap), ["owner"])
-    row = F.col("row").withField("contaminated", F.col("n_items").isNotNull())
-    row = row.withField("n_items", F.coalesce("n_items", F.lit(0))).withField("item_id", F.col("item_id"))
+    row = F.col("row").withField("contaminated", F.col("matched").isNotNull()).withField("item_id", F.col("item_id"))
     return judged.select(row.withField("matched_words", F.coalesce("matched", F.lit(0))).alias("row")).select("row.*")
 
 
@@ -81,23 +80,23 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """One row for each distinct contaminated text, whose key is the ``owner``."""
     items = benchmark.select(text_of().alias("text"), F.col("item_id").cast("long"))
+    # A passage that many items share is sought once, under the least of them.
     sought = materialize(
         expand(items, _SEED_SCHEMA, functools.partial(_seeds, overlap, None))
-        .selectExpr("seed", "context AS expected", "length AS item_length", "owner AS item_id")
-        .distinct()
+        .groupBy("seed", F.col("context").alias("expected"), F.least("length", F.lit(overlap.window)).alias("size"))
+        .agg(F.min(F.struct("owner"))["owner"].alias("item_id"))
     )
     texts = docs.select(text_of().alias("text"), _text_key().alias("key"))
     passing = functools.partial(_seeds, overlap, _seed_filter(sought))
     hits = materialize(expand(texts, _SEED_SCHEMA, passing).drop("length"))
 
-    compared = lookup(hits, sought, ["seed"], "inner").withColumn("size", F.least("item_length", F.lit(overlap.window)))
+    compared = lookup(hits, sought, ["seed"], "inner")
     needed = F.when(F.col("size") == overlap.window, overlap.window - overlap.substitutions).otherwise(F.col("size"))
     # Behind a generator, so that the filter doesn't compare the words a second time.
     counted = compared.withColumn("matched", F.explode(F.array(_best_window(overlap))))
-    by_item = counted.where(F.col("matched") >= needed).groupBy("owner", "item_id").agg(F.max("matched").alias("matched"))
-    closest = F.min(F.struct(-F.col("matched"), "item_id"))["item_id"].alias("item_id")
-    summary = (F.count("*").alias("n_items"), closest, F.max("matched").alias("matched"))
-    return materialize(by_item.groupBy("owner").agg(*summary))
+    by_text = counted.where(F.col("matched") >= needed).groupBy("owner")
+    closest = F.min(F.struct(-F.col("matched"), "item_id"))["item_id"]
+    return materialize(by_text.agg(closest.alias("item_id"), F.max("matched").alias("matched")))
 
 
 def _best_window(overlap: Overlap) -> Column:
