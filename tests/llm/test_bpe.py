@@ -62,8 +62,8 @@ def test_odd_and_unsplit_texts_make_the_round_trip(spark, vocabulary, library_id
     rows = [*odd_rows(), *enumerate(unsplit), (1, unsplit[1]), (1, unsplit[2]), (None, letters)]
     docs = with_extras(table(spark, rows), "token_ids", "leaf", "digest")
     found = decode_tokens(encode_texts(docs, vocabulary, leaf_bytes), vocabulary).collect()
-    expected = [(number, library_ids(text), text or "") for number, text in rows]
-    assert bag(found) == bag((number, len(ids), np.array(ids, ID_TYPE).tobytes(), text) for number, ids, text in expected)
+    expected = [(number, np.array(library_ids(text), ID_TYPE), text or "") for number, text in rows]
+    assert bag(found) == bag((number, len(ids), ids.tobytes(), text) for number, ids, text in expected)
 
 
 def test_decoding_tolerates_null_unknown_ids_and_half_characters(spark, vocabulary, library_ids):

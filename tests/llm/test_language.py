@@ -60,7 +60,8 @@ def test_odd_rows_and_clashing_columns(spark, model):
 
 def test_the_filter_keeps_wanted_rows_unchanged(spark, model):
     mixed = f"{prose(3, 200, 'aa')} {prose(3, 200, 'bb')}"
-    docs = with_extras(table(spark, [(1, prose(1, 9)), (2, prose(2, 9, "bb")), (3, mixed), (4, "42"), (5, None)]), "score")
+    rows = [(1, prose(1, 9)), (2, prose(2, 9, "bb")), (3, mixed), (4, "42"), (5, None)]
+    docs = with_extras(table(spark, rows), "score")
     assert keep_identified(docs, model).collect() == docs.where("doc_id < 4").collect()
     assert keep_identified(docs, model, 0.8, ["aa"]).collect() == docs.where("doc_id = 1").collect()
 

@@ -15,7 +15,7 @@ LEAKED, MASKED = (f"{prose(501, 30)} password={value} {prose(502, 9)}" for value
 
 
 def write_folder(spark, folder, rows):
-    documents = [(number, text, lang, None, text and len(text)) for number, text, lang in rows]
+    documents = [(number, text, lang, None, len(text) if text else None) for number, text, lang in rows]
     extras = ("score", "lang_pred", "fingerprint", "contaminated", "secrets", "token_ids")
     with_extras(table(spark, documents, DOCUMENTS), *extras).write.parquet(f"{folder}/documents.parquet")
     table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")

@@ -74,7 +74,8 @@ def test_patterns_take_leftmost_matches_and_then_drop_short_ones(tagger, text, e
 def test_the_tagger_is_accurate_on_held_out_examples(tagger):
     examples = made_up_examples(400, seed=99)
     found = find_secrets(tagger, pa.array([example.text for example in examples]))
-    tagged = {(row, at) for row, own in enumerate(found) for kind, *span in own if kind == TAGGED for at in range(*span)}
+    spans = [(row, span) for row, own in enumerate(found) for kind, *span in own if kind == TAGGED]
+    tagged = {(row, at) for row, span in spans for at in range(*span)}
     true = {(row, at) for row, example in enumerate(examples) for span in example.spans for at in range(*span)}
     assert len(tagged & true) > 0.97 * max(len(tagged), len(true))
 

@@ -49,7 +49,7 @@ def clustered_prints():
 
 @pytest.fixture(scope="module")
 def rows():
-    near = [(10 * seed + edit, f"{prose(seed, 400)} {prose(edit, edit)}") for seed in range(10, 16) for edit in range(6)]
+    near = [(10 * seed + n, f"{prose(seed, 400)} {prose(n, n)}") for seed in range(10, 16) for n in range(6)]
     copies = [(number, prose(10, 400).upper()) for number in range(500, 560)]
     return [*near, *copies, (None, prose(11, 400)), (110, prose(10, 400)), (None, prose(4, 30)), *odd_rows()]
 

@@ -19,7 +19,8 @@ def test_words_stay_within_their_texts(texts):
     expected = [word for text in texts for word in words_of(text)]
     assert [word.decode() for word in block.cut(words.starts, words.ends).to_pylist()] == expected
     assert words.counts().tolist() == [len(words_of(text)) for text in texts]
-    assert (block.characters_before(words.ends) - block.characters_before(words.starts)).tolist() == [*map(len, expected)]
+    lengths = block.characters_before(words.ends) - block.characters_before(words.starts)
+    assert lengths.tolist() == [*map(len, expected)]
     hashes = block.hashes(words).tolist()
     assert len(set(hashes)) == len(set(expected)) == len(set(zip(hashes, expected)))
 

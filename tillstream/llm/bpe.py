@@ -23,7 +23,7 @@ from tillstream.llm.batches import annotate, text_of
 from tillstream.llm.byte_pairs import BytePairs
 from tillstream.llm.texts import Texts, bounds_of, is_continuation, totals
 
-LEAF_BYTES = 2**16
+LEAF_BYTES = 2**14
 ID_TYPE = np.dtype("<u4")
 
 _WINDOW_GROWTH = 4
