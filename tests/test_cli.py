@@ -31,7 +31,7 @@ JOBS = {
     "archive-lines": (f"--source {{home}}/text {OUT}", "out"),
     "archive-topic": (f"{TOPIC} {OUT} --schema wide", "out"),
     "refine": (f"{TOPIC} {OUT} --data {{data}}", "out/sales"),
-    "redrive-records": (f"--quarantine {{data}}/invoice_quarantine.parquet {TOPIC} --topic again {OUT}", "topics/again"),
+    "redrive-records": (f"--quarantine {{data}}/invoice_quarantine.parquet {TOPIC} --topic new {OUT}", "topics/new"),
     "enrich-lines": (f"{TOPIC} {OUT} --data {{data}}", "out"),
     "archive-files": (f"{FILES} {OUT} --dataset sample", "out"),
     "decode-topic": (f"{TOPIC} {OUT}", "out"),

@@ -119,7 +119,7 @@ def test_the_upsert_writes_only_changed_counts(spark, inbox, output, settings):
         running.start_word_count,
         running.start_word_count_upsert,
         running.start_line_archive,
-        lambda lines, path, own: launch_batches(lines, BatchFolder(lines.sparkSession, path, lines.schema).add, own, "q"),
+        lambda rows, path, own: launch_batches(rows, BatchFolder(rows.sparkSession, path, rows.schema).add, own, "q"),
     ],
     ids=["snapshot", "keyed table", "file sink", "batch folder"],
 )

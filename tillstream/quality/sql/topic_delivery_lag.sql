@@ -8,10 +8,13 @@ WITH timed AS (
     SELECT 'resend', StoreID, sent - first(sent) OVER copies
     FROM timed
     WHERE InvoiceNumber IS NOT NULL
-    WINDOW copies AS (PARTITION BY InvoiceNumber, CreatedTime, TotalAmount ORDER BY record_time, partition_no, record_offset)
+    WINDOW copies AS (
+        PARTITION BY InvoiceNumber, CreatedTime, TotalAmount ORDER BY record_time, partition_no, record_offset
+    )
     QUALIFY row_number() OVER copies > 1
 ), sorted AS (
-    SELECT measure, if(grouping(StoreID) = 1, 'all', 'store') AS "level", StoreID, count(*) AS n, list(ms ORDER BY ms) AS ms
+    SELECT measure, if(grouping(StoreID) = 1, 'all', 'store') AS "level", StoreID,
+           count(*) AS n, list(ms ORDER BY ms) AS ms
     FROM lags
     GROUP BY GROUPING SETS ((measure, StoreID), (measure))
 )
