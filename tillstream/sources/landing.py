@@ -19,6 +19,16 @@ from tillstream.storage import Location, OwnFolder
 _SLICES_PER_PIECE = 4
 
 
+def land_at_once(lines: DataFrame, path: str) -> None:
+    """Write captured files below ``path``, each as a subfolder, for jobs to which their names and order don't matter.
+
+    Unlike :class:`LandingFolder`, this leaves all work on files to the executors.
+    """
+    rows = lines.select(F.md5("file_name").alias("file"), "line_text")
+    dealt = rows.hint("rebalance", "file") if _is_scattered(lines) else rows
+    dealt.write.mode("append").partitionBy("file").text(path)
+
+
 class LandingFolder:
     """A scratch folder in which captured files land again, in the order in which they first arrived.
 
@@ -48,10 +58,7 @@ class LandingFolder:
         rows = lines.select(F.md5("file_name").alias("file"), piece.alias("piece"), "line_no", "line_text")
         if header:
             rows = rows.unionByName(_repeated_headers(rows))
-        # A capture that keeps the lines of a file together can be written by the tasks that read it.
-        tasks = 1 + max((file.last_task for file in self._waiting), default=0)
-        is_scattered = sum(file.tasks for file in self._waiting) > 4 * (tasks + len(self._waiting))
-        if header or even or is_scattered:
+        if header or even or _is_scattered(lines):
             rows = rows.repartition("file", "piece")
         in_order = rows.sortWithinPartitions("file", "piece", "line_no")
         in_order.drop("line_no").write.partitionBy("file", "piece").text(f"{self.path}/_waiting")
@@ -95,16 +102,19 @@ def in_header_order(lines: DataFrame, schema: StructType) -> StructType:
     return StructType([schema[name] for name in names]) if sorted(names) == sorted(schema.names) else schema
 
 
+def _is_scattered(lines: DataFrame) -> bool:
+    """Whether each task reads lines of many files. If not, the tasks that read a capture can write its files."""
+    shares = lines.select("file_name", F.spark_partition_id().alias("task"))
+    pieces, files, tasks = map(F.approx_count_distinct, (F.xxhash64("file_name", "task"), "file_name", "task"))
+    [(is_scattered,)] = shares.agg(pieces > 4 * (files + tasks)).collect()
+    return is_scattered
+
+
 def _describe_files(lines: DataFrame) -> DataFrame:
-    """For each file: its arrival and name, which order the files, its lines, and the tasks that read them."""
-    by_file = lines.withColumn("task", F.spark_partition_id()).groupBy("file_name")
-    described = by_file.agg(
-        F.min(F.unix_micros("landed_at")).alias("arrival"),
-        F.count("*").alias("lines"),
-        F.size(F.collect_set("task")).alias("tasks"),
-        F.max("task").alias("last_task"),
-    )
-    return described.select("arrival", "file_name", F.md5("file_name").alias("file"), "lines", "tasks", "last_task")
+    """For each file: its arrival and name, which order the files, and its number of lines."""
+    arrival = F.min(F.unix_micros("landed_at")).alias("arrival")
+    described = lines.groupBy("file_name").agg(arrival, F.count("*").alias("lines"))
+    return described.select("arrival", "file_name", F.md5("file_name").alias("file"), "lines")
 
 
 def _repeated_headers(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from tillstream.schemas import CARD_LINE, INVOICE, narrow
 from tillstream.session import REPLAY_BATCH_BYTES
 from tillstream.sources.catalog import CSV_WITH_HEADER
 from tillstream.sources.files import Dataset, Intake
-from tillstream.sources.landing import LandingFolder, in_header_order
+from tillstream.sources.landing import LandingFolder, in_header_order, land_at_once
 from tillstream.sources.lines import stream_lines
 from tillstream.sources.tables import TABLE_SCHEMAS, on_all_cores, read_table, table_path, tasks_for
 from tillstream.sources.topics import INVOICE_TOPIC, FolderTopic
@@ -84,9 +84,9 @@ class Replay:
     def stream_in_batches(self, name: str, batches: int) -> DataFrame:
         """A table as a stream of about ``batches`` batches. One with too few files is dealt into more."""
         table, path = self.table(name), table_path(self.data_dir, name)
-        files = len(table.inputFiles())
+        files = Location(self.spark, path).file_count()
         if files < batches:
-            files = batches * tasks_for(Location(self.spark, path))
+            files = batches * self._files_per_batch(name, batches)
             path = self.new_folder("input").path
             table.repartition(files).write.parquet(path, mode="append")
         dataset = Dataset("parquet", path, schema=table.schema)
@@ -137,7 +137,9 @@ class Replay:
 
     def invoice_files(self) -> Dataset:
         """The captured invoice files, landed again as JSON lines."""
-        return Dataset("json", self.landing_folder("invoice_files").land().path, self._pace, INVOICE)
+        folder = self.new_folder("landing").path
+        land_at_once(self.table("invoice_files"), folder)
+        return Dataset("json", folder, {"recursiveFileLookup": "true", **self._pace}, INVOICE)
 
     def invoice_files_one_by_one(self) -> tuple[Dataset, Intake]:
         """The captured invoice files, and the intake with which each of them makes exactly one batch."""
