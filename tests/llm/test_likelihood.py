@@ -1,5 +1,6 @@
 """The lattice against a list of all segmentations, and the word baseline against plain counting."""
 
+import itertools
 import math
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pytest
 
 from tests.llm.support import ascii_lower, odd_rows, prose, table, with_extras, words_of
 from tests.support import assert_same_rows
+from tillstream.llm import lattice
 from tillstream.llm.lattice import PieceModel
 from tillstream.llm.likelihood import fit_corpus_model, score_documents
 from tillstream.llm.tables import PIECES_FILE, vocabulary_path
@@ -41,8 +43,11 @@ def test_a_text_gets_the_summed_chance_of_all_its_segmentations(spark):
     assert {(row.n_known, row.base_score) for row in found} == {(0, 0)}
 
 
-def test_expected_counts_weigh_every_segmentation():
-    pieces, words = PieceModel.of(SCORES), {"ababa": 3, "bé": 1, "a": 2}
+@pytest.mark.parametrize("section_bytes", [1, 7, 101, 2**16])
+def test_expected_counts_weigh_every_segmentation_wherever_sections_end(monkeypatch, section_bytes):
+    monkeypatch.setattr(lattice, "_SECTION_BYTES", section_bytes)
+    spelled = ["bé", "a", *map("".join, itertools.product("ab", repeat=5))]
+    pieces, words = PieceModel.of(SCORES), {word: count for count, word in enumerate(spelled, start=1)}
     expected = np.zeros(len(pieces.scores))
     for word, count in words.items():
         paths = chances(pieces, word)

@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.test_simhash import all_close_pairs, components, simhash
 from tests.support import assert_same_rows
 from tillstream.llm import queries
+from tillstream.llm.__main__ import main
 from tillstream.llm.tables import BYTE_PAIRS_FILE, vocabulary_path
 from tillstream.plans.summary import summarize
 
@@ -89,8 +90,9 @@ def test_the_selection_agrees_with_the_quality_labels(spark, sample_dir, databas
     assert np.mean([kept[number] == quality for number, quality in labels]) > 0.95
 
 
-def test_shards_hold_near_equal_bytes(spark, sample_dir, texts):
-    sizes = dict(queries.document_shards(spark, sample_dir).groupBy("shard").sum("size").collect())
+def test_shards_written_from_the_command_line_hold_near_equal_bytes(spark, sample_dir, texts, output):
+    main(["document_shards", "--data", sample_dir, "--output", output])
+    sizes = dict(spark.read.parquet(output).groupBy("shard").sum("size").collect())
     mean = sum(len(text.encode()) + 1 for text in texts.values()) / 8
     assert sizes == pytest.approx(dict.fromkeys(range(8), mean), rel=0.1) and sum(sizes.values()) == 8 * mean
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 import math
 from dataclasses import dataclass, replace
-from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,22 +12,32 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from tillstream.llm.texts import Texts, bounds_of, owners_of, places_of, stretches
+from tillstream.llm.texts import Texts, bounds_of
 
 _WORD_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _END_CHANCE = 1e-3
-_LATTICE_BYTES = 2**17
+_SECTION_BYTES = 2**16
 _EDGES_WORTH_AN_ARRAY = 16
 
 
-class _Edges(NamedTuple):
-    """Each occurrence of a ``piece`` in a word: from node ``source``, at ``offset`` in the word, to ``target``."""
+class _Lattice:
+    """Words, each after its space, with a node before every byte and one after every word."""
 
-    piece: np.ndarray
-    word: np.ndarray
-    offset: np.ndarray
-    source: np.ndarray
-    target: np.ndarray
+    def __init__(self, words: pa.Array):
+        self.texts = Texts.of(pc.binary_join_element_wise(b"", words.cast(pa.binary()), b" "))
+        numbers = np.arange(len(words))
+        self.firsts, self.lasts = self.texts.bounds[:-1] + numbers, self.texts.bounds[1:] + numbers
+
+    def sections(self) -> list[range]:
+        """Stretches of bytes that are few enough to hold all their edges, however long a word is."""
+        places = range(len(self.texts.data))
+        return [places[start : start + _SECTION_BYTES] for start in places[::_SECTION_BYTES]]
+
+    def starting_at(self, origins: np.ndarray) -> np.ndarray:
+        """A log chance for each node, by which only ``origins`` have been reached."""
+        reached = np.full(len(self.texts.data) + len(self.texts), -np.inf)
+        reached[origins] = 0
+        return reached
 
 
 @dataclass(frozen=True)
@@ -85,58 +94,56 @@ class PieceModel:
 
     def word_scores(self, words: pa.Array) -> np.ndarray:
         """The log of each word's chance, summed over all its segmentations by the forward recursion."""
-        scores = np.empty(len(words))
-        for rows in stretches(Texts.of(words).bounds, _LATTICE_BYTES):
-            edges, firsts, lasts = self._lattice(words[rows])
-            scores[rows] = _sweep(firsts, edges.source, edges.target, self.scores[edges.piece], edges.offset)[lasts]
-        return scores
+        lattice = _Lattice(words)
+        return self._forward(lattice)[lattice.lasts]
 
     def expected_counts(self, words: pa.Array, counts: pa.Array) -> np.ndarray:
         """How often each piece occurs in ``words`` that occur ``counts`` times, averaged over segmentations."""
-        expected = np.zeros(len(self.scores))
-        for rows in stretches(Texts.of(words).bounds, _LATTICE_BYTES):
-            (piece, word, offset, source, target), firsts, lasts = self._lattice(words[rows])
-            forward = _sweep(firsts, source, target, self.scores[piece], offset)
-            backward = _sweep(lasts, target, source, self.scores[piece], lasts[word] - target)
-            shares = np.exp(forward[source] + self.scores[piece] + backward[target] - forward[lasts][word])
-            expected += np.bincount(piece, shares * counts[rows].to_numpy()[word], len(expected))
+        lattice, expected = _Lattice(words), np.zeros(len(self.scores))
+        forward, backward = self._forward(lattice), lattice.starting_at(lattice.lasts)
+        for section in reversed(lattice.sections()):
+            piece, word, source, target = self._edges(lattice, section)
+            scores, last = self.scores[piece], lattice.lasts[word]
+            _sweep(backward, target, source, scores, np.minimum(last, target.max()) - target)
+            shares = np.exp(forward[source] + scores + backward[target] - forward[last])
+            expected += np.bincount(piece, shares * counts.to_numpy()[word], len(expected))
         return expected
 
-    def _lattice(self, words: pa.Array) -> tuple[_Edges, np.ndarray, np.ndarray]:
-        """All edges, and the first and last node of each word. The trie is walked from all bytes at once."""
-        texts = Texts.of(pc.binary_join_element_wise(b"", words.cast(pa.binary()), b" "))
-        sizes = np.diff(texts.bounds)
-        owners, offsets = owners_of(sizes), places_of(sizes)
-        room = sizes[owners] - offsets
-        starts, nodes, found = np.arange(len(owners)), np.zeros(len(owners), np.int64), []
+    def _forward(self, lattice: _Lattice) -> np.ndarray:
+        """For each node, the log of the summed chances of all paths to it from the start of its word."""
+        forward = lattice.starting_at(lattice.firsts)
+        for section in lattice.sections():
+            piece, word, source, target = self._edges(lattice, section)
+            _sweep(forward, source, target, self.scores[piece], source - np.maximum(lattice.firsts[word], source.min()))
+        return forward
+
+    def _edges(self, lattice: _Lattice, section: range) -> tuple[np.ndarray, ...]:
+        """The number, word, source node and target node of each piece that starts in ``section``.
+
+        The trie is walked from all of its bytes at once.
+        """
+        texts, starts, found = lattice.texts, np.arange(section.start, section.stop), []
+        words, nodes = texts.bounds.searchsorted(starts, side="right") - 1, np.zeros_like(starts)
         for size in itertools.count(1):
             branch = self.branches.get_indexer(256 * nodes + texts.data[starts + size - 1])
-            piece = np.where(branch >= 0, self.pieces[branch], -1)
-            spelled = np.flatnonzero(piece >= 0)
-            found.append((piece[spelled], starts[spelled], np.full(len(spelled), size)))
-            going = np.flatnonzero((branch >= 0) & (room[starts] > size))
-            starts, nodes = starts[going], branch[going] + 1
+            spelled = np.flatnonzero((branch >= 0) & (self.pieces[branch] >= 0))
+            sources = starts[spelled] + words[spelled]
+            found.append((self.pieces[branch[spelled]], words[spelled], sources, sources + size))
+            going = np.flatnonzero((branch >= 0) & (starts + size < texts.bounds[words + 1]))
             if not len(going):
-                break
-        piece, start, size = map(np.concatenate, zip(*found))
-        word, firsts = owners[start], texts.bounds[:-1] + np.arange(len(texts))
-        return _Edges(piece, word, offsets[start], start + word, start + word + size), firsts, firsts + sizes
+                return tuple(map(np.concatenate, zip(*found)))
+            starts, words, nodes = starts[going], words[going], branch[going] + 1
 
 
-def _sweep(
-    origins: np.ndarray, tails: np.ndarray, heads: np.ndarray, scores: np.ndarray, turns: np.ndarray
-) -> np.ndarray:
-    """For each node, the log of the summed chances of all paths to it from the origin of its word.
+def _sweep(reached: np.ndarray, tails: np.ndarray, heads: np.ndarray, scores: np.ndarray, turns: np.ndarray) -> None:
+    """Add the paths over these edges to the log chances with which nodes have been ``reached``.
 
-    Edges are followed in the order of ``turns``, the distances of their tails from the origin. Those of one
-    turn have different heads, so a turn is one array operation over all words. The far ends of the few
-    longest words are followed edge by edge.
+    Edges are followed in the order of ``turns``, the places of their tails along their words. Those of one turn
+    have different heads, so a turn is one array operation over all words. The far ends of the few longest words
+    are followed edge by edge.
     """
-    reached = np.full(max(tails.max(), heads.max()) + 1, -np.inf)
-    reached[origins] = 0
     order = np.argsort(turns.astype(np.min_scalar_type(turns.max())), kind="stable")
-    tails, heads, scores = tails[order], heads[order], scores[order]
-    sizes = np.bincount(turns)
+    tails, heads, scores, sizes = tails[order], heads[order], scores[order], np.bincount(turns)
     bounds = bounds_of(sizes[: np.flatnonzero(sizes >= _EDGES_WORTH_AN_ARRAY).max(initial=-1) + 1])
     for start, end in itertools.pairwise(bounds.tolist()):
         own = heads[start:end]
@@ -145,7 +152,6 @@ def _sweep(
     for tail, head, score in zip(tails[rest].data, heads[rest].data, scores[rest].data):
         low, high = sorted((nodes[head], nodes[tail] + score))
         nodes[head] = high + math.log1p(math.exp(low - high))
-    return reached
 
 
 def _fits_word(piece: bytes) -> bool:
