@@ -1,8 +1,8 @@
 """From raw documents to training tokens: language, near duplicates, benchmark leaks, secrets and encoding.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns that they were given. Null, empty and letterless texts go in the first stage, and
-repeated rows in the second; the later stages pass both through. An empty table stays empty.
+last return the columns that they were given, whatever extra ones there are. Every stage reads whole texts of
+any length, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -22,30 +22,45 @@ from tillstream.storage import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that aren't clearly in one of the languages that the corpus is labelled with."""
+    """Drop the documents that aren't clearly in one of the languages that the corpus is labelled with.
+
+    Null, empty and letterless texts go. A row with a null ``lang`` teaches nothing but is judged like any other,
+    and repeated rows share their verdict.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each group of exact and near copies."""
+    """Keep the one row with the least id, null last and then the least text, of each group of near copies.
+
+    Repeated rows are copies too, and all null and blank texts form one group.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Only the text decides, so null and empty texts stay, and repeated rows share their verdict.
+    """
     return decontaminate(docs, read_as_stored(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential with a marker, and bring ``n_chars`` up to date."""
-    redacted = redact_secrets(docs, fit_tagger_to_corpus(docs))
-    if "n_chars" not in docs.columns:
-        return redacted
-    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Replace every credential with a marker, and change ``n_chars`` by as much as that changes the text.
+
+    All rows stay, and those without a secret, null texts included, stay exactly as they are.
+    """
+    length, tagger = F.coalesce(F.length("text"), F.lit(0)), fit_tagger_to_corpus(docs)
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), tagger)
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each ``doc_id`` with ``n_tokens``, the packed ``token_ids``, and a digest of the text that they decode to."""
+    """Each ``doc_id`` with ``n_tokens``, the packed ``token_ids``, and a digest of the text that they decode to.
+
+    A null or empty text has no tokens, and repeated rows each get theirs.
+    """
     vocabulary = BytePairs.load(vocabulary_path(BYTE_PAIRS_FILE))
     decoded = decode_tokens(encode_texts(docs, vocabulary), vocabulary)
     return decoded.select("doc_id", "n_tokens", "token_ids", F.sha2("text", 256).alias("decoded_sha256"))
