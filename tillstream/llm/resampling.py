@@ -35,7 +35,7 @@ class ImportanceModel:
 
 
 def fit_importance_model(
-    raw: DataFrame, target: DataFrame, buckets: int = 2**16, smoothing: float = 1.0
+    raw: DataFrame, target: DataFrame, buckets: int = 10_000, smoothing: float = 1.0
 ) -> ImportanceModel:
     """Count the n-grams in every whole ``text`` of both tables. Only the ``buckets`` sums reach the application.
 
