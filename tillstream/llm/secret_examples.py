@@ -113,6 +113,8 @@ class _Writer(random.Random):
                 "".join(self.word() for _ in range(self.randint(3, 9))),
                 self.choice((str.upper, str.capitalize))("".join(self.word() for _ in range(self.randint(3, 8)))),
                 word + number,
+                f"{word[:2].upper()}{word[2:]}{self.digits(1, 2)}{other.capitalize()}{self.choice(('', '('))}",
+                f"{word}{self.digits(1, 2)}{self.choice(('', '.', '_'))}{other}",
             )
         )
         return self.choice(
