@@ -74,7 +74,10 @@ def _decoded(payload: ColumnOrName, schema: StructType, mistyped: str | None = N
     def as_spelled(text: Column) -> Column:
         def checked(row: Column) -> Column:
             texts = F.concat_ws("\n", F.lit(""), *_text_values(row, numbered[:-1]), F.lit(""))
-            return F.when(texts.rlike(_REPRINTED), parse(_quote_bare_numbers(text, schema))).otherwise(row)
+            # The plain searches spare most payloads the pattern.
+            is_suspect = texts.contains(".") | texts.contains("Infinity") | texts.contains("\n0\n")
+            again = parse(_quote_bare_numbers(text, schema))
+            return F.when(is_suspect & texts.rlike(_REPRINTED), again).otherwise(row)
 
         return with_value(parse(text), checked)
 
