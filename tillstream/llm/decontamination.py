@@ -65,16 +65,19 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     shorter than every mask, null included, can't be told from ordinary prose and matches nothing. A null or
     empty text is clean, as is everything if the benchmark is empty. Repeated rows each get their answer.
     """
-    keyed = docs.select(F.struct("*").alias("row"), _text_key().alias("owner"))
-    judged = lookup(keyed, _leaks(docs, benchmark, overlap), ["owner"])
+    judged = lookup(_keyed(docs), _leaks(docs, benchmark, overlap), ["owner"])
     row = F.col("row").withField("contaminated", F.col("matched").isNotNull()).withField("item_id", F.col("item_id"))
     return judged.select(row.withField("matched_words", F.coalesce("matched", F.lit(0))).alias("row")).select("row.*")
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` finds clean."""
-    judged = find_contamination(docs.select(F.struct("*").alias("row"), "text"), benchmark, overlap)
-    return judged.where(~F.col("contaminated")).select("row.*")
+    leaks = _leaks(docs, benchmark, overlap).select("owner")
+    return lookup(_keyed(docs), leaks, ["owner"], "left_anti").select("row.*")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.struct("*").alias("row"), _text_key().alias("owner"))
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
