@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.test_simhash import all_close_pairs, components, simhash
 from tests.support import assert_same_rows
+from tests.test_executor_loss import lose_shuffle_files_and_cached_blocks
 from tillstream.llm import queries
 from tillstream.llm.__main__ import main
 from tillstream.llm.tables import BYTE_PAIRS_FILE, vocabulary_path
@@ -97,6 +98,13 @@ def test_shards_written_from_the_command_line_hold_near_equal_bytes(spark, sampl
     assert sizes == pytest.approx(dict.fromkeys(range(8), mean), rel=0.1) and sum(sizes.values()) == 8 * mean
 
 
+def test_shards_stay_the_same_when_an_executor_loses_its_data(spark, sample_dir):
+    shards = queries.document_shards(spark, sample_dir)
+    before = shards.collect()
+    lose_shuffle_files_and_cached_blocks(spark)
+    assert_same_rows(shards.collect(), before)
+
+
 def test_page_verdicts_read_the_markup_only_for_its_links(spark, sample_dir):
     plan = summarize(queries.page_verdicts(spark, sample_dir))
     assert not plan.python_steps and not any("html" in schema for schema in plan.read_schemas)

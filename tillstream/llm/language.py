@@ -60,7 +60,7 @@ def fit_language_model(
     steps: int = 600,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on the ``text`` and ``lang`` of a bounded sample, in which all languages weigh the same.
+    """Train on the ``text`` and ``lang`` of a bounded sample. A language weighs the root of its rows there.
 
     The sample holds one excerpt from each of at most ``documents_per_language`` rows per language, and from
     ``max_documents`` in all. Hashes of the texts choose it, so the order of the rows doesn't matter. Rows
@@ -73,10 +73,10 @@ def fit_language_model(
 
     languages, labels, sizes = np.unique([row.label for row in sample], return_inverse=True, return_counts=True)
     texts = Texts.of(pc.utf8_lower(pa.array([row.text for row in sample])))
-    random = np.random.default_rng(seed)
+    random, chances = np.random.default_rng(seed), 1 / np.sqrt(sizes[labels]) / np.sqrt(sizes).sum()
 
     def draw() -> tuple[np.ndarray, np.ndarray]:
-        rows = random.choice(len(labels), _WINDOWS_PER_STEP, p=1 / (sizes[labels] * len(languages)))
+        rows = random.choice(len(labels), _WINDOWS_PER_STEP, p=chances)
         firsts, ends = texts.bounds[rows], texts.bounds[rows + 1]
         # About half of the windows are cut short, as those of short texts and at the end of a text are.
         lengths = np.minimum(random.integers(_SHORTEST_WINDOW, 2 * _WINDOW_BYTES, len(rows)), _WINDOW_BYTES)
