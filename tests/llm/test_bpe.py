@@ -55,13 +55,13 @@ def test_halves_join_exactly_wherever_they_were_cut(vocabulary, library_ids):
     assert [ids.tolist() for ids in concatenate(vocabulary, trees)] == [*map(library_ids, texts)]
 
 
-@pytest.mark.parametrize("leaf_bytes", [999, 2**16])
-def test_odd_and_unsplit_texts_make_the_round_trip(spark, vocabulary, library_ids, leaf_bytes):
+@pytest.mark.parametrize("sizes", [(999, 5001), ()])
+def test_odd_and_unsplit_texts_make_the_round_trip(spark, vocabulary, library_ids, sizes):
     letters = "".join(random.Random(0).choices(string.ascii_lowercase, k=70_001))
     unsplit = [letters, "a" * 70_003, "0" * 9_001, " " * 3_001 + "x", "😀中é" * 1_001, "<|endoftext|>" * 301]
     rows = [*odd_rows(), *enumerate(unsplit), (1, unsplit[1]), (1, unsplit[2]), (None, letters)]
     docs = with_extras(table(spark, rows), "token_ids", "leaf", "digest")
-    found = decode_tokens(encode_texts(docs, vocabulary, leaf_bytes), vocabulary).collect()
+    found = decode_tokens(encode_texts(docs, vocabulary, *sizes), vocabulary).collect()
     expected = [(number, np.array(library_ids(text), ID_TYPE), text or "") for number, text in rows]
     assert bag(found) == bag((number, len(ids), ids.tobytes(), text) for number, ids, text in expected)
 

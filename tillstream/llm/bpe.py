@@ -1,8 +1,9 @@
 """BPE encoding and decoding of a corpus, in which the parts of a long text are encoded in parallel.
 
-A long text is halved again and again, wherever the middle falls, and its leaves go to different tasks. Their
-tokens are then concatenated up the same tree. At each join a window is encoded anew, and widened until its
-outer tokens agree with those of both halves.
+A long text is halved again and again, wherever the middle falls, and its leaves are encoded side by side: in
+one task, or in several if the text is long enough to be worth a shuffle. Their tokens are then concatenated up
+the same tree. At each join a window is encoded anew, and widened until its outer tokens agree with those of
+both halves.
 
 That agreement makes the result exact. Where a piece begins depends only on nearby bytes, and a sequence of
 tokens is the encoding of its piece just if each two neighbours are (Berglund and van der Merwe, 2023). Beyond
@@ -12,6 +13,7 @@ the reach of any cut, every two neighbours in the result are also neighbours in
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Sequence
 
 import numpy as np
@@ -21,31 +23,36 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import annotate, text_of
 from tillstream.llm.byte_pairs import BytePairs
-from tillstream.llm.texts import Texts, bounds_of, is_continuation, totals
+from tillstream.llm.texts import Texts, bounds_of, is_continuation, owners_of, places_of, totals
 
-LEAF_BYTES = 2**14
+LEAF_BYTES = 2**13
+BRANCH_BYTES = 2**16
 ID_TYPE = np.dtype("<u4")
 
 _WINDOW_GROWTH = 4
 
 
-def encode_texts(docs: DataFrame, vocabulary: BytePairs, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary: BytePairs, leaf_bytes: int = LEAF_BYTES, branch_bytes: int = BRANCH_BYTES
+) -> DataFrame:
     """The ``doc_id``, ``n_tokens`` and ``token_ids`` of every row, repeated rows included.
 
     The ids are packed as little-endian unsigned 32-bit integers, as trainers read them. They equal those of
-    the tokenizers library without added special tokens, whatever ``leaf_bytes`` is; a special token that
-    stands in the text gets its id. A null or empty ``text`` has no tokens. Only texts longer than a leaf
-    are shuffled.
+    the tokenizers library without added special tokens; a special token that stands in the text gets its id.
+    A null or empty ``text`` has no tokens.
+
+    Texts are halved down to ``leaf_bytes``. Only those over ``branch_bytes`` are shuffled, in branches of at most
+    that size. Neither size changes the result.
     """
     texts = docs.select("doc_id", text_of().cast("binary").alias("text"))
-    is_long = F.length("text") > leaf_bytes
-    encode = functools.partial(_encode, vocabulary)
+    is_long = F.length("text") > branch_bytes
+    encode = functools.partial(_encode, vocabulary, leaf_bytes)
     short = annotate(texts.where(~is_long), "token_ids binary", encode, "text").drop("text")
 
-    leaves = annotate(_leaves(texts.where(is_long), leaf_bytes), "ids binary", encode, "text")
-    in_order = F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"].alias("leaves")
-    trees = leaves.groupBy("doc_id", "digest", "copies").agg(in_order)
-    joined = annotate(trees, "token_ids binary", functools.partial(_concatenate, vocabulary), "leaves")
+    branches = annotate(_branches(texts.where(is_long), branch_bytes), "ids binary", encode, "text")
+    in_order = F.sort_array(F.collect_list(F.struct("branch", "ids")))["ids"].alias("branches")
+    trees = branches.groupBy("doc_id", "digest", "copies").agg(in_order)
+    joined = annotate(trees, "token_ids binary", functools.partial(_concatenate, vocabulary), "branches")
     long = joined.select("doc_id", "token_ids", F.expr("explode(sequence(1, copies)) AS copy")).drop("copy")
     return short.union(long).selectExpr("doc_id", f"length(token_ids) div {ID_TYPE.itemsize} AS n_tokens", "token_ids")
 
@@ -96,27 +103,33 @@ def _join(vocabulary: BytePairs, pairs: Sequence[tuple[np.ndarray, np.ndarray]])
     return [joined[number] for number in range(len(pairs))]
 
 
-def _leaves(texts: DataFrame, leaf_bytes: int) -> DataFrame:
-    """Each numbered ``leaf`` of each text, spread over the tasks. Repeated rows are cut once and counted."""
-    halvings = f"int(ceil(log2(length(text) / {leaf_bytes})))"
+def _branches(texts: DataFrame, branch_bytes: int) -> DataFrame:
+    """Each numbered ``branch`` of each text, spread over the tasks. Repeated rows are cut once and counted."""
+    halvings = f"int(ceil(log2(length(text) / {branch_bytes})))"
     halved = texts.selectExpr("*", "sha2(text, 256) AS digest", f"shiftleft(1L, {halvings}) AS parts")
     middles = "transform(sequence(0, parts), part -> part * length(text) div parts)"
     # A cut moves past the continuation bytes of the character that it would fall into.
     overhang = "length(regexp_extract(hex(substring(text, cut + 1, 3)), '^([89AB].)*', 0)) div 2"
     cut = halved.withColumn("cuts", F.expr(f"transform({middles}, cut -> cut + {overhang})"))
     parts = "transform(sequence(0, int(parts) - 1), at -> substring(text, cuts[at] + 1, cuts[at + 1] - cuts[at]))"
-    leaves = cut.selectExpr("doc_id", "digest", f"posexplode({parts}) AS (leaf, text)")
-    return leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
+    branches = cut.selectExpr("doc_id", "digest", f"posexplode({parts}) AS (branch, text)")
+    return branches.groupBy(*branches.columns).agg(F.count("*").alias("copies"))
 
 
-def _encode(vocabulary: BytePairs, column: pa.Array) -> list[pa.Array]:
-    ids = vocabulary.encode(Texts.of(column))
-    packed = ids.values.to_numpy().astype(ID_TYPE).view(np.uint8)
-    return [Texts(packed, ID_TYPE.itemsize * ids.offsets.to_numpy().astype(np.int64)).to_arrow()]
+def _encode(vocabulary: BytePairs, leaf_bytes: int, column: pa.Array) -> list[list[bytes]]:
+    texts = Texts.of(column)
+    sizes = np.diff(texts.bounds)
+    parts = 2 ** np.ceil(np.log2(np.maximum(sizes / leaf_bytes, 1))).astype(np.int64)
+    owners = owners_of(parts)
+    cuts = np.append(texts.bounds[owners] + places_of(parts) * sizes[owners] // parts[owners], len(texts.data))
+    characters = np.flatnonzero(np.append(~is_continuation(texts.data), True))
+    encoded = vocabulary.encode(Texts(texts.data, characters[characters.searchsorted(cuts)]))
+    leaves = iter(np.split(encoded.values.to_numpy().view(ID_TYPE), encoded.offsets.to_numpy()[1:-1]))
+    return [[ids.tobytes() for ids in concatenate(vocabulary, [[*itertools.islice(leaves, count)] for count in parts])]]
 
 
 def _concatenate(vocabulary: BytePairs, column: pa.Array) -> list[list[bytes]]:
-    trees = [[np.frombuffer(packed, ID_TYPE) for packed in leaves] for leaves in column.to_pylist()]
+    trees = [[np.frombuffer(packed, ID_TYPE) for packed in branches] for branches in column.to_pylist()]
     return [[ids.tobytes() for ids in concatenate(vocabulary, trees)]]
 
 
