@@ -7,6 +7,8 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,16 +16,18 @@ from tests.llm.test_simhash import all_close_pairs, components, simhash
 from tests.support import assert_same_rows
 from tests.test_executor_loss import lose_shuffle_files_and_cached_blocks
 from tillstream.llm import queries
-from tillstream.llm.__main__ import main
+from tillstream.llm.__main__ import QUERIES, main
 from tillstream.llm.tables import BYTE_PAIRS_FILE, vocabulary_path
 from tillstream.plans.summary import summarize
 
+TABLES = ("documents", "pages", "benchmark", "labels")
+
 
 @pytest.fixture(scope="module")
 def database(sample_dir):
     connection = duckdb.connect()
     connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
-    for name in ("documents", "pages", "benchmark", "labels"):
+    for name in TABLES:
         connection.sql(f"CREATE VIEW {name} AS FROM '{sample_dir}/{name}.parquet'")
     return connection
 
@@ -46,6 +50,13 @@ def test_the_columns_that_sql_can_state(spark, sample_dir, database, query, stat
     assert_same_rows(query(spark, sample_dir).select(*expected.columns).collect(), expected.fetchall())
 
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_rows_of_nothing_but_nulls_each_get_a_result(spark, sample_dir, tmp_path, name):
+    for file in (f"{table}.parquet" for table in TABLES):
+        pq.write_table(pa.Table.from_pylist([{}] * 3, pq.read_schema(f"{sample_dir}/{file}")), tmp_path / file)
+    assert len(QUERIES[name](spark, str(tmp_path)).collect()) == 3
+
+
 def test_held_out_languages_are_predicted(spark, sample_dir, database):
     truth = dict(database.sql("SELECT doc_id, lang FROM documents").fetchall())
     found = queries.document_languages(spark, sample_dir).collect()

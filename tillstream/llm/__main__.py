@@ -10,17 +10,18 @@ from tillstream.cli.options import spark_settings
 from tillstream.llm import queries
 from tillstream.session import build_session
 
+QUERIES = {name: query for name, query in vars(queries).items() if inspect.getmodule(query) is queries}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    named = {name: query for name, query in vars(queries).items() if inspect.getmodule(query) is queries}
     parser = argparse.ArgumentParser(prog="tillstream.llm", description=__doc__)
-    parser.add_argument("query", choices=named)
+    parser.add_argument("query", choices=QUERIES)
     parser.add_argument("--data", required=True, help="the folder of tables, such as documents.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the result")
     spark_settings(parser)
     args = parser.parse_args(argv)
     spark = build_session(f"tillstream {args.query}", dict(args.conf))
-    named[args.query](spark, args.data).write.parquet(args.output)
+    QUERIES[args.query](spark, args.data).write.parquet(args.output)
 
 
 if __name__ == "__main__":

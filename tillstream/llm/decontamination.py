@@ -22,7 +22,7 @@ from tillstream.storage import materialize
 
 _WORD_BYTES = byte_table({rb"[a-z0-9\x80-\xFF]": 1})
 _NO_WORD = 0
-_FILTER_WORDS = range(2**10, 2**22)
+_SMALLEST_FILTER, _LARGEST_FILTER = 2**10, 2**22
 _SEED_SCHEMA = "seed long, reach int, context array<int>, length long, owner long"
 
 
@@ -123,7 +123,7 @@ def _seed_filter(sought: DataFrame) -> np.ndarray:
 
     It takes at most 32 MB whatever the benchmark. A crowded filter passes more seeds on but never loses one.
     """
-    size = min(max(2 * sought.count(), _FILTER_WORDS.start), _FILTER_WORDS.stop)
+    size = min(max(2 * sought.count(), _SMALLEST_FILTER), _LARGEST_FILTER)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12))
     used = sought.groupBy(F.expr(f"shiftrightunsigned(seed, 18) % {size}")).agg(F.expr(f"bit_or({bits})")).toArrow()
     words = np.zeros(size, np.uint64)
@@ -140,7 +140,7 @@ def _seeds(overlap: Overlap, wanted: np.ndarray | None, column: pa.Array, keys:
     """The seeds of a block that pass the filter ``wanted``, if any.
 
     Each has the hashes of all words that a window around it can hold, with its own first word in the middle,
-    and the place in them that it ``reach``es to.
+    and as ``reach`` the place in them at which it ends.
     """
     texts = folded(column)
     words = texts.runs(texts.classes(_WORD_BYTES))

@@ -21,7 +21,7 @@ _CUES = {
     "harmless": "id uuid version name user host path file date port url end commit checksum",
     "address": "http https www com org net",
 }
-_CREDENTIAL, _SCHEME, _PREFIX, _ARMOUR = range(1, 5)
+_CREDENTIAL, _ARMOUR = (1 + list(_CUES).index(kind) for kind in ("credential", "armour"))
 _CUE_COUNT = len(_CUES) + 1
 
 _LOWER, _UPPER, _DIGIT, _FOREIGN, _BEYOND_HEX = 1, 2, 4, 8, 16
