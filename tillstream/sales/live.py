@@ -133,12 +133,13 @@ def _chained(spells: DataFrame, idle_ms: int) -> DataFrame:
     in_order = Window.partitionBy(*_TILL).orderBy("first_time")
     busy_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = spells.withColumn("session", F.count_if(F.col("first_time") - busy_until > idle_ms).over(in_order))
-    return numbered.groupBy(*_TILL, "session").agg(
+    sessions = numbered.groupBy(*_TILL, "session").agg(
         F.min("first_time").alias("first_time"),
         F.max("last_time").alias("last_time"),
         F.sum("invoice_count").alias("invoice_count"),
         F.sum("revenue").alias("revenue"),
-    ).drop("session")
+    )
+    return sessions.drop("session")
 
 
 def _week(epoch_ms: str) -> Column:
