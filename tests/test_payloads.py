@@ -33,6 +33,7 @@ def filled(row):
         ('{"TotalAmount":"Infinity","CGST":"NaN","SGST":"-INF","CESS":1e3}', {"CESS": 1000.0}),
         ('{"InvoiceNumber":12345678.0,"PosID": 1.50}', {"InvoiceNumber": "12345678.0", "PosID": "1.50"}),
         ('{"PosID":1e3,"CESS":1.50,"StoreID":"\\"PosID\\":2"}', {"PosID": "1e3", "CESS": 1.5, "StoreID": '"PosID":2'}),
+        ('{"TotalAmount":-Infinity,"CGST":"NaN","PosID":"NaN"}', {"TotalAmount": float("-inf"), "PosID": "NaN"}),
         ('{"PosID":-0}', {"PosID": "-0"}),
         ('{"PosID":1E999}', {"PosID": "1E999"}),
         ('{"DeliveryAddress":{"City":2.50}}', {"DeliveryAddress": (None, "2.50", None, None, None)}),
@@ -73,7 +74,7 @@ def test_narrowing_rejects_unknown_fields():
 def test_encoding_restores_the_spelling_and_leaves_nulls_out(spark):
     rows = [{"invoicenumber": "1", "cess": float("nan"), "invoicelineitems": [None, {"itemqty": 2}]}]
     stored = spark.createDataFrame(rows, INVOICE.toDDL().lower())
-    value = '{"InvoiceNumber":"1","CESS":"NaN","InvoiceLineItems":[null,{"ItemQty":2}]}'
+    value = '{"InvoiceNumber":"1","CESS":NaN,"InvoiceLineItems":[null,{"ItemQty":2}]}'
     assert encode_invoices(stored).collect() == [(None, value)]
 
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, FractionalType, MapType, StringType, StructField, StructType
 
 from tillstream.functions.columns import ColumnOrName, as_column, with_value
 
@@ -20,6 +20,7 @@ JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 
 _DAMAGED_TEXT = "_damaged_text"
 _ONLY_NUMBERS = {"allowNonNumericNumbers": "false"}
+_NOT_FINITE = "(NaN|[+-]?Infinity|[+-]?INF)"
 # How Spark prints a bare number that it has read as a double, or as a zero, on its way into a text field.
 _REPRINTED = r'\n(?:-?\d+\.\d+(?:E-?\d+)?|"-?Infinity"|0)\n'
 
@@ -44,6 +45,16 @@ def json_text(*fields: ColumnOrName) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
+def with_bare_numbers(text: Column, schema: StructType) -> Column:
+    """JSON of ``schema`` without the quotes that Spark puts around NaN and infinity, which would make them text."""
+
+    def unquoted(own: Column) -> Column:
+        bare = F.regexp_replace(own, f'{_keys(schema, FractionalType)}"{_NOT_FINITE}"', "$1$2")
+        return F.when(own.contains("NaN") | own.contains("Infinity"), bare).otherwise(own)
+
+    return with_value(text, unquoted)
+
+
 def is_strict_json_object(payload: ColumnOrName) -> Column:
     """Whether a payload is one object in standard JSON and UTF-8, with nothing but white space around it."""
     text = as_column(payload).cast("string")
@@ -61,25 +72,27 @@ def _decoded(payload: ColumnOrName, schema: StructType, mistyped: str | None = N
 
     Spark's parser hands back the text of a payload that it couldn't convert in full. Only those payloads
     are looked at again, to tell a mistyped value from broken JSON of which the first fields were kept.
-    Likewise, only a payload in which Spark may have respelled a number is parsed again with that one quoted.
+    Likewise, a payload is parsed again only if it may hold a bare NaN or infinity, or a number that Spark respelled.
     """
     flagged = StructType([*schema, StructField(_DAMAGED_TEXT, StringType())])
     # Fields go by position, because Spark can't tell names apart that differ only in case.
     numbered = _numbered(flagged)
 
-    def parse(source: Column) -> Column:
-        options = {"columnNameOfCorruptRecord": _DAMAGED_TEXT, **_ONLY_NUMBERS}
-        return F.from_json(source, flagged, options).cast(numbered)
+    def parse(source: Column, **options: str) -> Column:
+        return F.from_json(source, flagged, {"columnNameOfCorruptRecord": _DAMAGED_TEXT, **options}).cast(numbered)
 
     def as_spelled(text: Column) -> Column:
         def checked(row: Column) -> Column:
             texts = F.concat_ws("\n", F.lit(""), *_text_values(row, numbered[:-1]), F.lit(""))
             # The plain searches spare most payloads the pattern.
             is_suspect = texts.contains(".") | texts.contains("Infinity") | texts.contains("\n0\n")
-            again = parse(_quote_bare_numbers(text, schema))
-            return F.when(is_suspect & texts.rlike(_REPRINTED), again).otherwise(row)
+            is_doubtful = (is_suspect & texts.rlike(_REPRINTED)) | row[f"_{len(schema)}"].rlike(_NOT_FINITE)
+            quoted = F.regexp_replace(text, f"{_keys(schema, StringType)}({JSON_NUMBER})", '$1"$2"')
+            # A parser that takes a bare NaN would take a quoted one too, so those become other text.
+            plain = F.regexp_replace(quoted, f'{_keys(schema, FractionalType)}"{_NOT_FINITE}"', '$1"text"')
+            return F.when(is_doubtful, parse(plain)).otherwise(row)
 
-        return with_value(parse(text), checked)
+        return with_value(parse(text, **_ONLY_NUMBERS), checked)
 
     def settle(row: Column) -> Column:
         damaged = row[f"_{len(schema)}"]
@@ -89,7 +102,7 @@ def _decoded(payload: ColumnOrName, schema: StructType, mistyped: str | None = N
         ]
         if mistyped:
             values.append(damaged.isNotNull().alias(mistyped))
-        is_whole = damaged.isNull() | F.json_object_keys(damaged).isNotNull()
+        is_whole = damaged.isNull() | F.json_object_keys(F.regexp_replace(damaged, _NOT_FINITE, "0")).isNotNull()
         return F.when(row.isNotNull() & is_whole, F.struct(*values))
 
     return F.transform(F.transform(F.array(as_column(payload).cast("string")), as_spelled), settle)
@@ -113,12 +126,11 @@ def _text_values(value: Column, kind: DataType, in_list: bool = False) -> Iterat
         yield value
 
 
-def _quote_bare_numbers(text: Column, schema: StructType) -> Column:
-    """Put quotes around the numbers after keys that ``schema`` knows only as text fields."""
+def _keys(schema: StructType, kind: type[DataType]) -> str:
+    """A pattern whose one group is a key, with its colon, that ``schema`` knows only with a type of this ``kind``."""
     fields = list(_all_fields(schema))
-    names = {field.name for field in fields} - {field.name for field in fields if field.dataType != StringType()}
-    keys = "|".join(map(re.escape, sorted(names)))
-    return F.regexp_replace(text, rf'("(?:{keys})"\s*:\s*)({JSON_NUMBER})', '$1"$2"')
+    names = {field.name for field in fields} - {field.name for field in fields if not isinstance(field.dataType, kind)}
+    return r'("(?:' + "|".join(map(re.escape, sorted(names))) + r')"\s*:\s*)'
 
 
 def _all_fields(kind: DataType) -> Iterator[StructField]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.functions.columns import ColumnOrName
-from tillstream.functions.payloads import json_fields, json_struct, json_text
+from tillstream.functions.payloads import json_fields, json_struct, json_text, with_bare_numbers
 from tillstream.operators.nested import conform
 from tillstream.schemas import INVOICE, narrow
 
@@ -38,4 +38,4 @@ def decode_envelopes(
 def encode_invoices(invoices: DataFrame) -> DataFrame:
     """Each invoice as a message without a key. Decoding its JSON value gives the same invoice back."""
     no_key = F.lit(None).cast("string").alias("key")
-    return conform(invoices, INVOICE).select(no_key, json_text("*").alias("value"))
+    return conform(invoices, INVOICE).select(no_key, with_bare_numbers(json_text("*"), INVOICE).alias("value"))
