@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from tillstream.storage import cached, checkpointed, materialize, release
 
 _STEPS_PER_CHECKPOINT = 3
 _ROUNDING_ERROR = 1e-13
+_RATE_MARGIN = 1.2
 _BOTH_WAYS = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
 
 
@@ -46,9 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``degree`` and PageRank ``score`` of each ``node``, from distinct edges with a positive ``weight``.
 
-    The iteration stops once its residual proves that the errors of all scores sum to under ``tolerance``. Plain
-    steps get there fastest on a well-mixed graph. Where they prove slower than Chebyshev extrapolation, which
-    the real eigenvalues of an undirected walk allow, that takes over.
+    The iteration stops once its residual proves that the errors of all scores sum to under ``tolerance``. The
+    walk on an undirected graph has real eigenvalues, so its steps can be extrapolated (Golub and Varga, 1961).
+    How far follows from the rate at which the first, plain steps converge.
     """
     spark = edges.sparkSession
     links = materialize(edges).selectExpr(_BOTH_WAYS, "weight")
@@ -56,27 +56,27 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     [(node_count, link_count)] = nodes.agg(F.count("*"), sum_or_zero("degree")).collect()
     even = 1 / max(node_count, 1)
 
-    # The number of boosted steps travels with the rows, so that every step runs the same compiled code.
-    boosts, state = list(_chebyshev_boosts(damping)), ("score", "previous", "step", "residual")
-    score, previous, step = (F.expr(f"max(IF(chance = 0, {name}, NULL))") for name in state[:3])
+    state = ("score", "previous", "residual")
+    score, previous = (F.expr(f"max(IF(chance = 0, {name}, NULL))") for name in state[:2])
     walked = damping * F.expr("sum(chance * score)") + (1 - damping) * even
-    boosted = previous + F.lit(boosts)[F.least(step, F.lit(len(boosts) - 1))] * (walked - previous)
-    boosted_rate = (damping / (1 + math.sqrt(1 - damping**2))) ** _STEPS_PER_CHECKPOINT
 
-    scores = nodes.select("a", F.lit(even), F.lit(even), F.lit(0), F.lit(0.0)).toDF("a", *state)
+    scores = nodes.select("a", F.lit(even), F.lit(even), F.lit(0.0)).toDF("a", *state)
     move_lists = materialize(_move_lists(links, nodes))
     # With a fixed number of partitions, new scores arrive where their node's moves lie, and those stay put.
     fixed = {SHUFFLE_PARTITIONS: str(min(1 + link_count // SLICE_ROWS.of(spark), parallelism(spark)))}
     with overridden(spark, fixed), cached(move_lists.repartition("a")) as moves:
-        residual, is_boosting = math.inf, False
+        residual, plain_rate = math.inf, 0.0
         while residual > max(tolerance * (1 - damping), _ROUNDING_ERROR):
-            advanced = (boosted, score, step + int(is_boosting), F.abs(walked - score))
+            boost = 2 / (1 + math.sqrt(1 - plain_rate**2))
+            advanced = (previous + boost * (walked - previous), score, F.abs(walked - score))
             for _ in range(_STEPS_PER_CHECKPOINT):
                 sent = moves.join(scores.hint("shuffle_hash"), "a").selectExpr(*state, "inline(moves)")
                 scores = sent.groupBy("b").agg(*advanced).toDF("a", *state)
             scores = checkpointed(scores)
             before, [(residual,)] = residual, scores.agg(sum_or_zero("residual")).collect()
-            is_boosting = is_boosting or residual > boosted_rate * before
+            if (rate := (residual / before) ** (1 / _STEPS_PER_CHECKPOINT)) > plain_rate:
+                # Early steps flatter the rate, and it can't be worse than the damping.
+                plain_rate = min(_RATE_MARGIN * rate, damping)
         return materialize(nodes.join(scores, "a").selectExpr("a AS node", "degree", "score"))
 
 
@@ -100,12 +100,3 @@ def _move_lists(links: DataFrame, nodes: DataFrame) -> DataFrame:
     )
     moves = outward.union(nodes.selectExpr("a", "0", "a", "0D"))
     return moves.groupBy("a", "part").agg(F.collect_list(F.struct("b", "chance")).alias("moves"))
-
-
-def _chebyshev_boosts(damping: float) -> Iterator[float]:
-    """How far each step extrapolates, until that no longer changes."""
-    yield 1.0
-    before, boost = math.inf, 2.0
-    while before - boost > _ROUNDING_ERROR:
-        before, boost = boost, 1 / (1 - damping**2 * boost / 4)
-        yield boost
