@@ -24,7 +24,7 @@ def households(invoices: DataFrame) -> DataFrame:
     hubs = materialize(shared.where(F.col("cards") > 1).drop("cards"))
     edges = lookup(with_contact, hubs, ["contact"], "inner").select("a", F.col(CARD).alias("b"))
 
-    linked = materialize(connected_components(edges).withColumnRenamed("node", CARD))
+    linked = connected_components(edges).withColumnRenamed("node", CARD)
     homes = linked.groupBy("component").agg(F.min(CARD).alias("least"), F.count("*").alias("size"))
     return (
         mentions.select(CARD)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.numbers import sum_or_zero
 from tillstream.operators.joins import Join, join_for, lookup
 from tillstream.session import SHUFFLE_PARTITIONS, SLICE_ROWS, overridden, parallelism
-from tillstream.storage import cached, checkpointed, materialize, release
+from tillstream.storage import cached, checkpointed, materialize, materialized, release
 
 _STEPS_PER_CHECKPOINT = 3
 _ROUNDING_ERROR = 1e-13
@@ -18,6 +18,7 @@ _RATE_MARGIN = 1.2
 _BOTH_WAYS = "inline(array(struct(a, b), struct(b AS a, a AS b)))"
 
 
+@materialized
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with a ``component`` that it shares with all nodes it can reach.
 
@@ -27,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     passes: list[tuple[DataFrame, Join]] = []
     edges = materialize(edges.select("a", "b"))
-    while not passes or not edges.isEmpty():
+    while not edges.isEmpty():
         own, other = (f"struct(xxhash64({end}, {len(passes)}) AS lot, {end} AS node)" for end in "ab")
         by_node = edges.selectExpr(_BOTH_WAYS).groupBy(F.expr("a AS node"))
         merges = materialize(by_node.agg(F.expr(f"min(least({own}, {other})).node AS component")))
@@ -35,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         spent, edges = edges, materialize(_contract(edges, *passes[-1]))
         release(spent)
 
-    labels, _ = passes.pop()
+    labels = passes.pop()[0] if passes else edges.toDF("node", "component")
     for merges, join in reversed(passes):
         # The labels have one row for each node of the next pass, so they are smaller than the merges.
         followed = join(merges, labels.toDF("component", "final"), ["component"], "left")
@@ -43,6 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+@materialized
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """The ``degree`` and PageRank ``score`` of each ``node``, from distinct edges with a positive ``weight``.
 
@@ -77,7 +79,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
             if (rate := (residual / before) ** (1 / _STEPS_PER_CHECKPOINT)) > plain_rate:
                 # Early steps flatter the rate, and it can't be worse than the damping.
                 plain_rate = min(_RATE_MARGIN * rate, damping)
-        return materialize(nodes.join(scores, "a").selectExpr("a AS node", "degree", "score"))
+    return nodes.join(scores, "a").selectExpr("a AS node", "degree", "score")
 
 
 def _contract(edges: DataFrame, merges: DataFrame, join: Join) -> DataFrame:

@@ -12,7 +12,7 @@ from tillstream.operators.groups import latest
 from tillstream.operators.joins import join_for
 from tillstream.operators.ordered import with_previous
 from tillstream.session import parallelism
-from tillstream.storage import materialize
+from tillstream.storage import materialize, materialized
 
 BANDS = 128
 
@@ -42,6 +42,7 @@ def similar_owners(
     return latest(similar, ["owner"], ["similarity"])
 
 
+@materialized
 def candidate_pairs(sets: DataFrame, bands: int = BANDS, seed: int = 0) -> DataFrame:
     """Distinct pairs of an ``owner`` and a ``partner`` whose ``elements`` look alike; at most ``bands`` per set.
 
@@ -60,5 +61,4 @@ def candidate_pairs(sets: DataFrame, bands: int = BANDS, seed: int = 0) -> DataF
     rows = banded.withColumns({**hashes, "lot": F.hash("band", "owner")}).drop("minima", "pick")
     bucket, *order = hashes
     neighbours = with_previous(rows, ["band", bucket], [*order, "lot", "owner"], partner="owner").dropna()
-    pairs = neighbours.selectExpr("least(owner, partner) AS owner", "greatest(owner, partner) AS partner")
-    return materialize(pairs.distinct())
+    return neighbours.selectExpr("least(owner, partner) AS owner", "greatest(owner, partner) AS partner").distinct()

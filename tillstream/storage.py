@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import tempfile
 import uuid
 import weakref
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import is_local
 
+_Arguments = ParamSpec("_Arguments")
+
 _scratch_paths: list[str] = []
 _scratch_tables: weakref.WeakKeyDictionary[DataFrame, OwnFolder] = weakref.WeakKeyDictionary()
+_intermediates: ContextVar[ExitStack | None] = ContextVar("intermediates", default=None)
 
 
 class Location:
@@ -133,12 +139,30 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "table")
+    if intermediates := _intermediates.get():
+        intermediates.callback(folder.remove)
     frame.write.mode("append").parquet(folder.path)
     table = spark.read.schema(frame.schema).parquet(folder.path)
     _scratch_tables[table] = folder
     return table
 
 
+def materialized(build: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Make ``build`` :func:`materialize` its result, and then free the scratch tables that it made on the way.
+
+    They are also freed if it fails. Tables that it was given, and those of other threads, stay.
+    """
+
+    @functools.wraps(build)
+    def run(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> DataFrame:
+        with ExitStack() as intermediates:
+            inside = copy_context()
+            inside.run(_intermediates.set, intermediates)
+            return materialize(inside.run(build, *args, **kwargs))
+
+    return run
+
+
 def release(table: DataFrame) -> None:
     """Free the files of a result of :func:`materialize` that nothing will read again."""
     _scratch_tables.pop(table).remove()
