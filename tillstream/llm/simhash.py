@@ -17,7 +17,7 @@ from tillstream.llm.texts import Texts, bounds_of, lists, owners_of, places_of
 from tillstream.operators.graph import connected_components
 from tillstream.operators.groups import top_rows
 from tillstream.operators.joins import join_for, lookup
-from tillstream.storage import materialize
+from tillstream.storage import materialize, materialized
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -75,15 +75,15 @@ def drop_near_duplicates(
     return kept.union(top_rows(leaders, ["component"], ["row.text"], 1).select("row.*"))
 
 
+@materialized
 def _groups(prints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
     """The ``component`` and its ``least`` id, for each ``fingerprint`` that isn't alone in the corpus."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own"), F.count("*").alias("rows")))
-    links = close_links(distinct, max_distance, cell_rows)
-    components = materialize(connected_components(links).selectExpr("node AS fingerprint", "component"))
+    components = connected_components(close_links(distinct, max_distance, cell_rows)).toDF("fingerprint", "component")
     shared = lookup(distinct, components, ["fingerprint"]).where("rows > 1 OR component IS NOT NULL")
     members = materialize(shared.selectExpr("fingerprint", "own", "coalesce(component, fingerprint) AS component"))
     names = materialize(members.groupBy("component").agg(F.min("own").alias("least")))
-    return materialize(lookup(members, names, ["component"]).drop("own"))
+    return lookup(members, names, ["component"]).drop("own")
 
 
 def _labelled(prints: DataFrame, groups: DataFrame) -> DataFrame:

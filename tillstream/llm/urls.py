@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.batches import annotate, text_of
 from tillstream.operators.graph import connected_components
 from tillstream.operators.joins import lookup
-from tillstream.storage import materialize
+from tillstream.storage import materialize, materialized
 
 ALLOW, BLOCK = "allow", "block"
 RULE_SCHEMA = "verdict string, host string, path string"
@@ -44,14 +44,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFram
     links = materialize(links.select("url", "target").where(_has_host("url") & _has_host("target")))
     urls = pages.select("url").union(links.select(F.explode(F.array("url", "target"))))
     host_rules = _rules_by_host(urls.select(_host("url").alias("host")).distinct(), rules)
-
-    edges = links.select(_address("url").alias("a"), _address("target").alias("b")).where("a <> b").distinct()
-    aliases = materialize(connected_components(edges))
-    ruled = _with_rule(urls, host_rules).where("own IS NOT NULL").select(_address("url").alias("node"), "own")
-    grouped = lookup(ruled, aliases, ["node"]).groupBy(F.coalesce("component", "node").alias("component"))
-    condemned = materialize(grouped.agg(F.every(F.col("own") == BLOCK).alias("blocked")).where("blocked"))
-    spread = lookup(aliases, condemned, ["component"], "inner").select("node", "blocked")
-    blocked = materialize(spread.union(condemned).distinct())
+    blocked = _blocked_addresses(_with_rule(urls, host_rules), links)
 
     rows = pages.select("url", F.struct("*").alias("row"))
     judged = lookup(_with_rule(rows, host_rules).withColumn("node", _address("url")), blocked, ["node"])
@@ -76,6 +69,18 @@ def declared_links(pages: DataFrame) -> DataFrame:
     return resolved.select("url", F.explode("targets").alias("target"))
 
 
+@materialized
+def _blocked_addresses(judged: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` that is ``blocked``: a rule blocks it or one of its aliases, and no rule allows any of them."""
+    edges = links.select(_address("url").alias("a"), _address("target").alias("b")).where("a <> b").distinct()
+    aliases = connected_components(edges)
+    ruled = judged.where("own IS NOT NULL").select(_address("url").alias("node"), "own")
+    grouped = lookup(ruled, aliases, ["node"]).groupBy(F.coalesce("component", "node").alias("component"))
+    condemned = materialize(grouped.agg(F.every(F.col("own") == BLOCK).alias("blocked")).where("blocked"))
+    return lookup(aliases, condemned, ["component"], "inner").select("node", "blocked").union(condemned).distinct()
+
+
+@materialized
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """The ``candidates`` among ``rules`` for each ``host`` that has any, the one that would win first."""
     domain, prefix = _lower(F.col("host")), F.coalesce("path", F.lit(""))
@@ -89,7 +94,7 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     by_domain = materialize(valid.select(domain.alias("domain"), candidate.alias("candidate")))
     domains = hosts.select("host", F.explode(F.regexp_extract_all("host", F.lit(r"(?s)(?<![^.])(?=(.+))"))))
     fitting = lookup(domains.toDF("host", "domain"), by_domain, ["domain"], "inner")
-    return materialize(fitting.groupBy("host").agg(F.sort_array(F.collect_set("candidate")).alias("candidates")))
+    return fitting.groupBy("host").agg(F.sort_array(F.collect_set("candidate")).alias("candidates"))
 
 
 def _with_rule(urls: DataFrame, host_rules: DataFrame) -> DataFrame:
