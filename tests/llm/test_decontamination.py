@@ -6,7 +6,7 @@ import random
 import pytest
 
 from tests.llm.support import bag, odd_rows, prose, table, with_extras
-from tillstream.llm.decontamination import Overlap, decontaminate, find_contamination
+from tillstream.llm.decontamination import Overlap, candidate_passages, decontaminate, find_contamination
 
 ITEMS = "item_id long, text string"
 
@@ -22,6 +22,12 @@ def best_window(words, item):
     return best if size >= 5 and best >= (10 if size == 13 else size) else 0
 
 
+def verdict(words, items):
+    matches = {item_id: best for item_id, item in enumerate(items) if (best := best_window(words, item))}
+    closest = max(matches, key=matches.get, default=None)
+    return bool(matches), closest, matches.get(closest, 0)
+
+
 def test_leaks_match_a_comparison_of_all_windows(spark, tiny_limits):
     chance = random.Random(0)
     items = [prose(number, size).split() for number, size in enumerate([4, 5, 9, 13, 14, 20, 30], start=50)]
@@ -31,15 +37,42 @@ def test_leaks_match_a_comparison_of_all_windows(spark, tiny_limits):
         passage = chance.choice(items)[chance.choice([0, 0, 2]) :]
         edited = [word if chance.random() < 0.8 else "other" for word in passage]
         words = [*prose(number + 100, chance.randrange(4)).split(), *edited, *prose(number + 300, number % 3).split()]
-        matches = {item_id: best for item_id, item in enumerate(items) if (best := best_window(words, item))}
-        closest = max(matches, key=matches.get, default=None)
         docs.append((number, " ".join(words)))
-        expected.append((*docs[-1], bool(matches), closest, matches.get(closest, 0)))
+        expected.append((*docs[-1], *verdict(words, items)))
     benchmark = table(spark, enumerate(map(" ".join, items)), ITEMS)
     assert sorted(find_contamination(table(spark, docs), benchmark).collect()) == expected
     assert {row[-1] for row in expected} == {0, 5, 9, 10, 11, 12, 13}
 
 
+def test_items_from_templates_match_a_comparison_of_all_windows(spark):
+    chance, templates = random.Random(1), [prose(size, size).split() for size in (5, 8, 11)]
+
+    def filling():
+        return [chance.choice(["the", "the", f"w{chance.randrange(20)}"]) for _ in range(chance.randrange(6))]
+
+    items = [[*filling(), *template, *filling()] for template in templates * 15]
+    texts = [[*filling(), *template, *filling()] for template in templates * 25]
+    texts += [[word if chance.random() < 0.8 else "other" for word in item] for item in items]
+    expected = [(number, " ".join(words), *verdict(words, items)) for number, words in enumerate(texts)]
+    docs, benchmark = table(spark, [row[:2] for row in expected]), table(spark, enumerate(map(" ".join, items)), ITEMS)
+    assert sorted(find_contamination(docs, benchmark, passages_per_seed=3).collect()) == expected
+    assert {row[-1] for row in expected} >= {0, 10, 11, 12, 13}
+
+
+@pytest.mark.parametrize(("phrase_words", "pairs_per_text"), [(7, 0), (11, 7 + 6 + 6 + 2)])
+def test_a_stock_phrase_does_not_pair_each_text_with_every_item(spark, phrase_words, pairs_per_text):
+    rows = [(n, f"before{n} {prose(0, phrase_words)} " + f"after{n} " * 9) for n in range(500)]
+    pairs = candidate_passages(table(spark, rows[:100]), table(spark, rows[100:], ITEMS))
+    assert pairs.count() == 100 * pairs_per_text
+
+
+def test_a_leak_is_found_after_more_hits_than_one_part_holds(spark):
+    decoy, item = prose(1, 13), prose(2, 13)
+    text = " ".join([*decoy.split()[:6] * 20_000, item])
+    found = find_contamination(table(spark, [(1, text)]), table(spark, enumerate([decoy, item]), ITEMS))
+    assert found.select("item_id", "matched_words").collect() == [(1, 13)]
+
+
 def test_three_substitutions_are_survived_wherever_they_fall(spark):
     item = prose(7, 13).split()
     places = [*itertools.combinations(range(13), 3), *itertools.combinations(range(13), 4)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -47,14 +47,19 @@ def annotate(
     return _bounded(frame).select("*", F.inline_outer(F.array(F.arrow_udf(run, shape)(*inputs)))).drop(*replaced)
 
 
-def expand(frame: DataFrame, schema: str, compute: Compute, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Any number of rows of ``schema`` for each block of ``frame``, whose first column holds text or bytes."""
+def expand(
+    frame: DataFrame, schema: str, produce: Callable[..., Iterable[Sequence]], block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """Any number of rows of ``schema`` for each block of ``frame``, whose first column holds text or bytes.
+
+    ``produce`` yields the columns of those rows in as many parts as it likes, so they need not all fit in memory.
+    """
     fields = to_arrow_schema(as_schema(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in _blocks(batch.columns, block_bytes):
-                yield _batch(compute(*block), fields)
+                yield from (_batch(part, fields) for part in produce(*block))
 
     return _bounded(frame).mapInArrow(run, schema)
 

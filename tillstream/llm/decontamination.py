@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import itertools
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,11 +18,16 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.batches import expand, text_of
 from tillstream.llm.texts import RADIX, byte_table, folded, lists, mix
-from tillstream.operators.joins import lookup
-from tillstream.storage import materialize
+from tillstream.operators.groups import count_by
+from tillstream.operators.joins import join_for, lookup
+from tillstream.storage import materialize, materialized
+
+PASSAGES_PER_SEED = 32
 
 _WORD_BYTES = byte_table({rb"[a-z0-9\x80-\xFF]": 1})
-_NO_WORD = 0
+# In a context, the hash of a word is odd, so neither of these equals one.
+_NO_WORD, _HIDDEN_WORD = 0, 2
+_SEEDS_PER_PART = 2**14
 _SMALLEST_FILTER, _LARGEST_FILTER = 2**10, 2**22
 _SEED_SCHEMA = "seed long, reach int, context array<int>, length long, owner long"
 
@@ -55,7 +61,9 @@ class Overlap:
                 raise ValueError(f"no mask survives substitutions at the words {replaced}")
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def find_contamination(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), passages_per_seed: int = PASSAGES_PER_SEED
+) -> DataFrame:
     """Say for every row whether its whole ``text`` overlaps the ``text`` of an ``item_id`` of ``benchmark``.
 
     The new columns are ``contaminated``, the closest ``item_id``, and its ``matched_words`` in the best window.
@@ -64,42 +72,97 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     Words are runs of letters and digits, in any case. An item shorter than the window must occur whole, and one
     shorter than every mask, null included, can't be told from ordinary prose and matches nothing. A null or
     empty text is clean, as is everything if the benchmark is empty. Repeated rows each get their answer.
+
+    A seed that more than ``passages_per_seed`` passages share, as in the stock phrase of a question template, is
+    split by the words around it. That number never changes the result.
     """
-    judged = lookup(_keyed(docs), _leaks(docs, benchmark, overlap), ["owner"])
+    judged = lookup(_keyed(docs), _leaks(docs, benchmark, overlap, passages_per_seed), ["owner"])
     row = F.col("row").withField("contaminated", F.col("matched").isNotNull()).withField("item_id", F.col("item_id"))
     return judged.select(row.withField("matched_words", F.coalesce("matched", F.lit(0))).alias("row")).select("row.*")
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
+def decontaminate(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), passages_per_seed: int = PASSAGES_PER_SEED
+) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` finds clean."""
-    leaks = _leaks(docs, benchmark, overlap).select("owner")
+    leaks = _leaks(docs, benchmark, overlap, passages_per_seed).select("owner")
     return lookup(_keyed(docs), leaks, ["owner"], "left_anti").select("row.*")
 
 
+def candidate_passages(
+    docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap(), passages_per_seed: int = PASSAGES_PER_SEED
+) -> DataFrame:
+    """The pairs to verify: the ``context`` of a seed in the text ``owner``, and the words ``expected`` by an item."""
+    items = benchmark.select(text_of().alias("text"), F.col("item_id").cast("long"))
+    passages = expand(items, _SEED_SCHEMA, functools.partial(_seeds, overlap, None)).selectExpr(
+        "seed", "reach", "context AS expected", f"least(length, {overlap.window}) AS size", "owner AS item_id"
+    )
+    sought = materialize(_distinct_passages(passages))
+    texts = docs.select(text_of().alias("text"), _text_key().alias("key"))
+    passing = expand(texts, _SEED_SCHEMA, functools.partial(_hits, overlap, _seed_filter(sought)))
+    hits = materialize(passing.select("seed", "context", "owner"))
+
+    crowded = materialize(count_by(sought, "seed").where(F.col("count") > passages_per_seed))
+    if not crowded.isEmpty():
+        join = join_for(crowded)
+        split = _split_seeds(join(sought, crowded, ["seed"], "left_semi"), overlap, passages_per_seed)
+        sought = materialize(join(sought, crowded, ["seed"], "left_anti").unionByName(split))
+        longer = F.explode(F.array_compact(_longer_seeds("context")))
+        hits = hits.unionByName(join(hits, crowded, ["seed"], "left_semi").withColumn("seed", longer))
+    return lookup(hits, sought, ["seed"], "inner")
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), _text_key().alias("owner"))
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
+@materialized
+def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, passages_per_seed: int) -> DataFrame:
     """One row for each distinct contaminated text, whose key is the ``owner``."""
-    items = benchmark.select(text_of().alias("text"), F.col("item_id").cast("long"))
-    # A passage that many items share is sought once, under the least of them.
-    sought = materialize(
-        expand(items, _SEED_SCHEMA, functools.partial(_seeds, overlap, None))
-        .groupBy("seed", F.col("context").alias("expected"), F.least("length", F.lit(overlap.window)).alias("size"))
-        .agg(F.min(F.struct("owner"))["owner"].alias("item_id"))
+    by_text = _verified(candidate_passages(docs, benchmark, overlap, passages_per_seed), overlap).groupBy("owner")
+    closest = F.min(F.struct(-F.col("matched"), "item_id"))["item_id"]
+    return by_text.agg(closest.alias("item_id"), F.max("matched").alias("matched"))
+
+
+def _distinct_passages(passages: DataFrame) -> DataFrame:
+    """A passage that many items share is sought once, under the least of them."""
+    by_passage = passages.groupBy("seed", "reach", "expected", "size")
+    return by_passage.agg(F.min(F.struct("item_id"))["item_id"].alias("item_id"))
+
+
+def _split_seeds(passages: DataFrame, overlap: Overlap, passages_per_seed: int) -> DataFrame:
+    """The passages of crowded seeds, filed so that a hit meets few of them and still meets its closest.
+
+    A word is rare if at most ``passages_per_seed`` passages of the seed have it in that place. A text that agrees
+    with a passage on a rare word finds it under the seed extended by that word. Any other text agrees just as well
+    with the passage's outline, in which the rare words are hidden. Only outlines stay under the seed itself: equal
+    ones count once, and those that show too few words to be a leak go.
+    """
+    extended = passages.withColumn("longer", F.explode(_longer_seeds("expected")))
+    rare = materialize(count_by(extended.dropna(subset="longer"), "longer").where(F.col("count") <= passages_per_seed))
+    by_word = materialize(lookup(extended, rare, ["longer"], "left_semi"))
+
+    with_rare = by_word.unionByName(passages, allowMissingColumns=True).groupBy(*passages.columns)
+    listed = with_rare.agg(F.collect_list("longer").alias("rare")).withColumnRenamed("expected", "context")
+    outline = F.zip_with(
+        "context",
+        _longer_seeds("context"),
+        lambda word, longer: F.when(F.array_contains("rare", longer), _HIDDEN_WORD).otherwise(word),
     )
-    texts = docs.select(text_of().alias("text"), _text_key().alias("key"))
-    passing = functools.partial(_seeds, overlap, _seed_filter(sought))
-    hits = materialize(expand(texts, _SEED_SCHEMA, passing).drop("length"))
+    outlines = _distinct_passages(_verified(listed.withColumn("expected", outline), overlap))
+    return outlines.unionByName(by_word.drop("seed").withColumnRenamed("longer", "seed"))
+
+
+def _longer_seeds(context: str) -> Column:
+    """The ``seed`` extended by each word of a context in turn, and null where there is no word."""
+    return F.transform(context, lambda word, place: F.when(word != _NO_WORD, F.xxhash64("seed", place, word)))
 
-    compared = lookup(hits, sought, ["seed"], "inner")
+
+def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
+    """The rows whose ``context`` is a leak of what is ``expected``, with the number of words ``matched``."""
     needed = F.when(F.col("size") == overlap.window, overlap.window - overlap.substitutions).otherwise(F.col("size"))
     # Behind a generator, so that the filter doesn't compare the words a second time.
-    counted = compared.withColumn("matched", F.explode(F.array(_best_window(overlap))))
-    by_text = counted.where(F.col("matched") >= needed).groupBy("owner")
-    closest = F.min(F.struct(-F.col("matched"), "item_id"))["item_id"]
-    return materialize(by_text.agg(closest.alias("item_id"), F.max("matched").alias("matched")))
+    return candidates.withColumn("matched", F.explode(F.array(_best_window(overlap)))).where(F.col("matched") >= needed)
 
 
 def _best_window(overlap: Overlap) -> Column:
@@ -136,28 +199,37 @@ def _passes(words: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     return words[(seeds >> 18).view(np.int64) % len(words)] & bits == bits
 
 
-def _seeds(overlap: Overlap, wanted: np.ndarray | None, column: pa.Array, keys: pa.Array) -> list:
-    """The seeds of a block that pass the filter ``wanted``, if any.
+def _hits(overlap: Overlap, wanted: np.ndarray, column: pa.Array, keys: pa.Array) -> Iterator[list]:
+    """The :func:`_seeds` of each distinct text of a block, so that copies add nothing."""
+    _, firsts = np.unique(keys, return_index=True)
+    return _seeds(overlap, wanted, column.take(firsts), keys.take(firsts))
+
+
+def _seeds(overlap: Overlap, wanted: np.ndarray | None, column: pa.Array, keys: pa.Array) -> Iterator[list]:
+    """The seeds of a block that pass the filter ``wanted``, if any, in parts of bounded size.
 
     Each has the hashes of all words that a window around it can hold, with its own first word in the middle,
     and as ``reach`` the place in them at which it ends.
     """
     texts = folded(column)
     words = texts.runs(texts.classes(_WORD_BYTES))
-    hashes, owners = texts.hashes(words), words.owners()
-    found = []
+    hashes, owners, lengths = texts.hashes(words), words.owners(), words.counts()
+    short_hashes = (hashes | 1).astype(np.int32)
+
+    def contexts(starts: np.ndarray) -> pa.Array:
+        rows, around = owners[starts, None], starts[:, None] + np.arange(1 - overlap.window, overlap.window)
+        inside = (around >= words.bounds[rows]) & (around < words.bounds[rows + 1])
+        context = np.where(inside, short_hashes.take(around, mode="clip"), _NO_WORD)
+        return lists(context.ravel(), np.arange(len(starts) + 1) * around.shape[1])
+
     for number, mask in enumerate(overlap.masks):
         count = max(len(words) - len(mask) + 1, 0)
         seeds = np.full(count, number, np.uint64)
         for place in _used(mask):
             seeds = seeds * RADIX + hashes[place : place + count]
         seeds, whole = mix(seeds), owners[:count] == owners[len(mask) - 1 :]
-        starts = np.flatnonzero(whole if wanted is None else whole & _passes(wanted, seeds))
-        found.append((starts, seeds[starts].view(np.int64), np.full(len(starts), overlap.window - 1 + len(mask))))
-
-    starts, seeds, reach = map(np.concatenate, zip(*found))
-    rows, around = owners[starts], starts[:, None] + np.arange(1 - overlap.window, overlap.window)
-    inside = (around >= words.bounds[rows, None]) & (around < words.bounds[rows + 1, None])
-    context = np.where(inside, (hashes | 1).astype(np.int32).take(around, mode="clip"), _NO_WORD)
-    contexts = lists(context.ravel(), np.arange(len(starts) + 1) * around.shape[1])
-    return [seeds, reach, contexts, words.counts()[rows], keys.take(rows)]
+        found = np.flatnonzero(whole if wanted is None else whole & _passes(wanted, seeds))
+        for first in range(0, len(found), _SEEDS_PER_PART):
+            starts = found[first : first + _SEEDS_PER_PART]
+            rows, reach = owners[starts], np.full(len(starts), overlap.window - 1 + len(mask))
+            yield [seeds[starts].view(np.int64), reach, contexts(starts), lengths[rows], keys.take(rows)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,9 +105,9 @@ def _words(column: pa.Array) -> tuple[Spans, pa.DictionaryArray]:
     return spans, texts.cut(spans.starts, spans.ends).cast(pa.binary()).dictionary_encode()
 
 
-def _count_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _count_words(column: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
     _, words = _words(column)
-    return words.dictionary, np.bincount(words.indices.to_numpy())
+    yield words.dictionary, np.bincount(words.indices.to_numpy())
 
 
 def _measure(pieces: PieceModel, frequent: pa.Table, column: pa.Array) -> list:
