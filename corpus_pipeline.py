@@ -18,7 +18,7 @@ from tillstream.llm.secret_scan import fit_tagger_to_corpus, redact_secrets
 from tillstream.llm.simhash import drop_near_duplicates
 from tillstream.llm.tables import BYTE_PAIRS_FILE, read_corpus, vocabulary_path
 from tillstream.sources.tables import read_as_stored
-from tillstream.storage import materialize
+from tillstream.storage import materialized, release
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -76,8 +76,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again.
+
+    It is freed once the next one is written, so the folder never holds more than two versions of the corpus.
+    """
+    docs = corpus = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        spent, docs = docs, materialized(stage)(spark, docs, sf_dir)
+        if spent is not corpus:
+            release(spent)
     return docs
