@@ -25,11 +25,9 @@ from tillstream.storage import materialize, materialized
 PASSAGES_PER_SEED = 32
 
 _WORD_BYTES = byte_table({rb"[a-z0-9\x80-\xFF]": 1})
-# In a context, the hash of a word is odd, so neither of these equals one.
-_NO_WORD, _HIDDEN_WORD = 0, 2
 _SEEDS_PER_PART = 2**14
 _SMALLEST_FILTER, _LARGEST_FILTER = 2**10, 2**22
-_SEED_SCHEMA = "seed long, reach int, context array<int>, length long, owner long"
+_SEED_SCHEMA = "seed long, context array<int>, length long, owner long"
 
 
 def _used(mask: str) -> list[int]:
@@ -95,7 +93,7 @@ def candidate_passages(
     """The pairs to verify: the ``context`` of a seed in the text ``owner``, and the words ``expected`` by an item."""
     items = benchmark.select(text_of().alias("text"), F.col("item_id").cast("long"))
     passages = expand(items, _SEED_SCHEMA, functools.partial(_seeds, overlap, None)).selectExpr(
-        "seed", "reach", "context AS expected", f"least(length, {overlap.window}) AS size", "owner AS item_id"
+        "seed", "context AS expected", f"least(length, {overlap.window}) AS size", "owner AS item_id"
     )
     sought = materialize(_distinct_passages(passages))
     texts = docs.select(text_of().alias("text"), _text_key().alias("key"))
@@ -126,8 +124,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, passages_per
 
 def _distinct_passages(passages: DataFrame) -> DataFrame:
     """A passage that many items share is sought once, under the least of them."""
-    by_passage = passages.groupBy("seed", "reach", "expected", "size")
-    return by_passage.agg(F.min(F.struct("item_id"))["item_id"].alias("item_id"))
+    return passages.groupBy("seed", "expected", "size").agg(F.min(F.struct("item_id"))["item_id"].alias("item_id"))
 
 
 def _split_seeds(passages: DataFrame, overlap: Overlap, passages_per_seed: int) -> DataFrame:
@@ -145,9 +142,7 @@ def _split_seeds(passages: DataFrame, overlap: Overlap, passages_per_seed: int)
     with_rare = by_word.unionByName(passages, allowMissingColumns=True).groupBy(*passages.columns)
     listed = with_rare.agg(F.collect_list("longer").alias("rare")).withColumnRenamed("expected", "context")
     outline = F.zip_with(
-        "context",
-        _longer_seeds("context"),
-        lambda word, longer: F.when(F.array_contains("rare", longer), _HIDDEN_WORD).otherwise(word),
+        "context", _longer_seeds("context"), lambda word, longer: F.when(~F.array_contains("rare", longer), word)
     )
     outlines = _distinct_passages(_verified(listed.withColumn("expected", outline), overlap))
     return outlines.unionByName(by_word.drop("seed").withColumnRenamed("longer", "seed"))
@@ -155,25 +150,21 @@ def _split_seeds(passages: DataFrame, overlap: Overlap, passages_per_seed: int)
 
 def _longer_seeds(context: str) -> Column:
     """The ``seed`` extended by each word of a context in turn, and null where there is no word."""
-    return F.transform(context, lambda word, place: F.when(word != _NO_WORD, F.xxhash64("seed", place, word)))
+    return F.transform(context, lambda word, place: F.when(word.isNotNull(), F.xxhash64("seed", place, word)))
 
 
 def _verified(candidates: DataFrame, overlap: Overlap) -> DataFrame:
-    """The rows whose ``context`` is a leak of what is ``expected``, with the number of words ``matched``."""
-    needed = F.when(F.col("size") == overlap.window, overlap.window - overlap.substitutions).otherwise(F.col("size"))
-    # Behind a generator, so that the filter doesn't compare the words a second time.
-    return candidates.withColumn("matched", F.explode(F.array(_best_window(overlap)))).where(F.col("matched") >= needed)
-
+    """The rows whose ``context`` is a leak of what is ``expected``, with the words ``matched`` in the best window.
 
-def _best_window(overlap: Overlap) -> Column:
-    """The most words that agree in a window of ``size`` words of the item that holds the whole seed."""
-    words = range(2 * overlap.window - 1)
-    present = " | ".join(f"IF(expected[{word}] <> {_NO_WORD}, {1 << word}L, 0L)" for word in words)
-    agreeing = " | ".join(f"IF(expected[{word}] = context[{word}], {1 << word}L, 0L)" for word in words)
-    windows = f"transform(sequence(reach - int(size), {overlap.window - 1}), at -> ((1L << size) - 1) << at)"
-    counts = f"transform({windows}, bits -> IF(bits & ~found.present = 0, bit_count(bits & found.agreeing), 0))"
-    found = f"struct({present} AS present, {agreeing} AS agreeing)"
-    return F.expr(f"transform(array({found}), found -> array_max({counts}))[0]")
+    Null agrees with nothing, so a window gains nothing by reaching past the end of an item or of a text.
+    """
+    words, window = range(2 * overlap.window - 1), 2**overlap.window - 1
+    agreeing = " | ".join(f"IF(get(expected, {word}) = get(context, {word}), {1 << word}L, 0L)" for word in words)
+    counts = ", ".join(f"bit_count(agreeing & {window << start}L)" for start in range(overlap.window))
+    needed = F.when(F.col("size") == overlap.window, overlap.window - overlap.substitutions).otherwise(F.col("size"))
+    # Behind a generator, so that the words are compared once for all windows and the filter.
+    compared = candidates.withColumn("agreeing", F.explode(F.array(F.expr(agreeing))))
+    return compared.withColumn("matched", F.expr(f"greatest(0, {counts})")).where(F.col("matched") >= needed)
 
 
 def _text_key() -> Column:
@@ -209,18 +200,17 @@ def _seeds(overlap: Overlap, wanted: np.ndarray | None, column: pa.Array, keys:
     """The seeds of a block that pass the filter ``wanted``, if any, in parts of bounded size.
 
     Each has the hashes of all words that a window around it can hold, with its own first word in the middle,
-    and as ``reach`` the place in them at which it ends.
+    and with nulls beyond the ends of its text.
     """
     texts = folded(column)
     words = texts.runs(texts.classes(_WORD_BYTES))
     hashes, owners, lengths = texts.hashes(words), words.owners(), words.counts()
-    short_hashes = (hashes | 1).astype(np.int32)
 
     def contexts(starts: np.ndarray) -> pa.Array:
         rows, around = owners[starts, None], starts[:, None] + np.arange(1 - overlap.window, overlap.window)
         inside = (around >= words.bounds[rows]) & (around < words.bounds[rows + 1])
-        context = np.where(inside, short_hashes.take(around, mode="clip"), _NO_WORD)
-        return lists(context.ravel(), np.arange(len(starts) + 1) * around.shape[1])
+        context = pa.array(hashes.take(around.ravel(), mode="clip").astype(np.int32), mask=~inside.ravel())
+        return lists(context, np.arange(len(starts) + 1) * around.shape[1])
 
     for number, mask in enumerate(overlap.masks):
         count = max(len(words) - len(mask) + 1, 0)
@@ -231,5 +221,4 @@ def _seeds(overlap: Overlap, wanted: np.ndarray | None, column: pa.Array, keys:
         found = np.flatnonzero(whole if wanted is None else whole & _passes(wanted, seeds))
         for first in range(0, len(found), _SEEDS_PER_PART):
             starts = found[first : first + _SEEDS_PER_PART]
-            rows, reach = owners[starts], np.full(len(starts), overlap.window - 1 + len(mask))
-            yield [seeds[starts].view(np.int64), reach, contexts(starts), lengths[rows], keys.take(rows)]
+            yield [seeds[starts].view(np.int64), contexts(starts), lengths[owners[starts]], keys.take(owners[starts])]
