@@ -80,6 +80,22 @@ def test_secret_digests_follow_from_the_spans(spark, sample_dir, texts):
         assert bool(row.spans) == bool(re.search('AKIA|password=|token = "', texts[row.doc_id]))
 
 
+def test_a_reported_assignment_spans_its_whole_match(spark, tmp_path):
+    # These credentials are made up for the test.
+    spans = {
+        "😀 PassWord' :  \"abcdefgh\"": "assign:2:24",
+        f"api_key={'0123456789abcdef' * 2}": "assign:0:40,hex:8:40",
+        "my_token = AKIA0123456789AB": "assign:3:27,access:11:27",
+        "password=1234567": "",
+        None: "",
+    }
+    docs = spark.createDataFrame(enumerate(spans), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    for row, base in zip(sorted(queries.document_secrets(spark, str(tmp_path)).collect()), spans.values(), strict=True):
+        assert row[1:5] == (*map(base.count, ("assign", "access", "hex")), hashlib.sha256(base.encode()).hexdigest())
+        assert ",".join(span for span in row.spans.split(",") if not span.startswith("crf:")) == base
+
+
 def test_the_documents_that_hold_a_benchmark_item_are_flagged(spark, sample_dir, database):
     leaks = database.sql("SELECT DISTINCT doc_id FROM documents d, benchmark b WHERE contains(d.text, b.text)")
     whole, found = {number for (number,) in leaks.fetchall()}, queries.benchmark_leaks(spark, sample_dir)

@@ -50,7 +50,7 @@ def repetition_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Counts and a digest of what the patterns find in every document, and all spans, the tagger's included."""
+    """Counts and a digest of the patterns' matches in every document, and all spans, the tagger's included."""
     docs = read_corpus(spark, sf_dir)
 
     def of_kinds(*kinds: str) -> Column:
@@ -60,7 +60,7 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
         parts = secret_scan.Secret._fields
         return F.array_join(F.transform(secrets, lambda secret: F.concat_ws(":", *(secret[p] for p in parts))), ",")
 
-    return secret_scan.scan_secrets(docs, secret_scan.fit_tagger_to_corpus(docs)).select(
+    return secret_scan.scan_secrets(docs, secret_scan.fit_tagger_to_corpus(docs), whole_matches=True).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERNS],
         F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),

@@ -66,15 +66,18 @@ def fit_tagger_to_corpus(
     return fit_tagger([*map(Example, column.to_pylist(), spans), *made_up_examples(made_up, seed)], seed=seed)
 
 
-def scan_secrets(docs: DataFrame, tagger: ChainTagger) -> DataFrame:
+def scan_secrets(docs: DataFrame, tagger: ChainTagger, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of all that the patterns and the tagger find in ``text``.
 
     Each pattern takes its leftmost matches that don't overlap, and then drops those that are too short. Kinds
     may overlap one another. The list is sorted by start, and ties by the order of ``PATTERNS``, with the tagger
     last. A null or empty text has an empty list, and repeated rows each get theirs. Nothing is shuffled.
+
+    The span of an assignment is its value. With ``whole_matches`` it begins at the keyword, as the match does.
     """
     schema = "secrets array<struct<kind: string, start: long, end: long>>"
-    return annotate(docs, schema, lambda column: [find_secrets(tagger, column)], text_of(), block_bytes=_BLOCK_BYTES)
+    find = functools.partial(find_secrets, tagger, whole_matches=whole_matches)
+    return annotate(docs, schema, lambda column: [find(column)], text_of(), block_bytes=_BLOCK_BYTES)
 
 
 def redact_secrets(docs: DataFrame, tagger: ChainTagger, marker: str = "[SECRET]") -> DataFrame:
@@ -88,9 +91,9 @@ def redact_secrets(docs: DataFrame, tagger: ChainTagger, marker: str = "[SECRET]
     return redacted.select(F.col("row").withField("text", F.coalesce("clean", "row.text")).alias("row")).select("row.*")
 
 
-def find_secrets(tagger: ChainTagger, column: pa.Array) -> list[list[Secret]]:
+def find_secrets(tagger: ChainTagger, column: pa.Array, whole_matches: bool = False) -> list[list[Secret]]:
     """The secrets in each text of a block."""
-    found, texts = _matched(column), Texts.of(column)
+    found, texts = _matched(column, whole_matches), Texts.of(column)
     tokens, features = token_features(texts)
     tags = tagger.decode(features, tokens.bounds)
     inside = np.flatnonzero(tags != OUTSIDE)
@@ -103,13 +106,14 @@ def find_secrets(tagger: ChainTagger, column: pa.Array) -> list[list[Secret]]:
     return [sorted(own, key=lambda secret: (secret.start, _KINDS.index(secret.kind))) for own in found]
 
 
-def _matched(column: pa.Array) -> list[list[Secret]]:
+def _matched(column: pa.Array, whole_matches: bool = False) -> list[list[Secret]]:
     found: list[list[Secret]] = [[] for _ in range(len(column))]
     for kind, (pattern, fewest) in PATTERNS.items():
         # Arrow's automaton tells which texts match at all far faster than Python can tell where.
         for row in pc.indices_nonzero(pc.match_substring_regex(column, pattern)).to_pylist():
-            spans = (match.span(match.lastindex) for match in re.finditer(pattern, column[row].as_py(), re.ASCII))
-            found[row] += [Secret(kind, start, end) for start, end in spans if end - start >= fewest]
+            for match in re.finditer(pattern, column[row].as_py(), re.ASCII):
+                if len(match[match.lastindex]) >= fewest:
+                    found[row].append(Secret(kind, *match.span(0 if whole_matches else match.lastindex)))
     return found
 
 
