@@ -20,7 +20,7 @@ from tillstream.quality import payloads, redrive, routes
 from tillstream.sales import delivery, live
 from tillstream.sales.refinery import Refinery
 from tillstream.schemas import CARD_LINE, FILE_LINE, FLAT_LINE, INVOICE, TEXT, WIDE_INVOICE, record
-from tillstream.session import TABLE_PARTS, overridden
+from tillstream.session import SHUFFLE_PARTITIONS, TABLE_PARTS, overridden
 from tillstream.sinks.folders import BatchFolder, read_folder
 from tillstream.sources.catalog import CSV_WITH_HEADER
 from tillstream.sources.files import Dataset, Intake
@@ -557,3 +557,36 @@ def test_starting_a_job_leaves_the_session_as_it_was(spark, inbox, settings):
     run_to_end(running.start_word_count(stream_lines(spark, str(inbox)), None, replace(settings, state_partitions=3)))
     assert spark.conf.getAll == before
     assert sorted(name for name in os.listdir(f"{settings.checkpoint}/state/0") if name.isdigit()) == list("012")
+
+
+@pytest.fixture
+def wide_cluster(spark, monkeypatch):
+    """The session passes for that of a cluster, with shuffles sized for a large input."""
+    monkeypatch.setattr("tillstream.session.is_local", lambda _: False)
+    with overridden(spark, {SHUFFLE_PARTITIONS: "300"}):
+        yield
+
+
+def state_parts(query) -> int:
+    run_to_end(query)
+    return query.lastProgress.stateOperators[0].numShufflePartitions
+
+
+def test_open_hours_stay_in_few_parts_however_wide_shuffles_are(spark, wide_cluster, inbox, files, output, settings):
+    land(inbox, "1", sale("1", "c", 1.0, 59), sale("2", "c", 2.0, 180))
+    query = live.start_closed_hours(files.stream(spark), output, replace(settings, state_partitions=None))
+    assert state_parts(query) == max(32, spark.sparkContext.defaultParallelism)
+    assert spark.read.parquet(output).collect() == [(NEW_YEAR, 1, 1.0)]
+
+
+def test_batch_actions_keep_wide_shuffles_beside_a_state_of_few_parts(spark, wide_cluster, inbox, files, settings):
+    seen = []
+
+    def note(rows, _):
+        seen.append((rows.sparkSession.conf.get(SHUFFLE_PARTITIONS), rows.collect()))
+
+    land(inbox, "1", sale("1", "c", 1.0))
+    counts = files.stream(spark).groupBy("InvoiceNumber").count()
+    query = launch_batches(counts, note, replace(settings, state_partitions=None), "counts", "update")
+    assert state_parts(query) == max(32, spark.sparkContext.defaultParallelism)
+    assert seen == [("300", [("1", 1)])]

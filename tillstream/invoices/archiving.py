@@ -69,4 +69,5 @@ def start_deduplication(
     rows = rows.dropDuplicatesWithinWatermark([*COPY_KEY]) if forget_after else rows.dropDuplicates([*COPY_KEY])
     # Without new records there is nothing to remember, so forgetting can wait for the next of them.
     required = None if forget_after else {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return launch_appending(rows.drop("lane", "seen_at"), output, settings, "dedupe_invoices", required=required)
+    unique = rows.drop("lane", "seen_at")
+    return launch_appending(unique, output, settings, "dedupe_invoices", required=required, stateful=True)

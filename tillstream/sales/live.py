@@ -71,7 +71,7 @@ def start_closed_hours(
     closed = hours.select(F.unix_millis("window.start").alias("hour_start"), "invoice_count", "revenue")
     # By default Spark lets late rows in for one batch more, which only chained stateful steps need.
     one_watermark = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-    return launch_appending(closed, output, settings, "closed_hours", required=one_watermark)
+    return launch_appending(closed, output, settings, "closed_hours", required=one_watermark, stateful=True)
 
 
 def item_demand_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -34,7 +34,8 @@ def start_word_count(
     """Publish the count of every word so far after each batch, to the console if there is no ``output``."""
     spark, counts = lines.sparkSession, count_words(lines, column)
     if output is None:
-        return launch(spark, counts.writeStream.outputMode("complete").format("console"), settings, "word_count")
+        console = counts.writeStream.outputMode("complete").format("console")
+        return launch(spark, console, settings, "word_count", stateful=True)
     return launch_batches(counts, published_counts(spark, output).add, settings, "word_count", "complete")
 
 
