@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, invoice
+from tests.support import assert_same_rows, invoice, task_metrics
 from tillstream.baskets.support import least_count
 from tillstream.baskets.together import affinities, pair_counts, to_baskets
 from tillstream.operators import graph
@@ -15,6 +15,7 @@ from tillstream.operators.graph import connected_components, pagerank
 from tillstream.operators.similarity import candidate_pairs, similar_owners
 from tillstream.quality.sampling import audit_sample
 from tillstream.schemas import INVOICE
+from tillstream.session import BROADCAST_BYTES, SLICE_ROWS, overridden
 from tillstream.storage import checkpointed
 
 
@@ -73,6 +74,23 @@ def test_twice_the_sets_give_about_twice_the_candidates(spark):
     assert whole <= 16 * 6000 and whole == pytest.approx(2 * half, rel=0.1)
 
 
+def test_sets_too_large_to_broadcast_are_not_shuffled_once_per_pair(spark, tmp_path):
+    owners = spark.createDataFrame(enumerate(map(list, tasteful_sets(2000))), "owner int, elements array<int>")
+    no_broadcast = {BROADCAST_BYTES.key: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with overridden(spark, no_broadcast), task_metrics(spark, tmp_path) as tasks:
+        assert similar_owners(owners.selectExpr("owner", "explode(elements) AS element"), 0.2).count() == 1175
+    assert 0 < sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) / 2000 < 6000
+
+
+def test_common_elements_give_the_same_pairs_when_their_buckets_are_sliced(spark):
+    sets = tasteful_sets(200)
+    sets = spark.createDataFrame(enumerate(map(list, sets + [sets[0]] * 200)), "owner int, elements array<int>")
+    whole = candidate_pairs(sets, bands=4).collect()
+    with overridden(spark, {SLICE_ROWS.key: "8"}):
+        assert sorted(candidate_pairs(sets, bands=4).collect()) == sorted(whole)
+    assert len(whole) >= 4 * 200
+
+
 def test_large_baskets_count_in_full(spark):
     baskets = [[str(code) for code in codes] for codes in (range(150), range(150), range(60, 190), range(64), [1])]
     rows = [invoice(str(number), *codes, codes[0]) for number, codes in enumerate(baskets)]

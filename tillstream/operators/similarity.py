@@ -3,22 +3,27 @@
 from __future__ import annotations
 
 import json
+import math
 import random
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.operators.groups import latest
-from tillstream.operators.joins import join_for
 from tillstream.operators.ordered import with_previous
-from tillstream.session import parallelism
+from tillstream.session import SLICE_ROWS, parallelism
 from tillstream.storage import materialize, materialized
 
 BANDS = 128
 
-_HASHES_PER_BAND = 5
+_SORTING_HASHES = 4
+_BUCKET = ("lead", "band")
+_ORDER = (*(f"hash{rank}" for rank in range(_SORTING_HASHES)), "lot", "owner")
+_PREVIOUS = {"partner": "owner", "theirs": "elements"}
+_ROW_BYTES, _TASK_BYTES = 128, 128 * 2**20
 
 
+@materialized
 def similar_owners(
     holdings: DataFrame, threshold: float, min_size: int = 1, bands: int = BANDS, seed: int = 0
 ) -> DataFrame:
@@ -31,9 +36,7 @@ def similar_owners(
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and at most at 1")
     by_owner = holdings.groupBy("owner").agg(F.collect_set(F.xxhash64("element")).alias("elements"))
-    sets = materialize(by_owner.where(F.size("elements") >= min_size))
-    join, pairs = join_for(sets), candidate_pairs(sets, bands, seed)
-    compared = join(join(pairs, sets, ["owner"], "inner"), sets.toDF("partner", "theirs"), ["partner"], "inner")
+    compared = candidate_pairs(materialize(by_owner.where(F.size("elements") >= min_size)), bands, seed)
     # Behind a generator, so that the filter doesn't intersect the sets a second time.
     shared = compared.withColumn("shared", F.explode(F.array(F.size(F.array_intersect("elements", "theirs")))))
     scored = shared.withColumn("similarity", F.expr("shared / (size(elements) + size(theirs) - shared)"))
@@ -42,23 +45,69 @@ def similar_owners(
     return latest(similar, ["owner"], ["similarity"])
 
 
-@materialized
 def candidate_pairs(sets: DataFrame, bands: int = BANDS, seed: int = 0) -> DataFrame:
-    """Distinct pairs of an ``owner`` and a ``partner`` whose ``elements`` look alike; at most ``bands`` per set.
+    """Pairs of an ``owner`` and a ``partner`` whose ``elements`` and ``theirs`` look alike; at most ``bands`` per set.
 
     In each band, the sets that share one MinHash are sorted by a few others, and each is paired with the one
     before it. Neighbours agree in the most hashes, so the search sharpens by itself as buckets fill (Bawa et
-    al., "LSH Forest", 2005). A large bucket is sorted in slices and gives no more pairs per set than a small one.
+    al., "LSH Forest", 2005). A pair comes once for each band in which its sets are neighbours.
+
+    Sets that share a MinHash share the element that has it, their lead. One task takes the buckets of a lead
+    in all bands, so a set is shuffled once per lead and no pair is shuffled at all. The buckets of a lead that
+    is too common for that are spread over the tasks, and a large one is sorted in slices. Either way gives the
+    same pairs. ``sets`` is read several times, so materialize a frame that is costly to compute.
     """
     dice = random.Random(seed)
-    picks = json.dumps([[band, *dice.choices(range(bands), k=_HASHES_PER_BAND - 1)] for band in range(bands)])
-    minimum = f"array_min(transform(elements, element -> hash({seed}, number, element)))"
-    dealt = sets.repartition(parallelism(sets.sparkSession), "owner")
-    signed = materialize(dealt.selectExpr("owner", f"transform(sequence(1, {bands}), number -> {minimum}) AS minima"))
-
-    hashes = {f"hash{place}": F.expr(f"minima[pick[{place}]]") for place in range(_HASHES_PER_BAND)}
-    banded = signed.selectExpr("*", f"posexplode(from_json('{picks}', 'array<array<int>>')) AS (band, pick)")
-    rows = banded.withColumns({**hashes, "lot": F.hash("band", "owner")}).drop("minima", "pick")
-    bucket, *order = hashes
-    neighbours = with_previous(rows, ["band", bucket], [*order, "lot", "owner"], partner="owner").dropna()
-    return neighbours.selectExpr("least(owner, partner) AS owner", "greatest(owner, partner) AS partner").distinct()
+    picked = json.dumps([dice.choices(range(bands), k=_SORTING_HASHES) for _ in range(bands)])
+    picks = f"from_json('{picked}', 'array<array<int>>')"
+
+    [(count, held)] = sets.selectExpr("count(*)", "coalesce(sum(size(elements)), 0)").collect()
+    tasks = max(parallelism(sets.sparkSession), math.ceil(bands * (_ROW_BYTES * count + 8 * held) / _TASK_BYTES))
+    led = _by_lead(sets.repartition(tasks, "owner"), bands, picks, seed)
+    common = _common_leads(sets, count, bands)
+    is_common = F.col("lead").isin(common)
+
+    rows = _by_band(led.where(~is_common).repartition(tasks, "lead"), picks, seed)
+    bucket = Window.partitionBy(*_BUCKET).orderBy(*_ORDER)
+    neighbours = rows.withColumns({name: F.lag(source).over(bucket) for name, source in _PREVIOUS.items()})
+    if common:
+        rows = _by_band(materialize(led.where(is_common)), picks, seed)
+        neighbours = neighbours.unionByName(with_previous(rows, _BUCKET, _ORDER, **_PREVIOUS))
+    return neighbours.dropna().select("owner", "partner", "elements", "theirs")
+
+
+def _by_lead(sets: DataFrame, bands: int, picks: str, seed: int) -> DataFrame:
+    """Each set once per ``lead``, with the ``bands`` that it leads and the ``places`` of their sorting elements."""
+    # The hash in the upper half decides which element is least, and the lower half tells its place.
+    marked = f"transform(elements, (element, place) -> shiftleft(bigint(hash({seed}, number, element)), 32) + place)"
+    least = f"transform(sequence(1, {bands}), number -> int(array_min({marked}) & {2**32 - 1}))"
+    # Behind a generator, so that the hashes of a set are computed only once.
+    signed = sets.selectExpr("owner", "elements", f"explode(array({least})) AS least")
+    led = signed.selectExpr("*", "explode(array_distinct(least)) AS own").selectExpr(
+        "*", "elements[own] AS lead", f"filter(sequence(0, {bands - 1}), band -> least[band] = own) AS bands"
+    )
+    places = f"flatten(transform(bands, band -> transform({picks}[band], pick -> least[pick])))"
+    return led.selectExpr("lead", "owner", "elements", "bands", f"{places} AS places")
+
+
+def _by_band(led: DataFrame, picks: str, seed: int) -> DataFrame:
+    """Each row of :func:`_by_lead` once per ``band``, with the hashes that sort it within its bucket."""
+    hashes = [
+        f"hash({seed}, {picks}[band][{rank}] + 1, elements[places[{_SORTING_HASHES} * entry + {rank}]]) AS hash{rank}"
+        for rank in range(_SORTING_HASHES)
+    ]
+    # Outer, because the optimizer would otherwise list the bands a second time, to see whether there are any.
+    rows = led.selectExpr("*", "posexplode_outer(bands) AS (entry, band)")
+    return rows.selectExpr(*_BUCKET, *hashes, "hash(band, owner) AS lot", "owner", "elements")
+
+
+def _common_leads(sets: DataFrame, count: int, bands: int) -> list:
+    """The elements that can be expected to lead more rows than a slice holds, and over a quarter of a core's share.
+
+    Each element of a set is equally likely to lead it. There are at most four of these for each core.
+    """
+    spark = sets.sparkSession
+    most = max(SLICE_ROWS.of(spark), count * bands / (4 * spark.sparkContext.defaultParallelism))
+    shares = sets.selectExpr("explode(elements) AS lead", f"try_divide({bands}, size(elements)) AS share")
+    loads = shares.groupBy("lead").agg(F.sum("share").alias("load"))
+    return [row.lead for row in loads.where(F.col("load") > most).collect()]
